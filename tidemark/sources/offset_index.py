@@ -1,0 +1,26 @@
+"""The bounds of every file of a Parquet table, measured by the cluster."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidemark.functions.basics import named
+from tidemark.functions.offset_text import format_offset
+from tidemark.functions.offsets import usable
+from tidemark.offsets.axes import axis_of
+
+
+def build_offset_index(table: DataFrame, column: str, path: str) -> str:
+    """Write one row per file of `table` to the new folder `path`, for the `offsetIndex` option.
+
+    With it, a stream that starts on a large table opens only the files that came later.
+    """
+    axis = axis_of(table.schema, column)
+    offset = usable(named(column), axis)
+    files = table.groupBy("_metadata.file_path", "_metadata.file_size").agg(
+        format_offset(F.min(offset), axis).alias("oldest"),
+        format_offset(F.max(offset), axis).alias("newest"),
+    )
+    files.write.parquet(path)
+    return path

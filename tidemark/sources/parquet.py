@@ -1,0 +1,240 @@
+"""A growing Parquet table as the rows of a streaming DataFrame.
+
+Planning keeps one pair of bounds per file, taken from an offset index or the file's footer, and
+never looks at a file twice. A batch therefore gets tasks only for the files its range touches, and
+those tasks skip the row groups it does not.
+"""
+
+from __future__ import annotations
+
+import json
+import math
+import threading
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
+
+from tidemark.errors import DefinitionError
+from tidemark.offsets.axes import FloatingAxis, axis_for
+from tidemark.offsets.ranges import Bounds, OffsetRange
+from tidemark.sources.arrow_files import data_files, open_file_system
+from tidemark.sources.options import OFFSET_INDEX, PATH, StreamOptions
+
+MIN_TASK_BYTES = 2 << 20
+MAX_TASK_BYTES = 128 << 20
+ROWS_PER_ARROW_BATCH = 16_384
+FOOTER_THREADS = 16
+
+# How much of the offset column one trigger may read while planning, for want of statistics.
+MAX_PLANNING_SCAN_BYTES = 256 << 20
+
+_SPARK_SCHEMA_KEY = b"org.apache.spark.sql.parquet.row.metadata"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# A file, and which of how many equal shares of its row groups to read.
+FileShare = tuple[str, int, int]
+
+
+def parquet_schema(options: StreamOptions, declared: T.StructType | None) -> T.StructType:
+    """The columns of the table's first file, then those of its `name=value` folders.
+
+    Folder columns are strings unless declared otherwise.
+    """
+    files, root = open_file_system(options.get(PATH))
+    first = next(data_files(files, root), None)
+    if first is None:
+        if declared is None:
+            raise DefinitionError(f"{root} holds no files yet, so its schema must be declared")
+        return declared
+    schema = _file_schema(pq.read_metadata(first.path, filesystem=files))
+    declared_types = {field.name: field.dataType for field in declared or ()}
+    for name in _folder_values(first.path, root):
+        if name not in schema.names:
+            schema.add(name, declared_types.get(name, T.StringType()))
+    return schema.toNullable()
+
+
+class ParquetScan:
+    """Finds a table's bounds, shares a range out among tasks, and reads one task's share."""
+
+    def __init__(self, options: StreamOptions, schema: T.StructType):
+        field = options.offset_field(schema)
+        self._column = field.name
+        self._axis = axis_for(field.dataType)
+        self._schema = to_arrow_schema(schema)
+        self._offset_schema = pa.schema([self._schema.field(field.name)])
+        self._files, self._root = open_file_system(options.get(PATH))
+        self._index = options.get(OFFSET_INDEX)
+        self._min_tasks = options.partitions()
+        self._known: dict[tuple[str, int], Bounds | None] | None = None
+
+    def bounds(self) -> Bounds | None:
+        """List the table, measure the files that are new, and combine the bounds of all."""
+        known = self._indexed_files() if self._known is None else self._known
+        listed = [(info.path, info.size) for info in data_files(self._files, self._root)]
+        new = [file for file in listed if file not in known]
+        budget = _ScanBudget()
+        with ThreadPoolExecutor(FOOTER_THREADS) as pool:
+            known.update(zip(new, pool.map(lambda file: self._measure(file[0], budget), new)))
+        self._known = {file: known[file] for file in listed}
+        return _combined(self._known.values())
+
+    def pieces(self, wanted: OffsetRange) -> list[tuple]:
+        """Tasks of about equal size: large files are split, and small ones share a task."""
+        if self._known is None:
+            self.bounds()
+        touched = [
+            file
+            for file, bounds in self._known.items()
+            if bounds and wanted.overlaps(self._axis, bounds)
+        ]
+        even_share = sum(size for _, size in touched) // self._min_tasks
+        task_bytes = min(MAX_TASK_BYTES, max(MIN_TASK_BYTES, even_share))
+        tasks: list[list[FileShare]] = []
+        room = 0
+        for path, size in touched:
+            shares = math.ceil(size / task_bytes)
+            for share in range(shares):
+                if size / shares > room:
+                    tasks.append([])
+                    room = task_bytes
+                tasks[-1].append((path, share, shares))
+                room -= size / shares
+        return [(wanted.low, wanted.high, task) for task in tasks]
+
+    def read(self, piece: tuple) -> Iterator[pa.RecordBatch]:
+        """The rows of one task, on an executor."""
+        low, high, task = piece
+        wanted = OffsetRange(low, high)
+        for path, share, shares in task:
+            with self._open(path) as file:
+                count = file.num_row_groups
+                for group in range(count * share // shares, count * (share + 1) // shares):
+                    bounds = self._recorded_bounds(self._offset_chunk(file, group))
+                    if bounds is None or wanted.overlaps(self._axis, bounds):
+                        for batch in self._batches(file, path, group, self._schema):
+                            yield batch.filter(self._in_range(batch[self._column], wanted))
+
+    def _open(self, path: str) -> pq.ParquetFile:
+        return pq.ParquetFile(path, filesystem=self._files, coerce_int96_timestamp_unit="us")
+
+    def _batches(
+        self, file: pq.ParquetFile, path: str, group: int, schema: pa.Schema
+    ) -> Iterator[pa.RecordBatch]:
+        """A row group in the stream's types. Columns the file lacks come from its folders."""
+        stored = [name for name in schema.names if name in file.schema_arrow.names]
+        constants = _folder_values(path, self._root)
+        for batch in file.iter_batches(ROWS_PER_ARROW_BATCH, [group], stored, use_threads=False):
+            columns = [
+                batch[field.name]
+                if field.name in stored
+                else pa.repeat(pa.scalar(constants.get(field.name)), batch.num_rows)
+                for field in schema
+            ]
+            typed = [column.cast(field.type) for column, field in zip(columns, schema)]
+            yield pa.RecordBatch.from_arrays(typed, schema=schema)
+
+    def _in_range(self, offsets: pa.Array, wanted: OffsetRange) -> pa.Array:
+        def bound(position):
+            return pa.scalar(self._axis.value_at(position), offsets.type)
+
+        if wanted.low is None:
+            from_start = pc.greater_equal(offsets, bound(self._axis.lowest))
+        else:
+            from_start = pc.greater(offsets, bound(wanted.low))
+        return pc.and_(from_start, pc.less_equal(offsets, bound(wanted.high)))
+
+    def _measure(self, path: str, budget: _ScanBudget) -> Bounds | None:
+        found = []
+        with self._open(path) as file:
+            for group in range(file.num_row_groups):
+                chunk = self._offset_chunk(file, group)
+                bounds = self._recorded_bounds(chunk)
+                if bounds is None:
+                    budget.spend(chunk.total_compressed_size if chunk else 0)
+                    bounds = _combined(self._scanned_bounds(file, path, group))
+                found.append(bounds)
+        return _combined(found)
+
+    def _offset_chunk(self, file: pq.ParquetFile, group: int) -> pq.ColumnChunkMetaData | None:
+        rows = file.metadata.row_group(group)
+        chunks = (rows.column(index) for index in range(rows.num_columns))
+        return next((chunk for chunk in chunks if chunk.path_in_schema == self._column), None)
+
+    def _recorded_bounds(self, chunk: pq.ColumnChunkMetaData | None) -> Bounds | None:
+        """A row group's bounds by its statistics, or None if they do not tell."""
+        statistics = chunk.statistics if chunk else None
+        if statistics is None or not statistics.has_min_max or chunk.physical_type == "INT96":
+            return None
+        extremes = statistics.min, statistics.max
+        if isinstance(self._axis, FloatingAxis) and not all(map(math.isfinite, extremes)):
+            return None
+        return Bounds(*map(self._axis.position_of, extremes))
+
+    def _scanned_bounds(self, file: pq.ParquetFile, path: str, group: int) -> Iterator[Bounds]:
+        everything = OffsetRange(None, self._axis.highest)
+        for batch in self._batches(file, path, group, self._offset_schema):
+            offsets = batch[0].filter(self._in_range(batch[0], everything))
+            if len(offsets):
+                extremes = pc.min(offsets).as_py(), pc.max(offsets).as_py()
+                yield Bounds(*map(self._axis.position_of, extremes))
+
+    def _indexed_files(self) -> dict[tuple[str, int], Bounds | None]:
+        if self._index is None:
+            return {}
+        files, path = open_file_system(self._index)
+        indexed = {}
+        for entry in pq.read_table(path, filesystem=files).to_pylist():
+            path = self._root + unquote(entry["file_path"]).partition(self._root)[2]
+            texts = entry["oldest"], entry["newest"]
+            bounds = Bounds(*map(self._axis.parse, texts)) if all(texts) else None
+            indexed[path, entry["file_size"]] = bounds
+        return indexed
+
+
+class _ScanBudget:
+    """Keeps a table without statistics from being read through the one process that plans."""
+
+    def __init__(self):
+        self._left = MAX_PLANNING_SCAN_BYTES
+        self._lock = threading.Lock()
+
+    def spend(self, size: int) -> None:
+        with self._lock:
+            self._left -= size
+            if self._left < 0:
+                raise DefinitionError(
+                    "too many files lack statistics for the offset column; "
+                    f"run build_offset_index and pass its folder as {OFFSET_INDEX}"
+                )
+
+
+def _combined(parts: Iterable[Bounds | None]) -> Bounds | None:
+    found = [bounds for bounds in parts if bounds]
+    if not found:
+        return None
+    return Bounds(min(part.oldest for part in found), max(part.newest for part in found))
+
+
+def _folder_values(path: str, root: str) -> dict[str, str | None]:
+    folders = path.removeprefix(root).split("/")[:-1]
+    pairs = (folder.split("=", 1) for folder in folders if "=" in folder)
+    return {name: None if value == _NULL_PARTITION else unquote(value) for name, value in pairs}
+
+
+def _file_schema(footer: pq.FileMetaData) -> T.StructType:
+    """The schema that Spark's own reader gives this file."""
+    if _SPARK_SCHEMA_KEY in (footer.metadata or {}):
+        return T.StructType.fromJson(json.loads(footer.metadata[_SPARK_SCHEMA_KEY]))
+    legacy_instants = {column.path for column in footer.schema if column.physical_type == "INT96"}
+    schema = T.StructType()
+    for field in footer.schema.to_arrow_schema():
+        zoneless = field.name not in legacy_instants
+        schema.add(field.name, from_arrow_type(field.type, prefer_timestamp_ntz=zoneless))
+    return schema

@@ -1,0 +1,45 @@
+"""A streaming DataFrame over a source that only Spark's own readers can open, such as JDBC."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from tidemark.offsets.ranges import Batch
+from tidemark.storage import Folder
+from tidemark.streaming.table_stream import TableStream
+
+
+class Relay:
+    """Lands a stream's batches as Parquet, and follows the landed files with Spark's file source.
+
+    The database is read once, however many queries use the frame or how often they replay.
+    """
+
+    def __init__(self, stream: TableStream, path: str):
+        self._stream = stream
+        self._folder = Folder(stream.spark, path)
+        self._checkpoint = f"{self._folder.uri}/checkpoint"
+
+    def frame(self) -> DataFrame:
+        """Every landed row once, for any streaming operator or sink."""
+        reader = self._stream.spark.readStream.schema(self._stream.schema)
+        return reader.parquet(f"{self._folder.uri}/landed/*")
+
+    def catch_up(self) -> None:
+        """Land all that the source holds now."""
+        self._stream.catch_up(self._land, self._checkpoint)
+
+    def start(self, every: str) -> StreamingQuery:
+        """Go on landing on a timer until stopped."""
+        return self._stream.start(self._land, self._checkpoint, every)
+
+    def _land(self, rows: DataFrame, batch: Batch) -> None:
+        """A batch appears by one rename and then stays, as readers may have taken its files."""
+        name = f"landed/{batch.number}"
+        if not self._folder.exists(name):
+            draft = f"drafts/{uuid.uuid4().hex}"
+            rows.write.parquet(f"{self._folder.uri}/{draft}")
+            self._folder.rename(draft, name)

@@ -50,20 +50,6 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), tables)
 
 
-def count_below(value: Column, sorted_array: Column, length: int) -> Column:
-    """How many of the `length` elements of a sorted array are smaller, by binary search."""
-    strides = number_array([1 << bit for bit in reversed(range(length.bit_length()))], "int")
-
-    def search(target: Column) -> Column:
-        def step(found: Column, stride: Column) -> Column:
-            further = found + stride
-            return F.when(F.get(sorted_array, further - 1) < target, further).otherwise(found)
-
-        return F.aggregate(strides, F.lit(0), step)
-
-    return let(value, search)
-
-
 def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     """Exact integer division, rounding towards zero."""
     return F.call_function("div", dividend, F.lit(divisor))

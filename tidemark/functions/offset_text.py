@@ -48,7 +48,7 @@ def format_offset(offset: Column, axis: Axis) -> Column:
         return plain_decimal(offset, axis.scale)
     if isinstance(axis, TimestampAxis):
         text = clock_time(to_position(offset, axis)).cast("string")
-        return F.regexp_replace(text, r"(:[0-9]{2})\z", "$1.0")
+        return F.concat(text, F.when(text.contains("."), "").otherwise(".0"))
     return usable(offset, axis).cast("string")
 
 
@@ -62,19 +62,14 @@ def parse_offset(text: Column, axis: Axis) -> Column:
     return F.when(is_valid, usable(text.try_cast(axis.name), axis))
 
 
-def sort_key(offset: Column, axis: Axis) -> Column:
-    """A struct that orders like the offset and has one type for all axes; null if it is null.
+def parse_sort_key(text: Column, type_name: Column) -> Column:
+    """A struct that orders like the offset a text spells; null if text or type name is invalid.
 
-    It lets offsets of several types share a column. Only keys of one axis are comparable.
+    It lets offsets whose type varies by row share a column. Only keys of one type are comparable.
     """
-    return _key(to_position(offset, axis), position_type(axis))
-
-
-def parse_sort_key(text: Column, type_name: Column) -> Column:
-    """The sort key of a text whose type is named in the same row; null if either is invalid."""
     return by_type_name(
         type_name,
-        lambda axis: sort_key(parse_offset(text, axis), axis),
+        lambda axis: _key(to_position(parse_offset(text, axis), axis), position_type(axis)),
         for_decimals=_key(_decimal_position(text, type_name), WIDE_INTEGER),
     )
 

@@ -78,7 +78,9 @@ def is_usable(offset: Column, axis: Axis) -> Column:
 
 def usable(offset: Column, axis: Axis) -> Column:
     """The offset, or null where it is NaN or infinite."""
-    return F.when(is_usable(offset, axis), offset) if isinstance(axis, FloatingAxis) else offset
+    if isinstance(axis, FloatingAxis):
+        return F.when(F.abs(offset) <= axis.highest, offset)
+    return offset
 
 
 def in_range(offset: Column, axis: Axis, wanted: OffsetRange) -> Column:
@@ -95,8 +97,9 @@ def clock_time(micros: Column) -> Column:
 
 
 def plain_decimal(value: Column, scale: int) -> Column:
-    """A decimal with all its places and no exponent, which a cast gives only in ANSI mode."""
-    return F.translate(F.format_number(value, scale), ",", "")
+    """A decimal with all its places. Outside ANSI mode, a cast gives tiny ones an exponent."""
+    text = value.cast("string")
+    return F.when(text.contains("E"), F.format_number(value, scale)).otherwise(text)
 
 
 def _clock_epoch() -> Column:

@@ -53,7 +53,8 @@ class CopyAudit:
         def total(times: Column) -> Column:
             return F.sum(F.when(times > 0, named(amount) * times)).cast(sum_type)
 
-        return combinations.groupBy(grid.number_of(named(self._key)).alias(WINDOW_NO)).agg(
+        per_window = grid.assign(combinations, self._key).groupBy(WINDOW_NO)
+        return per_window.agg(
             F.sum(in_source).alias("source_n"),
             F.sum(in_copy).alias("copy_n"),
             total(in_source).alias("source_sum"),

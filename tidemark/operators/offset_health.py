@@ -4,26 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.basics import named
-from tidemark.functions.offset_text import sort_key
-from tidemark.functions.offsets import from_position, to_position, usable
+from tidemark.functions.basics import named, union_all
+from tidemark.functions.offsets import from_position, is_usable, to_position, usable
 from tidemark.offsets.axes import axis_of
 from tidemark.operators.ordered import Max, fold_preceding
 
 
-def stack_offsets(rows: DataFrame, columns: Sequence[str], *kept: Column) -> DataFrame:
-    """One row per usable value of each column: its `column_no` in `columns` and its sort `key`."""
-    keys = []
-    for column in columns:
-        axis = axis_of(rows.schema, column)
-        keys.append(sort_key(usable(named(column), axis), axis))
-    stacked = rows.select(F.posexplode(F.array(*keys)).alias("column_no", "key"), *kept)
-    return stacked.where(F.col("key").isNotNull())
-
-
 def assess_offset_columns(rows: DataFrame, columns: Sequence[str], committed: str) -> DataFrame:
     """One row per candidate column with the figures that would make a stream lose rows.
 
@@ -31,20 +20,24 @@ def assess_offset_columns(rows: DataFrame, columns: Sequence[str], committed: st
     with a larger or an equal value. `largest_tie` is the least that one batch must take.
     """
     growth = _growth_in_commit_order(rows, columns, committed)
-    ties = (
-        stack_offsets(rows, columns)
-        .groupBy("column_no", "key")
-        .count()
-        .groupBy("column_no")
-        .agg(F.count("*").alias("n_distinct"), F.max("count").alias("largest_tie"))
-    )
+    ties = union_all(_ties(rows, column) for column in columns)
     return (
-        growth.join(ties, "column_no", "left")
+        growth.join(ties, "offset_column")
         .fillna(0)
         .select("offset_column", "n_null", "n_distinct", "largest_tie", "n_behind", "n_tied")
     )
 
 
+def _ties(rows: DataFrame, column: str) -> DataFrame:
+    offset = named(column)
+    values = rows.where(is_usable(offset, axis_of(rows.schema, column))).groupBy(offset).count()
+    return values.agg(
+        F.lit(column).alias("offset_column"),
+        F.count("*").alias("n_distinct"),
+        F.max("count").alias("largest_tie"),
+    )
+
+
 def _growth_in_commit_order(rows: DataFrame, columns: Sequence[str], committed: str) -> DataFrame:
     commit_order = to_position(named(committed), axis_of(rows.schema, committed))
     values = rows.select(
@@ -54,13 +47,12 @@ def _growth_in_commit_order(rows: DataFrame, columns: Sequence[str], committed:
     marks = {f"_mark_{number}": Max(named(column)) for number, column in enumerate(columns)}
     figures = [
         F.struct(
-            F.lit(number).alias("column_no"),
             F.lit(column).alias("offset_column"),
             F.count_if(named(column).isNull()).alias("n_null"),
             F.count_if(named(column) < F.col(mark)).alias("n_behind"),
             F.count_if(named(column) == F.col(mark)).alias("n_tied"),
         )
-        for number, (column, mark) in enumerate(zip(columns, marks))
+        for column, mark in zip(columns, marks)
     ]
     marked = fold_preceding(values, ["_committed"], marks, skip_ties=True)
     return marked.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))

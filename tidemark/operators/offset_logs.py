@@ -11,12 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.basics import named
-from tidemark.functions.offset_text import compare_keys, parse_offset, parse_sort_key, sort_key
-from tidemark.functions.offsets import offset_literal
-from tidemark.offsets.axes import axis_for, is_offset_type
+from tidemark.functions.offset_text import compare_keys, parse_offset, parse_sort_key
+from tidemark.functions.offsets import offset_literal, position_type, to_position, usable
+from tidemark.offsets.axes import Axis, DecimalAxis, axis_for, is_offset_type
 from tidemark.offsets.syntax import EARLIEST
 from tidemark.operators.definitions import option_value
-from tidemark.operators.offset_health import stack_offsets
 from tidemark.operators.ordered import Last, fold_preceding
 from tidemark.operators.range_totals import total_in_ranges
 from tidemark.plans.bounds import measure_all_bounds
@@ -127,7 +126,11 @@ def _last_entries(log: DataFrame, *fields: str | Column) -> DataFrame:
 
 
 class _FollowedColumns:
-    """The source's columns that the log names, laid end to end so that one pass serves them all."""
+    """The source's columns that the log names, laid end to end so that one pass serves them all.
+
+    A point on this common axis is a struct of the column's number and one slot per kind of value,
+    of which it fills its own.
+    """
 
     def __init__(self, log: DataFrame, source: DataFrame):
         fields = {field.name: field for field in source.schema if is_offset_type(field.dataType)}
@@ -135,33 +138,44 @@ class _FollowedColumns:
         followed = in_source.agg(F.collect_set("offset_column")).first()[0] or fields
         self._source = source
         self._axes = {name: axis_for(fields[name].dataType) for name in sorted(followed)}
+        self._slots = sorted({_slot_type(axis) for axis in self._axes.values()})
 
     def values(self, *measures: Column) -> DataFrame:
-        """A point on the common axis for each usable value of each column."""
-        stacked = stack_offsets(self._source, list(self._axes), *measures)
-        return stacked.withColumn("value", F.struct("column_no", "key")).drop("column_no", "key")
+        """The `value` of each usable offset in each row as a point, with the row's measures."""
+        points = [self._point(name, usable(named(name), axis)) for name, axis in self._axes.items()]
+        stacked = self._source.select(F.explode(F.array(*points)).alias("value"), *measures)
+        return stacked.where(F.col("value").isNotNull())
 
     def logged_end(self) -> Column:
-        """An entry's end as such a point, or null."""
+        """An entry's end as a point, or null."""
         end = F.col("end_offset")
-        return self._point({name: parse_offset(end, axis) for name, axis in self._axes.items()})
+        return self._of_entry({name: parse_offset(end, axis) for name, axis in self._axes.items()})
 
     def newest(self) -> Column:
-        """The source's newest offset in an entry's column as such a point, or null."""
+        """The source's newest offset in an entry's column as a point, or null."""
         newest = {}
         for name, bounds in measure_all_bounds(self._source, list(self._axes)).items():
             axis = self._axes[name]
             no_value = F.lit(None).cast(axis.name)
             newest[name] = offset_literal(bounds.newest, axis) if bounds else no_value
-        return self._point(newest)
+        return self._of_entry(newest)
 
-    def _point(self, offsets: dict[str, Column]) -> Column:
+    def _of_entry(self, offsets: dict[str, Column]) -> Column:
         column = F.col("offset_column")
-        number = F.array_position(F.lit(list(self._axes)), column).cast("int") - 1
-        key = F.coalesce(
-            *(
-                F.when(column == name, sort_key(offset, self._axes[name]))
-                for name, offset in offsets.items()
-            )
+        return F.coalesce(
+            *(F.when(column == name, self._point(name, offset)) for name, offset in offsets.items())
+        )
+
+    def _point(self, name: str, offset: Column) -> Column:
+        axis = self._axes[name]
+        value = offset if isinstance(axis, DecimalAxis) else to_position(offset, axis)
+        slots = (
+            (value if slot == _slot_type(axis) else F.lit(None).cast(slot)).alias(f"slot_{number}")
+            for number, slot in enumerate(self._slots)
         )
-        return F.when(key.isNotNull(), F.struct(number.alias("column_no"), key.alias("key")))
+        column_no = F.lit(list(self._axes).index(name)).alias("column_no")
+        return F.when(offset.isNotNull(), F.struct(column_no, *slots))
+
+
+def _slot_type(axis: Axis) -> str:
+    return axis.name if isinstance(axis, DecimalAxis) else position_type(axis)

@@ -14,10 +14,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from tidemark.functions.basics import count_below, let, named
-from tidemark.functions.json_write import LOSSLESS_JSON, json_text
+from tidemark.functions.basics import named
+from tidemark.operators.search import SortedValues
 
 SLICE = "_slice"
 _SALT = "_salt"
@@ -91,21 +90,11 @@ def with_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     size = max(rows.count(), 1)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     slices = min(MAX_CUTS, max(SLICES_PER_CORE * cores, math.ceil(size / ROWS_PER_SLICE)))
-    keys = rows.select(key.alias("key"))
-    sample = keys.sample(min(1.0, slices * SAMPLES_PER_SLICE / size), seed=0)
-    spacing = F.ceil(F.size("keys") / slices)
-    text, length = (
-        sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
-        .select(F.filter("keys", lambda _, index: index % spacing == 0).alias("cuts"))
-        .select(json_text(F.col("cuts")), F.size("cuts"))
-        .first()
-    )
-    cuts = F.from_json(F.lit(text), ArrayType(keys.schema["key"].dataType), LOSSLESS_JSON)
-    slice_no = let(
-        count_below(key, cuts, length),
-        lambda below: 2 * below + F.get(cuts, below).eqNullSafe(key).cast("int"),
-    )
-    return rows.withColumn(SLICE, slice_no)
+    sample = rows.sample(min(1.0, slices * SAMPLES_PER_SLICE / size), seed=0)
+    cuts = SortedValues.collect(sample.select(key.alias("key")), at_most=slices)
+    below = F.col(SLICE)
+    is_cut = cuts.at(below).eqNullSafe(key).cast("int")
+    return cuts.count_below(rows, key, SLICE).withColumn(SLICE, 2 * below + is_cut)
 
 
 def fold_preceding(

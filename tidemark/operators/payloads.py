@@ -18,6 +18,7 @@ from tidemark.functions.json_tree import (
 )
 from tidemark.functions.offset_text import format_offset
 from tidemark.offsets.axes import axis_for
+from tidemark.session import spread_if_small
 
 TREE = "tree"
 RECORD = "record"
@@ -29,7 +30,7 @@ _MEMBERS = "_members"
 def with_tree(rows: DataFrame, payload: str) -> DataFrame:
     """Add `tree`: the payload as a variant, or null unless it is exactly one valid JSON value."""
     keep_last_repeated_name(rows.sparkSession)
-    return rows.withColumn(TREE, parse_tree(named(payload)))
+    return spread_if_small(rows).withColumn(TREE, parse_tree(named(payload)))
 
 
 def with_record(rows: DataFrame, payload: str, record: T.StructType) -> DataFrame:
@@ -106,9 +107,13 @@ def with_converted_record(
 
 
 def _converted(value: Column, source: T.DataType, target: T.DataType) -> Column:
-    """A cast, except where its text would depend on the session's zone or ANSI mode."""
     if isinstance(target, T.StringType) and isinstance(source, (T.DecimalType, T.TimestampType)):
+        # A cast would make this text depend on the session's zone or ANSI mode.
         return format_offset(value, axis_for(source))
+    if isinstance(target, T.IntegralType) and isinstance(source, T.IntegralType):
+        # A failing try_cast costs an exception per row.
+        limits = axis_for(target)
+        value = F.when(value.between(limits.lowest, limits.highest), value)
     return value.try_cast(target)
 
 

@@ -4,16 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from tidemark.functions.basics import count_below
-from tidemark.functions.json_write import LOSSLESS_JSON, json_text
 from tidemark.operators.ordered import Sum, fold_preceding
+from tidemark.operators.search import SortedValues
 from tidemark.storage import materialize
 
-# Up to this many distinct range ends are sent to every task as one sorted array.
+# Up to this many distinct range ends are sent to every task as a sorted list.
 MAX_SHARED_ENDS = 200_000
 
 
@@ -29,15 +27,15 @@ def total_in_ranges(values: DataFrame, ranges: DataFrame, measures: Sequence[str
         F.struct(F.greatest(low, high).alias("value"), F.lit(1).alias("_sign")),
     )
     probes = materialize(ranges.select(F.struct("*").alias("_range"), F.inline(ends)), "range-ends")
-    steps = _raised_to_next_end(values, probes).groupBy("value")
-    steps = steps.agg(*(F.sum(name).alias(name) for name in measures))
+    values, probes = _numbered_by_ends(values, probes)
+    steps = values.groupBy("value").agg(*(F.sum(name).alias(name) for name in measures))
     # A step's null sign sorts it before the probes at the same value, which makes ends inclusive.
     axis = materialize(steps, "range-steps").unionByName(probes, allowMissingColumns=True)
     running = fold_preceding(
         axis, ["value", "_sign"], {f"_up_to_{name}": Sum(F.col(name)) for name in measures}
     )
 
-    def total(name: str):
+    def total(name: str) -> Column:
         up_to = F.coalesce(f"_up_to_{name}", F.lit(0))
         return F.sum(F.when(F.col("_sign") > 0, up_to).otherwise(-up_to)).alias(name)
 
@@ -45,12 +43,10 @@ def total_in_ranges(values: DataFrame, ranges: DataFrame, measures: Sequence[str
     return totals.select("_range.*", *measures)
 
 
-def _raised_to_next_end(values: DataFrame, probes: DataFrame) -> DataFrame:
-    """With few ends, move each value up to the next one, so that only a histogram is shuffled."""
-    ends = probes.select("value").distinct().limit(MAX_SHARED_ENDS + 1)
-    text, length = ends.agg(json_text(F.sort_array(F.collect_list("value"))), F.count("*")).first()
-    if length > MAX_SHARED_ENDS:
-        return values
-    shared = F.from_json(F.lit(text), ArrayType(probes.schema["value"].dataType), LOSSLESS_JSON)
-    next_end = F.get(shared, count_below(F.col("value"), shared, length))
-    return values.where(F.col("value") <= F.get(shared, length - 1)).withColumn("value", next_end)
+def _numbered_by_ends(values: DataFrame, probes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """With few ends, let the number of ends below a value stand for it, so only a histogram moves."""
+    distinct = probes.select("value").distinct().limit(MAX_SHARED_ENDS + 1)
+    ends = SortedValues.collect(distinct, at_most=MAX_SHARED_ENDS + 1)
+    if len(ends) > MAX_SHARED_ENDS:
+        return values, probes
+    return tuple(ends.count_below(rows, F.col("value"), "value") for rows in (values, probes))

@@ -32,14 +32,12 @@ def compare_ranges(rows: DataFrame, column: str, steps: Sequence[str]) -> DataFr
         raise DefinitionError("months differ in length, so plan each such range by itself")
     bounds = measure_bounds(rows, column)
     grain = math.gcd(*widths)
-    grid = EvenGrid(axis, bounds, grain)
-    offset = named(column)
-    cells = rows.where(grid.covers(offset)).groupBy(grid.number_of(offset).alias("cell")).count()
+    cells = EvenGrid(axis, bounds, grain).covered(rows, column).groupBy(WINDOW_NO).count()
     batch_of_cell = [
         F.struct(
             F.lit(width).cast("bigint").alias("range_ticks"),
             F.lit(EvenGrid(axis, bounds, width).count).cast("bigint").alias("n_batches"),
-            whole_quotient(F.col("cell"), width // grain).alias("batch_no"),
+            whole_quotient(F.col(WINDOW_NO), width // grain).alias("batch_no"),
         )
         for width in widths
     ]
@@ -66,11 +64,10 @@ def plan_by_row_budget(rows: DataFrame, column: str, parts: int) -> DataFrame:
     bounds = measure_bounds(rows, column)
     span = Bounds(bounds.oldest - 1, bounds.newest) if bounds else None
     grid = EvenGrid(axis, span, -(-(span.newest - span.oldest) // MAX_BUDGET_CELLS) if span else 1)
-    offset = named(column)
-    position = to_position(offset, axis)
+    position = to_position(named(column), axis)
     cells = (
-        rows.where(offset.isNotNull())
-        .groupBy(grid.number_at(position))
+        grid.covered(rows, column)
+        .groupBy(WINDOW_NO)
         .agg(F.min(position).alias("first"), F.max(position).alias("last"), F.count("*").alias("n"))
     )
     histogram = cells.agg(

@@ -41,7 +41,7 @@ def plan_parallel_reads(rows: DataFrame, column: str, step: str, pieces: int) ->
     # Cut i lies at floor(i * width / pieces), so this is the last cut strictly below the row.
     distance = (to_position(offset, axis) - start).cast(WIDE_INTEGER)
     piece_of_row = F.when(distance > 0, whole_quotient(distance * pieces - 1, width)).otherwise(0)
-    numbered = rows.where(grid.covers(offset)).withColumn(WINDOW_NO, grid.number_of(offset))
+    numbered = grid.covered(rows, column)
     counts = count_per_number(numbered, window * pieces + piece_of_row, grid.count * pieces, "slot")
 
     def cut(index: Column) -> Column:

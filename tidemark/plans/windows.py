@@ -10,9 +10,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tidemark.errors import DefinitionError
-from tidemark.functions.basics import count_below, named, number_array, union_all, whole_quotient
+from tidemark.functions.basics import named, union_all, whole_quotient
 from tidemark.functions.offsets import (
     WIDE_INTEGER,
     from_position,
@@ -22,6 +23,7 @@ from tidemark.functions.offsets import (
 )
 from tidemark.offsets.axes import Axis, Span, axis_of
 from tidemark.offsets.ranges import Bounds, OffsetRange
+from tidemark.operators.search import SortedValues
 from tidemark.plans.bounds import measure_all_bounds, measure_bounds, range_for_batches
 
 WINDOW_NO = "window_no"
@@ -45,16 +47,21 @@ class WindowGrid:
         whole = OffsetRange(self.axis.just_below(self._first), self._last)
         return F.lit(False) if self._is_empty else in_range(offset, self.axis, whole)
 
-    def number_of(self, offset: Column) -> Column:
-        """The window that holds the offset, or null."""
-        return F.when(self.covers(offset), self.number_at(to_position(offset, self.axis)))
+    def assign(self, rows: DataFrame, column: str, name: str = WINDOW_NO) -> DataFrame:
+        """Add the number of the window that holds each row's offset, or null if none does."""
+        numbered = self._numbered(rows, to_position(named(column), self.axis), name)
+        return numbered.withColumn(name, F.when(self.covers(named(column)), F.col(name)))
+
+    def covered(self, rows: DataFrame, column: str) -> DataFrame:
+        """Only the rows that lie in a window, each with its `window_no`."""
+        inside = rows.where(self.covers(named(column)))
+        return self._numbered(inside, to_position(named(column), self.axis), WINDOW_NO)
 
     def edge(self, number: Column) -> Column:
         """The position where a window begins, which is also where the one before it ends."""
         raise NotImplementedError
 
-    def number_at(self, position: Column) -> Column:
-        """The window of a position that is known to be covered."""
+    def _numbered(self, rows: DataFrame, position: Column, name: str) -> DataFrame:
         raise NotImplementedError
 
 
@@ -73,9 +80,9 @@ class EvenGrid(WindowGrid):
         inner = self._exact(self._first) + number * self._exact(self._step)
         return F.when(number < self.count, inner).otherwise(self._exact(self._last))
 
-    def number_at(self, position: Column) -> Column:
+    def _numbered(self, rows: DataFrame, position: Column, name: str) -> DataFrame:
         distance = F.greatest(position - self._exact(self._first) - 1, self._exact(0))
-        return whole_quotient(distance, self._exact(self._step))
+        return rows.withColumn(name, whole_quotient(distance, self._exact(self._step)))
 
     def _exact(self, number: int) -> Column:
         return F.lit(str(number)).cast(self._arithmetic)
@@ -95,14 +102,14 @@ class ListedGrid(WindowGrid):
             edges.append(axis.rounded(position))
             position = axis.shift(position, step)
         self.count = len(edges) if span else 0
-        self._edges = number_array([*edges, last], position_type(axis))
+        self._edges = SortedValues.of_numbers([*edges, last], DataType.fromDDL(position_type(axis)))
 
     def edge(self, number: Column) -> Column:
-        return F.get(self._edges, number.cast("int"))
+        return self._edges.at(number.cast("int"))
 
-    def number_at(self, position: Column) -> Column:
-        edges_below = count_below(position, self._edges, self.count + 1)
-        return F.greatest(edges_below - 1, F.lit(0)).cast("bigint")
+    def _numbered(self, rows: DataFrame, position: Column, name: str) -> DataFrame:
+        number = F.greatest(F.col(name) - 1, F.lit(0)).cast("bigint")
+        return self._edges.count_below(rows, position, name).withColumn(name, number)
 
 
 def window_grid(axis: Axis, bounds: Bounds | None, step: str, start: str | None = None) -> WindowGrid:
@@ -150,9 +157,8 @@ def plan_windows_of_columns(rows: DataFrame, steps: Mapping[str, str], end_type:
 
 
 def _plan(rows: DataFrame, column: str, grid: WindowGrid) -> DataFrame:
-    offset, number = named(column), F.col(WINDOW_NO)
-    covered = rows.where(grid.covers(offset))
-    return count_per_number(covered, grid.number_of(offset), grid.count, WINDOW_NO).select(
+    number = F.col(WINDOW_NO)
+    return count_per_number(grid.covered(rows, column), number, grid.count, WINDOW_NO).select(
         WINDOW_NO,
         from_position(grid.edge(number), grid.axis).alias("lo"),
         from_position(grid.edge(number + 1), grid.axis).alias("hi"),

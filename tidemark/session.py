@@ -14,6 +14,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 16
+SMALL_SHARE_BYTES = 16 << 20
 
 # No job depends on these for its result. Microsecond timestamps carry Parquet statistics, which
 # Spark's default encoding does not, so a time range can skip files.
@@ -60,6 +61,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Give every core a share of a table too small to be split for them, ahead of costly row work.
+
+    A larger table has enough partitions as it is read, and is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming:
+        return rows
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return rows.repartition(cores) if size < cores * SMALL_SHARE_BYTES else rows
+
+
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

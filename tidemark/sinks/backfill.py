@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tidemark.functions.basics import named
 from tidemark.offsets.axes import axis_of
 from tidemark.plans.bounds import measure_bounds
 from tidemark.plans.windows import measure_grid
@@ -22,7 +21,7 @@ def backfill_windows(rows: DataFrame, column: str, step: str, path: str) -> Data
     growing table's files are roughly in offset order already. An earlier backfill is set aside.
     Returns the table as read back.
     """
-    numbered = rows.withColumn(BATCH_NO, measure_grid(rows, column, step).number_of(named(column)))
+    numbered = measure_grid(rows, column, step).assign(rows, column, BATCH_NO)
     folder = Folder(rows.sparkSession, path)
     for earlier in folder.matching(f"{BATCH_NO}=*"):
         folder.set_aside(earlier)

@@ -42,7 +42,7 @@ class DatabaseScan:
         self._axis = axis_for(field.dataType)
         self._schema = to_arrow_schema(schema)
         self._offset_type = self._schema.field(field.name).type
-        self._connections = options.partitions()
+        self._connections = options.partitions
         self._fetch_size = int(options.get(FETCH_SIZE_OPTION, str(DEFAULT_FETCH_SIZE)))
         self._bounds: Bounds | None = None
 

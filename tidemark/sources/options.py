@@ -46,6 +46,10 @@ class StreamOptions:
         }
         if self.get(OFFSET_COLUMN) is None:
             raise DefinitionError(f"a stream needs the option {OFFSET_COLUMN}")
+        tasks = self.get(NUM_PARTITIONS, str(DEFAULT_PARTITIONS))
+        if not tasks.isdecimal() or int(tasks) == 0:
+            raise DefinitionError(f"{NUM_PARTITIONS} must be a positive integer, not {tasks!r}")
+        self.partitions = int(tasks)
 
     def get(self, name: str, default: str | None = None) -> str | None:
         """The value of an option."""
@@ -72,13 +76,6 @@ class StreamOptions:
         kind, text = self.relation()
         return f"({text}) followed_query" if kind == QUERY else text
 
-    def partitions(self) -> int:
-        """How many tasks share the reading of one batch."""
-        text = self.get(NUM_PARTITIONS, str(DEFAULT_PARTITIONS))
-        if not text.isdecimal() or int(text) == 0:
-            raise DefinitionError(f"{NUM_PARTITIONS} must be a positive whole number, not {text!r}")
-        return int(text)
-
     def offset_field(self, schema: StructType) -> StructField:
         """The offset column as the schema spells and types it."""
         return find_field(schema, self.get(OFFSET_COLUMN))

@@ -53,10 +53,10 @@ def parquet_schema(options: StreamOptions, declared: T.StructType | None) -> T.S
             raise DefinitionError(f"{root} holds no files yet, so its schema must be declared")
         return declared
     schema = _file_schema(pq.read_metadata(first.path, filesystem=files))
-    declared_types = {field.name: field.dataType for field in declared or ()}
-    for name in _folder_values(first.path, root):
+    declared_types = {field.name.lower(): field.dataType for field in declared or ()}
+    for name, _ in _folder_values(first.path, root):
         if name not in schema.names:
-            schema.add(name, declared_types.get(name, T.StringType()))
+            schema.add(name, declared_types.get(name.lower(), T.StringType()))
     return schema.toNullable()
 
 
@@ -71,7 +71,7 @@ class ParquetScan:
         self._offset_schema = pa.schema([self._schema.field(field.name)])
         self._files, self._root = open_file_system(options.get(PATH))
         self._index = options.get(OFFSET_INDEX)
-        self._min_tasks = options.partitions()
+        self._min_tasks = options.partitions
         self._known: dict[tuple[str, int], Bounds | None] | None = None
 
     def bounds(self) -> Bounds | None:
@@ -128,13 +128,14 @@ class ParquetScan:
         self, file: pq.ParquetFile, path: str, group: int, schema: pa.Schema
     ) -> Iterator[pa.RecordBatch]:
         """A row group in the stream's types. Columns the file lacks come from its folders."""
-        stored = [name for name in schema.names if name in file.schema_arrow.names]
-        constants = _folder_values(path, self._root)
-        for batch in file.iter_batches(ROWS_PER_ARROW_BATCH, [group], stored, use_threads=False):
+        stored = _stored_names(file, schema.names)
+        constants = {name.lower(): value for name, value in _folder_values(path, self._root)}
+        names = list(stored.values())
+        for batch in file.iter_batches(ROWS_PER_ARROW_BATCH, [group], names, use_threads=False):
             columns = [
-                batch[field.name]
+                batch[stored[field.name]]
                 if field.name in stored
-                else pa.repeat(pa.scalar(constants.get(field.name)), batch.num_rows)
+                else pa.repeat(pa.scalar(constants.get(field.name.lower())), batch.num_rows)
                 for field in schema
             ]
             typed = [column.cast(field.type) for column, field in zip(columns, schema)]
@@ -163,9 +164,10 @@ class ParquetScan:
         return _combined(found)
 
     def _offset_chunk(self, file: pq.ParquetFile, group: int) -> pq.ColumnChunkMetaData | None:
+        name = _stored_names(file, [self._column]).get(self._column)
         rows = file.metadata.row_group(group)
         chunks = (rows.column(index) for index in range(rows.num_columns))
-        return next((chunk for chunk in chunks if chunk.path_in_schema == self._column), None)
+        return next((chunk for chunk in chunks if chunk.path_in_schema == name), None)
 
     def _recorded_bounds(self, chunk: pq.ColumnChunkMetaData | None) -> Bounds | None:
         """A row group's bounds by its statistics, or None if they do not tell."""
@@ -222,10 +224,18 @@ def _combined(parts: Iterable[Bounds | None]) -> Bounds | None:
     return Bounds(min(part.oldest for part in found), max(part.newest for part in found))
 
 
-def _folder_values(path: str, root: str) -> dict[str, str | None]:
+def _stored_names(file: pq.ParquetFile, names: list[str]) -> dict[str, str]:
+    """How the file spells those of the columns that it has."""
+    exact = file.schema_arrow.names
+    any_case = {name.lower(): name for name in exact}
+    found = {name: name if name in exact else any_case.get(name.lower()) for name in names}
+    return {name: stored for name, stored in found.items() if stored}
+
+
+def _folder_values(path: str, root: str) -> list[tuple[str, str | None]]:
     folders = path.removeprefix(root).split("/")[:-1]
     pairs = (folder.split("=", 1) for folder in folders if "=" in folder)
-    return {name: None if value == _NULL_PARTITION else unquote(value) for name, value in pairs}
+    return [(name, None if value == _NULL_PARTITION else unquote(value)) for name, value in pairs]
 
 
 def _file_schema(footer: pq.FileMetaData) -> T.StructType:

@@ -87,7 +87,7 @@ class JdbcRelation:
         """One task and connection per sub-range. Spark writes each filter in the right dialect."""
         bounds = self._bounds or self.bounds(column)
         oldest = bounds.oldest if bounds else wanted.high
-        parts = wanted.split(axis_of(self.schema, column), self._options.partitions(), oldest)
+        parts = wanted.split(axis_of(self.schema, column), self._options.partitions, oldest)
         return union_all(rows_in_range(self._rows, column, part) for part in parts)
 
     def read_all(self, column: str) -> DataFrame:

@@ -1,0 +1,103 @@
+"""How a Parquet table is measured and shared out among tasks."""
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import types as T
+
+from tests.support import SAMPLE_OFFSETS, table_of
+from tidemark import Bounds, DefinitionError, OffsetRange
+from tidemark.plans.bounds import measure_all_bounds, measure_bounds
+from tidemark.session import temporary_settings
+from tidemark.sources import parquet
+from tidemark.sources.offset_index import build_offset_index
+from tidemark.sources.options import StreamOptions
+
+
+def scan_of(path, column, declared=None, **more):
+    options = StreamOptions({"path": path, "offsetColumn": column, **more})
+    return parquet.ParquetScan(options, declared or parquet.parquet_schema(options, None))
+
+
+def read_by_task(scan, wanted):
+    return [
+        [row for batch in scan.read(piece) for row in batch.to_pylist()]
+        for piece in scan.pieces(wanted)
+    ]
+
+
+@pytest.fixture
+def without_statistics(spark, sample, tmp_path):
+    """The sample with its instants in Spark's default encoding, which records no bounds."""
+    path = str(tmp_path / "legacy table")
+    with temporary_settings(spark, {"spark.sql.parquet.outputTimestampType": "INT96"}):
+        sample.write.parquet(path)
+    return path
+
+
+def test_footers_give_the_bounds_that_spark_measures(sample, sample_path):
+    found = {column: scan_of(sample_path, column).bounds() for column in SAMPLE_OFFSETS}
+    assert found == measure_all_bounds(sample, SAMPLE_OFFSETS)
+
+
+@pytest.mark.parametrize("fields", ["fee decimal(6,2)", "fee decimal(14,2)", "fee decimal(38,2)"])
+def test_decimals_of_every_physical_width_are_measured(spark, tmp_path, fields):
+    table_of(spark, fields, [("-1.25",), ("3.00",)]).write.mode("append").parquet(str(tmp_path))
+    assert scan_of(str(tmp_path), "fee").bounds() == Bounds(-125, 300)
+
+
+def test_only_touched_files_get_tasks_and_large_files_are_split(tmp_path, monkeypatch):
+    for name, ids in (("a", range(1000)), ("b", range(1000, 2000)), ("_unfinished", [5000])):
+        pq.write_table(pa.table({"id": ids}), tmp_path / name, row_group_size=100)
+    scan = scan_of(str(tmp_path), "id", numPartitions=4)
+    assert scan.bounds() == Bounds(0, 1999)
+    assert len(scan.pieces(OffsetRange(None, 1999))) == 1
+
+    monkeypatch.setattr(parquet, "MIN_TASK_BYTES", 1)
+    wanted = OffsetRange(999, 1950)
+    assert {path[-1] for *_, task in scan.pieces(wanted) for path, *_ in task} == {"b"}
+    tasks = read_by_task(scan, wanted)
+    assert max(map(len, tasks)) <= 300
+    assert [row["id"] for task in tasks for row in task] == list(range(1000, 1951))
+
+
+def test_a_table_without_statistics_is_scanned_within_a_budget(sample, without_statistics, monkeypatch):
+    assert scan_of(without_statistics, "instant").bounds() == measure_bounds(sample, "instant")
+    monkeypatch.setattr(parquet, "MAX_PLANNING_SCAN_BYTES", 0)
+    with pytest.raises(DefinitionError, match="offsetIndex"):
+        scan_of(without_statistics, "instant").bounds()
+
+
+def test_an_offset_index_takes_the_place_of_that_scan(spark, without_statistics, tmp_path, monkeypatch):
+    monkeypatch.setattr(parquet, "MAX_PLANNING_SCAN_BYTES", 0)
+    table = spark.read.parquet(without_statistics)
+    index = build_offset_index(table, "instant", str(tmp_path / "index"))
+    scan = scan_of(without_statistics, "instant", offsetIndex=index)
+    bounds = scan.bounds()
+    assert bounds == measure_bounds(table, "instant")
+    tasks = read_by_task(scan, OffsetRange(bounds.oldest, bounds.newest))
+    assert sorted(row["id"] for task in tasks for row in task) == [2, 3, 4, 5, 6]
+
+
+def test_a_folder_column_can_be_the_offset(sample, tmp_path):
+    table = sample.select("id", "day")
+    table.write.mode("append").partitionBy("day").parquet(str(tmp_path))
+    scan = scan_of(str(tmp_path), "day", table.schema)
+    bounds = scan.bounds()
+    assert bounds == measure_bounds(table, "day")
+    tasks = read_by_task(scan, OffsetRange(bounds.oldest, bounds.oldest + 1))
+    assert sorted(row["id"] for task in tasks for row in task) == [3, 4, 5]
+
+
+def test_columns_that_older_files_lack_are_null_and_names_ignore_case(tmp_path):
+    pq.write_table(pa.table({"ID": [1]}), tmp_path / "old")
+    pq.write_table(pa.table({"ID": [2], "Label": ["new"]}), tmp_path / "recent")
+    declared = T.StructType().add("id", T.LongType()).add("label", T.StringType())
+    (task,) = read_by_task(scan_of(str(tmp_path), "id", declared), OffsetRange(None, 2))
+    assert task == [{"id": 1, "label": None}, {"id": 2, "label": "new"}]
+
+
+def test_an_empty_folder_needs_a_declared_schema(tmp_path):
+    with pytest.raises(DefinitionError, match="must be declared"):
+        scan_of(str(tmp_path), "id")
+    assert scan_of(str(tmp_path), "id", T.StructType().add("id", T.LongType())).bounds() is None

@@ -52,6 +52,9 @@ _CHANGES = {
 }
 _WITH_REPEATED_ROWS = ("landed_rows", "daily_postings", "offset_log", "events")
 
+# Rows are dealt out in turn, so that ties and copies lie in different partitions.
+_FILES = 3
+
 
 def write_odd_tables(billing_dir, folder):
     """Write the tables with hot keys and times, extreme and missing values, and repeated rows."""
@@ -61,5 +64,9 @@ def write_odd_tables(billing_dir, folder):
             rows = f"SELECT * {replace} FROM {table}"
             if table in _WITH_REPEATED_ROWS:
                 rows += f" UNION ALL {rows} WHERE {_A_THIRD.format(table)}"
-            connection.execute(f"COPY ({rows}) TO '{folder}/{table}.parquet'")
+            connection.execute(f"CREATE OR REPLACE TABLE changed AS {rows}")
+            (folder / f"{table}.parquet").mkdir()
+            for number in range(_FILES):
+                share = f"FROM changed WHERE rowid % {_FILES} = {number}"
+                connection.execute(f"COPY ({share}) TO '{folder}/{table}.parquet/{number}.parquet'")
     return str(folder)

@@ -93,7 +93,8 @@ def open_tables(data_dir):
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
     for path in Path(data_dir).glob("*.parquet"):
-        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return connection
 
 

@@ -84,7 +84,7 @@ def clustered_ids(base):
 
 
 @pytest.mark.parametrize("base", [-500, 2**62], ids=["small", "beyond doubles"])
-@pytest.mark.parametrize("parts", [1, 7, 2000])
+@pytest.mark.parametrize("parts", [1, 4, 2000])
 def test_halving_equals_plain_recursion(spark, base, parts):
     ids = clustered_ids(base)
     budget = -(-len(ids) // parts)
@@ -96,7 +96,7 @@ def test_halving_equals_plain_recursion(spark, base, parts):
             return halve(low, middle, depth + 1, inside) + halve(middle, high, depth + 1, inside)
         return [(low, high, depth, len(inside))] if inside else []
 
-    found = halve_until_small(ids_table(spark, ids).repartition(4), "id", parts)
+    found = halve_until_small(ids_table(spark, ids).repartition(16), "id", parts)
     assert rows_of(found) == Counter(halve(min(ids) - 1, max(ids), 0, ids))
 
 

@@ -1,6 +1,7 @@
 """Tables kept on top of a stream: their edge cases, with every batch delivered twice."""
 
 from decimal import Decimal
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql.types import IntegerType, StructType
 from tests.support import rows_of, table_of, values_of
 from tidemark import BadPayloadError, DefinitionError, StreamFolder, TableStream, catch_up, run_once
 from tidemark.offsets.cursor import Cursor
+from tidemark.streaming import accumulating
 from tidemark.streaming.accumulating import RunningBalances, Sessions
 from tidemark.streaming.checkpoints import Checkpoint
 from tidemark.streaming.merging import CurrentState, History
@@ -67,6 +69,16 @@ def test_the_lowest_balance_may_lie_inside_any_batch(spark, tmp_path):
     assert sorted(balances.read().collect()) == [(7, 3, 2, -4, 9), (8, 1, 0, 0, 2), (9, 2, 3, 2, 11)]
 
 
+def test_a_hot_key_is_chained_through_cells_of_several_sizes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(accumulating, "MAX_CHAIN_LENGTH", 8)
+    rows = [(n, 7, n * n % 41 - 20) for n in range(-128, 128)]
+    stream = stream_of(spark, "id tinyint, key int, amount int", rows, 150)
+    balances = RunningBalances(stream, str(tmp_path), "key", "amount")
+    running = list(accumulate(amount for _, _, amount in rows))
+    result = deliver_each_batch_twice(stream, balances).read().collect()
+    assert result == [(7, 256, running[-1], min(running), 127)]
+
+
 def test_a_session_outlasts_empty_batches_and_a_pause_of_exactly_the_gap(spark, tmp_path):
     rows = [(-3, 7, "1.5"), (-3, 7, None), (7, 7, "1"), (18, 7, None), (0, 8, "2"), (5, None, "9")]
     stream = stream_of(spark, "moment int, key int, amount decimal(6,2)", rows, 4)

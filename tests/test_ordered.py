@@ -3,13 +3,15 @@
 import random
 from bisect import bisect_left
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tests.support import ids_table, rows_of, table_of, values_of
-from tidemark.operators import joins, range_totals
+from tidemark.operators import joins, offset_logs, range_totals
+from tidemark.operators.offset_health import find_widest_gaps
 from tidemark.operators.ordered import SLICE, Last, Max, Sum, fold_preceding, with_slices
 from tidemark.operators.search import SortedValues
 from tidemark.session import temporary_settings
@@ -108,9 +110,12 @@ def test_many_keys_are_not_broadcast(spark, monkeypatch):
     assert joins.narrow_to_keys(table, batch, "id") is table
 
 
-@pytest.mark.parametrize("shared_ends", [3, 1000], ids=["sorted", "histogram"])
-def test_range_totals_equal_a_scan_per_range(spark, generator, monkeypatch, shared_ends):
+@pytest.mark.parametrize(
+    ("shared_ends", "block"), [(3, 2), (1000, 255), (1000, 8)], ids=["sorted", "block", "blocks"]
+)
+def test_range_totals_equal_a_scan_per_range(spark, generator, monkeypatch, shared_ends, block):
     monkeypatch.setattr(range_totals, "MAX_SHARED_ENDS", shared_ends)
+    monkeypatch.setattr(range_totals, "ENDS_PER_BLOCK", block)
     values = [(generator.choice([40, generator.randrange(100)]), n - 200) for n in range(500)]
     ranges = [(n, generator.randrange(-5, 105), generator.choice([40, n])) for n in range(110)]
     totals = range_totals.total_in_ranges(
@@ -122,3 +127,22 @@ def test_range_totals_equal_a_scan_per_range(spark, generator, monkeypatch, shar
         (n, low, high, sum(amount for value, amount in values if low < value <= high))
         for n, low, high in ranges
     )
+
+
+def test_a_gap_before_a_common_value_is_listed_once(spark):
+    ids = ids_table(spark, [*range(300), *[1000] * 300, 1005, None]).repartition(5)
+    gaps = find_widest_gaps(ids, "id", count=3)
+    assert sorted(gaps.collect()) == [(1, 299, 1000, 701), (2, 1000, 1005, 5), (3, 0, 1, 1)]
+
+
+def test_log_entries_meet_their_neighbours_across_blocks_and_holes(spark, monkeypatch):
+    monkeypatch.setattr(offset_logs, "BLOCK_BITS", 2)
+    numbers = [0, 1, 3, 3, 4, 7, 21, 40, 41]
+    entries = [(stream, n, "int", n % 10) for stream in (1, 2) for n in numbers[stream - 1 :]]
+    fields = "stream_id int, batch_no bigint, offset_type string, end_offset string"
+    compared = offset_logs.compare_with_previous(table_of(spark, fields, entries))
+    assert rows_of(compared.drop("outcome")) == Counter(
+        (stream, later, later - earlier - 1, 1 if later % 10 > earlier % 10 else -1)
+        for stream in (1, 2)
+        for earlier, later in pairwise(sorted(set(numbers[stream - 1 :])))
+    )

@@ -17,5 +17,9 @@ class BadPayloadError(TidemarkError):
     """A strict load met a JSON payload that does not fit its record type."""
 
 
+class LoadError(TidemarkError):
+    """A database table did not end up with as many rows as were loaded into it."""
+
+
 class DrillFailure(TidemarkError):
     """A sink was told to fail, to rehearse a restart."""

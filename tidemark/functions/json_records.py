@@ -2,7 +2,7 @@
 
 A record type is a Spark schema. A field that is not nullable is required, names are case-sensitive,
 unknown names are faults, and no value is coerced: "3" is no integer and 3.0 is none either. A
-`map<string, variant>` field takes any object, and a `variant` field any value.
+field of type `ANY_OBJECT` takes any object, and a `variant` field any value.
 """
 
 from __future__ import annotations
@@ -17,11 +17,14 @@ from tidemark.functions.json_tree import (
     as_string,
     elements_of,
     is_integer_literal,
+    is_object,
     kind_of,
     members_of,
 )
 from tidemark.offsets import syntax
 
+ANY_OBJECT = T.MapType(T.StringType(), T.VariantType())
+
 # ISO 8601 spellings of the types that JSON carries as strings.
 _LOCAL_TIME = syntax.TIMESTAMP.replace(" ", "T")
 _TEXT_PATTERNS = {
@@ -41,21 +44,21 @@ def violations(members: Column, record: T.StructType) -> Column:
     def fault(name: Column, violation: Column) -> Column:
         return F.struct(name.alias("field"), violation.alias("violation"))
 
-    declared = []
-    for field in record:
+    def faults_of(field: T.StructField) -> Column:
+        def only(violation: str) -> Column:
+            return F.array(fault(F.lit(field.name), F.lit(violation)))
+
         node = F.try_element_at(members, F.lit(field.name))
-        absent, null = (None, None) if field.nullable else ("missing", "null")
-        violation = (
-            F.when(node.isNull(), absent)
-            .when(F.is_variant_null(node), null)
-            .when(~fits(node, field.dataType), "wrong_type")
+        return (
+            F.when(node.isNull(), F.array() if field.nullable else only("missing"))
+            .when(F.is_variant_null(node), F.array() if field.nullable else only("null"))
+            .when(fits(node, field.dataType), F.array())
+            .otherwise(only("wrong_type"))
         )
-        declared.append(fault(F.lit(field.name), violation))
+
     unknown = F.filter(F.map_keys(members), lambda name: ~name.isin(record.names))
-    return F.concat(
-        F.filter(F.array(*declared), lambda found: found["violation"].isNotNull()),
-        F.transform(unknown, lambda name: fault(name, F.lit("unknown"))),
-    )
+    unknown_faults = F.transform(unknown, lambda name: fault(name, F.lit("unknown")))
+    return F.concat(*map(faults_of, record), unknown_faults)
 
 
 def fits(node: Column, data_type: T.DataType) -> Column:
@@ -73,6 +76,8 @@ def _fits(node: Column, data_type: T.DataType) -> Column:
         return let(members_of(node), lambda members: F.size(violations(members, data_type)) == 0)
     if isinstance(data_type, T.ArrayType):
         return _all_fit(elements_of(node), data_type.elementType, data_type.containsNull)
+    if data_type == ANY_OBJECT:
+        return is_object(node)
     if isinstance(data_type, T.MapType):
         values = F.map_values(members_of(node))
         return _all_fit(values, data_type.valueType, data_type.valueContainsNull)

@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-
-from tidemark.functions.basics import let
+from pyspark.sql.types import ArrayType, StructType
 
 MEMBERS = "map<string, variant>"
 ELEMENTS = "array<variant>"
 
-# How the type name of a variant begins, and the kind of JSON value it holds. The rest are numbers.
-_KINDS = {"OBJ": "object", "ARR": "array", "STR": "string", "BOO": "boolean", "VOI": "null"}
+# Parts the kind from the path in an entry of `list_places`.
+PLACE_SEPARATOR = " "
+
+# Only an object can be cast to this type, and the cast copies none of its members.
+_ANY_OBJECT = StructType()
+
+# The type names of variants that are no containers, and their kinds. The rest are numbers.
+_SCALAR_KINDS = "STRING:string,BOOLEAN:boolean,VOID:null"
+
+# A text that no payload holds, since its writer cannot know it.
+_END_MARK = uuid.uuid4().hex
 
 
 def keep_last_repeated_name(spark: SparkSession) -> None:
@@ -22,21 +32,19 @@ def keep_last_repeated_name(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def parse_tree(text: Column) -> Column:
-    """The one JSON value that the text holds, or null if it holds anything else.
+def parse_sealed(text: Column) -> Column:
+    """Parse the text as the first element of an array whose second is a mark. See `unseal`.
 
-    Spark stops reading after the first value and accepts whatever follows. The text is therefore
-    read as the first element of an array whose second is its own digest, which it cannot contain:
-    that element is reached only if the text ended where its value did.
+    Spark stops reading after the first value and accepts whatever follows. The mark is reached
+    only if the text ended where its value did.
     """
-    digest = F.md5(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
-    return let(
-        wrapped,
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "string") == digest, node_at(pair, "$[0]")
-        ),
-    )
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+
+
+def unseal(sealed: Column, data_type: str = "variant") -> Column:
+    """The one JSON value that a sealed text held, or null if it held anything else."""
+    is_whole = F.try_variant_get(sealed, "$[1]", "string") == _END_MARK
+    return F.when(is_whole, F.try_variant_get(sealed, "$[0]", data_type))
 
 
 def node_at(tree: Column, path: str) -> Column:
@@ -46,9 +54,17 @@ def node_at(tree: Column, path: str) -> Column:
 
 def kind_of(node: Column) -> Column:
     """object, array, string, number, boolean or null; SQL null for a node that is absent."""
-    kinds = F.str_to_map(F.lit(",".join(f"{start}:{kind}" for start, kind in _KINDS.items())))
-    known = F.try_element_at(kinds, F.substring(F.schema_of_variant(node), 1, 3))
-    return F.when(node.isNotNull(), F.coalesce(known, F.lit("number")))
+    scalar = F.try_element_at(F.str_to_map(F.lit(_SCALAR_KINDS)), F.schema_of_variant(node))
+    return (
+        F.when(is_object(node), "object")
+        .when(node.try_cast(ArrayType(_ANY_OBJECT)).isNotNull(), "array")
+        .when(node.isNotNull(), F.coalesce(scalar, F.lit("number")))
+    )
+
+
+def is_object(node: Column) -> Column:
+    """Whether the node is an object, whatever its members."""
+    return node.try_cast(_ANY_OBJECT).isNotNull()
 
 
 def is_integer_literal(node: Column) -> Column:
@@ -81,8 +97,8 @@ def elements_of(node: Column) -> Column:
     return node.try_cast(ELEMENTS)
 
 
-def paths_and_kinds(tree: Column, max_depth: Column) -> Column:
-    """The `path` and `kind` of every value in the tree, containers and the root included.
+def list_places(tree: Column, max_depth: Column) -> Column:
+    """A text such as `number $.route[].ms` for every value, containers and the root included.
 
     The walk goes level by level within the row, so depth costs no extra pass over the table.
     `max_depth` must be at least the number of containers around the deepest value.
@@ -97,17 +113,25 @@ def paths_and_kinds(tree: Column, max_depth: Column) -> Column:
             F.map_entries(members_of(node)),
             lambda member: visit(F.concat(path, F.lit("."), member["key"]), member["value"]),
         )
-        elements = F.transform(elements_of(node), lambda item: visit(F.concat(path, F.lit("[]")), item))
+        element_path = F.concat(path, F.lit("[]"))
+        elements = F.transform(elements_of(node), lambda element: visit(element_path, element))
         return F.when(parent["kind"] == "object", members).otherwise(elements)
 
+    def place(seen: Column) -> Column:
+        return F.concat(seen["kind"], F.lit(PLACE_SEPARATOR), seen["path"])
+
+    def all_places(walk: Column) -> Column:
+        return F.concat(walk["above"], F.transform(walk["level"], place))
+
     def descend(walk: Column, _: Column) -> Column:
         containers = F.filter(walk["level"], lambda seen: seen["kind"].isin("object", "array"))
         below = F.flatten(F.transform(containers, children))
-        deeper = F.struct(below.alias("level"), F.concat(walk["above"], walk["level"]).alias("above"))
+        deeper = F.struct(below.alias("level"), all_places(walk).alias("above"))
         return F.when(F.size(walk["level"]) > 0, deeper).otherwise(walk)
 
-    visited = "array<struct<path: string, kind: string, node: variant>>"
-    start = F.struct(F.array(visit(F.lit("$"), tree)), F.array())
-    start = start.cast(f"struct<level: {visited}, above: {visited}>")
-    walk = F.aggregate(F.sequence(F.lit(0), max_depth), start, descend)
-    return F.when(tree.isNotNull(), F.transform(walk["above"], lambda seen: seen.dropFields("node")))
+    start = F.struct(F.array(visit(F.lit("$"), tree)), F.array()).cast(
+        "struct<level: array<struct<path: string, kind: string, node: variant>>, "
+        "above: array<string>>"
+    )
+    levels = F.array_repeat(F.lit(0), max_depth)
+    return F.when(tree.isNotNull(), F.aggregate(levels, start, descend, all_places))

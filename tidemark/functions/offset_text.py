@@ -63,20 +63,22 @@ def parse_offset(text: Column, axis: Axis) -> Column:
 
 
 def parse_sort_key(text: Column, type_name: Column) -> Column:
-    """A struct that orders like the offset a text spells; null if text or type name is invalid.
-
-    It lets offsets whose type varies by row share a column. Only keys of one type are comparable.
-    """
-    return by_type_name(
-        type_name,
-        lambda axis: _key(to_position(parse_offset(text, axis), axis), position_type(axis)),
-        for_decimals=_key(_decimal_position(text, type_name), WIDE_INTEGER),
-    )
+    """The offset that a text spells, for `compare_keys`, where the type varies from row to row."""
+    is_decimal = type_name.startswith("decimal") & matches(type_name, DECIMAL_TYPE_NAME)
+    choices = {WIDE_INTEGER: [F.when(is_decimal, _decimal_position(text, type_name))]}
+    for axis in PLAIN_AXES:
+        position = to_position(parse_offset(text, axis), axis)
+        choices.setdefault(position_type(axis), []).append(F.when(type_name == axis.name, position))
+    return F.struct(*(F.coalesce(*choices[kind]).alias(name) for kind, name in _KEY_FIELDS.items()))
 
 
 def compare_keys(left: Column, right: Column) -> Column:
-    """1, 0 or -1 as `left` is above, at or below `right`; null if either is null."""
-    return F.when(left > right, 1).when(left < right, -1).when(left == right, 0)
+    """1, 0 or -1 as one key is above, at or below another of its type; null if one is invalid."""
+
+    def compare(first: Column, second: Column) -> Column:
+        return (first > second).cast("int") - (first < second).cast("int")
+
+    return F.coalesce(*(compare(left[name], right[name]) for name in _KEY_FIELDS.values()))
 
 
 def compare_offsets(left: Column, left_type: Column, right: Column, right_type: Column) -> Column:
@@ -97,14 +99,6 @@ def by_type_name(
     return chosen
 
 
-def _key(position: Column, holder: str) -> Column:
-    fields = [
-        (position if data_type == holder else F.lit(None).cast(data_type)).alias(name)
-        for data_type, name in _KEY_FIELDS.items()
-    ]
-    return F.when(position.isNotNull(), F.struct(*fields))
-
-
 def _fraction_digits(text: Column) -> Column:
     return F.regexp_extract(text, r"\.([0-9]*[1-9])", 1)
 

@@ -10,6 +10,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidemark.functions.basics import whole_quotient
 from tidemark.offsets.axes import (
     MICROS_PER_SECOND,
     Axis,
@@ -34,6 +35,20 @@ def position_type(axis: Axis) -> str:
     return WIDE_INTEGER if isinstance(axis, DecimalAxis) else "bigint"
 
 
+def exact_type(largest: int) -> str:
+    """The fastest Spark type that holds whole numbers of up to this magnitude."""
+    return "bigint" if largest < 2**63 else WIDE_INTEGER
+
+
+def exact_quotient(dividend: Column, divisor: Column, number_type: str) -> Column:
+    """Whole-number division of two values of an `exact_type` that are not negative."""
+    if number_type != WIDE_INTEGER:
+        return whole_quotient(dividend, divisor)
+    # For decimals `/` is several times faster than `div`, but it rounds and may be one too high.
+    rounded = (dividend / divisor).try_cast("bigint")
+    return rounded - (rounded * divisor > dividend).cast("bigint")
+
+
 def to_position(offset: Column, axis: Axis) -> Column:
     """An offset as a plain number in the same order, without loss."""
     if isinstance(axis, TimestampAxis):

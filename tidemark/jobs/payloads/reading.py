@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.errors import BadPayloadError
+from tidemark.functions.json_records import ANY_OBJECT
 from tidemark.functions.json_tree import (
     as_integer,
     as_number,
@@ -32,7 +33,7 @@ MESSAGE = T.StructType(
         T.StructField("label", T.StringType()),
         T.StructField("due", T.DateType()),
         T.StructField("tags", T.ArrayType(T.StringType(), containsNull=False)),
-        T.StructField("origin", T.MapType(T.StringType(), T.VariantType())),
+        T.StructField("origin", ANY_OBJECT),
     ]
 )
 TYPED_FIELDS = ("qty", "paid", "label", "due", "tags")

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.basics import named, union_all
 from tidemark.functions.offsets import from_position, is_usable, to_position, usable
 from tidemark.offsets.axes import axis_of
-from tidemark.operators.ordered import Max, fold_preceding
+from tidemark.operators.ordered import SLICE, Max, fold_preceding, is_slice_of_ties, with_slices
 
 
 def assess_offset_columns(rows: DataFrame, columns: Sequence[str], committed: str) -> DataFrame:
@@ -65,9 +65,16 @@ def find_widest_gaps(rows: DataFrame, column: str, count: int) -> DataFrame:
     """
     axis = axis_of(rows.schema, column)
     ends = rows.select(to_position(usable(named(column), axis), axis).alias("end")).dropna()
+    sliced = with_slices(ends, ["end"])
     start, end = F.col("start"), F.col("end")
+    in_slice = Window.partitionBy(SLICE).orderBy(end)
+    inside = sliced.where(~is_slice_of_ties()).select(F.lag(end).over(in_slice), end)
+    # One row per slice, so this window is bounded.
+    slices = sliced.groupBy(SLICE).agg(F.min(end).alias("first"), F.max(end).alias("last"))
+    between = slices.select(F.lag("last").over(Window.orderBy(SLICE)), "first")
     widest = (
-        fold_preceding(ends, ["end"], {"start": Max(end)})
+        inside.union(between)
+        .toDF("start", "end")
         .where(start < end)
         .select((start - end).alias("narrowness"), start, end)
         .orderBy("narrowness", "start")

@@ -7,7 +7,7 @@ The log has one entry per planned batch: `stream_id`, `batch_no`, `offset_column
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.basics import named
@@ -16,12 +16,14 @@ from tidemark.functions.offsets import offset_literal, position_type, to_positio
 from tidemark.offsets.axes import Axis, DecimalAxis, axis_for, is_offset_type
 from tidemark.offsets.syntax import EARLIEST
 from tidemark.operators.definitions import option_value
-from tidemark.operators.ordered import Last, fold_preceding
 from tidemark.operators.range_totals import total_in_ranges
 from tidemark.plans.bounds import measure_all_bounds
 from tidemark.sources.options import STARTING_OFFSET
 from tidemark.storage import materialize
 
+# No task orders more than 2 ** BLOCK_BITS entries of one stream.
+BLOCK_BITS = 14
+
 _ENTRY = ["stream_id", "batch_no"]
 
 
@@ -32,12 +34,10 @@ def compare_with_previous(log: DataFrame) -> DataFrame:
     rewound, invalid or type_mismatch) and, for the first three, the `comparison` 1, 0 or -1.
     """
     key = parse_sort_key(F.col("end_offset"), F.col("offset_type"))
-    entries = log.select(*_ENTRY, "offset_type", "end_offset").distinct()
-    entries = materialize(entries.select(*_ENTRY, "offset_type", key.alias("key")), "log-entries")
-    paired = fold_preceding(entries, _ENTRY, {"before": Last(F.struct(*entries.columns))})
+    paired = _with_previous(log, "offset_type", key)
     before = F.col("before")
     same_type = before["offset_type"] == F.col("offset_type")
-    comparison = F.when(same_type, compare_keys(F.col("key"), before["key"]))
+    comparison = F.col("comparison")
     outcome = (
         F.when(~same_type, "type_mismatch")
         .when(comparison == 1, "advanced")
@@ -45,11 +45,9 @@ def compare_with_previous(log: DataFrame) -> DataFrame:
         .when(comparison == -1, "rewound")
         .otherwise("invalid")
     )
-    return paired.where(before["stream_id"] == F.col("stream_id")).select(
-        *_ENTRY,
-        (F.col("batch_no") - before["batch_no"] - 1).alias("n_skipped"),
-        outcome.alias("outcome"),
-        comparison.alias("comparison"),
+    by_value = F.when(same_type, compare_keys(F.col("end"), before["end"]))
+    return paired.withColumn("comparison", by_value).select(
+        *_ENTRY, "n_skipped", outcome.alias("outcome"), comparison
     )
 
 
@@ -86,11 +84,16 @@ def measure_backlogs(log: DataFrame, source: DataFrame) -> DataFrame:
     type of the source's column.
     """
     columns = _FollowedColumns(log, source)
-    last = _last_entries(log.where(F.col("committed_at").isNotNull()), "offset_column", "end_offset")
+    committed = log.where(F.col("committed_at").isNotNull())
+    positions = _last_entries(committed, "offset_column", "end_offset").select(
+        *_ENTRY, columns.logged_end().alias("low"), columns.newest().alias("newest")
+    )
+    positions = materialize(positions, "stream-positions")
     low, newest = F.col("low"), F.col("newest")
-    positions = last.select(*_ENTRY, columns.logged_end().alias("low"), columns.newest().alias("newest"))
     ranges = positions.where(low.isNotNull()).withColumn("high", F.coalesce(newest, low))
-    status = F.when(newest > low, "lagging").when(newest == low, "caught_up").otherwise("source_behind")
+    status = (
+        F.when(newest > low, "lagging").when(newest == low, "caught_up").otherwise("source_behind")
+    )
     measured = total_in_ranges(columns.values(F.lit(1).alias("n_pending")), ranges, ["n_pending"])
     invalid = positions.where(low.isNull()).select(*_ENTRY, F.lit("invalid"), F.lit(None))
     return measured.select(*_ENTRY, status.alias("status"), "n_pending").union(invalid)
@@ -103,13 +106,12 @@ def measure_logged_batches(log: DataFrame, source: DataFrame, amount: str) -> Da
     both ends can be read in that column's type.
     """
     columns = _FollowedColumns(log, source)
-    entries = log.select(*_ENTRY, "offset_column", "end_offset").distinct()
-    ends = entries.select(*_ENTRY, columns.logged_end().alias("high"))
-    ends = materialize(ends, "logged-ends").where(F.col("high").isNotNull())
-    starts = ends.select(
-        "stream_id", (F.col("batch_no") + 1).alias("batch_no"), F.col("high").alias("low")
+    low, high = F.col("before.end"), F.col("end")
+    ranges = (
+        _with_previous(log, "offset_column", columns.logged_end())
+        .where((F.col("n_skipped") == 0) & (low["column_no"] == high["column_no"]))
+        .select(*_ENTRY, low.alias("low"), high.alias("high"))
     )
-    ranges = ends.join(starts, _ENTRY).where(F.col("low.column_no") == F.col("high.column_no"))
     values = columns.values(
         F.lit(1).alias("n"),
         named(amount).isNotNull().cast("int").alias("n_amounts"),
@@ -120,6 +122,34 @@ def measure_logged_batches(log: DataFrame, source: DataFrame, amount: str) -> Da
     )
 
 
+def _with_previous(log: DataFrame, kind: str, end: Column) -> DataFrame:
+    """Each entry that has an earlier one in its stream, with the nearest as the struct `before`.
+
+    Both have an `end`, computed from `end_offset` and the column `kind`. `n_skipped` counts the
+    numbers between them. A long log is ordered in blocks of batch numbers, each of which is handed
+    the last entry of the block before it.
+    """
+    block = F.shiftright("batch_no", BLOCK_BITS).alias("block")
+    entries = log.select(*_ENTRY, kind, "end_offset", block)
+    last = F.max_by(F.struct("batch_no", kind, "end_offset"), "batch_no")
+    next_block = F.lead("block").over(Window.partitionBy("stream_id").orderBy("block"))
+    handed_on = (
+        entries.groupBy("stream_id", "block")
+        .agg(last.alias("last"))
+        .select("stream_id", "last.*", next_block.alias("block"))
+        .where(F.col("block").isNotNull())
+    )
+    in_block = Window.partitionBy("stream_id", "block").orderBy("batch_no")
+    return (
+        entries.unionByName(handed_on)
+        .distinct()
+        .withColumn("end", end)
+        .withColumn("before", F.lag(F.struct("batch_no", kind, "end")).over(in_block))
+        .where(F.col("before").isNotNull())
+        .withColumn("n_skipped", F.col("batch_no") - F.col("before.batch_no") - 1)
+    )
+
+
 def _last_entries(log: DataFrame, *fields: str | Column) -> DataFrame:
     last = F.max_by(F.struct("batch_no", *fields), "batch_no")
     return log.groupBy("stream_id").agg(last.alias("last")).select("stream_id", "last.*")

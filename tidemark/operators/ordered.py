@@ -22,7 +22,7 @@ SLICE = "_slice"
 _SALT = "_salt"
 
 ROWS_PER_SLICE = 2_000_000
-SLICES_PER_CORE = 4
+SLICES_PER_CORE = 15
 MAX_CUTS = 32_768
 SAMPLES_PER_SLICE = 20
 
@@ -86,7 +86,7 @@ def with_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     Rows equal to a cut get an odd slice of their own. Any value common enough to overfill a slice
     is bound to be a cut, so only odd slices can be large, and all rows of such a slice are ties.
     """
-    key = F.struct(*map(named, order))
+    key = _key(order)
     size = max(rows.count(), 1)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     slices = min(MAX_CUTS, max(SLICES_PER_CORE * cores, math.ceil(size / ROWS_PER_SLICE)))
@@ -97,6 +97,11 @@ def with_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return cuts.count_below(rows, key, SLICE).withColumn(SLICE, 2 * below + is_cut)
 
 
+def is_slice_of_ties() -> Column:
+    """Whether the row's slice holds a single value, and so may be large."""
+    return F.col(SLICE) % 2 == 1
+
+
 def fold_preceding(
     rows: DataFrame,
     order: Sequence[str],
@@ -107,14 +112,15 @@ def fold_preceding(
 ) -> DataFrame:
     """Add a column per fold that sums up all rows before each row in `order`.
 
-    A row may see any of the rows it ties with, unless `skip_ties` is set; that needs the order to
-    be a single integer column. `rows` is read several times, so store it first if it is costly.
+    Tied rows have no order among themselves: each may see any of the others, or none. To be sure
+    of none, set `skip_ties`, which needs the order to be a single integer column.
+
+    `rows` is read several times, so store it first if it is costly.
     """
     sliced = with_slices(rows, order)
 
-    key = F.struct(*map(named, order))
     totals = sliced.groupBy(SLICE).agg(
-        *(fold.unordered(key, descending).alias(name) for name, fold in folds.items())
+        *(fold.unordered(_key(order), descending).alias(name) for name, fold in folds.items())
     )
     # One row per slice, so both this window and the broadcast below are bounded by MAX_CUTS.
     earlier_slices = Window.orderBy(_sorted_by(SLICE, descending))
@@ -135,7 +141,7 @@ def fold_preceding(
         for (name, fold), carry in zip(folds.items(), carried)
     }
     # Ties need not see each other, so a slice of ties stays spread as it was read.
-    salt = F.spark_partition_id() * (F.col(SLICE) % 2)
+    salt = F.when(is_slice_of_ties(), F.spark_partition_id())
     return (
         sliced.join(F.broadcast(carries), SLICE, "left")
         .withColumn(_SALT, salt)
@@ -144,5 +150,10 @@ def fold_preceding(
     )
 
 
+def _key(order: Sequence[str]) -> Column:
+    """A struct, since its fields compare as they sort even when they are null."""
+    return F.struct(*map(named, order))
+
+
 def _sorted_by(name: str, descending: bool) -> Column:
     return named(name).desc() if descending else named(name).asc()

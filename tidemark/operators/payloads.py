@@ -11,10 +11,12 @@ from pyspark.sql import types as T
 from tidemark.functions.basics import named
 from tidemark.functions.json_records import field_value, violations
 from tidemark.functions.json_tree import (
+    MEMBERS,
+    PLACE_SEPARATOR,
     keep_last_repeated_name,
-    members_of,
-    parse_tree,
-    paths_and_kinds,
+    list_places,
+    parse_sealed,
+    unseal,
 )
 from tidemark.functions.offset_text import format_offset
 from tidemark.offsets.axes import axis_for
@@ -24,29 +26,27 @@ TREE = "tree"
 RECORD = "record"
 ERROR = "error"
 
+_SEALED = "_sealed"
 _MEMBERS = "_members"
 
 
 def with_tree(rows: DataFrame, payload: str) -> DataFrame:
     """Add `tree`: the payload as a variant, or null unless it is exactly one valid JSON value."""
-    keep_last_repeated_name(rows.sparkSession)
-    return spread_if_small(rows).withColumn(TREE, parse_tree(named(payload)))
+    return _parsed(rows, payload).withColumn(TREE, unseal(F.col(_SEALED))).drop(_SEALED)
 
 
 def with_record(rows: DataFrame, payload: str, record: T.StructType) -> DataFrame:
     """Add either the typed `record` or an `error`: malformed, not_object or bad_fields."""
     members = F.col(_MEMBERS)
-    error = (
-        F.when(F.col(TREE).isNull(), "malformed")
-        .when(members.isNull(), "not_object")
-        .when(F.size(violations(members, record)) > 0, "bad_fields")
-    )
+    no_object = F.when(unseal(F.col(_SEALED)).isNull(), "malformed").otherwise("not_object")
+    has_faults = F.size(violations(members, record)) > 0
+    error = F.when(members.isNull(), no_object).when(has_faults, "bad_fields")
     value = F.struct(*(field_value(members, field).alias(field.name) for field in record))
     return (
         _with_members(rows, payload)
         .withColumn(ERROR, error)
         .withColumn(RECORD, F.when(F.col(ERROR).isNull(), value))
-        .drop(TREE, _MEMBERS)
+        .drop(_SEALED, _MEMBERS)
     )
 
 
@@ -62,23 +62,24 @@ def take_path_census(rows: DataFrame, key: str, payload: str) -> DataFrame:
     A row's repeats are told apart within the row, so counting rows needs no shuffle by key.
     """
     opening_brackets = F.regexp_count(named(payload), F.lit(r"[\[{]"))
-    found = F.col("_found")
-
-    def weighted(nodes: Column, values: int) -> Column:
-        return F.transform(nodes, lambda node: node.withField("n_values", F.lit(values)))
-
+    places, place = F.col("_places"), F.col("_place")
+    # Each row's places are listed twice: first as they occur, then once each.
+    listed = F.posexplode(F.concat(places, F.array_distinct(places))).alias("_index", "_place")
+    is_occurrence = F.col("_index") < F.col("_size")
+    kind = F.substring_index(place, PLACE_SEPARATOR, 1)
+    path = F.substr(place, F.length(kind) + 2)
     return (
         with_tree(rows, payload)
-        .select(named(key), paths_and_kinds(F.col(TREE), opening_brackets).alias("_found"))
-        .select(
-            named(key), F.inline(F.concat(weighted(found, 1), weighted(F.array_distinct(found), 0)))
-        )
-        .groupBy("path", "kind")
+        .select(named(key), list_places(F.col(TREE), opening_brackets).alias("_places"))
+        .select(named(key), places, F.size(places).alias("_size"))
+        .select(named(key), "_size", listed)
+        .groupBy(place)
         .agg(
-            F.sum("n_values").alias("n_values"),
-            F.count_if(F.col("n_values") == 0).alias("n_rows"),
+            F.count_if(is_occurrence).alias("n_values"),
+            F.count_if(~is_occurrence).alias("n_rows"),
             F.min(named(key)).alias("first"),
         )
+        .select(path.alias("path"), kind.alias("kind"), "n_values", "n_rows", "first")
     )
 
 
@@ -117,5 +118,11 @@ def _converted(value: Column, source: T.DataType, target: T.DataType) -> Column:
     return value.try_cast(target)
 
 
+def _parsed(rows: DataFrame, payload: str) -> DataFrame:
+    """A column of its own, so that a payload is parsed once however often it is looked at."""
+    keep_last_repeated_name(rows.sparkSession)
+    return spread_if_small(rows).withColumn(_SEALED, parse_sealed(named(payload)))
+
+
 def _with_members(rows: DataFrame, payload: str) -> DataFrame:
-    return with_tree(rows, payload).withColumn(_MEMBERS, members_of(F.col(TREE)))
+    return _parsed(rows, payload).withColumn(_MEMBERS, unseal(F.col(_SEALED), MEMBERS))

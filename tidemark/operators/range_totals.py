@@ -1,36 +1,38 @@
-"""Totals over many overlapping ranges, as differences of running totals and not by a range join."""
+"""Totals over many overlapping ranges, as differences of running totals, with no range join."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.basics import whole_quotient
 from tidemark.operators.ordered import Sum, fold_preceding
-from tidemark.operators.search import SortedValues
+from tidemark.operators.search import SortedValues, count_below_in_array
 from tidemark.storage import materialize
 
-# Up to this many distinct range ends are sent to every task as a sorted list.
-MAX_SHARED_ENDS = 200_000
+# Up to this many distinct range ends are broadcast, in sorted blocks: some tens of megabytes.
+MAX_SHARED_ENDS = 1_000_000
+ENDS_PER_BLOCK = 255
 
 
 def total_in_ranges(values: DataFrame, ranges: DataFrame, measures: Sequence[str]) -> DataFrame:
     """For each row of `ranges`, the sum of each measure over `low < value <= high`.
 
     `values` has a non-null `value` and the measures, which must be exact numbers. The rows of
-    `ranges` are distinct and have a non-null `low` and `high`. An empty or reversed range sums to 0.
+    `ranges` are distinct and have a non-null `low` and `high`. A reversed range sums to 0.
     """
     low, high = F.col("low"), F.col("high")
     ends = F.array(
         F.struct(low.alias("value"), F.lit(-1).alias("_sign")),
         F.struct(F.greatest(low, high).alias("value"), F.lit(1).alias("_sign")),
     )
-    probes = materialize(ranges.select(F.struct("*").alias("_range"), F.inline(ends)), "range-ends")
-    values, probes = _numbered_by_ends(values, probes)
+    probes = ranges.select(F.struct("*").alias("_range"), F.inline(ends))
+    values, probes = _numbered_by_ends(values, materialize(probes, "range-ends"))
     steps = values.groupBy("value").agg(*(F.sum(name).alias(name) for name in measures))
     # A step's null sign sorts it before the probes at the same value, which makes ends inclusive.
-    axis = materialize(steps, "range-steps").unionByName(probes, allowMissingColumns=True)
+    axis = materialize(steps.unionByName(probes, allowMissingColumns=True), "range-steps")
     running = fold_preceding(
         axis, ["value", "_sign"], {f"_up_to_{name}": Sum(F.col(name)) for name in measures}
     )
@@ -44,9 +46,27 @@ def total_in_ranges(values: DataFrame, ranges: DataFrame, measures: Sequence[str
 
 
 def _numbered_by_ends(values: DataFrame, probes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """With few ends, let the number of ends below a value stand for it, so only a histogram moves."""
-    distinct = probes.select("value").distinct().limit(MAX_SHARED_ENDS + 1)
-    ends = SortedValues.collect(distinct, at_most=MAX_SHARED_ENDS + 1)
-    if len(ends) > MAX_SHARED_ENDS:
+    """Let the number of ends below a value stand for it, so that only a histogram is shuffled.
+
+    With too many ends to broadcast, the values stay as they are and each distinct one is shuffled.
+    """
+    ends = probes.select("value").distinct().limit(MAX_SHARED_ENDS + 1)
+    rank = F.row_number().over(Window.orderBy("value")) - 1
+    blocks = materialize(
+        ends.withColumn("_block", whole_quotient(rank, ENDS_PER_BLOCK))
+        .groupBy("_block")
+        .agg(F.sort_array(F.collect_list("value")).alias("_ends")),
+        "range-blocks",
+    )
+    last_ends = SortedValues.collect(blocks.select(F.array_max("_ends").alias("last")))
+    if len(last_ends) * ENDS_PER_BLOCK > MAX_SHARED_ENDS:
         return values, probes
-    return tuple(ends.count_below(rows, F.col("value"), "value") for rows in (values, probes))
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        value = F.col("value")
+        # Values above every end find no block. They lie in no range either.
+        in_block = last_ends.count_below(rows, value, "_block").join(F.broadcast(blocks), "_block")
+        placed = count_below_in_array(in_block, value, "_ends", ENDS_PER_BLOCK, "value")
+        return placed.withColumn("value", F.col("_block") * ENDS_PER_BLOCK + value).drop("_block")
+
+    return numbered(values), numbered(probes)

@@ -1,9 +1,9 @@
-"""Placing every row among a bounded list of sorted values, without a shuffle or a join."""
+"""Placing every row among a bounded list of sorted values, without a shuffle."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,10 +26,10 @@ class SortedValues:
         return cls([json.dumps(number) for number in numbers], data_type)
 
     @classmethod
-    def collect(cls, values: DataFrame, at_most: int) -> SortedValues:
+    def collect(cls, values: DataFrame, at_most: int | None = None) -> SortedValues:
         """From a one-column table of bounded size, evenly thinned out if it has over `at_most`."""
         (field,) = values.schema
-        spacing = F.ceil(F.size("sorted") / at_most)
+        spacing = F.ceil(F.size("sorted") / at_most) if at_most else 1
         kept = F.filter("sorted", lambda _, index: index % spacing == 0)
         in_brackets = F.transform(kept, lambda value: json_text(F.array(value)))
         ordered = values.agg(F.sort_array(F.collect_list(field.name)).alias("sorted"))
@@ -43,20 +43,40 @@ class SortedValues:
         return F.get(self._array(self.texts), index)
 
     def count_below(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
-        """Add the column `name`: how many of these values are smaller than `value`.
-
-        This is a binary search with one projection per level, each holding only that level's
-        pivots. Unlike a loop in a higher-order function, it runs as generated code.
-        """
-        rows = rows.withColumns({"_sought": value, name: F.lit(0)})
-        for level in reversed(range(len(self).bit_length())):
-            stride = 1 << level
-            pivot = F.get(self._array(self.texts[stride - 1 :: 2 * stride]), F.col(name))
-            step = F.when(pivot < F.col("_sought"), 1).otherwise(0)
-            rows = rows.withColumn(name, 2 * F.col(name) + step)
-        # Behind a generator, a later filter or join on the result cannot inline the levels, which
-        # would double the expression with each of them.
-        return rows.drop("_sought").withColumn(name, F.explode(F.array(name)))
+        """Add the column `name`: how many of these values are smaller than `value`."""
+
+        def pivot(stride: int, passed: Column) -> Column:
+            # Each level holds only its own pivots, so the plan lists every value once.
+            return F.get(self._array(self.texts[stride - 1 :: 2 * stride]), passed)
+
+        return _binary_search(rows, value, len(self), pivot, name)
 
     def _array(self, texts: Sequence[str]) -> Column:
         return F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(self.data_type), LOSSLESS_JSON)
+
+
+def count_below_in_array(
+    rows: DataFrame, value: Column, array: str, max_size: int, name: str
+) -> DataFrame:
+    """Replace a sorted `array` column by `name`: how many of its elements are below `value`."""
+
+    def pivot(stride: int, passed: Column) -> Column:
+        return F.get(array, passed * (2 * stride) + (stride - 1))
+
+    return _binary_search(rows, value, max_size, pivot, name).drop(array)
+
+
+def _binary_search(
+    rows: DataFrame, value: Column, size: int, pivot: Callable[[int, Column], Column], name: str
+) -> DataFrame:
+    """One projection per level. Unlike a loop in a higher-order function, that is generated code.
+
+    `pivot(stride, n)` is the last of the `stride` values that follow the first `2 * stride * n`.
+    """
+    rows = rows.withColumns({"_sought": value, name: F.lit(0)})
+    for level in reversed(range(size.bit_length())):
+        step = F.when(pivot(1 << level, F.col(name)) < F.col("_sought"), 1).otherwise(0)
+        rows = rows.withColumn(name, 2 * F.col(name) + step)
+    # Behind a generator, a later filter or join on the result cannot inline the levels, which
+    # would double the expression with each of them.
+    return rows.drop("_sought").withColumn(name, F.explode(F.array(name)))

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tidemark.functions.basics import literal_table, named, number_array, whole_quotient
 from tidemark.functions.offsets import (
     WIDE_INTEGER,
+    exact_quotient,
+    exact_type,
     from_position,
     position_type,
     to_position,
@@ -20,6 +22,7 @@ from tidemark.offsets.axes import axis_of, exact_axis_of
 from tidemark.operators.ordered import Sum, fold_preceding
 from tidemark.operators.range_totals import total_in_ranges
 from tidemark.plans.windows import WINDOW_NO, count_per_number, measure_grid
+from tidemark.storage import materialize
 
 # An approximate quantile is off by at most the number of rows divided by this.
 QUANTILE_ACCURACY = 10_000
@@ -35,17 +38,19 @@ def plan_parallel_reads(rows: DataFrame, column: str, step: str, pieces: int) ->
     axis = exact_axis_of(rows.schema, column)
     grid = measure_grid(rows, column, step)
     offset, window, piece = named(column), F.col(WINDOW_NO), F.col("piece_no")
+    arithmetic = exact_type(grid.width * pieces)
     start = grid.edge(window)
-    width = (grid.edge(window + 1) - start).cast(WIDE_INTEGER)
+    width = (grid.edge(window + 1) - start).cast(arithmetic)
 
     # Cut i lies at floor(i * width / pieces), so this is the last cut strictly below the row.
-    distance = (to_position(offset, axis) - start).cast(WIDE_INTEGER)
-    piece_of_row = F.when(distance > 0, whole_quotient(distance * pieces - 1, width)).otherwise(0)
+    distance = (to_position(offset, axis) - start).cast(arithmetic)
+    last_cut = exact_quotient(distance * pieces - 1, width, arithmetic)
+    piece_of_row = F.when(distance > 0, last_cut).otherwise(0)
     numbered = grid.covered(rows, column)
     counts = count_per_number(numbered, window * pieces + piece_of_row, grid.count * pieces, "slot")
 
     def cut(index: Column) -> Column:
-        scaled = width * index
+        scaled = width.cast(WIDE_INTEGER) * index
         return from_position(start + (scaled - scaled % pieces) / pieces, axis)
 
     return counts.select(
@@ -112,8 +117,11 @@ def _quantiles(value: Column, intervals: int) -> Column:
 
 def _every_nth_value(values: DataFrame, spacing: int) -> list:
     """Landmarks by exact rank, for values that a quantile sketch would round to a double."""
-    ranked = fold_preceding(values, ["value"], {"rank": Sum(F.col("n"))})
-    chosen = ranked.where(F.coalesce("rank", F.lit(0)) % spacing == 0)
+    ties = materialize(values.groupBy("value").agg(F.sum("n").alias("n")), "ties")
+    ranked = fold_preceding(ties, ["value"], {"before": Sum(F.col("n"))})
+    before = F.coalesce("before", F.lit(0))
+    repeats = whole_quotient(before + F.col("n"), spacing) - whole_quotient(before, spacing)
+    chosen = ranked.select(F.explode(F.array_repeat("value", repeats.cast("int"))).alias("value"))
     return chosen.agg(F.collect_list("value")).first()[0]
 
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tidemark.errors import DefinitionError
-from tidemark.functions.basics import named, union_all, whole_quotient
+from tidemark.functions.basics import named, union_all
 from tidemark.functions.offsets import (
-    WIDE_INTEGER,
+    exact_quotient,
+    exact_type,
     from_position,
     in_range,
     position_type,
@@ -41,6 +42,7 @@ class WindowGrid:
         self.axis = axis
         self._is_empty = span is None
         self._first, self._last = (span.oldest, span.newest) if span else (0, 0)
+        self.width = self._last - self._first
 
     def covers(self, offset: Column) -> Column:
         """Whether the offset lies in any window."""
@@ -70,19 +72,19 @@ class EvenGrid(WindowGrid):
 
     def __init__(self, axis: Axis, span: Bounds | None, step: int):
         super().__init__(axis, span)
-        width = self._last - self._first
-        self._step = min(step, max(width, 1))
-        self.count = max(1, -(-width // self._step)) if span else 0
-        fits_in_64_bits = max(-self._first, self._last) < 2**61
-        self._arithmetic = position_type(axis) if fits_in_64_bits else WIDE_INTEGER
+        self._step = min(step, max(self.width, 1))
+        self.count = max(1, -(-self.width // self._step)) if span else 0
+        self._arithmetic = exact_type(4 * max(-self._first, self._last))
 
     def edge(self, number: Column) -> Column:
         inner = self._exact(self._first) + number * self._exact(self._step)
         return F.when(number < self.count, inner).otherwise(self._exact(self._last))
 
     def _numbered(self, rows: DataFrame, position: Column, name: str) -> DataFrame:
-        distance = F.greatest(position - self._exact(self._first) - 1, self._exact(0))
-        return rows.withColumn(name, whole_quotient(distance, self._exact(self._step)))
+        above_first = position.try_cast(self._arithmetic) - self._exact(self._first + 1)
+        distance = F.greatest(above_first, self._exact(0))
+        number = exact_quotient(distance, self._exact(self._step), self._arithmetic)
+        return rows.withColumn(name, number)
 
     def _exact(self, number: int) -> Column:
         return F.lit(str(number)).cast(self._arithmetic)

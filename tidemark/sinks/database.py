@@ -1,32 +1,44 @@
-"""Bulk loads into a relational database through JDBC."""
+"""Bulk loads into a relational database, through JDBC or DB-API."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DataType, DoubleType, FloatType
 
-from tidemark.errors import DefinitionError
+from tidemark.errors import DefinitionError, LoadError
 from tidemark.functions.basics import named
 from tidemark.functions.offsets import usable
 from tidemark.offsets.axes import axis_for
-from tidemark.sources.options import OFFSET_COLUMN, TABLE, URL, StreamOptions
-from tidemark.sources.relations import JdbcRelation, quoted_name
+from tidemark.shipping import shipping_own_code
+from tidemark.sources.dialects import dialect_for, prefers_jdbc
+from tidemark.sources.options import (
+    JDBC_CLASS,
+    OFFSET_COLUMN,
+    TABLE,
+    URL,
+    StreamOptions,
+    TableOptions,
+)
+from tidemark.sources.relations import open_database, quoted_name
 from tidemark.storage import Folder, new_folder
 
 CONNECTION_SETTINGS = "spark.tidemark.jdbc."
-DEFAULT_CONNECTIONS = 8
 ROWS_PER_INSERT = 10_000
+LOAD_ATTEMPTS = 3
 
-_EMBEDDED = {"driver": "org.apache.derby.jdbc.EmbeddedDriver", "user": "app", "password": ""}
+# An embedded Derby database asks for no credentials.
+_DERBY = {JDBC_CLASS: "org.apache.derby.jdbc.EmbeddedDriver", "user": "app", "password": ""}
 
 
 def configured_database(spark: SparkSession) -> dict[str, str]:
-    """The JDBC options that the session names as `spark.tidemark.jdbc.url`, `.user` and so on.
+    """The connection options that the session names as `spark.tidemark.jdbc.url`, `.user` etc.
 
-    Without them, a session in a single JVM gets a new embedded Derby database, which asks for no
-    credentials. No other process can open that, so separate executors need a real database.
+    Without them, a new embedded database in the shared folder stands in. That is Derby over JDBC
+    if Spark runs in a single JVM. No second process can open Derby, so separate executors get a
+    DuckDB file, for which the shared folder has to be mounted on all of them.
     """
     options = {
         name.removeprefix(CONNECTION_SETTINGS): value
@@ -35,10 +47,14 @@ def configured_database(spark: SparkSession) -> dict[str, str]:
     }
     if options:
         return options
-    if spark.sparkContext.master.partition("[")[0] != "local":
-        raise DefinitionError(f"set {CONNECTION_SETTINGS}url to a database that executors can reach")
-    folder = Folder(spark, new_folder(spark, "database")).uri.removeprefix("file:")
-    return {"url": f"jdbc:derby:{folder};create=true", **_EMBEDDED}
+    folder = Folder(spark, new_folder(spark, "database"))
+    if not folder.uri.startswith("file:"):
+        raise DefinitionError(f"set {CONNECTION_SETTINGS}url to a database that executors reach")
+    folder.create()
+    path = folder.uri.removeprefix("file:")
+    if spark.sparkContext.master.partition("[")[0] == "local":
+        return {URL: f"jdbc:derby:{path}/derby;create=true", **_DERBY}
+    return {URL: f"jdbc:duckdb:{path}/embedded.duckdb"}
 
 
 def load_table(
@@ -47,27 +63,34 @@ def load_table(
     table: str,
     column_types: Mapping[str, str] | None = None,
     indexed: str | None = None,
-    connections: int = DEFAULT_CONNECTIONS,
 ) -> None:
-    """Make `rows` the whole content of a database table, over so many connections at most.
+    """Make `rows` the whole content of a table, over `numPartitions` connections at most.
 
-    `column_types` declares columns by Spark's type names; Spark picks a wider type where the
-    database lacks one. NaN and infinite values become null, as most databases cannot hold them.
-    The `indexed` column gets an index after the load, so that reading a range of it is no full scan.
+    `column_types` declares columns by Spark's type names; a wider type is used where the database
+    lacks one. NaN and infinite values become null, as most databases cannot hold them. The
+    `indexed` column gets an index after the load, so that reading a range of it is no full scan.
+
+    Each task commits once. One that is lost just after its commit runs again and doubles its rows,
+    so the table is counted afterwards and loaded anew if the count is off.
     """
     finite = {
         field.name: usable(named(field.name), axis_for(field.dataType))
         for field in rows.schema
         if isinstance(field.dataType, (FloatType, DoubleType))
     }
-    writer = rows.withColumns(finite).write.format("jdbc").mode("overwrite")
-    writer.options(dbtable=table, numPartitions=connections, batchsize=ROWS_PER_INSERT)
-    if column_types:
-        declared = ", ".join(f"`{name}` {sql_type}" for name, sql_type in column_types.items())
-        writer.option("createTableColumnTypes", declared)
-    writer.options(**connection).save()
+    options = TableOptions({**connection, TABLE: table})
+    is_jdbc = prefers_jdbc(options)
+    target = _JdbcTable(rows.sparkSession, options) if is_jdbc else _DbApiTable(options)
+    expected = rows.count()
+    for _ in range(LOAD_ATTEMPTS):
+        target.replace(rows.withColumns(finite), column_types or {})
+        if (stored := target.count()) == expected:
+            break
+    else:
+        raise LoadError(f"{table} holds {stored} rows after a load of {expected}")
     if indexed is not None:
-        _create_index(rows.sparkSession, connection, table, indexed)
+        index = f"{table.rpartition('.')[2]}_offsets"
+        target.execute(f"CREATE INDEX {index} ON {table} ({target.quoted(indexed)})")
 
 
 def read_table(
@@ -75,12 +98,71 @@ def read_table(
 ) -> DataFrame:
     """A whole database table, read over several connections by ranges of one column."""
     options = StreamOptions({**connection, TABLE: table, OFFSET_COLUMN: split_by})
-    return JdbcRelation(spark, options).read_all(split_by)
+    return open_database(spark, options).read_all(split_by)
+
+
+class _JdbcTable:
+    """A table that Spark's own JDBC writer fills."""
+
+    def __init__(self, spark: SparkSession, options: TableOptions):
+        self._spark = spark
+        self._options = options
+        self._name = options.get(TABLE)
+
+    def replace(self, rows: DataFrame, column_types: Mapping[str, str]) -> None:
+        writer = rows.write.format("jdbc").mode("overwrite").option("batchsize", ROWS_PER_INSERT)
+        if column_types:
+            declared = ", ".join(f"`{name}` {kind}" for name, kind in column_types.items())
+            writer = writer.option("createTableColumnTypes", declared)
+        writer = writer.options(**self._options.for_reader())
+        writer.save(dbtable=self._name, numPartitions=self._options.partitions)
+
+    def count(self) -> int:
+        return int(self._select(f"COUNT(*) AS n FROM {self._name}").first()[0])
+
+    def execute(self, statement: str) -> None:
+        """Spark runs no DDL by itself, but it runs a statement before a read, even an empty one."""
+        self._select(f"* FROM {self._name} WHERE 1 = 0", sessionInitStatement=statement).count()
+
+    def quoted(self, column: str) -> str:
+        return quoted_name(self._spark, self._options.get(URL), column)
+
+    def _select(self, rest: str, **options: str) -> DataFrame:
+        reader = self._spark.read.format("jdbc").options(**self._options.for_reader())
+        return reader.load(query=f"SELECT {rest}", **options)
+
+
+class _DbApiTable:
+    """A table that tasks fill through a Python module."""
+
+    def __init__(self, options: TableOptions):
+        self._dialect = dialect_for(options)
+        self._connections = options.partitions
+        self._name = options.get(TABLE)
+
+    def replace(self, rows: DataFrame, column_types: Mapping[str, str]) -> None:
+        dialect, table = self._dialect, self._name
+        columns = ", ".join(
+            f"{dialect.quoted(name)} {dialect.sql_type(DataType.fromDDL(kind))}"
+            for name, kind in {**dict(rows.dtypes), **column_types}.items()
+        )
+        dialect.execute(f"DROP TABLE IF EXISTS {table}", f"CREATE TABLE {table} ({columns})")
+
+        def insert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            dialect.insert(table, batches)
+            return iter(())
+
+        with shipping_own_code():
+            inserts = rows.coalesce(self._connections).mapInArrow(insert, rows.schema)
+        inserts.write.format("noop").mode("append").save()
+
+    def count(self) -> int:
+        schema = pa.schema([("n", pa.int64())])
+        (found,) = self._dialect.fetch(f"SELECT COUNT(*) FROM {self._name}", [], schema)
+        return found["n"][0].as_py()
 
+    def execute(self, statement: str) -> None:
+        self._dialect.execute(statement)
 
-def _create_index(spark: SparkSession, connection: Mapping[str, str], table: str, column: str) -> None:
-    """Spark runs no DDL by itself, but it does run a statement before a read, even an empty one."""
-    name = f"{table.rpartition('.')[2]}_offsets"
-    statement = f"CREATE INDEX {name} ON {table} ({quoted_name(spark, connection[URL], column)})"
-    reader = spark.read.format("jdbc").options(sessionInitStatement=statement, **connection)
-    reader.option("query", f"SELECT * FROM {table} WHERE 1 = 0").load().count()
+    def quoted(self, column: str) -> str:
+        return self._dialect.quoted(column)

@@ -8,14 +8,11 @@ whose rows are read inside the JVM. Both leave the same entries in a checkpoint.
 from __future__ import annotations
 
 import json
-import sys
-import threading
 import uuid
 import weakref
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
@@ -24,6 +21,7 @@ from tidemark.errors import DataLossError
 from tidemark.offsets.axes import axis_for
 from tidemark.offsets.cursor import Cursor
 from tidemark.offsets.ranges import Batch, Bounds, decode_offset, encode_offset
+from tidemark.shipping import shipping_own_code
 from tidemark.sources.arrow_files import open_file_system
 from tidemark.sources.dbapi import DatabaseScan, database_schema
 from tidemark.sources.options import PATH, StreamOptions
@@ -161,22 +159,12 @@ class RangesSource(DataSource):
 
 
 _registered: weakref.WeakSet[SparkSession] = weakref.WeakSet()
-_registering = threading.Lock()
 
 
 def register(spark: SparkSession) -> None:
-    """Make both sources known to a session by their short names.
-
-    Their code travels with the query, so this package need not be installed on the executors.
-    """
-    package = sys.modules[__name__.partition(".")[0]]
-    with _registering:
-        if spark in _registered:
-            return
-        cloudpickle.register_pickle_by_value(package)
-        try:
+    """Make both sources known to a session by their short names."""
+    with shipping_own_code():
+        if spark not in _registered:
             spark.dataSource.register(RowsSource)
             spark.dataSource.register(RangesSource)
-        finally:
-            cloudpickle.unregister_pickle_by_value(package)
-        _registered.add(spark)
+            _registered.add(spark)

@@ -1,4 +1,4 @@
-"""A database table or query as the rows of a streaming DataFrame, read through DB-API.
+"""Ranges of a database table or query, read through DB-API.
 
 The database finds the bounds. Each task opens its own connection and fetches one part of the
 batch's range, with the ends as bound parameters.
@@ -6,9 +6,7 @@ batch's range, with the ends as bound parameters.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import closing
-from decimal import Decimal
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -17,17 +15,18 @@ from pyspark.sql.types import StructType
 from tidemark.errors import DefinitionError
 from tidemark.offsets.axes import FloatingAxis, Position, axis_for
 from tidemark.offsets.ranges import Bounds, OffsetRange
-from tidemark.sources.dialects import FETCH_SIZE_OPTION, MODULE_OPTION, Dialect, dialect_for
+from tidemark.sources.dialects import MODULE_OPTION, Dialect, dialect_for
 from tidemark.sources.options import StreamOptions
 
-DEFAULT_FETCH_SIZE = 10_000
+# The piece that holds the rows whose offset is null, NaN or infinite.
+OUTSIDE_EVERY_RANGE = (None, None)
 
 
 def database_schema(options: StreamOptions, declared: StructType | None) -> StructType:
     """The columns as the database reports them, or as declared where it cannot."""
     schema = _required_dialect(options).schema(options.from_clause()) or declared
     if schema is None:
-        raise DefinitionError(f"a stream that names its own {MODULE_OPTION} needs a declared schema")
+        raise DefinitionError(f"a stream that names its {MODULE_OPTION} needs a declared schema")
     return schema
 
 
@@ -41,9 +40,8 @@ class DatabaseScan:
         self._offset = self._dialect.quoted(field.name)
         self._axis = axis_for(field.dataType)
         self._schema = to_arrow_schema(schema)
-        self._offset_type = self._schema.field(field.name).type
+        self._offset_schema = pa.schema([self._schema.field(field.name)])
         self._connections = options.partitions
-        self._fetch_size = int(options.get(FETCH_SIZE_OPTION, str(DEFAULT_FETCH_SIZE)))
         self._bounds: Bounds | None = None
 
     def bounds(self) -> Bounds | None:
@@ -51,12 +49,11 @@ class DatabaseScan:
         limits = {}
         if isinstance(self._axis, FloatingAxis):
             limits = {">=": self._axis.lowest, "<=": self._axis.highest}
-        extremes = [
-            rows[0][0]
-            for function in ("MIN", "MAX")
-            for rows in self._select(f"{function}({self._offset})", limits)
-        ]
-        values = _arrow_column(extremes, self._offset_type).to_pylist()
+        values = []
+        for extreme in ("MIN", "MAX"):
+            select = f"SELECT {extreme}({self._offset}) FROM {self._relation}"
+            (found,) = self._fetch(select, limits, self._offset_schema)
+            values.append(found[0][0].as_py())
         self._bounds = None if None in values else Bounds(*map(self._axis.position_of, values))
         return self._bounds
 
@@ -67,27 +64,29 @@ class DatabaseScan:
         return [(part.low, part.high) for part in parts]
 
     def read(self, piece: tuple) -> Iterator[pa.RecordBatch]:
-        """The rows of one sub-range, on an executor."""
+        """The rows of one piece, on an executor."""
+        columns = ", ".join(map(self._dialect.quoted, self._schema.names))
+        select = f"SELECT {columns} FROM {self._relation}"
+        is_floating = isinstance(self._axis, FloatingAxis)
+        if piece == OUTSIDE_EVERY_RANGE:
+            select += f" WHERE {self._offset} IS NULL"
+            if is_floating:
+                select += f" OR NOT ABS({self._offset}) <= {self._axis.highest!r}"
+            return self._fetch(select, {}, self._schema)
         low, high = piece
         limits = {"<=": high}
         if low is not None:
             limits[">"] = low
-        elif isinstance(self._axis, FloatingAxis):
+        elif is_floating:
             limits[">="] = self._axis.lowest
-        for rows in self._select(", ".join(map(self._dialect.quoted, self._schema.names)), limits):
-            columns = map(_arrow_column, zip(*rows), self._schema.types)
-            yield pa.RecordBatch.from_arrays(list(columns), schema=self._schema)
-
-    def _select(self, columns: str, limits: dict[str, Position]) -> Iterator[list[tuple]]:
-        statement = self._dialect.statement(
-            f"SELECT {columns} FROM {self._relation}",
-            [f"{self._offset} {comparison}" for comparison in limits],
-        )
-        values = [self._dialect.parameter(self._axis.value_at(end)) for end in limits.values()]
-        with closing(self._dialect.connect()) as connection, closing(connection.cursor()) as cursor:
-            cursor.execute(statement, *([values] if values else []))
-            while rows := cursor.fetchmany(self._fetch_size):
-                yield rows
+        return self._fetch(select, limits, self._schema)
+
+    def _fetch(
+        self, select: str, limits: dict[str, Position], schema: pa.Schema
+    ) -> Iterator[pa.RecordBatch]:
+        conditions = [f"{self._offset} {comparison}" for comparison in limits]
+        values = [self._axis.value_at(end) for end in limits.values()]
+        return self._dialect.fetch(self._dialect.statement(select, conditions), values, schema)
 
 
 def _required_dialect(options: StreamOptions) -> Dialect:
@@ -98,13 +97,3 @@ def _required_dialect(options: StreamOptions) -> Dialect:
             "Spark read it: TableStream hands its batches to a sink, and Relay makes it a frame"
         )
     return dialect
-
-
-def _arrow_column(values: Sequence, data_type: pa.DataType) -> pa.Array:
-    """Fetched values in the stream's type, whether they came typed or, as from SQLite, as text."""
-    if pa.types.is_decimal(data_type):
-        values = [None if v is None else f"{Decimal(str(v)):.{data_type.scale}f}" for v in values]
-    column = pa.array(values)
-    if pa.types.is_timestamp(data_type) and pa.types.is_string(column.type):
-        column = column.cast(pa.timestamp("us"))
-    return column.cast(data_type)

@@ -4,24 +4,33 @@ from __future__ import annotations
 
 import importlib
 import re
+import time
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
+from types import ModuleType
 from typing import Any
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyspark.sql import types as T
 
 from tidemark.errors import DefinitionError
-from tidemark.sources.options import URL, StreamOptions
+from tidemark.sources.options import JDBC_CLASS, URL, TableOptions
 
 MODULE_OPTION = "pythonModule"
 FETCH_SIZE_OPTION = "fetchsize"
 
+DEFAULT_FETCH_SIZE = 10_000
+
+# A database file takes one writer at a time, so the tasks of a load wait for each other.
+LOCK_WAIT_SECONDS = 3_600
+
 # Reader options that are no argument of a module's connect function.
-_NOT_FOR_CONNECT = {URL, "driver", FETCH_SIZE_OPTION, MODULE_OPTION.lower()}
+_NOT_FOR_CONNECT = {URL, JDBC_CLASS, FETCH_SIZE_OPTION, MODULE_OPTION.lower()}
 
-# SQL type names and the Spark types that hold them.
+# SQL type names and the Spark types that hold them. New tables take the last name of each type.
 _SQL_TYPES = {
     "BOOLEAN": T.BooleanType(),
     "TINYINT": T.ByteType(),
@@ -42,6 +51,10 @@ _SQL_TYPES = {
     "TIMESTAMP": T.TimestampNTZType(),
     "TIMESTAMP WITH TIME ZONE": T.TimestampType(),
 }
+_SQL_NAMES = {data_type: name for name, data_type in _SQL_TYPES.items()}
+
+# The decimal digits that survive being stored as a double.
+_DOUBLE_DIGITS = 15
 
 
 class Dialect:
@@ -51,42 +64,92 @@ class Dialect:
     """
 
     types = _SQL_TYPES
+    module_name: str | None = None
 
-    def __init__(self, options: StreamOptions):
+    def __init__(self, options: TableOptions):
         self.address = options.get(URL).removeprefix("jdbc:")
-        self.module_name = options.get(MODULE_OPTION)
-        passed = options.for_reader().items()
-        self.arguments = {key: value for key, value in passed if key.lower() not in _NOT_FOR_CONNECT}
-
-    def connect(self) -> Any:
+        self.module_name = options.get(MODULE_OPTION, self.module_name)
+        self.fetch_size = int(options.get(FETCH_SIZE_OPTION, str(DEFAULT_FETCH_SIZE)))
+        self.arguments = {
+            name: value
+            for name, value in options.for_reader().items()
+            if name.lower() not in _NOT_FOR_CONNECT
+        }
+
+    @property
+    def module(self) -> ModuleType:
+        """The DB-API module, imported by whichever process uses it."""
+        return importlib.import_module(self.module_name)
+
+    def connect(self, writable: bool = False) -> Any:
         """A new connection."""
-        return importlib.import_module(self.module_name).connect(self.address, **self.arguments)
+        return self.module.connect(self.address, **self.arguments)
 
     def statement(self, before: str, conditions: list[str]) -> str:
         """`before`, then a WHERE clause in which each condition is followed by a parameter."""
         if not conditions:
             return before
-        style = self._parameter_style()
-        if style in ("format", "pyformat"):
+        markers = self._markers(len(conditions))
+        if markers[0] == "%s":
             before = before.replace("%", "%%")
-        marker = {"qmark": "?", "format": "%s", "pyformat": "%s"}.get(style)
-        bound = (f"{text} {marker or f':{number}'}" for number, text in enumerate(conditions, 1))
+        bound = (f"{condition} {marker}" for condition, marker in zip(conditions, markers))
         return f"{before} WHERE {' AND '.join(bound)}"
 
     def quoted(self, name: str) -> str:
-        """A column name as standard SQL quotes it."""
-        return '"' + name.replace('"', '""') + '"'
+        """A column name as standard SQL quotes it, or as MySQL and MariaDB do."""
+        mark = "`" if re.search("mysql|mariadb", self.module_name.lower()) else '"'
+        return mark + name.replace(mark, 2 * mark) + mark
 
     def parameter(self, value: Any) -> Any:
-        """An offset in the form that the database compares correctly with its column."""
+        """A value in the form that the database stores and compares correctly."""
         return value
 
     def schema(self, relation: str) -> T.StructType | None:
         """The columns of a table or query, if this database can tell their types."""
         return None
 
-    def _parameter_style(self) -> str:
-        return importlib.import_module(self.module_name).paramstyle
+    def sql_type(self, data_type: T.DataType) -> str:
+        """How to declare a column that holds every value of a Spark type."""
+        if isinstance(data_type, T.DecimalType):
+            return data_type.simpleString().upper()
+        if data_type not in _SQL_NAMES:
+            raise DefinitionError(f"no SQL type is known for {data_type.simpleString()}")
+        return _SQL_NAMES[data_type]
+
+    def fetch(
+        self, statement: str, values: Sequence, schema: pa.Schema
+    ) -> Iterator[pa.RecordBatch]:
+        """The result of a query, a bounded number of rows at a time."""
+        with closing(self.connect()) as connection, closing(connection.cursor()) as cursor:
+            cursor.execute(statement, *([list(map(self.parameter, values))] if values else []))
+            yield from self._batches(cursor, schema)
+
+    def execute(self, *statements: str) -> None:
+        """Run and commit statements that return no rows."""
+        with closing(self.connect(writable=True)) as connection:
+            with closing(connection.cursor()) as cursor:
+                for statement in statements:
+                    cursor.execute(statement)
+            connection.commit()
+
+    def insert(self, table: str, batches: Iterable[pa.RecordBatch]) -> None:
+        """Add the rows in one transaction, so that a task that fails leaves none behind."""
+        with closing(self.connect(writable=True)) as connection:
+            with closing(connection.cursor()) as cursor:
+                for batch in batches:
+                    markers = ", ".join(self._markers(batch.num_columns))
+                    rows = zip(*(map(self.parameter, column.to_pylist()) for column in batch))
+                    cursor.executemany(f"INSERT INTO {table} VALUES ({markers})", list(rows))
+            connection.commit()
+
+    def _batches(self, cursor: Any, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+        while rows := cursor.fetchmany(self.fetch_size):
+            columns = map(_arrow_column, zip(*rows), schema.types)
+            yield pa.RecordBatch.from_arrays(list(columns), schema=schema)
+
+    def _markers(self, count: int) -> list[str]:
+        marker = {"qmark": "?", "format": "%s", "pyformat": "%s"}.get(self.module.paramstyle)
+        return [marker or f":{number}" for number in range(1, count + 1)]
 
     def _field(self, name: str, sql_type: str) -> T.StructField:
         base = re.sub(r"\s*\(.*\)", "", sql_type).upper()
@@ -101,6 +164,8 @@ class Dialect:
 class SQLite(Dialect):
     """A SQLite file. Dates and times are ISO text, with a space before the time and no zone."""
 
+    module_name = "sqlite3"
+
     # SQLite stores these in 64 bits, and a computed column has no declared type at all.
     types = {
         **_SQL_TYPES,
@@ -109,19 +174,17 @@ class SQLite(Dialect):
         "": T.StringType(),
     }
 
-    def __init__(self, options: StreamOptions):
-        super().__init__(options)
-        self.module_name = "sqlite3"
-
-    def connect(self) -> Any:
-        address = f"file:{quote(self.address.removeprefix('sqlite:'))}?mode=ro"
-        seconds = float(self.arguments.get("timeout", 60))
-        return importlib.import_module(self.module_name).connect(address, timeout=seconds, uri=True)
+    def connect(self, writable: bool = False) -> Any:
+        path = quote(self.address.removeprefix("sqlite:"))
+        seconds = float(self.arguments.get("timeout", LOCK_WAIT_SECONDS))
+        mode = "rwc" if writable else "ro"
+        return self.module.connect(f"file:{path}?mode={mode}", timeout=seconds, uri=True)
 
     def parameter(self, value: Any) -> Any:
         if isinstance(value, datetime):
+            clock = value.replace(tzinfo=None) - (value.utcoffset() or timedelta())
             # Every shorter spelling of a time sorts before this one, as `(low, high]` needs.
-            return value.replace(tzinfo=None).isoformat(" ", "microseconds")
+            return clock.isoformat(" ", "microseconds")
         if isinstance(value, date):
             return value.isoformat()
         return float(value) if isinstance(value, Decimal) else value
@@ -132,29 +195,50 @@ class SQLite(Dialect):
             columns = connection.execute("SELECT name, type FROM pragma_table_info('followed')")
             return T.StructType([self._field(*column) for column in columns])
 
+    def sql_type(self, data_type: T.DataType) -> str:
+        if isinstance(data_type, T.DecimalType) and data_type.precision > _DOUBLE_DIGITS:
+            raise DefinitionError(f"SQLite would round the values of {data_type.simpleString()}")
+        return super().sql_type(data_type)
+
 
 class DuckDB(Dialect):
-    """A DuckDB file, opened read-only so that many tasks can share it."""
+    """A DuckDB file, which many processes can read at once. Rows travel as Arrow both ways."""
 
-    def __init__(self, options: StreamOptions):
-        super().__init__(options)
-        self.module_name = "duckdb"
+    module_name = "duckdb"
 
-    def connect(self) -> Any:
+    def connect(self, writable: bool = False) -> Any:
         path = self.address.removeprefix("duckdb:")
-        module = importlib.import_module(self.module_name)
-        return module.connect(path, read_only=True, config=self.arguments)
+        deadline = time.monotonic() + LOCK_WAIT_SECONDS
+        while True:
+            try:
+                return self.module.connect(path, read_only=not writable, config=self.arguments)
+            except self.module.IOException as refusal:
+                if "Conflicting lock" not in str(refusal) or time.monotonic() > deadline:
+                    raise
+                time.sleep(0.05)
 
     def schema(self, relation: str) -> T.StructType:
         with closing(self.connect()) as connection:
             columns = connection.execute(f"DESCRIBE SELECT * FROM {relation}").fetchall()
             return T.StructType([self._field(*column[:2]) for column in columns])
 
+    def insert(self, table: str, batches: Iterable[pa.RecordBatch]) -> None:
+        with closing(self.connect(writable=True)) as connection:
+            connection.begin()
+            for batch in batches:
+                connection.register("arrivals", pa.table(batch))
+                connection.execute(f"INSERT INTO {table} SELECT * FROM arrivals")
+            connection.commit()
+
+    def _batches(self, cursor: Any, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+        for batch in cursor.to_arrow_reader(self.fetch_size):
+            yield batch.rename_columns(schema.names).cast(schema)
+
 
 _BY_SCHEME = {"sqlite": SQLite, "duckdb": DuckDB}
 
 
-def dialect_for(options: StreamOptions) -> Dialect | None:
+def dialect_for(options: TableOptions) -> Dialect | None:
     """How Python reaches the database in the options, or None if only JDBC does."""
     if options.get(URL) is None:
         return None
@@ -162,3 +246,19 @@ def dialect_for(options: StreamOptions) -> Dialect | None:
         return Dialect(options)
     dialect = _BY_SCHEME.get(options.get(URL).removeprefix("jdbc:").partition(":")[0])
     return dialect(options) if dialect else None
+
+
+def prefers_jdbc(options: TableOptions) -> bool:
+    """Whether to use JDBC where either would do: yes if a JDBC class and no module is named."""
+    names_class = options.get(JDBC_CLASS) and not options.get(MODULE_OPTION)
+    return bool(names_class) or dialect_for(options) is None
+
+
+def _arrow_column(values: Sequence, data_type: pa.DataType) -> pa.Array:
+    """Fetched values in the stream's type, whether they came typed or, as from SQLite, as text."""
+    if pa.types.is_decimal(data_type):
+        values = [None if v is None else f"{Decimal(str(v)):.{data_type.scale}f}" for v in values]
+    column = pa.array(values)
+    if pa.types.is_timestamp(data_type) and pa.types.is_string(column.type):
+        column = column.cast(pa.timestamp("us"))
+    return column.cast(data_type)

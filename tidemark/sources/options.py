@@ -16,6 +16,7 @@ PATH = "path"
 TABLE = "dbtable"
 QUERY = "query"
 URL = "url"
+JDBC_CLASS = "driver"
 FORMAT = "format"
 COLUMNS = "columns"
 
@@ -37,15 +38,13 @@ _OWN_OPTIONS = (*PACE_OPTIONS, PATH, TABLE, QUERY, FORMAT, COLUMNS, NUM_PARTITIO
 DEFAULT_PARTITIONS = 8
 
 
-class StreamOptions:
-    """Options by name, in any case. Those this library does not know belong to the table's reader."""
+class TableOptions:
+    """Options by name, in any case. Those unknown to this library belong to the table's reader."""
 
     def __init__(self, options: Mapping[str, object]):
         self._given = {
             name.lower(): (name, str(value)) for name, value in options.items() if value is not None
         }
-        if self.get(OFFSET_COLUMN) is None:
-            raise DefinitionError(f"a stream needs the option {OFFSET_COLUMN}")
         tasks = self.get(NUM_PARTITIONS, str(DEFAULT_PARTITIONS))
         if not tasks.isdecimal() or int(tasks) == 0:
             raise DefinitionError(f"{NUM_PARTITIONS} must be a positive integer, not {tasks!r}")
@@ -76,6 +75,15 @@ class StreamOptions:
         kind, text = self.relation()
         return f"({text}) followed_query" if kind == QUERY else text
 
+
+class StreamOptions(TableOptions):
+    """The options of a table, and those that say how to follow it."""
+
+    def __init__(self, options: Mapping[str, object]):
+        super().__init__(options)
+        if self.get(OFFSET_COLUMN) is None:
+            raise DefinitionError(f"a stream needs the option {OFFSET_COLUMN}")
+
     def offset_field(self, schema: StructType) -> StructField:
         """The offset column as the schema spells and types it."""
         return find_field(schema, self.get(OFFSET_COLUMN))

@@ -114,8 +114,8 @@ class ParquetScan:
         wanted = OffsetRange(low, high)
         for path, share, shares in task:
             with self._open(path) as file:
-                count = file.num_row_groups
-                for group in range(count * share // shares, count * (share + 1) // shares):
+                # A range touches neighbouring row groups, so they are dealt out in turn.
+                for group in range(share, file.num_row_groups, shares):
                     bounds = self._recorded_bounds(self._offset_chunk(file, group))
                     if bounds is None or wanted.overlaps(self._axis, bounds):
                         for batch in self._batches(file, path, group, self._schema):

@@ -1,10 +1,11 @@
-"""Tables that Spark reads with its own readers: files, catalog tables, queries and JDBC."""
+"""Ranges of a table as batch DataFrames: files, catalog tables, queries and databases."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,6 +15,9 @@ from tidemark.functions.offsets import is_usable, offset_literal
 from tidemark.offsets.axes import FloatingAxis, Position, axis_of, find_field
 from tidemark.offsets.ranges import Bounds, OffsetRange
 from tidemark.plans.bounds import measure_bounds, rows_in_range
+from tidemark.shipping import shipping_own_code
+from tidemark.sources.dbapi import OUTSIDE_EVERY_RANGE, DatabaseScan, database_schema
+from tidemark.sources.dialects import prefers_jdbc
 from tidemark.sources.options import FORMAT, PATH, QUERY, URL, StreamOptions
 
 
@@ -77,7 +81,7 @@ class JdbcRelation:
         source = self._options.from_clause()
         if isinstance(axis, FloatingAxis):
             source += f" WHERE {offset} BETWEEN {axis.lowest!r} AND {axis.highest!r}"
-        selects = (f"SELECT {extreme}({offset}) AS bound FROM {source}" for extreme in ("MIN", "MAX"))
+        selects = (f"SELECT {end}({offset}) AS bound FROM {source}" for end in ("MIN", "MAX"))
         extremes = self._load(f"({' UNION ALL '.join(selects)}) extremes")
         typed = extremes.select(F.col("bound").cast(field.dataType).alias(column))
         self._bounds = measure_bounds(typed, column)
@@ -103,13 +107,60 @@ class JdbcRelation:
         return reader.option("dbtable", table).load()
 
 
+class DbApiRelation:
+    """A table or query that Python reaches. Only the columns of the stream are fetched."""
+
+    def __init__(self, spark: SparkSession, options: StreamOptions, declared: StructType | None):
+        self._spark = spark
+        self.schema = options.stream_schema(database_schema(options, declared), declared)
+        self._scan = DatabaseScan(options, self.schema)
+
+    def refresh(self) -> None:
+        """Every read asks the database anew."""
+
+    def bounds(self, column: str, passed: Position | None = None) -> Bounds | None:
+        return self._scan.bounds()
+
+    def read(self, column: str, wanted: OffsetRange) -> DataFrame:
+        return self._rows_of(self._scan.pieces(wanted))
+
+    def read_all(self, column: str) -> DataFrame:
+        """The whole table, in parallel by ranges of `column`, with the rows that lie in none."""
+        bounds = self.bounds(column)
+        pieces = self._scan.pieces(OffsetRange(None, bounds.newest)) if bounds else []
+        return self._rows_of([*pieces, OUTSIDE_EVERY_RANGE])
+
+    def _rows_of(self, pieces: list[tuple]) -> DataFrame:
+        scan = self._scan
+
+        def fetch(numbers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in numbers:
+                for number in batch["id"].to_pylist():
+                    yield from scan.read(pieces[number])
+
+        tasks = self._spark.range(len(pieces), numPartitions=max(1, len(pieces)))
+        with shipping_own_code():
+            return tasks.mapInArrow(fetch, self.schema)
+
+
 def quoted_name(spark: SparkSession, url: str, name: str) -> str:
     """A column name as the database behind a JDBC address quotes it."""
     dialects = getattr(spark.sparkContext._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
     return dialects.get(url).quoteIdentifier(name)
 
 
-def open_relation(spark: SparkSession, options: StreamOptions) -> Relation:
+def open_database(
+    spark: SparkSession, options: StreamOptions, declared: StructType | None = None
+) -> JdbcRelation | DbApiRelation:
+    """The table or query in the database at the options' `url`."""
+    if prefers_jdbc(options):
+        return JdbcRelation(spark, options)
+    return DbApiRelation(spark, options, declared)
+
+
+def open_relation(
+    spark: SparkSession, options: StreamOptions, declared: StructType | None = None
+) -> Relation:
     """The relation that the options name. Without a `url`, tables and queries are Spark's own."""
     kind, text = options.relation()
     if kind == PATH:
@@ -117,7 +168,7 @@ def open_relation(spark: SparkSession, options: StreamOptions) -> Relation:
         reader = reader.schema(reader.load(text).schema)
         return SparkRelation(lambda: reader.load(text))
     if options.get(URL):
-        return JdbcRelation(spark, options)
+        return open_database(spark, options, declared)
     if kind == QUERY:
         return SparkRelation(lambda: spark.sql(text))
 

@@ -57,6 +57,10 @@ class Folder:
         self._files = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.uri: str = self._files.makeQualified(root).toString()
 
+    def create(self) -> None:
+        """Make the folder, if it is not there yet."""
+        self._files.mkdirs(self._path_class(self.uri))
+
     def exists(self, name: str) -> bool:
         """Whether the file or folder is there."""
         return self._files.exists(self._path(name))

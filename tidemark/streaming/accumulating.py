@@ -6,19 +6,23 @@ reduced to a bounded number of stretches per key, and only those meet the key's
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.basics import floor_quotient, named
-from tidemark.functions.offsets import to_position
-from tidemark.offsets.ranges import Batch
-from tidemark.operators.ordered import SLICE, with_slices
-from tidemark.session import cached
+from tidemark.functions.offsets import position_type, to_position
+from tidemark.offsets.axes import exact_axis_of
+from tidemark.offsets.ranges import Batch, OffsetRange
 from tidemark.sinks.files import BATCH_NO, BatchFolders, empty_table
 from tidemark.sinks.keyed import KeyedTable
 from tidemark.streaming.table_stream import TableStream
 
+# Offsets are unique, so a cell this wide bounds the rows of one key that a task has to order.
+MAX_CHAIN_LENGTH = 1 << 20
+
 
 class RunningBalances:
     """Per key: its `n` rows, `balance`, `lowest_balance` after any row, and `last_offset`.
@@ -43,9 +47,10 @@ class RunningBalances:
         self._key = named(key)
         self._amount = F.coalesce(named(amount), F.lit(0))
         self._offset = named(stream.column)
+        self._axis = exact_axis_of(stream.schema, stream.column)
 
     def __call__(self, rows: DataFrame, batch: Batch) -> None:
-        moves = rows.where(self._key.isNotNull()).select(
+        stretches = rows.where(self._key.isNotNull()).select(
             self._key,
             F.lit(1).alias("n"),
             self._amount.alias("balance"),
@@ -53,18 +58,27 @@ class RunningBalances:
             self._offset.alias("last_offset"),
             F.lit(True).alias("_has_moved"),
         )
-        with cached(moves):
-            stretches = self._chained(with_slices(moves, ["last_offset"]), SLICE).drop(SLICE)
-            earlier = self._table.read(before=batch.number).withColumn("_has_moved", F.lit(False))
-            balances = self._chained(earlier.unionByName(stretches))
-            self._table.merge(balances.where("_has_moved"), batch.number)
+        for cell in self._cells(batch.range):
+            stretches = self._chained(stretches.withColumn("_cell", cell), "_cell").drop("_cell")
+        earlier = self._table.read(before=batch.number).withColumn("_has_moved", F.lit(False))
+        balances = self._chained(earlier.unionByName(stretches))
+        self._table.merge(balances.where("_has_moved"), batch.number)
 
     def read(self) -> DataFrame:
         """One row per key."""
         return self._table.read()
 
+    def _cells(self, covered: OffsetRange) -> Iterator[Column]:
+        """A stretch's cell in ever coarser grids, until the range has few enough cells."""
+        low = self._axis.lowest if covered.low is None else covered.low
+        position = to_position(F.col("last_offset"), self._axis)
+        width = MAX_CHAIN_LENGTH
+        while width < covered.high - low:
+            yield position - F.pmod(position, F.lit(str(width)).cast(position_type(self._axis)))
+            width *= MAX_CHAIN_LENGTH
+
     def _chained(self, stretches: DataFrame, *within: str) -> DataFrame:
-        """Join consecutive stretches into one. A single row and a whole history are both stretches."""
+        """Join consecutive stretches into one. A row and a whole history are both stretches."""
         earlier = Window.partitionBy(self._key, *within).orderBy("last_offset")
         opening = F.sum("balance").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
         lowest = F.coalesce(opening, F.lit(0)) + F.col("lowest_balance")

@@ -15,6 +15,7 @@ from tidemark.functions.basics import named
 from tidemark.offsets.axes import Position, axis_for, find_field
 from tidemark.offsets.ranges import Batch, Bounds, OffsetRange, decode_offset
 from tidemark.sources import datasource
+from tidemark.sources.dialects import dialect_for
 from tidemark.sources.offset_index import build_offset_index
 from tidemark.sources.options import (
     FORMAT,
@@ -54,8 +55,8 @@ class TableStream:
     ):
         self.spark = spark
         self.options = StreamOptions(options)
-        self._relation = relation or open_relation(spark, self.options)
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._relation = relation or open_relation(spark, self.options, declared)
         self.schema = self.options.stream_schema(self._relation.schema, declared)
         field = self.options.offset_field(self.schema)
         self.column = field.name
@@ -94,23 +95,20 @@ class TableStream:
         return writer.trigger(processingTime=every).start()
 
     def frame(self, columns: Sequence[str] | None = None) -> DataFrame:
-        """A Parquet table as a streaming DataFrame of `columns` and the offset column.
+        """A Parquet or DB-API source as a streaming DataFrame of `columns` and the offset column.
 
         Spark cannot prune the columns of a Python source, so name those that the query needs.
         """
         path = self.options.get(PATH)
-        if path is None or self.options.get(FORMAT, "parquet") != "parquet":
-            raise DefinitionError("only a Parquet path is a frame by itself; others need a Relay")
+        is_parquet = path is not None and self.options.get(FORMAT, "parquet") == "parquet"
+        if not is_parquet and dialect_for(self.options) is None:
+            raise DefinitionError("Python cannot read this source, so a frame of it needs a Relay")
         names = dict.fromkeys([*(columns or self.schema.names), self.column])
         schema = StructType([find_field(self.schema, name) for name in names])
         datasource.register(self.spark)
         reader = self.spark.readStream.format(datasource.ROWS_FORMAT).schema(schema)
-        reader.option(NUM_PARTITIONS, self.spark.sparkContext.defaultParallelism)
-        if self.options.get(OFFSET_INDEX) is None and self.size() > MAX_PLANNING_SCAN_BYTES:
-            table, folder = self.spark.read.parquet(path), new_folder(self.spark, "offset-index")
-            reader.option(OFFSET_INDEX, build_offset_index(table, self.column, folder))
-        reader.options(**self.options.as_dict())
-        return reader.option(PATH, Folder(self.spark, path).uri).load()
+        reader = reader.options(**self.options.as_dict())
+        return reader.options(**self._parquet_options(path) if is_parquet else {}).load()
 
     def size(self) -> int | None:
         """The source's bytes, if it is a path."""
@@ -133,6 +131,16 @@ class TableStream:
         """The last batch that a checkpoint entry of this stream knows of."""
         return decode_offset(self.column, self.axis, entry) if entry else None
 
+    def _parquet_options(self, path: str) -> dict[str, str]:
+        """A large table is measured by the cluster once, so that planning opens no file of it."""
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        tasks = self.options.get(NUM_PARTITIONS, cores)
+        options = {PATH: Folder(self.spark, path).uri, NUM_PARTITIONS: tasks}
+        if self.options.get(OFFSET_INDEX) is None and self.size() > MAX_PLANNING_SCAN_BYTES:
+            table, folder = self.spark.read.parquet(path), new_folder(self.spark, "offset-index")
+            options[OFFSET_INDEX] = build_offset_index(table, self.column, folder)
+        return options
+
     def _run(
         self, run: Callable[[DataStreamWriter], None], sink: Sink, checkpoint: str
     ) -> list[Batch]:

@@ -63,13 +63,15 @@ def parse_offset(text: Column, axis: Axis) -> Column:
 
 
 def parse_sort_key(text: Column, type_name: Column) -> Column:
-    """The offset that a text spells, for `compare_keys`, where the type varies from row to row."""
+    """The offset that a text spells, or null, where the type varies from row to row."""
     is_decimal = type_name.startswith("decimal") & matches(type_name, DECIMAL_TYPE_NAME)
     choices = {WIDE_INTEGER: [F.when(is_decimal, _decimal_position(text, type_name))]}
     for axis in PLAIN_AXES:
         position = to_position(parse_offset(text, axis), axis)
         choices.setdefault(position_type(axis), []).append(F.when(type_name == axis.name, position))
-    return F.struct(*(F.coalesce(*choices[kind]).alias(name) for kind, name in _KEY_FIELDS.items()))
+    key = F.struct(*(F.coalesce(*choices[kind]).alias(name) for kind, name in _KEY_FIELDS.items()))
+    unfilled = F.struct(*(F.lit(None).cast(kind).alias(name) for kind, name in _KEY_FIELDS.items()))
+    return F.nullif(key, unfilled)
 
 
 def compare_keys(left: Column, right: Column) -> Column:

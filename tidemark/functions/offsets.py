@@ -45,8 +45,8 @@ def exact_quotient(dividend: Column, divisor: Column, number_type: str) -> Colum
     if number_type != WIDE_INTEGER:
         return whole_quotient(dividend, divisor)
     # For decimals `/` is several times faster than `div`, but it rounds and may be one too high.
-    rounded = (dividend / divisor).try_cast("bigint")
-    return rounded - (rounded * divisor > dividend).cast("bigint")
+    at_least = (dividend / divisor).try_cast("bigint") - 1
+    return at_least + (at_least * divisor <= dividend - divisor).cast("bigint")
 
 
 def to_position(offset: Column, axis: Axis) -> Column:

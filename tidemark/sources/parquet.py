@@ -37,7 +37,7 @@ MAX_PLANNING_SCAN_BYTES = 256 << 20
 _SPARK_SCHEMA_KEY = b"org.apache.spark.sql.parquet.row.metadata"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# A file, and which of how many equal shares of its row groups to read.
+# A file, and which of how many equal shares of the row groups in a range to read.
 FileShare = tuple[str, int, int]
 
 
@@ -114,12 +114,17 @@ class ParquetScan:
         wanted = OffsetRange(low, high)
         for path, share, shares in task:
             with self._open(path) as file:
-                # A range touches neighbouring row groups, so they are dealt out in turn.
-                for group in range(share, file.num_row_groups, shares):
-                    bounds = self._recorded_bounds(self._offset_chunk(file, group))
-                    if bounds is None or wanted.overlaps(self._axis, bounds):
-                        for batch in self._batches(file, path, group, self._schema):
-                            yield batch.filter(self._in_range(batch[self._column], wanted))
+                groups = list(self._touched_groups(file, wanted))
+                first, last = (len(groups) * edge // shares for edge in (share, share + 1))
+                for group in groups[first:last]:
+                    for batch in self._batches(file, path, group, self._schema):
+                        yield batch.filter(self._in_range(batch[self._column], wanted))
+
+    def _touched_groups(self, file: pq.ParquetFile, wanted: OffsetRange) -> Iterator[int]:
+        for group in range(file.num_row_groups):
+            bounds = self._recorded_bounds(self._offset_chunk(file, group))
+            if bounds is None or wanted.overlaps(self._axis, bounds):
+                yield group
 
     def _open(self, path: str) -> pq.ParquetFile:
         return pq.ParquetFile(path, filesystem=self._files, coerce_int96_timestamp_unit="us")

@@ -16,6 +16,9 @@ def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("session")
     settings = {
         "spark.driver.memory": "6g",
+        # Small tables never repay the JVM's optimizing compiler or numpy's thread pools.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.executorEnv.OPENBLAS_NUM_THREADS": "1",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
@@ -34,7 +37,8 @@ def billing_dir():
 @pytest.fixture(scope="session")
 def table_dirs(billing_dir, tmp_path_factory):
     """The billing tables as they are, and made awkward."""
-    return {"billing": billing_dir, "odd": write_odd_tables(billing_dir, tmp_path_factory.mktemp("odd"))}
+    odd_dir = write_odd_tables(billing_dir, tmp_path_factory.mktemp("odd"))
+    return {"billing": billing_dir, "odd": odd_dir}
 
 
 @pytest.fixture(params=["billing", "odd"])

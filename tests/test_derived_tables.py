@@ -29,6 +29,12 @@ VERSIONS = [
 ]
 
 
+@pytest.fixture(autouse=True)
+def no_table_is_small(monkeypatch):
+    """Take the paths meant for large tables. The tests of the jobs take the others."""
+    monkeypatch.setattr("tidemark.session.SMALL_SHARE_BYTES", 0)
+
+
 def stream_of(spark, fields, rows, step, **options):
     table = table_of(spark, fields, rows)
     return TableStream.over(table, offsetColumn=table.columns[0], maxTriggerOffsetRange=step, **options)

@@ -50,6 +50,14 @@ def test_a_range_is_filtered_by_the_database_over_several_connections(spark, con
     assert values_of(rows.groupBy(F.spark_partition_id()).count(), "count") == [2, 2, 2]
 
 
+def test_rows_of_one_offset_can_be_spread_by_another_column(spark, connection):
+    by_id = {"partitionColumn": "id", "lowerBound": 3, "upperBound": 6, "numPartitions": 3}
+    stream = TableStream(spark, dbtable="samples", offsetColumn="day", **by_id, **connection)
+    assert stream.axis.format(stream.bounds().newest) == "2025-03-13"
+    rows = stream.read(OffsetRange.parse(stream.axis, "2025-03-08", "2025-03-09"))
+    assert sorted(rows.select("id", F.spark_partition_id()).collect()) == [(3, 0), (4, 1), (5, 2)]
+
+
 def test_a_query_has_its_own_schema_and_bounds(spark, connection, tmp_path):
     query = 'SELECT "id", "medium" * 10 AS "Mixed Case" FROM samples WHERE "id" > 2'
     options = {"query": query, "offsetColumn": "mixed case", "maxTriggerOffsetRange": "10"}

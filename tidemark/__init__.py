@@ -2,6 +2,7 @@
 
 from tidemark.errors import BadPayloadError, DataLossError, DefinitionError, TidemarkError
 from tidemark.offsets.ranges import Batch, Bounds, OffsetRange
+from tidemark.sinks.database import DatabaseSink
 from tidemark.sinks.files import BatchFolders, StreamFolder
 from tidemark.sinks.keyed import KeyedTable
 from tidemark.sources.datasource import register
@@ -16,6 +17,7 @@ __all__ = [
     "BatchFolders",
     "Bounds",
     "DataLossError",
+    "DatabaseSink",
     "DefinitionError",
     "KeyedTable",
     "OffsetRange",

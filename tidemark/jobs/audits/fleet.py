@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.jobs.billing import load
+from tidemark.jobs.billing import WEEK, follow, load
 from tidemark.operators.definitions import validate_definitions
 from tidemark.operators.offset_logs import (
     compare_with_previous,
@@ -13,6 +13,13 @@ from tidemark.operators.offset_logs import (
     measure_backlogs,
     measure_logged_batches,
 )
+from tidemark.session import side_by_side
+from tidemark.sinks.files import BatchFolders
+from tidemark.storage import new_folder
+from tidemark.streaming.checkpoints import read_offset_log
+
+# Streams of source_rows that take one range per scheduled run, by their offset column.
+SCHEDULED_RANGES = {"row_id": "5000000000", "row_time": WEEK, "row_date": "P1M"}
 
 
 def validate_stream_configs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +44,23 @@ def backlog_per_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_backlogs(load(spark, data_dir, "offset_log"), load(spark, data_dir, "source_rows"))
 
 
+def stream_backlog_from_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give three streams one trigger each, then tell from their checkpoints how far they lag."""
+    folder = new_folder(spark, "fleet")
+
+    def trigger(column: str) -> None:
+        source = spark, data_dir, "source_rows", column, ["row_id", column]
+        stream = follow(*source, maxTriggerOffsetRange=SCHEDULED_RANGES[column])
+        target = BatchFolders(spark, f"{folder}/rows/{column}", stream.schema)
+        stream.run_once(target, f"{folder}/checkpoints/{column}")
+
+    side_by_side(spark, trigger, SCHEDULED_RANGES)
+    log = read_offset_log(spark, [f"{folder}/checkpoints/*"])
+    backlogs = measure_backlogs(log, load(spark, data_dir, "source_rows"))
+    column = F.substring_index("stream_id", "/", -1).alias("offset_column")
+    return backlogs.select(column, "batch_no", "status", "n_pending")
+
+
 def logged_batch_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out the rows and amount that a replay of each logged batch would read today."""
     log, source = (load(spark, data_dir, table) for table in ("offset_log", "source_rows"))

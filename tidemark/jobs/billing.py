@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tidemark.plans.bounds import measure_bounds, range_for_batches, read_range
 from tidemark.streaming.table_stream import TableStream
 
 # The columns of source_rows that can be followed: one of every offset type.
@@ -43,35 +42,24 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
-def seen_at(rows: DataFrame, moment: str | None) -> DataFrame:
-    """The rows that had been committed by a UTC moment; all of them if it is None."""
-    return rows if moment is None else read_range(rows, COMMITTED, None, moment)
+def committed_by(moment: str | None) -> str | None:
+    """The `where` condition that shows a table as it stood at a UTC moment. None stands for now."""
+    return moment and f"{COMMITTED} <= TIMESTAMP '{moment}Z'"
 
 
 def follow(
-    spark: SparkSession, data_dir: str, table: str, by: str, columns: Sequence[str], **options: object
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    by: str,
+    columns: Sequence[str],
+    **options: object,
 ) -> TableStream:
     """A stream of some columns of a table, by one of them."""
     path = table_path(data_dir, table)
     return TableStream(spark, path=path, offsetColumn=by, columns=",".join(columns), **options)
 
 
-def follow_in_batches(
-    spark: SparkSession, data_dir: str, table: str, by: str, columns: Sequence[str], batches: int = 8
-) -> TableStream:
-    """A stream by an integer id whose range covers the table as it is now in so many batches."""
-    step = range_for_batches(measure_bounds(load(spark, data_dir, table), by), batches)
-    return follow(spark, data_dir, table, by, columns, maxTriggerOffsetRange=step)
-
-
-def follow_as_seen_at(
-    rows: DataFrame, moment: str | None, by: str, columns: Sequence[str], **options: object
-) -> TableStream:
-    """A stream of the table as a reader would have found it at a moment in the past."""
-    seen = seen_at(rows, moment)
-    return TableStream.over(seen, offsetColumn=by, columns=",".join(columns), **options)
-
-
 def with_run_no(schema: StructType) -> StructType:
     """The schema of a target that records which run wrote each row."""
     return StructType([*schema, StructField("run_no", IntegerType())])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.jobs.audits import copies, fleet, sources
 from tidemark.jobs.derived import accounts, activity
-from tidemark.jobs.loads import bulk, scheduled
+from tidemark.jobs.loads import bulk, database, scheduled
 from tidemark.jobs.payloads import reading, writing
 from tidemark.jobs.planning import offsets, sizing, windows
 from tidemark.jobs.streams import backtests, copying, restarts
@@ -32,7 +32,7 @@ def jobs_in(*modules: ModuleType) -> dict[str, Job]:
 JOBS = {
     **jobs_in(copying, restarts, backtests),
     **jobs_in(accounts, activity),
-    **jobs_in(bulk, scheduled),
+    **jobs_in(bulk, database, scheduled),
     **jobs_in(offsets, windows, sizing),
     **jobs_in(sources, copies, fleet),
     **jobs_in(reading, writing),

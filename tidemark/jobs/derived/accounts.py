@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.jobs.billing import TWO_WEEKS, WEEK, follow, follow_in_batches, load
+from tidemark.jobs.billing import TWO_WEEKS, WEEK, follow, load
 from tidemark.storage import new_folder
 from tidemark.streaming.accumulating import RunningBalances, Sessions
 from tidemark.streaming.merging import CurrentState, History
@@ -30,7 +30,7 @@ def stream_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the period in which each account version was valid, fitting backdated ones into place."""
     columns = ["version_id", "account_id", "tier", "credit_limit", "updated_at", "is_deleted"]
-    stream = follow_in_batches(spark, data_dir, "account_versions", "version_id", columns, batches=4)
+    stream = follow(spark, data_dir, "account_versions", "version_id", columns).in_batches(4)
     folder = new_folder(spark, "history")
     history = History(stream, f"{folder}/periods", "account_id", *VERSION_ORDER, "is_deleted")
     stream.catch_up(history, f"{folder}/checkpoint")
@@ -40,7 +40,7 @@ def stream_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each account's balance and its lowest point, with a restart after the first batch."""
     columns = ["row_id", "account_id", "amount"]
-    stream = follow_in_batches(spark, data_dir, "source_rows", "row_id", columns)
+    stream = follow(spark, data_dir, "source_rows", "row_id", columns).in_batches(8)
     folder = new_folder(spark, "balances")
     for run in (stream.run_once, stream.catch_up):
         balances = RunningBalances(stream, f"{folder}/balances", "account_id", "amount")

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.jobs.billing import WEEK, follow, follow_in_batches
+from tidemark.jobs.billing import WEEK, follow
 from tidemark.sinks.files import BATCH_NO, StreamFolder
 from tidemark.storage import new_folder
 from tidemark.streaming.routing import LateRowRouter
@@ -33,14 +33,14 @@ def stream_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_distinct_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the rows and an estimate of the active accounts per business day."""
     columns = ["row_id", "row_date", "account_id"]
-    stream = follow_in_batches(spark, data_dir, "source_rows", "row_id", columns)
+    stream = follow(spark, data_dir, "source_rows", "row_id", columns).in_batches(8)
     days = distinct_per_group(stream, "row_date", "account_id")
     return _keep_aggregate(stream, days.withColumnRenamed("n_distinct", "n_accounts"), ["row_date"])
 
 
 def stream_route_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow source_rows by id, and set aside rows whose own time is over an hour behind or null."""
-    stream = follow_in_batches(spark, data_dir, "source_rows", "row_id", ["row_id", "row_time"])
+    stream = follow(spark, data_dir, "source_rows", "row_id", ["row_id", "row_time"]).in_batches(8)
     folder = new_folder(spark, "routes")
     router = LateRowRouter(stream, folder, "row_time", tolerance="PT1H")
     stream.catch_up(router, f"{folder}/checkpoint")
@@ -50,7 +50,7 @@ def stream_route_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_drop_resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relay the outbox, passing on only the first message that carries each sender's key."""
     columns = ["message_id", "message_key", "created_at", "payload"]
-    stream = follow_in_batches(spark, data_dir, "outbox_messages", "message_id", columns)
+    stream = follow(spark, data_dir, "outbox_messages", "message_id", columns).in_batches(8)
     folder = new_folder(spark, "relayed")
     relayed = FirstPerKey(stream, f"{folder}/messages", "message_key")
     with state_sized_for(spark, stream.size()):

@@ -5,14 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.jobs.billing import MID_MARCH, OFFSET_COLUMNS, follow, load, seen_at
+from tidemark.jobs.billing import MID_MARCH, committed_by, follow, load
 from tidemark.sinks.backfill import SNAPSHOT_BATCH, backfill_windows, seed_with_snapshot
-from tidemark.sinks.database import configured_database, load_table, read_table
 from tidemark.sinks.files import BATCH_NO, BatchFolders
 from tidemark.storage import new_folder
 
-OFFSETS_TABLE = "tidemark_source_offsets"
-
 
 def backfill_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write source_rows in one job into the daily folders that a stream would have filled."""
@@ -24,7 +21,7 @@ def backfill_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seed a target with source_rows as of mid-March, then stream only what lies above that."""
     columns = ["row_id", "row_time", "amount"]
-    snapshot = seen_at(load(spark, data_dir, "source_rows"), MID_MARCH).select(*columns)
+    snapshot = load(spark, data_dir, "source_rows").where(committed_by(MID_MARCH)).select(*columns)
     folder = new_folder(spark, "seeded")
     target = BatchFolders(spark, f"{folder}/rows", snapshot.schema)
     hand_over = seed_with_snapshot(snapshot, "row_time", target)
@@ -32,12 +29,3 @@ def snapshot_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     stream.catch_up(target, f"{folder}/checkpoint")
     phase = F.when(F.col(BATCH_NO) == SNAPSHOT_BATCH, "snapshot").otherwise("stream")
     return target.read().select(*columns, phase.alias("phase"))
-
-
-def database_load_declared_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the offset columns of source_rows into a database table, and read them back unchanged."""
-    rows = load(spark, data_dir, "source_rows").select(*OFFSET_COLUMNS)
-    connection = configured_database(spark)
-    load_table(rows, connection, OFFSETS_TABLE, column_types=dict(rows.dtypes))
-    stored = read_table(spark, connection, OFFSETS_TABLE, split_by="row_id")
-    return stored.select(*(F.col(name).cast(data_type) for name, data_type in rows.dtypes))

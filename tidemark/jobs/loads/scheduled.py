@@ -8,14 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.errors import DrillFailure
 from tidemark.functions.basics import literal_table
-from tidemark.jobs.billing import (
-    COMMITTED,
-    MID_MARCH,
-    follow_as_seen_at,
-    load,
-    table_path,
-    with_run_no,
-)
+from tidemark.jobs.billing import MID_MARCH, committed_by, follow, table_path, with_run_no
 from tidemark.sinks.files import BATCH_NO, BatchFolders
 from tidemark.storage import new_folder
 from tidemark.streaming.drills import failing, tagged
@@ -35,13 +28,16 @@ SYNCED_TABLES = {
 
 def incremental_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the ledger in three runs of half-year ranges. The second crashes once, adding nothing."""
-    ledger = load(spark, data_dir, "daily_postings")
     columns = ["account_id", "posting_date", "book", "amount"]
+    ledger = spark, data_dir, "daily_postings", "posting_date", columns
+    runs = [
+        follow(*ledger, maxTriggerOffsetRange="P6M", where=committed_by(moment))
+        for moment in LEDGER_RUNS
+    ]
     folder = new_folder(spark, "ledger")
     checkpoint = f"{folder}/checkpoint"
-    target = BatchFolders(spark, f"{folder}/rows", with_run_no(ledger.select(*columns).schema))
-    for run_no, moment in enumerate(LEDGER_RUNS, 1):
-        stream = follow_as_seen_at(ledger, moment, "posting_date", columns, maxTriggerOffsetRange="P6M")
+    target = BatchFolders(spark, f"{folder}/rows", with_run_no(runs[0].schema))
+    for run_no, stream in enumerate(runs, 1):
         sink = tagged(target, run_no=run_no)
         if run_no == CRASHING_RUN:
             with suppress(DrillFailure):
@@ -53,19 +49,14 @@ def incremental_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_many_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync three tables as of mid-March and then twice as they are, counting what each pass adds."""
     root = new_folder(spark, "sync")
+    tables = [
+        {"name": table, "path": table_path(data_dir, table), "offsetColumn": column}
+        for table, column in SYNCED_TABLES.items()
+    ]
     report = []
     for pass_no, moment in enumerate((MID_MARCH, None, None), 1):
-        definitions = [
-            {"name": table, "offsetColumn": column, **_source(table_path(data_dir, table), moment)}
-            for table, column in SYNCED_TABLES.items()
-        ]
+        definitions = [{**table, "where": committed_by(moment)} for table in tables]
         results = sync_tables(spark, definitions, root)
         report += [(result.name, pass_no, result.n_added, result.n_total) for result in results]
     fields = "table_name string, round_no int, n_added bigint, n_total bigint"
     return literal_table(spark, report, fields)
-
-
-def _source(path: str, moment: str | None) -> dict[str, str]:
-    if moment is None:
-        return {"path": path}
-    return {"query": f"SELECT * FROM parquet.`{path}` WHERE {COMMITTED} <= TIMESTAMP '{moment}Z'"}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.basics import literal_table
 from tidemark.functions.offsets import WIDE_INTEGER, from_position, offset_literal
-from tidemark.jobs.billing import MID_MARCH, WEEK, follow_as_seen_at, load, with_run_no
+from tidemark.jobs.billing import MID_MARCH, WEEK, committed_by, follow, with_run_no
 from tidemark.offsets.ranges import Batch
 from tidemark.sinks.files import BATCH_NO, BatchFolders
 from tidemark.storage import new_folder
@@ -28,10 +28,8 @@ BEFORE_FIRST_ROW = "2025-02-28 12:00:00"
 
 def stream_growing_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Poll by id from before the first row on. Rows that commit behind the position are lost."""
-    rows = load(spark, data_dir, "source_rows")
-    columns = ["row_id", "account_id", "amount"]
-    moments = (BEFORE_FIRST_ROW, *POLLS)
-    runs = [follow_as_seen_at(rows, moment, "row_id", columns) for moment in moments]
+    source = spark, data_dir, "source_rows", "row_id", ["row_id", "account_id", "amount"]
+    runs = [follow(*source, where=committed_by(moment)) for moment in (BEFORE_FIRST_ROW, *POLLS)]
     return _copy_in_runs(runs).drop(BATCH_NO)
 
 
@@ -86,9 +84,8 @@ def stream_growing_table_ranged(spark: SparkSession, data_dir: str) -> DataFrame
 def _by_time(
     spark: SparkSession, data_dir: str, moments: Sequence[str | None], **options: str
 ) -> list[TableStream]:
-    rows = load(spark, data_dir, "source_rows")
-    columns = ["row_id", "row_time"]
-    return [follow_as_seen_at(rows, moment, "row_time", columns, **options) for moment in moments]
+    source = spark, data_dir, "source_rows", "row_time", ["row_id", "row_time"]
+    return [follow(*source, where=committed_by(moment), **options) for moment in moments]
 
 
 def _copy_in_runs(runs: Sequence[TableStream]) -> DataFrame:

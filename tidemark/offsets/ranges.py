@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import TypeVar
 
 from tidemark.errors import DefinitionError
 from tidemark.offsets.axes import Axis, Position
 
+Part = TypeVar("Part")
+
 
 @dataclass(frozen=True)
 class Bounds:
@@ -16,6 +20,22 @@ class Bounds:
     oldest: Position
     newest: Position
 
+    @classmethod
+    def parse(cls, axis: Axis, oldest: str | None, newest: str | None) -> Bounds | None:
+        """Read both as text. However a float is spelled, it gets the position of its value."""
+        if oldest is None or newest is None:
+            return None
+        values = (axis.value_at(axis.parse(text)) for text in (oldest, newest))
+        return cls(*map(axis.position_of, values))
+
+    @classmethod
+    def around(cls, parts: Iterable[Bounds | None]) -> Bounds | None:
+        """The bounds of a table from those of its parts."""
+        found = [bounds for bounds in parts if bounds]
+        if not found:
+            return None
+        return cls(min(part.oldest for part in found), max(part.newest for part in found))
+
 
 @dataclass(frozen=True)
 class OffsetRange:
@@ -38,6 +58,10 @@ class OffsetRange:
         above_low = self.low is None or top > axis.rounded(self.low)
         return above_low and top >= axis.rounded(bounds.oldest)
 
+    def touched(self, axis: Axis, parts: Mapping[Part, Bounds | None]) -> list[Part]:
+        """Those parts of a table that, by their bounds, can hold rows of this range."""
+        return [part for part, bounds in parts.items() if bounds and self.overlaps(axis, bounds)]
+
     def split(self, axis: Axis, pieces: int, oldest: Position) -> list[OffsetRange]:
         """At most `pieces` adjacent ranges of equal width that together equal this one.
 

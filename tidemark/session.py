@@ -61,16 +61,21 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether, by Spark's estimate, the rows are too few to keep every core busy."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size < cores * SMALL_SHARE_BYTES
+
+
 def spread_if_small(rows: DataFrame) -> DataFrame:
     """Give every core a share of a table too small to be split for them, ahead of costly row work.
 
     A larger table has enough partitions as it is read, and is not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming:
+    if rows.isStreaming or not is_small(rows):
         return rows
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores) if size < cores * SMALL_SHARE_BYTES else rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def side_by_side(

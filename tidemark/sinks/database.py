@@ -1,18 +1,22 @@
-"""Bulk loads into a relational database, through JDBC or DB-API."""
+"""Bulk loads and streams into a relational database, through JDBC or DB-API."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, DoubleType, FloatType
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, FloatType, LongType, StructField, StructType
 
 from tidemark.errors import DefinitionError, LoadError
-from tidemark.functions.basics import named
+from tidemark.functions.basics import empty_table, named
 from tidemark.functions.offsets import usable
 from tidemark.offsets.axes import axis_for
+from tidemark.offsets.ranges import Batch
+from tidemark.session import cached
 from tidemark.shipping import shipping_own_code
+from tidemark.sinks.files import BATCH_NO
 from tidemark.sources.dialects import dialect_for, prefers_jdbc
 from tidemark.sources.options import (
     JDBC_CLASS,
@@ -47,14 +51,18 @@ def configured_database(spark: SparkSession) -> dict[str, str]:
     }
     if options:
         return options
+    if spark.sparkContext.master.partition("[")[0] == "local":
+        return {URL: f"jdbc:derby:{new_database_folder(spark)}/derby;create=true", **_DERBY}
+    return {URL: f"jdbc:duckdb:{new_database_folder(spark)}/embedded.duckdb"}
+
+
+def new_database_folder(spark: SparkSession) -> str:
+    """An empty folder under the shared one, as a path that an embedded database can open."""
     folder = Folder(spark, new_folder(spark, "database"))
     if not folder.uri.startswith("file:"):
         raise DefinitionError(f"set {CONNECTION_SETTINGS}url to a database that executors reach")
     folder.create()
-    path = folder.uri.removeprefix("file:")
-    if spark.sparkContext.master.partition("[")[0] == "local":
-        return {URL: f"jdbc:derby:{path}/derby;create=true", **_DERBY}
-    return {URL: f"jdbc:duckdb:{path}/embedded.duckdb"}
+    return folder.uri.removeprefix("file:")
 
 
 def load_table(
@@ -69,25 +77,10 @@ def load_table(
     `column_types` declares columns by Spark's type names; a wider type is used where the database
     lacks one. NaN and infinite values become null, as most databases cannot hold them. The
     `indexed` column gets an index after the load, so that reading a range of it is no full scan.
-
-    Each task commits once. One that is lost just after its commit runs again and doubles its rows,
-    so the table is counted afterwards and loaded anew if the count is off.
     """
-    finite = {
-        field.name: usable(named(field.name), axis_for(field.dataType))
-        for field in rows.schema
-        if isinstance(field.dataType, (FloatType, DoubleType))
-    }
-    options = TableOptions({**connection, TABLE: table})
-    is_jdbc = prefers_jdbc(options)
-    target = _JdbcTable(rows.sparkSession, options) if is_jdbc else _DbApiTable(options)
-    expected = rows.count()
-    for _ in range(LOAD_ATTEMPTS):
-        target.replace(rows.withColumns(finite), column_types or {})
-        if (stored := target.count()) == expected:
-            break
-    else:
-        raise LoadError(f"{table} holds {stored} rows after a load of {expected}")
+    target = _open_table(rows.sparkSession, connection, table)
+    target.create(rows.schema, column_types or {})
+    target.fill(rows, "1 = 1", is_empty=True)
     if indexed is not None:
         index = f"{table.rpartition('.')[2]}_offsets"
         target.execute(f"CREATE INDEX {index} ON {table} ({target.quoted(indexed)})")
@@ -98,67 +91,146 @@ def read_table(
 ) -> DataFrame:
     """A whole database table, read over several connections by ranges of one column."""
     options = StreamOptions({**connection, TABLE: table, OFFSET_COLUMN: split_by})
-    return open_database(spark, options).read_all(split_by)
+    return open_database(spark, options).read_all()
 
 
-class _JdbcTable:
-    """A table that Spark's own JDBC writer fills."""
+class DatabaseSink:
+    """Appends the batches of one stream to a database table, each row with its `batch_no`.
 
-    def __init__(self, spark: SparkSession, options: TableOptions):
+    A repeated batch takes the place of whatever its earlier attempt left in the table.
+    """
+
+    def __init__(self, spark: SparkSession, connection: Mapping[str, str], table: str):
         self._spark = spark
+        self._connection = connection
+        self._name = table
+        self._table = _open_table(spark, connection, table)
+
+    def __call__(self, rows: DataFrame, batch: Batch) -> None:
+        with cached(rows.withColumn(BATCH_NO, F.lit(batch.number).cast("bigint"))) as numbered:
+            self._table.fill(numbered, f"{self._table.quoted(BATCH_NO)} = {batch.number}")
+
+    def create(self, schema: StructType) -> None:
+        """Start the table afresh and empty, with a stream's columns."""
+        columns = empty_table(self._spark, StructType([*schema, StructField(BATCH_NO, LongType())]))
+        load_table(columns, self._connection, self._name, indexed=BATCH_NO)
+
+
+def _open_table(spark: SparkSession, connection: Mapping[str, str], name: str) -> _Table:
+    options = TableOptions({**connection, TABLE: name})
+    return _JdbcTable(spark, options) if prefers_jdbc(options) else _DbApiTable(options)
+
+
+class _Table:
+    """A database table that Spark's tasks write to."""
+
+    def __init__(self, options: TableOptions):
         self._options = options
         self._name = options.get(TABLE)
 
-    def replace(self, rows: DataFrame, column_types: Mapping[str, str]) -> None:
-        writer = rows.write.format("jdbc").mode("overwrite").option("batchsize", ROWS_PER_INSERT)
+    def fill(self, rows: DataFrame, part: str, is_empty: bool = False) -> None:
+        """Make `rows` the content of the part of the table where the condition `part` holds.
+
+        Each task commits once. One that is lost just after its commit runs again and doubles its
+        rows, so the part is counted afterwards and filled anew if the count is off.
+        """
+        finite = {
+            field.name: usable(named(field.name), axis_for(field.dataType))
+            for field in rows.schema
+            if isinstance(field.dataType, (FloatType, DoubleType))
+        }
+        expected = rows.count()
+        for attempt in range(LOAD_ATTEMPTS):
+            if attempt or not is_empty:
+                self.execute(f"DELETE FROM {self._name} WHERE {part}")
+            self.append(rows.withColumns(finite))
+            if (stored := self.count(part)) == expected:
+                return
+        raise LoadError(f"{self._name} holds {stored} rows after a load of {expected}")
+
+    def create(self, schema: StructType, column_types: Mapping[str, str]) -> None:
+        raise NotImplementedError
+
+    def append(self, rows: DataFrame) -> None:
+        raise NotImplementedError
+
+    def count(self, condition: str) -> int:
+        raise NotImplementedError
+
+    def execute(self, statement: str) -> None:
+        raise NotImplementedError
+
+    def quoted(self, column: str) -> str:
+        raise NotImplementedError
+
+
+class _JdbcTable(_Table):
+    """A table that Spark's own JDBC writer fills."""
+
+    def __init__(self, spark: SparkSession, options: TableOptions):
+        super().__init__(options)
+        self._spark = spark
+
+    def create(self, schema: StructType, column_types: Mapping[str, str]) -> None:
+        writer = self._writer(empty_table(self._spark, schema))
         if column_types:
             declared = ", ".join(f"`{name}` {kind}" for name, kind in column_types.items())
             writer = writer.option("createTableColumnTypes", declared)
-        writer = writer.options(**self._options.for_reader())
-        writer.save(dbtable=self._name, numPartitions=self._options.partitions)
+        writer.save(mode="overwrite")
+
+    def append(self, rows: DataFrame) -> None:
+        self._writer(rows).save(mode="append", batchsize=ROWS_PER_INSERT)
 
-    def count(self) -> int:
-        return int(self._select(f"COUNT(*) AS n FROM {self._name}").first()[0])
+    def count(self, condition: str) -> int:
+        return int(self._select(f"COUNT(*) AS n FROM {self._name} WHERE {condition}").first()[0])
 
     def execute(self, statement: str) -> None:
         """Spark runs no DDL by itself, but it runs a statement before a read, even an empty one."""
-        self._select(f"* FROM {self._name} WHERE 1 = 0", sessionInitStatement=statement).count()
+        self._select(f"* FROM {self._name} WHERE 1 = 0", sessionInitStatement=statement).collect()
 
     def quoted(self, column: str) -> str:
         return quoted_name(self._spark, self._options.get(URL), column)
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        writer = rows.write.format("jdbc").options(**self._options.for_reader())
+        return writer.options(dbtable=self._name, numPartitions=self._options.partitions)
+
     def _select(self, rest: str, **options: str) -> DataFrame:
         reader = self._spark.read.format("jdbc").options(**self._options.for_reader())
         return reader.load(query=f"SELECT {rest}", **options)
 
 
-class _DbApiTable:
+class _DbApiTable(_Table):
     """A table that tasks fill through a Python module."""
 
     def __init__(self, options: TableOptions):
+        super().__init__(options)
         self._dialect = dialect_for(options)
-        self._connections = options.partitions
-        self._name = options.get(TABLE)
 
-    def replace(self, rows: DataFrame, column_types: Mapping[str, str]) -> None:
-        dialect, table = self._dialect, self._name
+    def create(self, schema: StructType, column_types: Mapping[str, str]) -> None:
+        types = {field.name: field.dataType for field in schema}
+        types.update((name, DataType.fromDDL(kind)) for name, kind in column_types.items())
         columns = ", ".join(
-            f"{dialect.quoted(name)} {dialect.sql_type(DataType.fromDDL(kind))}"
-            for name, kind in {**dict(rows.dtypes), **column_types}.items()
+            f"{self.quoted(name)} {self._dialect.sql_type(kind)}" for name, kind in types.items()
+        )
+        self._dialect.execute(
+            f"DROP TABLE IF EXISTS {self._name}", f"CREATE TABLE {self._name} ({columns})"
         )
-        dialect.execute(f"DROP TABLE IF EXISTS {table}", f"CREATE TABLE {table} ({columns})")
+
+    def append(self, rows: DataFrame) -> None:
+        dialect, table = self._dialect, self._name
 
         def insert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             dialect.insert(table, batches)
             return iter(())
 
         with shipping_own_code():
-            inserts = rows.coalesce(self._connections).mapInArrow(insert, rows.schema)
+            inserts = rows.coalesce(self._options.partitions).mapInArrow(insert, rows.schema)
         inserts.write.format("noop").mode("append").save()
 
-    def count(self) -> int:
-        schema = pa.schema([("n", pa.int64())])
-        (found,) = self._dialect.fetch(f"SELECT COUNT(*) FROM {self._name}", [], schema)
+    def count(self, condition: str) -> int:
+        statement = f"SELECT COUNT(*) FROM {self._name} WHERE {condition}"
+        (found,) = self._dialect.fetch(statement, [], pa.schema([("n", pa.int64())]))
         return found["n"][0].as_py()
 
     def execute(self, statement: str) -> None:

@@ -6,10 +6,10 @@ import json
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tidemark.functions.basics import empty_table
 from tidemark.functions.json_write import LOSSLESS_JSON
 from tidemark.offsets.ranges import Batch
 from tidemark.storage import Folder
@@ -21,12 +21,6 @@ _FINISHED = "_SUCCESS"
 _MARK_FINISHED_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """No rows, in a form that the optimizer removes from unions and joins."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*columns).limit(0)
-
-
 def _format_options(file_format: str) -> dict[str, str]:
     return LOSSLESS_JSON if file_format == "json" else {}
 

@@ -122,7 +122,9 @@ class Dialect:
         """The result of a query, a bounded number of rows at a time."""
         with closing(self.connect()) as connection, closing(connection.cursor()) as cursor:
             cursor.execute(statement, *([list(map(self.parameter, values))] if values else []))
-            yield from self._batches(cursor, schema)
+            while rows := cursor.fetchmany(self.fetch_size):
+                columns = map(_arrow_column, zip(*rows), schema.types)
+                yield pa.RecordBatch.from_arrays(list(columns), schema=schema)
 
     def execute(self, *statements: str) -> None:
         """Run and commit statements that return no rows."""
@@ -142,11 +144,6 @@ class Dialect:
                     cursor.executemany(f"INSERT INTO {table} VALUES ({markers})", list(rows))
             connection.commit()
 
-    def _batches(self, cursor: Any, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-        while rows := cursor.fetchmany(self.fetch_size):
-            columns = map(_arrow_column, zip(*rows), schema.types)
-            yield pa.RecordBatch.from_arrays(list(columns), schema=schema)
-
     def _markers(self, count: int) -> list[str]:
         marker = {"qmark": "?", "format": "%s", "pyformat": "%s"}.get(self.module.paramstyle)
         return [marker or f":{number}" for number in range(1, count + 1)]
@@ -230,9 +227,12 @@ class DuckDB(Dialect):
                 connection.execute(f"INSERT INTO {table} SELECT * FROM arrivals")
             connection.commit()
 
-    def _batches(self, cursor: Any, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-        for batch in cursor.to_arrow_reader(self.fetch_size):
-            yield batch.rename_columns(schema.names).cast(schema)
+    def fetch(
+        self, statement: str, values: Sequence, schema: pa.Schema
+    ) -> Iterator[pa.RecordBatch]:
+        with closing(self.connect()) as connection:
+            for batch in connection.sql(statement, params=values).to_arrow_reader(self.fetch_size):
+                yield batch.rename_columns(schema.names).cast(schema)
 
 
 _BY_SCHEME = {"sqlite": SQLite, "duckdb": DuckDB}

@@ -1,8 +1,8 @@
-"""The bounds of every file of a Parquet table, measured by the cluster."""
+"""The bounds of every file of a table, measured by the cluster."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.basics import named
@@ -11,16 +11,26 @@ from tidemark.functions.offsets import usable
 from tidemark.offsets.axes import axis_of
 
 
-def build_offset_index(table: DataFrame, column: str, path: str) -> str:
-    """Write one row per file of `table` to the new folder `path`, for the `offsetIndex` option.
+def modification_time() -> Column:
+    """When the row's file was written, in microseconds since 1970."""
+    return F.unix_micros("_metadata.file_modification_time")
 
-    With it, a stream that starts on a large table opens only the files that came later.
-    """
+
+def measure_files(table: DataFrame, column: str) -> DataFrame:
+    """Each file's `file_path`, `file_size`, `modified` time, and `oldest` and `newest` offset."""
     axis = axis_of(table.schema, column)
     offset = usable(named(column), axis)
-    files = table.groupBy("_metadata.file_path", "_metadata.file_size").agg(
+    file = "_metadata.file_path", "_metadata.file_size", modification_time().alias("modified")
+    return table.groupBy(*file).agg(
         format_offset(F.min(offset), axis).alias("oldest"),
         format_offset(F.max(offset), axis).alias("newest"),
     )
-    files.write.parquet(path)
+
+
+def build_offset_index(table: DataFrame, column: str, path: str) -> str:
+    """Write one row per file of `table` to the new folder `path`, for the `offsetIndex` option.
+
+    With it, a streaming frame that starts on a large table opens only the files that came later.
+    """
+    measure_files(table, column).write.parquet(path)
     return path

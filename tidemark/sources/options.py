@@ -19,6 +19,7 @@ URL = "url"
 JDBC_CLASS = "driver"
 FORMAT = "format"
 COLUMNS = "columns"
+WHERE = "where"
 
 # How to follow it.
 OFFSET_COLUMN = "offsetColumn"
@@ -31,9 +32,14 @@ LOOKBACK = "lookback"
 # How to read it in parallel.
 NUM_PARTITIONS = "numPartitions"
 OFFSET_INDEX = "offsetIndex"
+JDBC_PARTITIONING = ("partitionColumn", "lowerBound", "upperBound")
 
 PACE_OPTIONS = (OFFSET_COLUMN, STARTING_OFFSET, START_AFTER, RANGE, SAFETY_LAG, LOOKBACK)
-_OWN_OPTIONS = (*PACE_OPTIONS, PATH, TABLE, QUERY, FORMAT, COLUMNS, NUM_PARTITIONS, OFFSET_INDEX)
+_OWN_OPTIONS = (
+    *(PATH, TABLE, QUERY, FORMAT, COLUMNS, WHERE),
+    *PACE_OPTIONS,
+    *(NUM_PARTITIONS, OFFSET_INDEX, *JDBC_PARTITIONING),
+)
 
 DEFAULT_PARTITIONS = 8
 
@@ -71,9 +77,24 @@ class TableOptions:
         return given[0]
 
     def from_clause(self) -> str:
-        """The table or query in the form that follows FROM."""
+        """The wanted rows of the table or query, in the form that follows FROM."""
         kind, text = self.relation()
-        return f"({text}) followed_query" if kind == QUERY else text
+        source = f"({text}) followed_query" if kind == QUERY else text
+        condition = self.get(WHERE)
+        return f"(SELECT * FROM {source} WHERE {condition}) followed_rows" if condition else source
+
+    def is_plain_parquet(self) -> bool:
+        """Whether the source is all rows of a Parquet file or folder."""
+        is_parquet = self.get(FORMAT, "parquet").lower() == "parquet"
+        return self.get(PATH) is not None and is_parquet and not self.get(WHERE)
+
+    def jdbc_partitioning(self) -> dict[str, str]:
+        """Spark's options for splitting a JDBC read by another column, if they are given.
+
+        They spread the rows of an offset that is so common that no range can divide them.
+        """
+        given = {name: self.get(name) for name in JDBC_PARTITIONING if self.get(name)}
+        return {**given, NUM_PARTITIONS: str(self.partitions)} if given else {}
 
 
 class StreamOptions(TableOptions):

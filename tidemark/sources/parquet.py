@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import math
 import threading
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
@@ -46,6 +46,8 @@ def parquet_schema(options: StreamOptions, declared: T.StructType | None) -> T.S
 
     Folder columns are strings unless declared otherwise.
     """
+    if not options.is_plain_parquet():
+        raise DefinitionError("Python reads only unfiltered Parquet; other files need a Relay")
     files, root = open_file_system(options.get(PATH))
     first = next(data_files(files, root), None)
     if first is None:
@@ -83,17 +85,13 @@ class ParquetScan:
         with ThreadPoolExecutor(FOOTER_THREADS) as pool:
             known.update(zip(new, pool.map(lambda file: self._measure(file[0], budget), new)))
         self._known = {file: known[file] for file in listed}
-        return _combined(self._known.values())
+        return Bounds.around(self._known.values())
 
     def pieces(self, wanted: OffsetRange) -> list[tuple]:
         """Tasks of about equal size: large files are split, and small ones share a task."""
         if self._known is None:
             self.bounds()
-        touched = [
-            file
-            for file, bounds in self._known.items()
-            if bounds and wanted.overlaps(self._axis, bounds)
-        ]
+        touched = wanted.touched(self._axis, self._known)
         even_share = sum(size for _, size in touched) // self._min_tasks
         task_bytes = min(MAX_TASK_BYTES, max(MIN_TASK_BYTES, even_share))
         tasks: list[list[FileShare]] = []
@@ -164,9 +162,9 @@ class ParquetScan:
                 bounds = self._recorded_bounds(chunk)
                 if bounds is None:
                     budget.spend(chunk.total_compressed_size if chunk else 0)
-                    bounds = _combined(self._scanned_bounds(file, path, group))
+                    bounds = Bounds.around(self._scanned_bounds(file, path, group))
                 found.append(bounds)
-        return _combined(found)
+        return Bounds.around(found)
 
     def _offset_chunk(self, file: pq.ParquetFile, group: int) -> pq.ColumnChunkMetaData | None:
         name = _stored_names(file, [self._column]).get(self._column)
@@ -199,8 +197,7 @@ class ParquetScan:
         indexed = {}
         for entry in pq.read_table(path, filesystem=files).to_pylist():
             path = self._root + unquote(entry["file_path"]).partition(self._root)[2]
-            texts = entry["oldest"], entry["newest"]
-            bounds = Bounds(*map(self._axis.parse, texts)) if all(texts) else None
+            bounds = Bounds.parse(self._axis, entry["oldest"], entry["newest"])
             indexed[path, entry["file_size"]] = bounds
         return indexed
 
@@ -222,13 +219,6 @@ class _ScanBudget:
                 )
 
 
-def _combined(parts: Iterable[Bounds | None]) -> Bounds | None:
-    found = [bounds for bounds in parts if bounds]
-    if not found:
-        return None
-    return Bounds(min(part.oldest for part in found), max(part.newest for part in found))
-
-
 def _stored_names(file: pq.ParquetFile, names: list[str]) -> dict[str, str]:
     """How the file spells those of the columns that it has."""
     exact = file.schema_arrow.names

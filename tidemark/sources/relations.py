@@ -2,131 +2,176 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from typing import Protocol
+from collections.abc import Callable, Collection, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.functions.basics import named, union_all
 from tidemark.functions.offsets import is_usable, offset_literal
-from tidemark.offsets.axes import FloatingAxis, Position, axis_of, find_field
+from tidemark.offsets.axes import FloatingAxis, Position, axis_for
 from tidemark.offsets.ranges import Bounds, OffsetRange
 from tidemark.plans.bounds import measure_bounds, rows_in_range
 from tidemark.shipping import shipping_own_code
 from tidemark.sources.dbapi import OUTSIDE_EVERY_RANGE, DatabaseScan, database_schema
 from tidemark.sources.dialects import prefers_jdbc
-from tidemark.sources.options import FORMAT, PATH, QUERY, URL, StreamOptions
+from tidemark.sources.offset_index import measure_files, modification_time
+from tidemark.sources.options import FORMAT, PATH, QUERY, URL, WHERE, StreamOptions
 
+# Formats in which a table is no more than its files. Table formats skip files by themselves.
+PLAIN_FILE_FORMATS = ("parquet", "orc", "json", "csv", "avro")
 
-class Relation(Protocol):
-    """A table that may have grown each time it is asked."""
+# A filter names at most this many files. Beyond that, the scan takes them all.
+MAX_NAMED_FILES = 50_000
 
-    schema: StructType
+
+class Relation:
+    """A table that may have grown each time it is asked, and the column it is followed by."""
+
+    def __init__(self, options: StreamOptions, schema: StructType):
+        field = options.offset_field(schema)
+        self.schema = schema
+        self._column = field.name
+        self._axis = axis_for(field.dataType)
 
     def refresh(self) -> None:
-        """Let later reads see all that the table holds now."""
+        """Let later reads see all that the table holds now. Reads of a database always do."""
 
-    def bounds(self, column: str, passed: Position | None = None) -> Bounds | None:
+    def bounds(self, passed: Position | None = None) -> Bounds | None:
         """The bounds now. While offsets from `passed` on exist, lower ones may be ignored."""
+        raise NotImplementedError
 
-    def read(self, column: str, wanted: OffsetRange) -> DataFrame:
+    def read(self, wanted: OffsetRange) -> DataFrame:
         """The rows of a range, including all that the last call of `bounds` has seen."""
+        raise NotImplementedError
 
 
-class SparkRelation:
-    """Any batch DataFrame. `load` is called anew for each look at the bounds, to see new files."""
+class SparkRelation(Relation):
+    """Any batch DataFrame. `load` is called anew for each look at the bounds, to see new rows."""
 
-    def __init__(self, load: Callable[[], DataFrame]):
-        self._load = load
-        self._rows = load()
-        self.schema = self._rows.schema
+    def __init__(self, options: StreamOptions, load: Callable[[], DataFrame]):
+        condition = options.get(WHERE)
+        self._load = (lambda: load().where(condition)) if condition else load
+        self._rows = self._load()
+        super().__init__(options, self._rows.schema)
 
     def refresh(self) -> None:
         self._rows = self._load()
 
-    def bounds(self, column: str, passed: Position | None = None) -> Bounds | None:
+    def bounds(self, passed: Position | None = None) -> Bounds | None:
         """A stream under way filters on its position, so the scan skips the table's history."""
         self.refresh()
         if passed is not None:
-            start = offset_literal(passed, axis_of(self.schema, column))
-            if recent := measure_bounds(self._rows.where(named(column) >= start), column):
+            is_recent = named(self._column) >= offset_literal(passed, self._axis)
+            if recent := measure_bounds(self._rows.where(is_recent), self._column):
                 return recent
-        return measure_bounds(self._rows, column)
+        return measure_bounds(self._rows, self._column)
+
+    def read(self, wanted: OffsetRange) -> DataFrame:
+        return rows_in_range(self._rows, self._column, wanted)
 
-    def read(self, column: str, wanted: OffsetRange) -> DataFrame:
-        return rows_in_range(self._rows, column, wanted)
 
+class FileRelation(SparkRelation):
+    """A folder of files, each of which the cluster measures once.
 
-class JdbcRelation:
+    A filter on the offset alone would open every file for every batch. With one pair of bounds per
+    file, a poll opens only those written since the last, and a batch only those in its range.
+    """
+
+    def __init__(self, options: StreamOptions, load: Callable[[], DataFrame]):
+        super().__init__(options, load)
+        self._files: dict[str, Bounds | None] = {}
+        self._last_modified = 0
+
+    def refresh(self) -> None:
+        super().refresh()
+        # A listing spells a local file as file:///name, a scan as file:/name.
+        listed = {path.replace(":///", ":/", 1) for path in self._rows.inputFiles()}
+        unmeasured = self._rows
+        if self._files:
+            is_rewritten = modification_time() > self._last_modified
+            unmeasured = unmeasured.where(_is_among(listed - self._files.keys()) | is_rewritten)
+        measured = measure_files(unmeasured, self._column).collect()
+        self._files = {path: self._files.get(path) for path in listed}
+        for file in measured:
+            self._files[file.file_path] = Bounds.parse(self._axis, file.oldest, file.newest)
+            self._last_modified = max(self._last_modified, file.modified)
+
+    def bounds(self, passed: Position | None = None) -> Bounds | None:
+        self.refresh()
+        return Bounds.around(self._files.values())
+
+    def read(self, wanted: OffsetRange) -> DataFrame:
+        rows = super().read(wanted)
+        touched = wanted.touched(self._axis, self._files)
+        return rows.where(_is_among(touched)) if len(touched) < len(self._files) else rows
+
+
+class JdbcRelation(Relation):
     """A table or query in a database. The database finds the bounds and filters each range."""
 
     def __init__(self, spark: SparkSession, options: StreamOptions):
         self._spark = spark
         self._options = options
-        self._rows = self._load(options.from_clause())
+        self._rows = self._load(options.from_clause(), **options.jdbc_partitioning())
         self._bounds: Bounds | None = None
-        self.schema = self._rows.schema
+        super().__init__(options, self._rows.schema)
 
-    def refresh(self) -> None:
-        """Every read asks the database anew."""
-
-    def bounds(self, column: str, passed: Position | None = None) -> Bounds | None:
+    def bounds(self, passed: Position | None = None) -> Bounds | None:
         """Two lone aggregates, since some databases use an index only for those."""
-        field = find_field(self.schema, column)
-        axis = axis_of(self.schema, column)
-        offset = quoted_name(self._spark, self._options.get(URL), field.name)
+        axis = self._axis
+        offset = quoted_name(self._spark, self._options.get(URL), self._column)
         source = self._options.from_clause()
         if isinstance(axis, FloatingAxis):
             source += f" WHERE {offset} BETWEEN {axis.lowest!r} AND {axis.highest!r}"
         selects = (f"SELECT {end}({offset}) AS bound FROM {source}" for end in ("MIN", "MAX"))
         extremes = self._load(f"({' UNION ALL '.join(selects)}) extremes")
-        typed = extremes.select(F.col("bound").cast(field.dataType).alias(column))
-        self._bounds = measure_bounds(typed, column)
+        self._bounds = measure_bounds(extremes.select(F.col("bound").cast(axis.name)), "bound")
         return self._bounds
 
-    def read(self, column: str, wanted: OffsetRange) -> DataFrame:
+    def read(self, wanted: OffsetRange) -> DataFrame:
         """One task and connection per sub-range. Spark writes each filter in the right dialect."""
-        bounds = self._bounds or self.bounds(column)
+        if self._options.jdbc_partitioning():
+            return rows_in_range(self._rows, self._column, wanted)
+        bounds = self._bounds or self.bounds()
         oldest = bounds.oldest if bounds else wanted.high
-        parts = wanted.split(axis_of(self.schema, column), self._options.partitions, oldest)
-        return union_all(rows_in_range(self._rows, column, part) for part in parts)
+        parts = wanted.split(self._axis, self._options.partitions, oldest)
+        return union_all(rows_in_range(self._rows, self._column, part) for part in parts)
 
-    def read_all(self, column: str) -> DataFrame:
-        """The whole table, in parallel by ranges of `column`, with the rows that lie in none."""
-        bounds = self.bounds(column)
+    def read_all(self) -> DataFrame:
+        """The whole table, in parallel by ranges of the offset, with the rows that lie in none."""
+        bounds = self.bounds()
         if bounds is None:
             return self._rows
-        outside = self._rows.where(~is_usable(named(column), axis_of(self.schema, column)))
-        return self.read(column, OffsetRange(None, bounds.newest)).unionByName(outside)
+        outside = self._rows.where(~is_usable(named(self._column), self._axis))
+        return self.read(OffsetRange(None, bounds.newest)).unionByName(outside)
 
-    def _load(self, table: str) -> DataFrame:
+    def _load(self, table: str, **options: str) -> DataFrame:
         reader = self._spark.read.format("jdbc").options(**self._options.for_reader())
-        return reader.option("dbtable", table).load()
+        return reader.load(dbtable=table, **options)
 
 
-class DbApiRelation:
+class DbApiRelation(Relation):
     """A table or query that Python reaches. Only the columns of the stream are fetched."""
 
     def __init__(self, spark: SparkSession, options: StreamOptions, declared: StructType | None):
+        source = database_schema(options, declared)
+        super().__init__(options, options.stream_schema(source, declared))
         self._spark = spark
-        self.schema = options.stream_schema(database_schema(options, declared), declared)
         self._scan = DatabaseScan(options, self.schema)
 
-    def refresh(self) -> None:
-        """Every read asks the database anew."""
-
-    def bounds(self, column: str, passed: Position | None = None) -> Bounds | None:
+    def bounds(self, passed: Position | None = None) -> Bounds | None:
         return self._scan.bounds()
 
-    def read(self, column: str, wanted: OffsetRange) -> DataFrame:
+    def read(self, wanted: OffsetRange) -> DataFrame:
         return self._rows_of(self._scan.pieces(wanted))
 
-    def read_all(self, column: str) -> DataFrame:
-        """The whole table, in parallel by ranges of `column`, with the rows that lie in none."""
-        bounds = self.bounds(column)
+    def read_all(self) -> DataFrame:
+        """The whole table, in parallel by ranges of the offset, with the rows that lie in none."""
+        bounds = self.bounds()
         pieces = self._scan.pieces(OffsetRange(None, bounds.newest)) if bounds else []
         return self._rows_of([*pieces, OUTSIDE_EVERY_RANGE])
 
@@ -164,16 +209,45 @@ def open_relation(
     """The relation that the options name. Without a `url`, tables and queries are Spark's own."""
     kind, text = options.relation()
     if kind == PATH:
-        reader = spark.read.format(options.get(FORMAT, "parquet")).options(**options.for_reader())
-        reader = reader.schema(reader.load(text).schema)
-        return SparkRelation(lambda: reader.load(text))
+        return _open_files(spark, options, declared)
     if options.get(URL):
         return open_database(spark, options, declared)
     if kind == QUERY:
-        return SparkRelation(lambda: spark.sql(text))
+        return SparkRelation(options, lambda: spark.sql(text))
 
     def load_table() -> DataFrame:
         spark.catalog.refreshTable(text)
         return spark.read.options(**options.for_reader()).table(text)
 
-    return SparkRelation(load_table)
+    return SparkRelation(options, load_table)
+
+
+def _open_files(
+    spark: SparkSession, options: StreamOptions, declared: StructType | None
+) -> SparkRelation:
+    path, file_format = options.get(PATH), options.get(FORMAT, "parquet").lower()
+    reader = spark.read.format(file_format).options(**options.for_reader())
+    if file_format not in PLAIN_FILE_FORMATS:
+        return SparkRelation(options, lambda: reader.load(path))
+    # Text has no types of its own that a declared schema could be checked against.
+    is_trusted = declared is not None and file_format in ("json", "csv")
+    reader = reader.schema(declared if is_trusted else _stored_schema(reader, path, declared))
+    return FileRelation(options, lambda: reader.load(path))
+
+
+def _stored_schema(reader: DataFrameReader, path: str, declared: StructType | None) -> StructType:
+    """The files' own schema, or the declared one while the folder holds no file."""
+    try:
+        return reader.load(path).schema
+    except AnalysisException as failure:
+        if declared is None or failure.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return declared
+
+
+def _is_among(paths: Collection[str]) -> Column:
+    """Whether a row comes from one of the files. Spark applies this before it plans any task."""
+    if not paths or len(paths) > MAX_NAMED_FILES:
+        return F.lit(bool(paths))
+    names = ", ".join("'" + path.replace("'", r"\'") + "'" for path in paths)
+    return F.expr(f"_metadata.file_path IN ({names})")

@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.basics import floor_quotient, named
+from tidemark.functions.basics import empty_table, floor_quotient, named
 from tidemark.functions.offsets import position_type, to_position
 from tidemark.offsets.axes import exact_axis_of
 from tidemark.offsets.ranges import Batch, OffsetRange
-from tidemark.sinks.files import BATCH_NO, BatchFolders, empty_table
+from tidemark.session import cached
+from tidemark.sinks.files import BATCH_NO, BatchFolders
 from tidemark.sinks.keyed import KeyedTable
 from tidemark.streaming.table_stream import TableStream
 
@@ -60,9 +61,10 @@ class RunningBalances:
         )
         for cell in self._cells(batch.range):
             stretches = self._chained(stretches.withColumn("_cell", cell), "_cell").drop("_cell")
-        earlier = self._table.read(before=batch.number).withColumn("_has_moved", F.lit(False))
-        balances = self._chained(earlier.unionByName(stretches))
-        self._table.merge(balances.where("_has_moved"), batch.number)
+        with cached(rows):
+            earlier = self._table.read(before=batch.number, needed_by=rows)
+            stretches = earlier.withColumn("_has_moved", F.lit(False)).unionByName(stretches)
+            self._table.merge(self._chained(stretches).where("_has_moved"), batch.number)
 
     def read(self) -> DataFrame:
         """One row per key."""

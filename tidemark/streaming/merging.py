@@ -11,7 +11,6 @@ from pyspark.sql.types import StructField, StructType
 
 from tidemark.functions.basics import named
 from tidemark.offsets.ranges import Batch
-from tidemark.operators.joins import narrow_to_keys
 from tidemark.operators.ordered import Last, fold_preceding
 from tidemark.plans.bounds import rows_in_range
 from tidemark.session import cached
@@ -75,7 +74,7 @@ class History:
 
     def _periods_open_to(self, arrived: DataFrame, batch: Batch) -> DataFrame:
         """The stored periods that an arrival can shorten: its key's, unless they ended before."""
-        stored = self._table.read(batch.number, lambda rows: narrow_to_keys(rows, arrived, self._key))
+        stored = self._table.read(before=batch.number, needed_by=arrived)
         earliest = arrived.agg(F.min(named(self._time))).scalar()
         return stored.where(F.col(VALID_TO).isNull() | (F.col(VALID_TO) >= earliest))
 

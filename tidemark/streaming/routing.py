@@ -16,7 +16,7 @@ from tidemark.offsets.ranges import Batch
 from tidemark.operators.joins import join_as_of, narrow_to_keys
 from tidemark.operators.payloads import ERROR, RECORD, with_record
 from tidemark.plans.bounds import measure_bounds
-from tidemark.session import cached
+from tidemark.session import cached, is_small
 from tidemark.sinks.files import BatchFolders
 from tidemark.streaming.table_stream import TableStream
 
@@ -125,6 +125,9 @@ class AsOfEnricher:
         self._added = {name: F.when(is_live, in_force[name]) for name in columns}
 
     def __call__(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(rows), cached(narrow_to_keys(self._versions, rows, self._key)) as versions:
-            joined = join_as_of(rows, versions, self._key, self._time, self._version_order, "_in_force")
+        key, versions = self._key, self._versions
+        with cached(rows):
+            if not is_small(versions):
+                versions = narrow_to_keys(versions, rows, key)
+            joined = join_as_of(rows, versions, key, self._time, self._version_order, "_in_force")
             self.enriched(joined.withColumns(self._added).drop("_in_force"), batch)

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import math
+import os
 import re
+import threading
+import time
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 
@@ -15,8 +18,20 @@ from tidemark import errors
 from tidemark.session import temporary_settings
 
 SOURCE_BYTES_PER_STATE_PARTITION = 256 << 20
+START_ATTEMPTS = 3
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 _OWN_ERROR = re.compile(rf"^{re.escape(errors.__name__)}\.(\w+): (.*)$", re.MULTILINE)
+_SLOW_START = "Python worker failed to connect back"
+
+_starting = threading.BoundedSemaphore((os.cpu_count() or 1) + 1)
 
 
 @contextmanager
@@ -30,6 +45,22 @@ def own_errors() -> Iterator[None]:
         raise
 
 
+def start(writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query, and return once its sources are up or have failed for a reason of their own.
+
+    Each source launches a Python process, which Spark gives only a few seconds to report back. So
+    only a few queries start at once, and one that misses the deadline is started again.
+    """
+    for _ in range(START_ATTEMPTS):
+        with _starting:
+            query = writer.start()
+            while query.isActive and query.status["message"].startswith("Initializing"):
+                time.sleep(0.02)
+        if _SLOW_START not in str(query.exception()):
+            break
+    return query
+
+
 @contextmanager
 def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
     """Stop a started query at the end of the block, however the block ends."""
@@ -45,23 +76,26 @@ def catch_up(writer: DataStreamWriter) -> None:
 
     Spark's `availableNow` trigger is no substitute: on a Python source it runs a single batch.
     """
-    with running(writer.start()) as query:
+    with running(start(writer)) as query:
         query.processAllAvailable()
 
 
 def run_once(writer: DataStreamWriter) -> None:
     """Run one trigger, which takes one range at most."""
-    with running(writer.trigger(once=True).start()) as query:
+    with running(start(writer.trigger(once=True))) as query:
         query.awaitTermination()
 
 
 def state_sized_for(spark: SparkSession, source_bytes: int) -> AbstractContextManager:
-    """Start a stateful query in this block, so that a small source gets few state partitions.
+    """Start a stateful query in this block, so that its state suits the size of its source.
 
-    Their number is fixed for the checkpoint's life, and each writes files in every batch. The
-    session's own number stays the upper limit.
+    The number of state partitions is fixed for the checkpoint's life, and each writes files in
+    every batch, so a small source gets few; the session's own number is the upper limit. The state
+    of a large source is kept in RocksDB and not on the heap, unless the session names a store.
     """
-    setting = "spark.sql.shuffle.partitions"
     needed = math.ceil(source_bytes / SOURCE_BYTES_PER_STATE_PARTITION)
     wanted = max(needed, spark.sparkContext.defaultParallelism)
-    return temporary_settings(spark, {setting: str(min(wanted, int(spark.conf.get(setting))))})
+    settings = {_PARTITIONS: str(min(wanted, int(spark.conf.get(_PARTITIONS))))}
+    if needed > 1:
+        settings |= {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
+    return temporary_settings(spark, settings)

@@ -12,18 +12,19 @@ from pyspark.sql.types import StructType
 
 from tidemark.errors import DefinitionError
 from tidemark.functions.basics import named
-from tidemark.offsets.axes import Position, axis_for, find_field
+from tidemark.offsets.axes import IntegerAxis, Position, axis_for, find_field
 from tidemark.offsets.ranges import Batch, Bounds, OffsetRange, decode_offset
+from tidemark.plans.bounds import range_for_batches
 from tidemark.sources import datasource
 from tidemark.sources.dialects import dialect_for
 from tidemark.sources.offset_index import build_offset_index
 from tidemark.sources.options import (
-    FORMAT,
     LOOKBACK,
     NUM_PARTITIONS,
     OFFSET_INDEX,
     PACE_OPTIONS,
     PATH,
+    RANGE,
     StreamOptions,
 )
 from tidemark.sources.parquet import MAX_PLANNING_SCAN_BYTES
@@ -66,20 +67,32 @@ class TableStream:
     @classmethod
     def over(cls, rows: DataFrame, **options: object) -> TableStream:
         """Follow a DataFrame. One over files sees those that were there when it was made."""
-        return cls(rows.sparkSession, relation=SparkRelation(lambda: rows), **options)
+        relation = SparkRelation(StreamOptions(options), lambda: rows)
+        return cls(rows.sparkSession, relation=relation, **options)
+
+    def in_batches(self, count: int) -> TableStream:
+        """This stream with the narrowest range that covers the table now in so many batches."""
+        if not isinstance(self.axis, IntegerAxis):
+            raise DefinitionError(f"give {self.column} a {RANGE}, since it is no integer")
+        options = {**self.options.as_dict(), RANGE: range_for_batches(self.bounds(), count)}
+        return TableStream(self.spark, self.schema, self._relation, **options)
 
     def bounds(self, passed: Position | None = None) -> Bounds | None:
         """The source's bounds now. Offsets below `passed` may be left out of the search."""
-        return self._relation.bounds(self.column, passed)
+        return self._relation.bounds(passed)
 
     def read(self, wanted: OffsetRange, refresh: bool = False) -> DataFrame:
         """The stream's columns of one range. `refresh` looks for files added since `bounds`."""
         if refresh:
             self._relation.refresh()
-        return self._relation.read(self.column, wanted).select(*map(named, self.schema.names))
+        return self._relation.read(wanted).select(*map(named, self.schema.names))
 
     def catch_up(self, sink: Sink, checkpoint: str) -> list[Batch]:
-        """Deliver batches until the newest offset is reached, then stop and list them."""
+        """Deliver batches until one ends at the newest offset, then stop and list them.
+
+        Rows that arrive during that last batch are left to the next run, so a run on a busy table
+        comes to an end.
+        """
         return self._run(runs.catch_up, sink, checkpoint)
 
     def run_once(self, sink: Sink, checkpoint: str) -> list[Batch]:
@@ -91,16 +104,15 @@ class TableStream:
 
         Rows that one trigger discovers are delivered by the next.
         """
-        writer = _Delivery(self, sink, checkpoint).writer(poll_when_idle=True)
-        return writer.trigger(processingTime=every).start()
+        writer = _Delivery(self, sink, checkpoint, is_endless=True).writer()
+        return runs.start(writer.trigger(processingTime=every))
 
     def frame(self, columns: Sequence[str] | None = None) -> DataFrame:
         """A Parquet or DB-API source as a streaming DataFrame of `columns` and the offset column.
 
         Spark cannot prune the columns of a Python source, so name those that the query needs.
         """
-        path = self.options.get(PATH)
-        is_parquet = path is not None and self.options.get(FORMAT, "parquet") == "parquet"
+        is_parquet = self.options.is_plain_parquet()
         if not is_parquet and dialect_for(self.options) is None:
             raise DefinitionError("Python cannot read this source, so a frame of it needs a Relay")
         names = dict.fromkeys([*(columns or self.schema.names), self.column])
@@ -108,7 +120,7 @@ class TableStream:
         datasource.register(self.spark)
         reader = self.spark.readStream.format(datasource.ROWS_FORMAT).schema(schema)
         reader = reader.options(**self.options.as_dict())
-        return reader.options(**self._parquet_options(path) if is_parquet else {}).load()
+        return reader.options(**self._parquet_options() if is_parquet else {}).load()
 
     def size(self) -> int | None:
         """The source's bytes, if it is a path."""
@@ -131,8 +143,9 @@ class TableStream:
         """The last batch that a checkpoint entry of this stream knows of."""
         return decode_offset(self.column, self.axis, entry) if entry else None
 
-    def _parquet_options(self, path: str) -> dict[str, str]:
+    def _parquet_options(self) -> dict[str, str]:
         """A large table is measured by the cluster once, so that planning opens no file of it."""
+        path = self.options.get(PATH)
         cores = str(self.spark.sparkContext.defaultParallelism)
         tasks = self.options.get(NUM_PARTITIONS, cores)
         options = {PATH: Folder(self.spark, path).uri, NUM_PARTITIONS: tasks}
@@ -161,13 +174,14 @@ class _Delivery:
     session: it measures the bounds for the query, and reads each logged range for the sink.
     """
 
-    def __init__(self, stream: TableStream, sink: Sink, checkpoint: str):
+    def __init__(self, stream: TableStream, sink: Sink, checkpoint: str, is_endless: bool = False):
         self._stream = stream
         self._sink = sink
+        self._is_endless = is_endless
         self._checkpoint = Checkpoint(stream.spark, checkpoint)
         self._bounds: Bounds | None = None
 
-    def writer(self, poll_when_idle: bool = False) -> DataStreamWriter:
+    def writer(self) -> DataStreamWriter:
         stream, folder = self._stream, self._checkpoint.folder
         self._publish_bounds(stream.batch_in(self._checkpoint.last_logged()))
         datasource.register(stream.spark)
@@ -177,10 +191,10 @@ class _Delivery:
             .schema(StructType([stream.schema[stream.column]]))
             .options(**{name: value for name, value in pace.items() if value is not None})
             .option(datasource.BOUNDS_FILE_OPTION, f"{folder.uri}/{_BOUNDS_FILE}")
-            .option(datasource.POLL_WHEN_IDLE_OPTION, poll_when_idle)
+            .option(datasource.POLL_WHEN_IDLE_OPTION, self._is_endless)
             .load()
         )
-        return ranges.writeStream.foreachBatch(self._deliver).option("checkpointLocation", folder.uri)
+        return ranges.writeStream.foreachBatch(self._deliver).options(checkpointLocation=folder.uri)
 
     def _deliver(self, _no_rows: DataFrame, micro_batch: int) -> None:
         stream = self._stream
@@ -188,9 +202,15 @@ class _Delivery:
         batch = stream.batch_in(entry)
         if batch is not None and datasource.IDLE_POLL not in entry:
             self._sink(stream.read(batch.range), batch)
-        if batch is None or stream.pace.outruns(stream.axis, batch.end, self._bounds):
+        if self._needs_new_bounds(batch):
             self._publish_bounds(batch)
 
+    def _needs_new_bounds(self, last: Batch | None) -> bool:
+        axis, pace, known = self._stream.axis, self._stream.pace, self._bounds
+        if last is None or known is None or last.end >= pace.reach(axis, known):
+            return self._is_endless
+        return pace.outruns(axis, last.end, known)
+
     def _publish_bounds(self, last: Batch | None) -> None:
         self._bounds = self._stream.bounds(last.end if last else None)
         positions = astuple(self._bounds) if self._bounds else None

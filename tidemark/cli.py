@@ -11,7 +11,7 @@ from pathlib import Path
 from tidemark.errors import TidemarkError
 from tidemark.jobs.catalog import JOBS
 from tidemark.session import build_session
-from tidemark.streaming.sync import sync_tables
+from tidemark.streaming.sync import sync_status, sync_tables
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -29,10 +29,13 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tidemark", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    sync = commands.add_parser("sync", help="bring the copies of several tables up to date")
-    sync.add_argument("definitions", type=Path, help="JSON list of stream options, each with a name")
-    sync.add_argument("root", help="folder for the copies and their checkpoints")
+    copies = argparse.ArgumentParser(add_help=False)
+    copies.add_argument("definitions", type=Path, help="JSON list of names with stream options")
+    copies.add_argument("root", help="folder for the copies and their checkpoints")
+    sync = commands.add_parser("sync", parents=[copies], help="bring the copies up to date")
     sync.set_defaults(command=_sync)
+    status = commands.add_parser("status", parents=[copies], help="show how far the copies lag")
+    status.set_defaults(command=_status)
 
     commands.add_parser("list", help="list the ready-made jobs").set_defaults(command=_list)
 
@@ -45,11 +48,20 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _sync(options: argparse.Namespace) -> None:
-    definitions = json.loads(options.definitions.read_text(encoding="utf-8"))
-    for result in sync_tables(build_session(), definitions, options.root):
+    for result in sync_tables(build_session(), _definitions(options), options.root):
         print(f"{result.name}: {result.n_added} rows added, {result.n_total} in all")
 
 
+def _status(options: argparse.Namespace) -> None:
+    for copy in sync_status(build_session(), _definitions(options), options.root):
+        position = f"committed {copy.committed or 'nothing'}, newest {copy.newest or 'none'}"
+        print(f"{copy.name}: {position}, {copy.n_pending} rows pending")
+
+
+def _definitions(options: argparse.Namespace) -> list[dict]:
+    return json.loads(options.definitions.read_text(encoding="utf-8"))
+
+
 def _list(_options: argparse.Namespace) -> None:
     width = max(map(len, JOBS))
     for name, job in JOBS.items():

@@ -44,8 +44,12 @@ marked AS (
            ) AS mark
     FROM ranked
 )
-SELECT offset_column, count(*) - count(place) AS n_null, count(DISTINCT place) AS n_distinct,
-       max(ties) AS largest_tie, count(*) FILTER (place < mark) AS n_behind,
-       count(*) FILTER (place = mark) AS n_tied
+SELECT offset_column, count(marked.offset_column) - count(place) AS n_null,
+       count(DISTINCT place) AS n_distinct, coalesce(max(ties), 0) AS largest_tie,
+       count(*) FILTER (place < mark) AS n_behind, count(*) FILTER (place = mark) AS n_tied
 FROM marked
+RIGHT JOIN unnest([
+    'seq_byte', 'seq_short', 'seq_int', 'row_id', 'score_float', 'score_double', 'score_decimal',
+    'row_time', 'row_date'
+]) AS candidates (offset_column) USING (offset_column)
 GROUP BY offset_column

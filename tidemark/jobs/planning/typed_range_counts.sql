@@ -41,6 +41,10 @@ SELECT offset_column,
        count(*) FILTER (is_above_a AND is_up_to_b) AS n_open_closed,
        count(*) FILTER ((is_above_a OR is_at_a) AND is_up_to_b) AS n_closed,
        count(*) FILTER (is_usable AND is_up_to_b) AS n_up_to,
-       count(*) FILTER (is_usable IS NOT TRUE) AS n_unreadable
+       count(compared.offset_column) FILTER (is_usable IS NOT TRUE) AS n_unreadable
 FROM compared
+RIGHT JOIN unnest([
+    'seq_byte', 'seq_short', 'seq_int', 'row_id', 'score_float', 'score_double', 'score_decimal',
+    'row_time', 'row_date'
+]) AS candidates (offset_column) USING (offset_column)
 GROUP BY offset_column

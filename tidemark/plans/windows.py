@@ -22,7 +22,7 @@ from tidemark.functions.offsets import (
     position_type,
     to_position,
 )
-from tidemark.offsets.axes import Axis, Span, axis_of
+from tidemark.offsets.axes import Axis, DecimalAxis, Span, axis_of
 from tidemark.offsets.ranges import Bounds, OffsetRange
 from tidemark.operators.search import SortedValues
 from tidemark.plans.bounds import measure_all_bounds, measure_bounds, range_for_batches
@@ -32,6 +32,9 @@ WINDOW_NO = "window_no"
 # The calendar has fewer months than this; only a floating range can ask for more.
 MAX_LISTED_WINDOWS = 1_000_000
 
+# Among this many ends, a search is faster than a division of wide decimals.
+MAX_SEARCHED_DECIMAL_WINDOWS = 1_000
+
 
 class WindowGrid:
     """`count` numbered windows that cover `span`; none if `span` is None."""
@@ -114,14 +117,20 @@ class ListedGrid(WindowGrid):
         return self._edges.count_below(rows, position, name).withColumn(name, number)
 
 
-def window_grid(axis: Axis, bounds: Bounds | None, step: str, start: str | None = None) -> WindowGrid:
-    """The windows of range `step` over a table with these bounds, from `start` or its oldest row."""
+def window_grid(
+    axis: Axis, bounds: Bounds | None, step: str, start: str | None = None
+) -> WindowGrid:
+    """The windows of range `step` within a table's bounds, from `start` or its oldest offset."""
     span = axis.parse_span(step)
     if start is not None:
         first = axis.parse(start)
         is_reached = bounds and axis.rounded(first) <= axis.rounded(bounds.newest)
         bounds = Bounds(first, bounds.newest) if is_reached else None
-    return (EvenGrid if isinstance(span, int) else ListedGrid)(axis, bounds, span)
+    if isinstance(span, int):
+        grid = EvenGrid(axis, bounds, span)
+        if not isinstance(axis, DecimalAxis) or grid.count > MAX_SEARCHED_DECIMAL_WINDOWS:
+            return grid
+    return ListedGrid(axis, bounds, span)
 
 
 def measure_grid(rows: DataFrame, column: str, step: str, start: str | None = None) -> WindowGrid:

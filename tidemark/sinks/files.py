@@ -78,11 +78,14 @@ class BatchFolders:
         name = f"{BATCH_NO}={number}/{_NOTE}"
         return json.loads(self._folder.read_text(name)) if self._folder.exists(name) else None
 
-    def numbers(self, before: int | None = None) -> list[int]:
-        """The finished batches in rising order; with `before`, only the earlier ones."""
+    def is_finished(self, number: int) -> bool:
+        """Whether a batch has been written in full."""
+        return self._folder.exists(f"{BATCH_NO}={number}/{_FINISHED}")
+
+    def numbers(self) -> list[int]:
+        """The finished batches in rising order."""
         names = self._folder.matching(f"{BATCH_NO}=*/{_FINISHED}")
-        numbers = sorted(int(name.partition("/")[0].partition("=")[2]) for name in names)
-        return [number for number in numbers if before is None or number < before]
+        return sorted(int(name.partition("/")[0].partition("=")[2]) for name in names)
 
     def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
         """The rows of some or all finished batches, each with its `batch_no`."""

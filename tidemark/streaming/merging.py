@@ -107,7 +107,7 @@ class InsertNewKeys:
         low = batch.range.low
         overlapping = takewhile(
             lambda number: low is None or self._target.note(number)["end"] > low,
-            reversed(self._target.numbers(before=batch.number)),
+            reversed(range(batch.number)),
         )
         present = rows_in_range(self._target.read(overlapping), self._column, batch.range)
         self._target.write(rows.join(present, self._key, "left_anti"), batch.number)

@@ -7,12 +7,12 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.errors import DefinitionError
+from tidemark.offsets.ranges import Batch, OffsetRange
 from tidemark.session import side_by_side
-from tidemark.sinks.files import BATCH_NO, BatchFolders
+from tidemark.sinks.files import BatchFolders
 from tidemark.streaming.checkpoints import Checkpoint
 from tidemark.streaming.table_stream import TableStream
 
@@ -27,6 +27,15 @@ class SyncResult(NamedTuple):
     n_total: int
 
 
+class SyncStatus(NamedTuple):
+    """A copy's committed end, its source's newest offset, and the rows above that end."""
+
+    name: str
+    committed: str | None
+    newest: str | None
+    n_pending: int
+
+
 def sync_tables(
     spark: SparkSession, definitions: Sequence[Mapping[str, object]], root: str
 ) -> list[SyncResult]:
@@ -39,6 +48,14 @@ def sync_tables(
     return side_by_side(spark, lambda name: _sync(name, streams[name], f"{root}/{name}"), streams)
 
 
+def sync_status(
+    spark: SparkSession, definitions: Sequence[Mapping[str, object]], root: str
+) -> list[SyncStatus]:
+    """Where each copy that `sync_tables` keeps under `root` stands. Nothing is written."""
+    streams = _checked_streams(spark, definitions)
+    return side_by_side(spark, lambda name: _status(name, streams[name], f"{root}/{name}"), streams)
+
+
 def _checked_streams(
     spark: SparkSession, definitions: Sequence[Mapping[str, object]]
 ) -> dict[str, TableStream]:
@@ -59,9 +76,31 @@ def _checked_streams(
 
 
 def _sync(name: str, stream: TableStream, folder: str) -> SyncResult:
+    """Each batch keeps the running total of rows, so no call has to count the whole copy."""
     target = BatchFolders(stream.spark, f"{folder}/rows", stream.schema)
-    checkpoint = f"{folder}/checkpoint"
-    committed = stream.batch_in(Checkpoint(stream.spark, checkpoint).last_committed())
-    stream.catch_up(target, checkpoint)
-    is_added = F.col(BATCH_NO) > (committed.number if committed else -1)
-    return SyncResult(name, *target.read().agg(F.count_if(is_added), F.count("*")).first())
+    checkpoint = Checkpoint(stream.spark, f"{folder}/checkpoint")
+
+    def write_and_count(rows: DataFrame, batch: Batch) -> None:
+        target(rows, batch)
+        earlier = target.note(batch.number - 1)["n_total"] if batch.number else 0
+        target.annotate(batch.number, n_total=earlier + target.read([batch.number]).count())
+
+    def committed_total() -> int:
+        batch = stream.batch_in(checkpoint.last_committed())
+        return target.note(batch.number)["n_total"] if batch else 0
+
+    before = committed_total()
+    stream.catch_up(write_and_count, checkpoint.folder.uri)
+    after = committed_total()
+    return SyncResult(name, after - before, after)
+
+
+def _status(name: str, stream: TableStream, folder: str) -> SyncStatus:
+    batch = stream.batch_in(Checkpoint(stream.spark, f"{folder}/checkpoint").last_committed())
+    end = batch.end if batch else None
+    committed = stream.axis.format(end) if batch else None
+    bounds = stream.bounds(end)
+    if bounds is None:
+        return SyncStatus(name, committed, None, 0)
+    pending = stream.read(OffsetRange(end, bounds.newest))
+    return SyncStatus(name, committed, stream.axis.format(bounds.newest), pending.count())

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from tidemark.errors import DefinitionError
 from tidemark.functions.basics import named
 from tidemark.offsets.axes import IntegerAxis, Position, axis_for, find_field
+from tidemark.offsets.cursor import Cursor
 from tidemark.offsets.ranges import Batch, Bounds, OffsetRange, decode_offset
 from tidemark.plans.bounds import range_for_batches
 from tidemark.sources import datasource
@@ -163,7 +164,9 @@ class TableStream:
             sink(rows, batch)
             delivered.append(batch)
 
-        run(_Delivery(self, write_and_record, checkpoint).writer())
+        delivery = _Delivery(self, write_and_record, checkpoint)
+        if delivery.has_work():
+            run(delivery.writer())
         return delivered
 
 
@@ -179,11 +182,20 @@ class _Delivery:
         self._sink = sink
         self._is_endless = is_endless
         self._checkpoint = Checkpoint(stream.spark, checkpoint)
+        self._logged = self._checkpoint.last_logged()
         self._bounds: Bounds | None = None
+        self._publish_bounds(stream.batch_in(self._logged))
+
+    def has_work(self) -> bool:
+        """False if all that was logged is committed and nothing follows, so no query need start."""
+        if self._logged is None or self._logged != self._checkpoint.last_committed():
+            return True
+        cursor = Cursor(self._stream.axis, self._stream.pace, lambda: self._bounds)
+        cursor.resume(self._stream.batch_in(self._logged))
+        return cursor.propose() is not None
 
     def writer(self) -> DataStreamWriter:
         stream, folder = self._stream, self._checkpoint.folder
-        self._publish_bounds(stream.batch_in(self._checkpoint.last_logged()))
         datasource.register(stream.spark)
         pace = {name: stream.options.get(name) for name in PACE_OPTIONS}
         ranges = (

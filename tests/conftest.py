@@ -49,7 +49,7 @@ def data_dir(request, table_dirs):
 
 @pytest.fixture(scope="session")
 def sample(spark):
-    """A few rows with a column of every offset type, ties, a gap, and offsets that lie in no range."""
+    """A few rows with a column of every offset type, ties, a gap, and unusable offsets."""
     return table_of(spark, SAMPLE_FIELDS, SAMPLE_ROWS)
 
 

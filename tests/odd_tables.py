@@ -40,7 +40,9 @@ _CHANGES = {
         _hot("message_id", "row_id", "(SELECT min(row_id) FROM source_rows)"),
     ),
     "offset_log": (
-        _sometimes("stream_id, batch_no", "end_offset", "end_offset || chr(10)", "'1e39'", "'-128'"),
+        _sometimes(
+            "stream_id, batch_no", "end_offset", "end_offset || chr(10)", "'1e39'", "'-128'"
+        ),
         _sometimes("stream_id, batch_no", "offset_column", "'kind'", "upper(offset_column)"),
         _sometimes("stream_id, batch_no", "offset_type", "'string'"),
     ),

@@ -28,7 +28,7 @@ _TIMES = [
 ]
 SAMPLE_ROWS = [
     *(
-        (n, 121 + n, n, n, f"{n}.3", f"{n}.3", f"{n}.{'0' * 20}7", time, time[:10], time, f"row {n}")
+        (n, 121 + n, n, n, *[f"{n}.3"] * 2, f"{n}.{'0' * 20}7", time, time[:10], time, f"row {n}")
         for n, time in enumerate(_TIMES, 1)
     ),
     (7, None, None, None, "NaN", "Infinity", None, None, None, None, ""),

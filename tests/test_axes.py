@@ -96,7 +96,9 @@ def test_an_exact_column_name_wins_over_one_in_another_case():
     assert [find_field(schema, name).name for name in ("cycle", "CYCLE")] == ["cycle", "Cycle"]
 
 
-@given(st.none() | st.integers(-50, 50), st.integers(0, 60), st.integers(-60, 120), st.integers(1, 9))
+@given(
+    st.none() | st.integers(-50, 50), st.integers(0, 60), st.integers(-60, 120), st.integers(1, 9)
+)
 def test_the_pieces_of_a_range_hold_each_of_its_offsets_once(low, width, oldest, count):
     whole = OffsetRange(low, (low or 0) + width)
     pieces = whole.split(LONG, count, oldest)

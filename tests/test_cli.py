@@ -27,7 +27,8 @@ def test_sync_reports_what_it_added_or_what_is_wrong(sample_path, tmp_path, caps
     definitions = tmp_path / "tables.json"
 
     def sync(column):
-        definitions.write_text(json.dumps([{"name": "t", "path": sample_path, "offsetColumn": column}]))
+        table = {"name": "t", "path": sample_path, "offsetColumn": column}
+        definitions.write_text(json.dumps([table]))
         status = cli.main(["sync", str(definitions), str(tmp_path / "copies")])
         return status, "".join(capsys.readouterr())
 
@@ -35,3 +36,19 @@ def test_sync_reports_what_it_added_or_what_is_wrong(sample_path, tmp_path, caps
     assert sync("day") == (0, "t: 0 rows added, 6 in all\n")
     status, message = sync("label")
     assert status == 1 and "not string" in message
+
+
+def test_status_shows_the_position_and_the_rows_above_it(sample_path, tmp_path, capsys):
+    definitions = tmp_path / "tables.json"
+
+    def run(command, **options):
+        table = {"name": "t", "path": sample_path, "offsetColumn": "id", **options}
+        definitions.write_text(json.dumps([table]))
+        assert cli.main([command, str(definitions), str(tmp_path / "copies")]) == 0
+        return capsys.readouterr().out
+
+    assert run("status") == "t: committed nothing, newest 8, 8 rows pending\n"
+    assert not (tmp_path / "copies").exists()
+    run("sync", where="id <= 5")
+    assert run("status") == "t: committed 5, newest 8, 3 rows pending\n"
+    assert run("status", where="id > 8") == "t: committed 5, newest none, 0 rows pending\n"

@@ -117,9 +117,12 @@ def test_a_source_that_lost_its_newest_rows_stops_the_stream(step, left, message
         cursor.propose()
 
 
-@pytest.mark.parametrize("batch", [None, Batch(0, OffsetRange(None, 0)), Batch(4, OffsetRange(0, 9), 3, -1)])
+@pytest.mark.parametrize(
+    "batch", [None, Batch(0, OffsetRange(None, 0)), Batch(4, OffsetRange(0, 9), 3, -1)]
+)
 def test_a_batch_survives_the_checkpoint(batch):
-    assert decode_offset("ID", AXIS, json.loads(json.dumps(encode_offset("id", AXIS, batch)))) == batch
+    logged = json.dumps(encode_offset("id", AXIS, batch))
+    assert decode_offset("ID", AXIS, json.loads(logged)) == batch
 
 
 @pytest.mark.parametrize(("column", "axis"), [("other", AXIS), ("id", axis_for(T.FloatType()))])

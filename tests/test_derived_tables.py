@@ -14,8 +14,13 @@ from tidemark.streaming import accumulating
 from tidemark.streaming.accumulating import RunningBalances, Sessions
 from tidemark.streaming.checkpoints import Checkpoint
 from tidemark.streaming.merging import CurrentState, History
-from tidemark.streaming.routing import LateRowRouter, RecordLoader
-from tidemark.streaming.stateful import AggregateTable, FirstPerKey, join_within, totals_per_interval
+from tidemark.streaming.routing import AsOfEnricher, LateRowRouter, RecordLoader
+from tidemark.streaming.stateful import (
+    AggregateTable,
+    FirstPerKey,
+    join_within,
+    totals_per_interval,
+)
 
 VERSION_FIELDS = "id int, key int, changed int, deleted boolean"
 VERSIONS = [
@@ -37,13 +42,15 @@ def no_table_is_small(monkeypatch):
 
 def stream_of(spark, fields, rows, step, **options):
     table = table_of(spark, fields, rows)
-    return TableStream.over(table, offsetColumn=table.columns[0], maxTriggerOffsetRange=step, **options)
+    pace = {"offsetColumn": table.columns[0], "maxTriggerOffsetRange": step}
+    return TableStream.over(table, **pace, **options)
 
 
 def stored_stream(spark, folder, fields, rows, step):
     table = table_of(spark, fields, rows)
     table.write.mode("append").parquet(str(folder))
-    return TableStream(spark, path=folder, offsetColumn=table.columns[0], maxTriggerOffsetRange=step)
+    pace = {"offsetColumn": table.columns[0], "maxTriggerOffsetRange": step}
+    return TableStream(spark, path=folder, **pace)
 
 
 def deliver_each_batch_twice(stream, sink):
@@ -65,14 +72,16 @@ def test_a_backdated_version_splits_the_period_it_falls_into(spark, tmp_path):
     stream = stream_of(spark, VERSION_FIELDS, VERSIONS, 2)
     history = History(stream, str(tmp_path), "key", "changed", "id", "deleted")
     periods = deliver_each_batch_twice(stream, history).read()
-    assert sorted(periods.collect()) == [(1, 7, 10, 20), (4, 7, 20, 30), (5, 8, 10, None), (9, 7, 5, 10)]
+    expected = [(1, 7, 10, 20), (4, 7, 20, 30), (5, 8, 10, None), (9, 7, 5, 10)]
+    assert sorted(periods.collect()) == expected
 
 
 def test_the_lowest_balance_may_lie_inside_any_batch(spark, tmp_path):
     rows = [(1, 7, 5), (2, 8, None), (3, None, 9), (8, 7, -9), (9, 7, 6), (10, 9, 2), (11, 9, 1)]
     stream = stream_of(spark, "id int, key int, amount decimal(6,2)", rows, 3)
-    balances = deliver_each_batch_twice(stream, RunningBalances(stream, str(tmp_path), "key", "amount"))
-    assert sorted(balances.read().collect()) == [(7, 3, 2, -4, 9), (8, 1, 0, 0, 2), (9, 2, 3, 2, 11)]
+    sink = RunningBalances(stream, str(tmp_path), "key", "amount")
+    balances = deliver_each_batch_twice(stream, sink).read()
+    assert sorted(balances.collect()) == [(7, 3, 2, -4, 9), (8, 1, 0, 0, 2), (9, 2, 3, 2, 11)]
 
 
 def test_a_hot_key_is_chained_through_cells_of_several_sizes(spark, tmp_path, monkeypatch):
@@ -101,7 +110,19 @@ def test_lateness_is_judged_by_earlier_batches_only(spark, tmp_path):
     stream = stream_of(spark, "id int, moment int", rows, 2)
     router = deliver_each_batch_twice(stream, LateRowRouter(stream, str(tmp_path), "moment", "10"))
     assert values_of(router.main.read()) == [4, 5, 8]
-    assert sorted(router.side.read().select("id", "route").collect()) == [(1, "no_time"), (9, "late")]
+    set_aside = router.side.read().select("id", "route")
+    assert sorted(set_aside.collect()) == [(1, "no_time"), (9, "late")]
+
+
+@pytest.mark.parametrize("time", ["moment", "id"])
+def test_each_row_gets_the_version_in_force_at_its_time(spark, tmp_path, time):
+    rows = [(moment, moment, 7) for moment in (4, 10, 29, 30)]
+    stream = stream_of(spark, "moment int, id int, key int", rows, 25)
+    versions = table_of(spark, VERSION_FIELDS, VERSIONS).withColumnRenamed("id", "version")
+    lookup = {"version_order": ["changed", "version"], "deleted": "deleted", "columns": ["version"]}
+    enricher = AsOfEnricher(stream, str(tmp_path), versions, "key", time, **lookup)
+    enriched = deliver_each_batch_twice(stream, enricher).enriched.read().select("id", "version")
+    assert sorted(enriched.collect()) == [(4, None), (10, 1), (29, 4), (30, None)]
 
 
 def test_sinks_that_add_up_refuse_a_lookback(spark, tmp_path):
@@ -133,9 +154,15 @@ def test_seen_keys_survive_a_restart_and_growth(spark, tmp_path):
 
 
 def test_the_watermark_drops_no_row_even_before_1970(spark, tmp_path):
-    times = ["1969-12-31 22:10:00", "1969-12-31 22:50:00", "1969-12-31 22:50:00.000001", "1970-01-01 00:00:00"]
+    times = [
+        "1969-12-31 22:10:00",
+        "1969-12-31 22:50:00",
+        "1969-12-31 22:50:00.000001",
+        "1970-01-01 00:00:00",
+    ]
     rows = [(time, None, 1) for time in times]
-    stream = stored_stream(spark, tmp_path / "source", "time timestamp, kind string, amount int", rows, "PT40M")
+    fields = "time timestamp, kind string, amount int"
+    stream = stored_stream(spark, tmp_path / "source", fields, rows, "PT40M")
     totals = totals_per_interval(stream, "PT1H", "kind", "amount")
     table = AggregateTable(totals, str(tmp_path / "totals"), ["interval_start", "kind"])
     catch_up(table.writer(str(tmp_path / "checkpoint")))
@@ -143,7 +170,8 @@ def test_the_watermark_drops_no_row_even_before_1970(spark, tmp_path):
     assert sorted(hours.collect()) == [(-2, 3), (0, 1)]
 
 
-def test_streams_pair_up_to_the_microsecond_across_batches(spark, tmp_path):
+@pytest.mark.parametrize("hot_keys", [[], [7]], ids=["plain", "salted"])
+def test_streams_pair_up_to_the_microsecond_across_batches(spark, tmp_path, hot_keys):
     rows = [("2025-03-01 01:30:00.000500", 7), ("2025-03-01 09:00:00", None)]
     messages = [
         ("2025-03-01 01:30:00.000499", 7),
@@ -154,8 +182,9 @@ def test_streams_pair_up_to_the_microsecond_across_batches(spark, tmp_path):
         ("2025-03-01 01:45:00", None),
     ]
     first = stored_stream(spark, tmp_path / "rows", "written timestamp, key int", rows, "P1D")
-    second = stored_stream(spark, tmp_path / "messages", "sent timestamp, key int", messages, "PT1H")
-    target = StreamFolder(join_within(first, second, "key", "PT1H"), str(tmp_path / "pairs"))
+    second = stored_stream(spark, tmp_path / "sent", "sent timestamp, key int", messages, "PT1H")
+    pairs = join_within(first, second, "key", "PT1H", hot_keys)
+    target = StreamFolder(pairs, str(tmp_path / "pairs"))
     for run in (run_once, catch_up):
         run(target.writer(str(tmp_path / "checkpoint")))
     assert rows_of(target.read().select("key", "wait_micros")) == {(7, 0): 1, (7, 3_600_000_000): 2}

@@ -28,7 +28,8 @@ def assert_near_quantile(value, fraction, ordered):
 
 
 def test_split_points_are_times_near_equal_fractions(spark, data_dir):
-    times = [row[0] for row in query(data_dir, "SELECT row_time FROM source_rows ORDER BY 1") if row[0]]
+    ordered = query(data_dir, "SELECT row_time FROM source_rows ORDER BY 1")
+    times = [row[0] for row in ordered if row[0]]
     points = balanced_split_points(spark, data_dir).orderBy("split_no").toArrow().to_pydict()
     assert points["split_no"] == list(range(1, 64))
     assert points["split_time"] == sorted(points["split_time"])

@@ -23,7 +23,11 @@ def test_every_offset_type_delivers_its_rows_once(spark, connection, tmp_path):
     steps = {**dict.fromkeys(COLUMNS, "2"), "instant": "P1DT12H", "day": "P2D"}
 
     def check(column):
-        options = {"offsetColumn": column, "maxTriggerOffsetRange": steps[column], "numPartitions": 3}
+        options = {
+            "offsetColumn": column,
+            "maxTriggerOffsetRange": steps[column],
+            "numPartitions": 3,
+        }
         sink = Recorder()
         stream = TableStream(spark, dbtable="samples", **connection, **options)
         stream.catch_up(sink, str(tmp_path / column))

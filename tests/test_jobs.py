@@ -13,7 +13,8 @@ JOBS_WITH_SQL = [name for name, job in JOBS.items() if expected_sql(job)]
 @pytest.fixture(scope="module")
 def results(request, spark, table_dirs):
     """Runs the jobs of the selected tests ahead of them, several at a time."""
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    items = request.session.items
+    selected = [item.callspec.params for item in items if item.module is request.module]
 
     def run(name, tables):
         return JOBS[name](spark, table_dirs[tables]).toArrow()

@@ -22,6 +22,10 @@ def message(members):
     return f'{{"qty": 1, "paid": true, {members}}}'
 
 
+def with_each(name, *values):
+    return [message(f'"{name}": {value}') for value in values]
+
+
 # Deliberately awkward or corrupted payloads, made up for the test.
 MISLEADING = [
     *(None, "", " \n", "null", "true", "-0", "1e999", '"text"', "[]", "{}", "[[1, [null]], {}]"),
@@ -30,14 +34,16 @@ MISLEADING = [
     f" \t{message('"label": " padded "')}\r\n",
     message('"qty": 2, "label": 5, "label": "last counts"'),
     message('"q\\u0074y": null, "Qty": 1, " paid": 1, "": null, "trace.id": 1, "trace": {"id": 2}'),
-    *(message(f'"qty": {qty}') for qty in ("2147483648", "-2147483648", "1.0", "1e0", '"1"', "true")),
-    *(message(f'"paid": {paid}') for paid in ("1", '"true"', "null", "false")),
-    *(message(f'"due": {due}') for due in ('"2024-02-29"', '"2025-02-29"', '"2025-3-1"', "20250301")),
+    *with_each("qty", "2147483648", "-2147483648", "1.0", "1e0", '"1"', "true"),
+    *with_each("paid", "1", '"true"', "null", "false"),
+    *with_each("due", '"2024-02-29"', '"2025-02-29"', '"2025-3-1"', "20250301"),
     *(message(f'"due": "2025-03-01{tail}"') for tail in ("\\n", " ", "T00:00:00")),
-    *(message(f'"tags": {tags}') for tags in ('["b", "", "a"]', "[null]", "[1]", '"a"', '{"0": "a"}')),
+    *with_each("tags", '["b", "", "a"]', "[null]", "[1]", '"a"', '{"0": "a"}'),
     message('"label": "\\ud83d\\ude00 \\u0000 \\" ] } é \\/"'),
     message('"origin": []'),
-    message('"origin": {"site": 1, "site": "b", "rack": 9223372036854775807, "route": [{"ms": 3}]}'),
+    message(
+        '"origin": {"site": 1, "site": "b", "rack": 9223372036854775807, "route": [{"ms": 3}]}'
+    ),
     message('"origin": {"site": ["a"], "rack": 9223372036854775808, "route": [{"ms": "3"}]}'),
     message('"origin": {"rack": 1.0, "route": [{"ms": 1.25e-3}], "Site": "x"}'),
     message('"origin": {"route": {"ms": 1}}, "origin": ' + '{"a": [' * 40 + "1" + "]}" * 40),
@@ -115,7 +121,9 @@ def test_a_strict_load_keeps_the_weeks_before_the_first_bad_payload(spark, data_
     decoded = [plain_json.decoded(plain_json.parse(row["payload"])) for row in rows]
     stop = min(week for week, (error, *_) in zip(weeks, decoded) if error)
     expected = [
-        (row["message_id"], *fields[1:]) for row, week, fields in zip(rows, weeks, decoded) if week < stop
+        (row["message_id"], *fields[1:])
+        for row, week, fields in zip(rows, weeks, decoded)
+        if week < stop
     ]
     assert expected and listed(reading.stream_json_strict_load(spark, data_dir)) == sorted(expected)
 
@@ -134,7 +142,8 @@ def test_rows_are_written_compactly_with_every_field(spark, data_dir):
         row["row_date"] = row["row_date"] and row["row_date"].isoformat()
         row["row_time"] = row["row_time"] and f"{row['row_time']:%Y-%m-%dT%H:%M:%S.%fZ}"
         names = ("row_id", "account_id", "row_date", "row_time", "amount", "kind", "note")
-        return row["row_id"], "{" + ",".join(f'"{name}":{spelled(row[name])}' for name in names) + "}"
+        members = ",".join(f'"{name}":{spelled(row[name])}' for name in names)
+        return row["row_id"], "{" + members + "}"
 
     rows = read_table(data_dir, "source_rows")
     assert listed(writing.json_write_rows(spark, data_dir)) == sorted(map(expected, rows))
@@ -152,7 +161,8 @@ def test_documents_are_indented_by_two_spaces(spark, data_dir):
 
 
 def test_written_records_read_back_strictly_with_nested_objects(sample):
-    rows = sample.where("id <= 6").select(F.struct("id", F.array(F.struct("*")).alias("lines")).alias("sent"))
+    sent = F.struct("id", F.array(F.struct("*")).alias("lines"))
+    rows = sample.where("id <= 6").select(sent.alias("sent"))
     texts = rows.withColumn("payload", json_text(F.col("sent")))
     read_back = with_record(texts, "payload", rows.schema["sent"].dataType)
     assert read_back.where(F.col("record") == F.col("sent")).count() == 6

@@ -26,7 +26,8 @@ AXES = [*PLAIN_AXES, *DECIMALS]
 # Well-formed and deliberately garbled offsets, made up for the test.
 TEXTS = [
     *("0", "-0", "+7", "007", "127", "128", "-32769", "9223372036854775807", "9223372036854775808"),
-    *("3.5", "3.50", ".5", "5.", "9." + "9" * 21, "9." + "9" * 22, "1." + "0" * 30, "2.75E0", "1e39"),
+    *("3.5", "3.50", ".5", "5.", "2.75E0", "1e39"),
+    *("9." + "9" * 21, "9." + "9" * 22, "1." + "0" * 30),
     *("NaN", "Infinity", "1e999", "", " 1", "1\n", "1,440", "4.2.1", "1d", "0x1", "null", "٣", "."),
     *("2025-03-09", "2025-02-30", "2025-3-9", "2025-03", "0000-01-01", "1582-10-10"),
     *("2025-03-09 02:30:00", "2025-03-09 02:30:00.1234567", "1969-12-31 23:59:59.5"),
@@ -61,7 +62,9 @@ def test_columns_and_axes_accept_the_same_texts(any_mode, axis):
 
 
 @pytest.mark.parametrize(
-    "axis", [axis for axis in AXES if not isinstance(axis, FloatingAxis)], ids=lambda axis: axis.name
+    "axis",
+    [axis for axis in AXES if not isinstance(axis, FloatingAxis)],
+    ids=lambda axis: axis.name,
 )
 def test_columns_and_axes_write_the_same_texts(any_mode, axis):
     generator = random.Random(1)

@@ -25,7 +25,8 @@ def generator():
 @pytest.mark.parametrize("size", [0, 1, 2, 7, 8, 9])
 def test_binary_search_counts_the_smaller_values(spark, generator, size):
     pivots = sorted(generator.choices(range(10), k=size))
-    found = SortedValues.of_numbers(pivots, LongType()).count_below(spark.range(-1, 11), F.col("id"), "n")
+    values = SortedValues.of_numbers(pivots, LongType())
+    found = values.count_below(spark.range(-1, 11), F.col("id"), "n")
     assert dict(found.collect()) == {value: bisect_left(pivots, value) for value in range(-1, 11)}
 
 
@@ -103,6 +104,12 @@ def test_as_of_join_takes_the_last_version_at_or_before_each_row(spark, generato
     assert rows_of(joined.select("id", "version.id")) == expected
 
 
+def test_hot_keys_are_found_among_a_bounded_number_of_candidates(spark):
+    ids = ids_table(spark, [*range(1000), *[7] * 500, *[None] * 500, *[9] * 40]).repartition(3)
+    found = joins.find_hot_keys(ids, "id")
+    assert {7, 9} <= set(found) and None not in found and len(found) <= 50
+
+
 def test_many_keys_are_not_broadcast(spark, monkeypatch):
     table, batch = spark.range(10), ids_table(spark, [1, 1, 2, None])
     assert values_of(joins.narrow_to_keys(table, batch, "id")) == [1, 2]

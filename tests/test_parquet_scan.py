@@ -61,14 +61,18 @@ def test_only_touched_files_get_tasks_and_large_files_are_split(tmp_path, monkey
     assert [row["id"] for task in tasks for row in task] == list(range(1000, 1951))
 
 
-def test_a_table_without_statistics_is_scanned_within_a_budget(sample, without_statistics, monkeypatch):
+def test_a_table_without_statistics_is_scanned_within_a_budget(
+    sample, without_statistics, monkeypatch
+):
     assert scan_of(without_statistics, "instant").bounds() == measure_bounds(sample, "instant")
     monkeypatch.setattr(parquet, "MAX_PLANNING_SCAN_BYTES", 0)
     with pytest.raises(DefinitionError, match="offsetIndex"):
         scan_of(without_statistics, "instant").bounds()
 
 
-def test_an_offset_index_takes_the_place_of_that_scan(spark, without_statistics, tmp_path, monkeypatch):
+def test_an_offset_index_takes_the_place_of_that_scan(
+    spark, without_statistics, tmp_path, monkeypatch
+):
     monkeypatch.setattr(parquet, "MAX_PLANNING_SCAN_BYTES", 0)
     table = spark.read.parquet(without_statistics)
     index = build_offset_index(table, "instant", str(tmp_path / "index"))

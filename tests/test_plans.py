@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import ids_table, rows_of, table_of, values_of
+from tests.support import ids_table, rows_of, table_of
 from tidemark import Bounds, DefinitionError
 from tidemark.functions.offsets import to_position
 from tidemark.offsets.axes import axis_of
@@ -19,6 +19,10 @@ LONG_MAX = 2**63 - 1
 NINES = "9" * 17 + "." + "9" * 21
 
 
+def times_on(day, *clock_times):
+    return [f"{day} {time}" for time in clock_times]
+
+
 @pytest.mark.parametrize(
     ("data_type", "texts", "step", "start"),
     [
@@ -29,7 +33,7 @@ NINES = "9" * 17 + "." + "9" * 21
         ("bigint", [str(-LONG_MAX - 1), "0", str(LONG_MAX)], str(2**62), None),
         ("bigint", ["1", "2"], "9" * 30, None),
         ("decimal(22,21)", ["1", "1.25", "1.250000000000000000001", "-0.5"], "0.25", None),
-        ("decimal(38,21)", ["0.000000000000000000001", "1" + "0" * 16, NINES], "1" + "0" * 16, None),
+        ("decimal(38,21)", ["0.000000000000000000001", str(10**16), NINES], str(10**16), None),
         ("float", ["1.1", "1.2", "1.3", "2.1"], "0.1", None),
         ("float", ["16777216", "16777218", "16777222"], "0.7", None),
         ("double", ["-0.3", "0.0", "0.30000000000000004", "1.2"], "0.1", None),
@@ -37,11 +41,11 @@ NINES = "9" * 17 + "." + "9" * 21
         ("date", ["2023-01-31", "2023-03-28", "2023-03-29", "2024-01-01"], "P1M", None),
         ("date", ["9999-11-30", "9999-12-31"], "P1M1D", None),
         ("date", ["1969-12-25", "1970-01-09"], "P1W", "1969-12-01"),
-        ("timestamp", ["2025-11-02 04:00:00", "2025-11-02 06:00:00", "2025-11-02 07:00:00.1"], "PT1H", None),
-        ("timestamp_ntz", ["2025-03-09 01:30:00", "2025-03-09 02:30:00", "2025-03-09 04:00:00"], "PT1H", None),
+        ("timestamp", times_on("2025-11-02", "04:00:00", "06:00:00", "07:00:00.1"), "PT1H", None),
+        ("timestamp_ntz", times_on("2025-03-09", "01:30:00", "02:30:00", "04:00:00"), "PT1H", None),
     ],
 )
-def test_a_plan_lists_the_batches_of_a_stream(spark, data_type, texts, step, start):
+def test_a_plan_lists_the_batches_of_a_stream(spark, data_type, texts, step, start, monkeypatch):
     table = table_of(spark, f"offset {data_type}", [(text,) for text in [*texts, None]])
     axis = axis_of(table.schema, "offset")
     positions = [axis.parse(text) for text in texts]
@@ -57,7 +61,13 @@ def test_a_plan_lists_the_batches_of_a_stream(spark, data_type, texts, step, sta
 
     plan = plan_windows(table, "offset", step, start)
     assert dict(plan.dtypes)["lo"] == data_type
-    assert rows_of(plan.withColumns({end: to_position(F.col(end), axis) for end in ("lo", "hi")})) == expected
+    ends = {end: to_position(F.col(end), axis) for end in ("lo", "hi")}
+    assert rows_of(plan.withColumns(ends)) == expected
+
+    if data_type.startswith("decimal"):
+        monkeypatch.setattr("tidemark.plans.windows.MAX_SEARCHED_DECIMAL_WINDOWS", 0)
+        by_division = plan_windows(table, "offset", step, start)
+        assert rows_of(by_division.withColumns(ends)) == expected
 
 
 @pytest.mark.parametrize(

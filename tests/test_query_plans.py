@@ -9,11 +9,8 @@ from tidemark.jobs.catalog import jobs_in
 from tidemark.jobs.payloads import reading, writing
 from tidemark.jobs.planning import offsets, sizing, windows
 
-BATCH_JOBS = {
-    name: job
-    for name, job in jobs_in(copies, fleet, sources, reading, writing, offsets, sizing, windows).items()
-    if not name.startswith("stream_")
-}
+JOBS = jobs_in(copies, fleet, sources, reading, writing, offsets, sizing, windows)
+BATCH_JOBS = {name: job for name, job in JOBS.items() if not name.startswith("stream_")}
 
 
 @pytest.fixture

@@ -44,14 +44,19 @@ def sqlite_path(tmp_path_factory):
         (5, None, None, None),
     ]
     with closing(sqlite3.connect(path)) as connection, connection:
-        connection.execute('CREATE TABLE fees (id INTEGER, "Paid At" TIMESTAMP, day DATE, fee DECIMAL(6,2))')
+        connection.execute(
+            'CREATE TABLE fees (id INTEGER, "Paid At" TIMESTAMP, day DATE, fee DECIMAL(6,2))'
+        )
         connection.executemany("INSERT INTO fees VALUES (?, ?, ?, ?)", rows)
     return str(path)
 
 
 @pytest.mark.parametrize("kind", ["parquet", "duckdb"])
-def test_every_offset_type_copies_its_rows_unchanged(spark, sample, sample_path, duckdb_url, tmp_path, kind):
-    source = {"path": sample_path} if kind == "parquet" else {"url": duckdb_url, "dbtable": "samples"}
+def test_every_offset_type_copies_its_rows_unchanged(
+    spark, sample, sample_path, duckdb_url, tmp_path, kind
+):
+    in_database = {"url": duckdb_url, "dbtable": "samples"}
+    source = {"path": sample_path} if kind == "parquet" else in_database
 
     def check(column):
         copied = copy(open_stream(spark, OFFSETCOLUMN=column, **source), tmp_path / column)
@@ -131,12 +136,15 @@ def test_sqlite_text_and_numbers_are_cut_by_value(spark, sqlite_path, tmp_path):
     )
 
 
-def test_a_query_is_followed_through_any_module_with_a_declared_schema(spark, sqlite_path, tmp_path):
+def test_a_query_is_followed_through_any_module_with_a_declared_schema(
+    spark, sqlite_path, tmp_path
+):
     query = "SELECT id, fee * 3 AS fee FROM fees WHERE id <> 3"
     options = {"url": sqlite_path, "pythonModule": "sqlite3", "query": query, "offsetColumn": "id"}
     fields = "id int, fee decimal(8,2)"
     expected = table_of(spark, fields, [(1, "0.30"), (2, "0.90"), (4, "30.75"), (5, None)])
-    assert rows_of(copy(open_stream(spark, fields, fetchsize="1", **options), tmp_path)) == rows_of(expected)
+    copied = copy(open_stream(spark, fields, fetchsize="1", **options), tmp_path)
+    assert rows_of(copied) == rows_of(expected)
     with pytest.raises(DefinitionError, match="needs a declared schema"):
         open_stream(spark, **options)
 

@@ -46,7 +46,8 @@ def test_a_keyed_table_is_the_same_across_replays_and_compactions(spark, tmp_pat
         table.merge(table_of(spark, fields, rows), number)
         state.update(rows)
         assert sorted(rows_of(table.read()).elements(), key=str) == sorted(state.items(), key=str)
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch_no=3", "batch_no=4"}
+    folders_read = {path.split("/")[-2] for path in table.read().inputFiles()}
+    assert folders_read == {"batch_no=3", "batch_no=4"}
 
 
 def test_a_second_backfill_leaves_the_same_rows(sample, tmp_path):

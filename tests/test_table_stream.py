@@ -65,6 +65,14 @@ def test_gaps_give_empty_batches_and_growth_during_a_run_is_noticed(table):
     assert recorder.batches == {0: [1, 2], 1: [], 2: [8, 10]}
 
 
+def test_a_run_ends_though_the_table_grows_during_every_batch(table):
+    table.append(1)
+    stream = table.stream()
+    batches = stream.catch_up(lambda _, batch: table.append(batch.end + 1), table.checkpoint)
+    assert [batch.end for batch in batches] == [1]
+    assert table.catch_up() == {1: [2]}
+
+
 @pytest.mark.parametrize(("start", "first"), [("earliest", [1, 2, 3]), ("latest", [])])
 def test_a_failed_first_batch_keeps_its_bounds_though_the_table_grew(table, start, first):
     table.append(1, 3)

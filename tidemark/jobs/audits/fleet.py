@@ -41,7 +41,8 @@ def restart_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backlog_per_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that each stream has yet to read, and flag those beyond the source's end."""
-    return measure_backlogs(load(spark, data_dir, "offset_log"), load(spark, data_dir, "source_rows"))
+    log, source = (load(spark, data_dir, table) for table in ("offset_log", "source_rows"))
+    return measure_backlogs(log, source)
 
 
 def stream_backlog_from_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,7 @@ def stream_backlog_from_checkpoints(spark: SparkSession, data_dir: str) -> DataF
 
     def trigger(column: str) -> None:
         source = spark, data_dir, "source_rows", column, ["row_id", column]
-        stream = follow(*source, maxTriggerOffsetRange=SCHEDULED_RANGES[column])
+        stream = follow(*source, step=SCHEDULED_RANGES[column])
         target = BatchFolders(spark, f"{folder}/rows/{column}", stream.schema)
         stream.run_once(target, f"{folder}/checkpoints/{column}")
 

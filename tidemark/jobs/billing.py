@@ -53,11 +53,12 @@ def follow(
     table: str,
     by: str,
     columns: Sequence[str],
+    step: str | None = None,
     **options: object,
 ) -> TableStream:
-    """A stream of some columns of a table, by one of them."""
-    path = table_path(data_dir, table)
-    return TableStream(spark, path=path, offsetColumn=by, columns=",".join(columns), **options)
+    """A stream of some columns of a table, by one of them, in ranges of `step` at most."""
+    source = {"path": table_path(data_dir, table), "columns": ",".join(columns)}
+    return TableStream(spark, offsetColumn=by, maxTriggerOffsetRange=step, **source, **options)
 
 
 def with_run_no(schema: StructType) -> StructType:

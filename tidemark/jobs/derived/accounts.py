@@ -18,9 +18,7 @@ def stream_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the current state of every account by merging its versions, deletions included."""
     state = ["tier", "credit_limit", "display_name", "is_deleted"]
     columns = ["account_id", "version_id", "updated_at", *state]
-    stream = follow(
-        spark, data_dir, "account_versions", "updated_at", columns, maxTriggerOffsetRange=TWO_WEEKS
-    )
+    stream = follow(spark, data_dir, "account_versions", "updated_at", columns, step=TWO_WEEKS)
     folder = new_folder(spark, "current-state")
     accounts = CurrentState(stream, f"{folder}/accounts", "account_id", VERSION_ORDER, "is_deleted")
     stream.catch_up(accounts, f"{folder}/checkpoint")
@@ -28,7 +26,7 @@ def stream_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the period in which each account version was valid, fitting backdated ones into place."""
+    """Keep the period in which each account version was valid, fitting backdated ones in."""
     columns = ["version_id", "account_id", "tier", "credit_limit", "updated_at", "is_deleted"]
     stream = follow(spark, data_dir, "account_versions", "version_id", columns).in_batches(4)
     folder = new_folder(spark, "history")
@@ -51,7 +49,7 @@ def stream_account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_account_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each account's rows into sessions that end after half an hour without a row."""
     columns = ["row_time", "account_id", "amount"]
-    stream = follow(spark, data_dir, "source_rows", "row_time", columns, maxTriggerOffsetRange=WEEK)
+    stream = follow(spark, data_dir, "source_rows", "row_time", columns, step=WEEK)
     folder = new_folder(spark, "sessions")
     sessions = Sessions(stream, f"{folder}/sessions", "account_id", "amount", gap="PT30M")
     stream.catch_up(sessions, f"{folder}/checkpoint")
@@ -62,7 +60,7 @@ def stream_enrich_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add to each streamed row the tier and credit limit that its account had at the row's time."""
     columns = ["row_id", "account_id", "row_time"]
     added = ["version_id", "tier", "credit_limit"]
-    stream = follow(spark, data_dir, "source_rows", "row_time", columns, maxTriggerOffsetRange=WEEK)
+    stream = follow(spark, data_dir, "source_rows", "row_time", columns, step=WEEK)
     folder = new_folder(spark, "enriched")
     enricher = AsOfEnricher(
         stream,

@@ -6,7 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.jobs.billing import WEEK, follow
+from tidemark.jobs.billing import WEEK, follow, load
+from tidemark.operators.joins import find_hot_keys
 from tidemark.sinks.files import BATCH_NO, StreamFolder
 from tidemark.storage import new_folder
 from tidemark.streaming.routing import LateRowRouter
@@ -24,7 +25,7 @@ from tidemark.streaming.table_stream import TableStream
 def stream_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the count and amount of each kind of row per UTC hour."""
     columns = ["row_time", "kind", "amount"]
-    stream = follow(spark, data_dir, "source_rows", "row_time", columns, maxTriggerOffsetRange=WEEK)
+    stream = follow(spark, data_dir, "source_rows", "row_time", columns, step=WEEK)
     totals = totals_per_interval(stream, "PT1H", "kind", "amount")
     totals = totals.withColumnRenamed("interval_start", "hour_start")
     return _keep_aggregate(stream, totals, ["hour_start", "kind"])
@@ -39,7 +40,7 @@ def stream_daily_distinct_accounts(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def stream_route_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow source_rows by id, and set aside rows whose own time is over an hour behind or null."""
+    """Follow source_rows by id, and set aside rows whose time is over an hour behind or null."""
     stream = follow(spark, data_dir, "source_rows", "row_id", ["row_id", "row_time"]).in_batches(8)
     folder = new_folder(spark, "routes")
     router = LateRowRouter(stream, folder, "row_time", tolerance="PT1H")
@@ -62,11 +63,12 @@ def stream_join_two_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each row with the messages sent about it within an hour, from two separate streams."""
     row_columns = ["row_id", "account_id", "row_time"]
     message_columns = ["message_id", "row_id", "created_at"]
-    rows = follow(spark, data_dir, "source_rows", "row_time", row_columns, maxTriggerOffsetRange=WEEK)
+    rows = follow(spark, data_dir, "source_rows", "row_time", row_columns, step=WEEK)
     messages = follow(
-        spark, data_dir, "outbox_messages", "created_at", message_columns, maxTriggerOffsetRange="PT120H"
+        spark, data_dir, "outbox_messages", "created_at", message_columns, step="PT120H"
     )
-    pairs = join_within(rows, messages, "row_id", "PT1H")
+    hot_keys = find_hot_keys(load(spark, data_dir, "outbox_messages"), "row_id")
+    pairs = join_within(rows, messages, "row_id", "PT1H", hot_keys)
     pairs = pairs.select("message_id", "row_id", "account_id", "wait_micros")
     folder = new_folder(spark, "pairs")
     target = StreamFolder(pairs, f"{folder}/pairs")

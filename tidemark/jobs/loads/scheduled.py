@@ -27,11 +27,11 @@ SYNCED_TABLES = {
 
 
 def incremental_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the ledger in three runs of half-year ranges. The second crashes once, adding nothing."""
+    """Load the ledger in three runs of half-year ranges. A crash in the second adds no rows."""
     columns = ["account_id", "posting_date", "book", "amount"]
     ledger = spark, data_dir, "daily_postings", "posting_date", columns
     runs = [
-        follow(*ledger, maxTriggerOffsetRange="P6M", where=committed_by(moment))
+        follow(*ledger, step="P6M", where=committed_by(moment))
         for moment in LEDGER_RUNS
     ]
     folder = new_folder(spark, "ledger")
@@ -47,7 +47,7 @@ def incremental_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_many_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sync three tables as of mid-March and then twice as they are, counting what each pass adds."""
+    """Sync three tables as of mid-March, then twice as they are, counting what each pass adds."""
     root = new_folder(spark, "sync")
     tables = [
         {"name": table, "path": table_path(data_dir, table), "offsetColumn": column}

@@ -42,9 +42,7 @@ TYPED_FIELDS = ("qty", "paid", "label", "due", "tags")
 def stream_json_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load payloads a week at a time until a batch holds a bad one, and give what was loaded."""
     columns = ["message_id", "created_at", "payload"]
-    stream = follow(
-        spark, data_dir, "outbox_messages", "created_at", columns, maxTriggerOffsetRange=WEEK
-    )
+    stream = follow(spark, data_dir, "outbox_messages", "created_at", columns, step=WEEK)
     folder = new_folder(spark, "messages")
     loader = RecordLoader(stream, folder, "message_id", "payload", MESSAGE, strict=True)
     try:
@@ -67,7 +65,8 @@ def stream_json_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame
 
 def json_field_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List, field by field, how the payloads that are objects break the message's record type."""
-    return list_violations(load(spark, data_dir, "outbox_messages"), "message_id", "payload", MESSAGE)
+    messages = load(spark, data_dir, "outbox_messages")
+    return list_violations(messages, "message_id", "payload", MESSAGE)
 
 
 def json_tree_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +84,6 @@ def json_tree_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_path_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count every path and kind of value in the payloads, to see their real schema and its drift."""
+    """Count every path and kind of value in the payloads, to see their real schema drift."""
     census = take_path_census(load(spark, data_dir, "outbox_messages"), "message_id", "payload")
     return census.withColumnsRenamed({"n_rows": "n_messages", "first": "first_message_id"})

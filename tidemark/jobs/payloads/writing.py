@@ -32,10 +32,12 @@ def json_write_pretty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each account version as an indented JSON document for people to read."""
     state = F.struct("tier", "credit_limit", "display_name").alias("state")
     document = json_text(F.struct("version_id", "account_id", "is_deleted", state), pretty=True)
-    return load(spark, data_dir, "account_versions").select("version_id", document.alias("json_text"))
+    versions = load(spark, data_dir, "account_versions")
+    return versions.select("version_id", document.alias("json_text"))
 
 
 def json_convert_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert each source row to the export record, or say why that record cannot hold it."""
     rows = load(spark, data_dir, "source_rows")
-    return with_converted_record(rows, EXPORT_RECORD, EXPORT_SOURCES).select("row_id", RECORD, ERROR)
+    converted = with_converted_record(rows, EXPORT_RECORD, EXPORT_SOURCES)
+    return converted.select("row_id", RECORD, ERROR)

@@ -32,7 +32,8 @@ def offset_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_offset_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the charges of one week again, asking the source for no other rows or columns."""
     week = bounds.read_range(load(spark, data_dir, "source_rows"), "row_time", *SECOND_WEEK)
-    return week.where(F.col("kind") == "charge").select("row_id", "row_time", "account_id", "amount")
+    charges = week.where(F.col("kind") == "charge")
+    return charges.select("row_id", "row_time", "account_id", "amount")
 
 
 def typed_range_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +42,7 @@ def typed_range_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def offsets_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spell each row's offsets as a checkpoint would, and read back those that could lose digits."""
+    """Spell each row's offsets as a checkpoint would, and read back those that can lose digits."""
     rows = load(spark, data_dir, "source_rows")
     columns = {
         "id": "row_id",

@@ -20,7 +20,7 @@ def window_plan_small_integers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_plan_floating(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plan source_rows by its float and double meters, with the rounding that a stream would have."""
+    """Plan source_rows by its float and double meters, rounding as a stream would."""
     steps = {"score_double": "0.1", "score_float": "0.1"}
     return plan_windows_of_columns(load(spark, data_dir, "source_rows"), steps, "double")
 

@@ -34,8 +34,8 @@ def stream_growing_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start at the newest time in mid-March, skip the history, and deliver what arrives above it."""
-    options = {"startingOffset": "latest", "maxTriggerOffsetRange": WEEK}
+    """Start at mid-March's newest time, skip the history, and deliver what arrives above it."""
+    options = {"startingOffset": "latest", "step": WEEK}
     return _copy_in_runs(_by_time(spark, data_dir, (MID_MARCH, None), **options)).drop("run_no")
 
 
@@ -65,7 +65,7 @@ def stream_with_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_growing_table_ranged(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the weekly batches of a growing table. Each run counts on from where the last ended."""
-    runs = _by_time(spark, data_dir, POLLS, maxTriggerOffsetRange=WEEK)
+    runs = _by_time(spark, data_dir, POLLS, step=WEEK)
     folder = new_folder(spark, "backtest")
     target = BatchFolders(spark, f"{folder}/rows", runs[0].schema)
     delivered = []

@@ -64,7 +64,7 @@ def stream_from_numeric_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_once_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take just the first range of each numeric column, with checksums of what was delivered."""
-    options = {column: {"maxTriggerOffsetRange": step} for column, step in NUMERIC_RANGES.items()}
+    options = {column: {"step": step} for column, step in NUMERIC_RANGES.items()}
     return _checksums_per_column(spark, data_dir, options, run_once)
 
 
@@ -91,7 +91,7 @@ def stream_declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_from_timestamp_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up on source_rows from March 12 on, a week per batch."""
-    options = {"startingOffset": "2025-03-12 00:00:00", "maxTriggerOffsetRange": WEEK}
+    options = {"startingOffset": "2025-03-12 00:00:00", "step": WEEK}
     columns = ["row_id", "row_time", "amount"]
     return _copy_batches(follow(spark, data_dir, "source_rows", "row_time", columns, **options))
 
@@ -100,14 +100,14 @@ def stream_drain_by_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up on the keyless ledger, three calendar months per batch, keeping repeated rows."""
     columns = ["account_id", "posting_date", "book", "amount"]
     return _copy_batches(
-        follow(spark, data_dir, "daily_postings", "posting_date", columns, maxTriggerOffsetRange="P3M")
+        follow(spark, data_dir, "daily_postings", "posting_date", columns, step="P3M")
     )
 
 
 def stream_local_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up on events by a timestamp without time zone, a week of clock time per batch."""
     columns = ["event_id", "ts", "event_type"]
-    return _copy_batches(follow(spark, data_dir, "events", "ts", columns, maxTriggerOffsetRange=WEEK))
+    return _copy_batches(follow(spark, data_dir, "events", "ts", columns, step=WEEK))
 
 
 def stream_query_relation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +126,7 @@ def stream_query_relation(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_drain_in_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand source_rows to a sink, two days per batch, and list every batch, even if empty."""
     columns = ["row_id", "row_time", "amount"]
-    stream = follow(spark, data_dir, "source_rows", "row_time", columns, maxTriggerOffsetRange="PT48H")
+    stream = follow(spark, data_dir, "source_rows", "row_time", columns, step="PT48H")
     folder = new_folder(spark, "drain")
     target = BatchFolders(spark, f"{folder}/rows", stream.schema)
     ends = [(batch.number, batch.end) for batch in stream.catch_up(target, f"{folder}/checkpoint")]
@@ -153,7 +153,7 @@ def _copy_batches(stream: TableStream) -> DataFrame:
 
 def _first_range(spark: SparkSession, data_dir: str, column: str, step: str) -> DataFrame:
     columns = ["row_id", column, "account_id", "amount"]
-    stream = follow(spark, data_dir, "source_rows", column, columns, maxTriggerOffsetRange=step)
+    stream = follow(spark, data_dir, "source_rows", column, columns, step=step)
     return _copy_frame(stream.frame(), "json", run_once)
 
 

@@ -73,7 +73,7 @@ class Cursor:
         if self._bounds is None:
             return None
         reach = self.pace.reach(self.axis, self._bounds)
-        return self._first(self._bounds, reach) if self.last is None else self._after(self.last, reach)
+        return self._after(self.last, reach) if self.last else self._first(self._bounds, reach)
 
     def _first(self, bounds: Bounds, reach: Position) -> Batch | None:
         start = self.pace.start
@@ -83,7 +83,8 @@ class Cursor:
         if start in (EARLIEST, LATEST):
             origin, floor = bounds.oldest, None
         else:
-            origin, floor = start, self.axis.just_below(start) if self.pace.start_included else start
+            origin = start
+            floor = self.axis.just_below(start) if self.pace.start_included else start
         if not self._lies_above(reach, floor):
             return None
         return Batch(0, OffsetRange(floor, self._end_from(origin, reach)), floor=floor)

@@ -13,6 +13,14 @@ from tidemark.operators.ordered import Last, fold_preceding
 # For rows of a few fixed-width columns: some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
 
+HOT_KEY_SHARE = 0.02
+
+
+def find_hot_keys(rows: DataFrame, key: str) -> list:
+    """Every key with over `HOT_KEY_SHARE` of the rows, and maybe others: 50 keys at most."""
+    keys = rows.select(named(key).alias("key")).dropna()
+    return keys.freqItems(["key"], HOT_KEY_SHARE).first()[0]
+
 
 def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
     """Ask for a broadcast of narrow rows if their known number allows; else the join shuffles."""
@@ -55,7 +63,8 @@ def join_as_of(
         *(named(name).alias(tie) for name, tie in zip(tie_breakers, ties)),
         F.struct(*map(named, versions.columns)).alias("_version"),
     )
-    timeline = rows.withColumn("_is_row", F.lit(True)).unionByName(changes, allowMissingColumns=True)
+    marked = rows.withColumn("_is_row", F.lit(True))
+    timeline = marked.unionByName(changes, allowMissingColumns=True)
     merged = fold_preceding(
         timeline, [key, time, "_is_row", *ties], {"_nearest": Last(F.col("_version"))}
     )

@@ -27,11 +27,13 @@ _MARK = "_mark"
 def find_missed_rows(
     rows: DataFrame, key: str, offset: str, committed: str, interval: str
 ) -> DataFrame:
-    """The rows that no poll reads, with `first_poll`, the `committed_end` then, and the `reason`."""
+    """The rows that no poll reads, with `first_poll`, its `committed_end`, and the `reason`."""
     micros = duration_micros(interval)
     polled = rows.withColumn(_POLL, _first_poll(committed, micros))
     time, mark = named(offset), F.col(_MARK)
-    reason = F.when(time.isNull(), "null_offset").when(time == mark, "tie").when(time < mark, "below")
+    reason = (
+        F.when(time.isNull(), "null_offset").when(time == mark, "tie").when(time < mark, "below")
+    )
     return (
         _with_mark(polled, time)
         .select(

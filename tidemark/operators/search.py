@@ -15,7 +15,7 @@ from tidemark.functions.json_write import LOSSLESS_JSON, json_text
 
 @dataclass(frozen=True)
 class SortedValues:
-    """Values of any ordered type, held as JSON so that they return to Spark exactly as they left."""
+    """Values of any ordered type, held as JSON so that they return to Spark unchanged."""
 
     texts: Sequence[str]
     data_type: DataType

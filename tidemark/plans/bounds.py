@@ -14,7 +14,7 @@ from tidemark.offsets.ranges import Bounds, OffsetRange
 
 
 def offset_bounds(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row with `<column>_min` and `<column>_max` of each column's usable values, in one scan."""
+    """One row with `<column>_min` and `<column>_max` of each column's usable values."""
     extremes = []
     for column in columns:
         offset = usable(named(column), axis_of(rows.schema, column))
@@ -76,7 +76,8 @@ def count_in_ranges(rows: DataFrame, ends: Mapping[str, tuple[str, str]]) -> Dat
             "n_up_to": OffsetRange.parse(axis, None, high),
         }
         counts = [
-            F.count_if(in_range(offset, axis, wanted)).alias(name) for name, wanted in ranges.items()
+            F.count_if(in_range(offset, axis, wanted)).alias(name)
+            for name, wanted in ranges.items()
         ]
         unreadable = F.count_if(~is_usable(offset, axis)).alias("n_unreadable")
         summaries.append(F.struct(F.lit(column).alias("offset_column"), *counts, unreadable))

@@ -150,7 +150,7 @@ def plan_windows(rows: DataFrame, column: str, step: str, start: str | None = No
 
 
 def plan_equal_windows(rows: DataFrame, column: str, windows: int) -> DataFrame:
-    """The plan of an integer column under the narrowest range that needs so many windows at most."""
+    """The plan of an integer column by the narrowest range that gives so many windows at most."""
     bounds = measure_bounds(rows, column)
     step = range_for_batches(bounds, windows)
     return _plan(rows, column, window_grid(axis_of(rows.schema, column), bounds, step))

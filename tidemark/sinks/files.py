@@ -94,4 +94,4 @@ class BatchFolders:
         if not paths:
             return empty_table(self._spark, self._schema)
         reader = self._spark.read.format(self._format).schema(self._schema)
-        return reader.options(basePath=self._folder.uri, **_format_options(self._format)).load(paths)
+        return reader.load(paths, basePath=self._folder.uri, **_format_options(self._format))

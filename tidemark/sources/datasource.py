@@ -79,7 +79,9 @@ class CursorReader(DataSourceStreamReader):
 class RowsReader(CursorReader):
     """Reads each batch's range on the executors, as Arrow batches."""
 
-    def __init__(self, options: StreamOptions, schema: StructType, scan: ParquetScan | DatabaseScan):
+    def __init__(
+        self, options: StreamOptions, schema: StructType, scan: ParquetScan | DatabaseScan
+    ):
         super().__init__(options, schema, scan.bounds)
         self._scan = scan
 

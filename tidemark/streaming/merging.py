@@ -28,7 +28,9 @@ class CurrentState:
     Deleting versions are stored but not shown, so an older one that arrives later cannot win.
     """
 
-    def __init__(self, stream: TableStream, path: str, key: str, order: Sequence[str], deleted: str):
+    def __init__(
+        self, stream: TableStream, path: str, key: str, order: Sequence[str], deleted: str
+    ):
         self._table = KeyedTable(stream.spark, path, stream.schema, [key], order)
         self._key = key
         self._order = order

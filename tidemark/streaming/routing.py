@@ -52,7 +52,7 @@ class LateRowRouter:
 
 
 class RecordLoader:
-    """Decodes a JSON `payload` into the columns of `record` and appends them, by `key`, to `loaded`.
+    """Decodes a JSON `payload` into the columns of `record`, and appends them by `key` to `loaded`.
 
     Rows that do not fit go to `quarantine` whole, with their `error`. A `strict` loader instead
     stops the stream at the first batch that holds one, and writes nothing of that batch.
@@ -120,14 +120,22 @@ class AsOfEnricher:
         self._key = key
         self._time = time
         self._version_order = version_order
+        self._time_axis = stream.axis if time == stream.column else None
         in_force = F.col("_in_force")
         is_live = ~in_force[deleted].eqNullSafe(True)
         self._added = {name: F.when(is_live, in_force[name]) for name in columns}
 
     def __call__(self, rows: DataFrame, batch: Batch) -> None:
-        key, versions = self._key, self._versions
-        with cached(rows):
-            if not is_small(versions):
-                versions = narrow_to_keys(versions, rows, key)
-            joined = join_as_of(rows, versions, key, self._time, self._version_order, "_in_force")
+        with cached(rows), cached(self._versions_for(rows, batch)) as versions:
+            joined = join_as_of(
+                rows, versions, self._key, self._time, self._version_order, "_in_force"
+            )
             self.enriched(joined.withColumns(self._added).drop("_in_force"), batch)
+
+    def _versions_for(self, rows: DataFrame, batch: Batch) -> DataFrame:
+        """Versions of other keys, and those after the batch's end, need not be sorted."""
+        versions = self._versions
+        if self._time_axis is not None:
+            end = offset_literal(batch.end, self._time_axis)
+            versions = versions.where(named(self._version_order[0]) <= end)
+        return versions if is_small(versions) else narrow_to_keys(versions, rows, self._key)

@@ -19,6 +19,11 @@ def spark(tmp_path_factory):
         # Small tables never repay the JVM's optimizing compiler or numpy's thread pools.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.executorEnv.OPENBLAS_NUM_THREADS": "1",
+        # Spark's default starts several processes for each checkpoint file on a local disk.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing"
+            ".FileSystemBasedCheckpointFileManager"
+        ),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),

@@ -96,6 +96,17 @@ def test_lost_rows_stop_the_stream_until_they_are_back(table):
     assert table.catch_up() == {1: [4]}
 
 
+def test_a_failed_batch_is_not_replayed_while_its_rows_are_gone(table):
+    table.append(1, 2, 3)
+    with pytest.raises(DrillFailure):
+        table.stream().catch_up(failing(Recorder(), lambda _: True), table.checkpoint)
+    table.replace(1)
+    with pytest.raises(DataLossError, match="newest offset 1 is below the logged end 3"):
+        table.catch_up()
+    table.append(2, 3)
+    assert table.catch_up() == {0: [1, 2, 3]}
+
+
 def test_a_checkpoint_serves_one_column_only(spark, sample_path, tmp_path):
     TableStream(spark, path=sample_path, offsetColumn="id").run_once(Recorder(), str(tmp_path))
     with pytest.raises(DefinitionError, match="cannot go on by day"):
@@ -156,7 +167,8 @@ def test_a_sync_copies_nothing_while_any_definition_is_faulty(spark, sample_path
         {"name": "text", "path": sample_path, "offsetColumn": "label"},
         {"name": "../outside", "path": sample_path, "offsetColumn": "id"},
         {"name": "gone", "path": str(tmp_path / "absent"), "offsetColumn": "id"},
+        {"name": "doubled", "path": sample_path, "offsetColumn": "id", "lookback": 1},
     ]
-    with pytest.raises(DefinitionError, match=r"(?s)text: .*outside.*gone: "):
+    with pytest.raises(DefinitionError, match=r"(?s)text: .*outside.*gone: .*doubled: "):
         sync_tables(spark, definitions, str(tmp_path))
     assert list(tmp_path.iterdir()) == []

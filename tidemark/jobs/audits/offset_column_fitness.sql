@@ -36,13 +36,19 @@ WITH ranked (offset_column, visible_at, place) AS (
            if(row_date IS NOT NULL, dense_rank() OVER (ORDER BY row_date), NULL)
     FROM source_rows
 ),
-marked AS (
-    SELECT offset_column, place, count(place) OVER (PARTITION BY offset_column, place) AS ties,
-           max(place) OVER (
+marks AS (
+    SELECT offset_column, visible_at,
+           max(max(place)) OVER (
                PARTITION BY offset_column ORDER BY visible_at
-               RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
            ) AS mark
     FROM ranked
+    GROUP BY offset_column, visible_at
+),
+marked AS (
+    SELECT offset_column, place, mark,
+           count(place) OVER (PARTITION BY offset_column, place) AS ties
+    FROM ranked JOIN marks USING (offset_column, visible_at)
 )
 SELECT offset_column, count(marked.offset_column) - count(place) AS n_null,
        count(DISTINCT place) AS n_distinct, coalesce(max(ties), 0) AS largest_tie,

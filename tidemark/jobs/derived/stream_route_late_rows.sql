@@ -12,12 +12,19 @@ batches AS (
     SELECT batch_no + 1, hi, least(hi + step, newest)
     FROM batches, bounds
     WHERE hi < newest
+),
+numbered AS (
+    SELECT row_id, row_time, batch_no FROM source_rows ASOF JOIN batches ON row_id <= hi
+),
+thresholds AS (
+    SELECT batches.batch_no, max(row_time) - INTERVAL 1 HOUR AS threshold
+    FROM batches JOIN numbered ON numbered.batch_no < batches.batch_no
+    GROUP BY batches.batch_no
 )
 SELECT row_id, batch_no,
        CASE
            WHEN row_time IS NULL THEN 'no_time'
-           WHEN row_time < max(row_time) OVER earlier_batches - INTERVAL 1 HOUR THEN 'late'
+           WHEN row_time < threshold THEN 'late'
            ELSE 'on_time'
        END AS route
-FROM source_rows ASOF JOIN batches ON row_id <= hi
-WINDOW earlier_batches AS (ORDER BY batch_no RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+FROM numbered LEFT JOIN thresholds USING (batch_no)

@@ -60,7 +60,13 @@ class Cursor:
         self._has_history = True
 
     def deliver(self, batch: Batch) -> None:
-        """Move past a batch that is being read now."""
+        """Move past a batch that is being read now.
+
+        One that an earlier run logged is checked first: committing it short would lose its rows.
+        """
+        if self._bounds is None:
+            self._bounds = self._measure()
+            self._require_no_loss(batch.end, "logged")
         self.resume(batch)
         self._owes_lookback = False
 
@@ -69,7 +75,7 @@ class Cursor:
         if self.last is None or self.pace.outruns(self.axis, self.last.end, self._bounds):
             self._bounds = self._measure()
         if self.last is not None:
-            self._require_no_loss(self.last.end)
+            self._require_no_loss(self.last.end, "committed")
         if self._bounds is None:
             return None
         reach = self.pace.reach(self.axis, self._bounds)
@@ -111,14 +117,14 @@ class Cursor:
             return self.axis.holds(position)
         return self.axis.rounded(position) > self.axis.rounded(bound)
 
-    def _require_no_loss(self, end: Position) -> None:
-        committed = self.axis.format(end)
+    def _require_no_loss(self, end: Position, state: str) -> None:
+        text = self.axis.format(end)
         if self._bounds is None:
             raise DataLossError(
-                f"no offset is left in the source, but the stream has committed up to {committed}"
+                f"no offset is left in the source, but the stream has {state} up to {text}"
             )
         if self._lies_above(end, self._bounds.newest):
             raise DataLossError(
                 f"the source's newest offset {self.axis.format(self._bounds.newest)} "
-                f"is below the committed end {committed}"
+                f"is below the {state} end {text}"
             )

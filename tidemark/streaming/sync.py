@@ -68,6 +68,7 @@ def _checked_streams(
             continue
         try:
             streams[name] = TableStream(spark, **options)
+            streams[name].require_each_row_once()
         except (DefinitionError, AnalysisException) as fault:
             faults.append(f"{name}: {fault}")
     if faults:

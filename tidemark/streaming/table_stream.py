@@ -136,7 +136,7 @@ class TableStream:
         return span
 
     def require_each_row_once(self) -> None:
-        """Refuse a look-back, for sinks that would count the repeated rows twice."""
+        """Refuse a look-back, for sinks that would count or append the repeated rows twice."""
         if self.pace.lookback is not None:
             raise DefinitionError(f"this sink cannot follow a stream with a {LOOKBACK}")
 

@@ -105,7 +105,7 @@ def test_a_session_outlasts_empty_batches_and_a_pause_of_exactly_the_gap(spark,
     ]
 
 
-def test_lateness_is_judged_by_earlier_batches_only(spark, tmp_path):
+def test_lateness_depends_on_earlier_batches_only(spark, tmp_path):
     rows = [(1, None), (4, 100), (5, 0), (8, 90), (9, 89)]
     stream = stream_of(spark, "id int, moment int", rows, 2)
     router = deliver_each_batch_twice(stream, LateRowRouter(stream, str(tmp_path), "moment", "10"))

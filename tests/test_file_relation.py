@@ -6,9 +6,9 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.support import SAMPLE_OFFSETS, ids_table, values_of
-from tidemark import Bounds, DefinitionError, OffsetRange, TableStream
+from tidemark import Bounds, DefinitionError, OffsetRange, StreamFolder, TableStream, catch_up
 from tidemark.plans.bounds import measure_all_bounds
-from tidemark.sources import relations
+from tidemark.sources import offset_index, relations
 
 
 @pytest.fixture
@@ -58,6 +58,31 @@ def test_a_poll_reads_only_new_and_rewritten_files(spark, folder, opened):
     assert opened == [[1, 2], [], [3, 9], [3, 4], []]
 
 
+def test_a_resumed_stream_measures_no_history_but_can_still_read_it(spark, folder, opened):
+    for name, ids in {"a": (1, 2), "b": (3, 6), "c": (7, 8)}.items():
+        write_ids(folder / name, *ids)
+    stream = TableStream(spark, path=folder, offsetColumn="id")
+    assert stream.bounds(passed=5).newest == stream.bounds(passed=7).newest == 8
+    assert opened == [[6, 7, 8], []]
+    assert values_of(stream.read(OffsetRange(5, 7))) == [6, 7]
+    assert values_of(stream.read(OffsetRange(1, 5))) == [2, 3]
+    assert stream.bounds() == Bounds(1, 8)
+    assert TableStream(spark, path=folder, offsetColumn="id").bounds(passed=9).newest == 8
+
+
+def test_a_large_table_is_indexed_before_it_becomes_a_frame(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(offset_index, "MAX_PLANNING_SCAN_BYTES", 0)
+    write_ids(folder / "a", 1, 2)
+    index = offset_index.parquet_frame_options(spark, str(folder), "id")["offsetIndex"]
+    assert spark.read.parquet(index).select("oldest", "newest").collect() == [("1", "2")]
+
+    frame = TableStream(spark, path=folder, offsetColumn="id").frame()
+    write_ids(folder / "later", 3)
+    target = StreamFolder(frame, str(tmp_path / "copy"))
+    catch_up(target.writer(str(tmp_path / "checkpoint")))
+    assert values_of(target.read()) == [1, 2, 3]
+
+
 def test_a_file_counts_when_it_appears_even_if_it_was_written_long_before(spark, folder):
     write_ids(folder / "_unfinished", 5)
     write_ids(folder / "a", 1)

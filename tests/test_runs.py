@@ -4,6 +4,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from tests.support import assert_equals_sql
+from tidemark.jobs.catalog import expected_sql
+from tidemark.jobs.derived.activity import stream_hourly_totals
 from tidemark.streaming import runs
 
 SLOW = "terminated with exception: Python worker failed to connect back."
@@ -41,3 +44,9 @@ def test_state_partitions_and_store_follow_the_size_of_the_source(spark):
     assert chosen(100 << 40) == (4000, True)
     assert chosen(100 << 30) == (400, True)
     assert chosen(1) == (spark.sparkContext.defaultParallelism, False)
+
+
+def test_state_on_disk_gives_the_same_totals(spark, billing_dir, monkeypatch):
+    monkeypatch.setattr(runs, "SOURCE_BYTES_PER_STATE_PARTITION", 1)
+    totals = stream_hourly_totals(spark, billing_dir).toArrow()
+    assert_equals_sql(totals, expected_sql(stream_hourly_totals), billing_dir)

@@ -1,4 +1,4 @@
-"""How safe the billing tables are to follow, judged by when their rows really committed."""
+"""How safe the billing tables are to follow, going by when their rows really committed."""
 
 from __future__ import annotations
 

@@ -14,7 +14,8 @@ from tidemark.jobs.billing import OFFSET_COLUMNS, WEEK, follow, table_path
 from tidemark.session import side_by_side
 from tidemark.sinks.files import BATCH_NO, BatchFolders, StreamFolder
 from tidemark.sources.datasource import register
-from tidemark.storage import Folder, new_folder
+from tidemark.sources.offset_index import parquet_frame_options
+from tidemark.storage import new_folder
 from tidemark.streaming.runs import catch_up, run_once
 from tidemark.streaming.table_stream import TableStream
 
@@ -43,11 +44,8 @@ Run = Callable[[DataStreamWriter], None]
 def stream_table_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy all of source_rows to a JSON folder by its id, and read the copy back without loss."""
     register(spark)
-    frame = (
-        spark.readStream.format("tidemark")
-        .option("offsetColumn", "row_id")
-        .load(Folder(spark, table_path(data_dir, "source_rows")).uri)
-    )
+    options = parquet_frame_options(spark, table_path(data_dir, "source_rows"), "row_id")
+    frame = spark.readStream.format("tidemark").options(**options).load()
     return _copy_frame(frame, "json", catch_up)
 
 

@@ -50,7 +50,10 @@ def _numbered_by_ends(values: DataFrame, probes: DataFrame) -> tuple[DataFrame,
 
     With too many ends to broadcast, the values stay as they are and each distinct one is shuffled.
     """
-    ends = probes.select("value").distinct().limit(MAX_SHARED_ENDS + 1)
+    ends = probes.select("value").distinct()
+    # The probes are stored, so counting them is cheap and mostly settles it.
+    if probes.count() > MAX_SHARED_ENDS and ends.count() > MAX_SHARED_ENDS:
+        return values, probes
     rank = F.row_number().over(Window.orderBy("value")) - 1
     blocks = materialize(
         ends.withColumn("_block", whole_quotient(rank, ENDS_PER_BLOCK))
@@ -59,8 +62,6 @@ def _numbered_by_ends(values: DataFrame, probes: DataFrame) -> tuple[DataFrame,
         "range-blocks",
     )
     last_ends = SortedValues.collect(blocks.select(F.array_max("_ends").alias("last")))
-    if len(last_ends) * ENDS_PER_BLOCK > MAX_SHARED_ENDS:
-        return values, probes
 
     def numbered(rows: DataFrame) -> DataFrame:
         value = F.col("value")

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.basics import named
 from tidemark.functions.offset_text import format_offset
 from tidemark.functions.offsets import usable
 from tidemark.offsets.axes import axis_of
+from tidemark.sources.options import NUM_PARTITIONS, OFFSET_COLUMN, OFFSET_INDEX, PATH
+from tidemark.sources.parquet import MAX_PLANNING_SCAN_BYTES
+from tidemark.storage import Folder, new_folder
 
 
 def modification_time() -> Column:
@@ -34,3 +37,18 @@ def build_offset_index(table: DataFrame, column: str, path: str) -> str:
     """
     measure_files(table, column).write.parquet(path)
     return path
+
+
+def parquet_frame_options(
+    spark: SparkSession, path: str, column: str, index: str | None = None
+) -> dict[str, str]:
+    """The options with which the `tidemark` format follows a Parquet table on this cluster.
+
+    A large table that has no `index` yet gets one, so that planning opens none of its files.
+    """
+    table = Folder(spark, path)
+    if index is None and table.size() > MAX_PLANNING_SCAN_BYTES:
+        index = build_offset_index(spark.read.parquet(path), column, new_folder(spark, "index"))
+    cores = str(spark.sparkContext.defaultParallelism)
+    options = {PATH: table.uri, OFFSET_COLUMN: column, NUM_PARTITIONS: cores}
+    return {**options, OFFSET_INDEX: index} if index else options

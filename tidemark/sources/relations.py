@@ -64,36 +64,41 @@ class SparkRelation(Relation):
     def bounds(self, passed: Position | None = None) -> Bounds | None:
         """A stream under way filters on its position, so the scan skips the table's history."""
         self.refresh()
-        if passed is not None:
-            is_recent = named(self._column) >= offset_literal(passed, self._axis)
-            if recent := measure_bounds(self._rows.where(is_recent), self._column):
-                return recent
-        return measure_bounds(self._rows, self._column)
+        found = measure_bounds(self._rows_from(passed), self._column)
+        return found if found or passed is None else self.bounds()
 
     def read(self, wanted: OffsetRange) -> DataFrame:
         return rows_in_range(self._rows, self._column, wanted)
 
+    def _rows_from(self, floor: Position | None) -> DataFrame:
+        if floor is None:
+            return self._rows
+        return self._rows.where(named(self._column) >= offset_literal(floor, self._axis))
+
 
 class FileRelation(SparkRelation):
     """A folder of files, each of which the cluster measures once.
 
     A filter on the offset alone would open every file for every batch. With one pair of bounds per
     file, a poll opens only those written since the last, and a batch only those in its range.
+    A stream that resumes measures from its position on, so that statistics can skip the history.
     """
 
     def __init__(self, options: StreamOptions, load: Callable[[], DataFrame]):
         super().__init__(options, load)
         self._files: dict[str, Bounds | None] = {}
+        self._floor: Position | None = None
         self._last_modified = 0
 
     def refresh(self) -> None:
         super().refresh()
         # A listing spells a local file as file:///name, a scan as file:/name.
         listed = {path.replace(":///", ":/", 1) for path in self._rows.inputFiles()}
-        unmeasured = self._rows
+        unmeasured = self._rows_from(self._floor)
         if self._files:
             is_rewritten = modification_time() > self._last_modified
             unmeasured = unmeasured.where(_is_among(listed - self._files.keys()) | is_rewritten)
+        # One row per file, so no more than the listing that Spark itself holds here.
         measured = measure_files(unmeasured, self._column).collect()
         self._files = {path: self._files.get(path) for path in listed}
         for file in measured:
@@ -101,13 +106,21 @@ class FileRelation(SparkRelation):
             self._last_modified = max(self._last_modified, file.modified)
 
     def bounds(self, passed: Position | None = None) -> Bounds | None:
+        if not self._is_measured_from(passed):
+            self._files, self._floor = {}, passed
         self.refresh()
-        return Bounds.around(self._files.values())
+        found = Bounds.around(self._files.values())
+        return found if found or self._floor is None else self.bounds()
 
     def read(self, wanted: OffsetRange) -> DataFrame:
         rows = super().read(wanted)
         touched = wanted.touched(self._axis, self._files)
-        return rows.where(_is_among(touched)) if len(touched) < len(self._files) else rows
+        can_skip = self._is_measured_from(wanted.low) and len(touched) < len(self._files)
+        return rows.where(_is_among(touched)) if can_skip else rows
+
+    def _is_measured_from(self, position: Position | None) -> bool:
+        reaches_down = self._floor is None or (position is not None and position >= self._floor)
+        return bool(self._files) and reaches_down
 
 
 class JdbcRelation(Relation):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import astuple
 
@@ -18,7 +19,7 @@ from tidemark.offsets.ranges import Batch, Bounds, OffsetRange, decode_offset
 from tidemark.plans.bounds import range_for_batches
 from tidemark.sources import datasource
 from tidemark.sources.dialects import dialect_for
-from tidemark.sources.offset_index import build_offset_index
+from tidemark.sources.offset_index import parquet_frame_options
 from tidemark.sources.options import (
     LOOKBACK,
     NUM_PARTITIONS,
@@ -28,12 +29,13 @@ from tidemark.sources.options import (
     RANGE,
     StreamOptions,
 )
-from tidemark.sources.parquet import MAX_PLANNING_SCAN_BYTES
 from tidemark.sources.relations import Relation, SparkRelation, open_relation
-from tidemark.storage import Folder, new_folder
+from tidemark.storage import Folder
 from tidemark.streaming import runs
 from tidemark.streaming.checkpoints import Checkpoint
 
+logger = logging.getLogger(__name__)
+
 # Called once per batch, in order, and again with the same batch if that was not committed.
 Sink = Callable[[DataFrame, Batch], None]
 
@@ -145,15 +147,9 @@ class TableStream:
         return decode_offset(self.column, self.axis, entry) if entry else None
 
     def _parquet_options(self) -> dict[str, str]:
-        """A large table is measured by the cluster once, so that planning opens no file of it."""
-        path = self.options.get(PATH)
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        tasks = self.options.get(NUM_PARTITIONS, cores)
-        options = {PATH: Folder(self.spark, path).uri, NUM_PARTITIONS: tasks}
-        if self.options.get(OFFSET_INDEX) is None and self.size() > MAX_PLANNING_SCAN_BYTES:
-            table, folder = self.spark.read.parquet(path), new_folder(self.spark, "offset-index")
-            options[OFFSET_INDEX] = build_offset_index(table, self.column, folder)
-        return options
+        given = self.options.get
+        options = parquet_frame_options(self.spark, given(PATH), self.column, given(OFFSET_INDEX))
+        return {**options, NUM_PARTITIONS: given(NUM_PARTITIONS, options[NUM_PARTITIONS])}
 
     def _run(
         self, run: Callable[[DataStreamWriter], None], sink: Sink, checkpoint: str
@@ -213,6 +209,7 @@ class _Delivery:
         entry = self._checkpoint.entry(micro_batch)
         batch = stream.batch_in(entry)
         if batch is not None and datasource.IDLE_POLL not in entry:
+            logger.info("delivering %s from %s", entry, self._checkpoint.folder.uri)
             self._sink(stream.read(batch.range), batch)
         if self._needs_new_bounds(batch):
             self._publish_bounds(batch)

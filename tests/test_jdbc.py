@@ -1,5 +1,7 @@
 """Streams and loads over JDBC, against an embedded Derby database."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from tests.support import SAMPLE_OFFSETS, Recorder, for_each, ids_table, rows_of
 from tidemark import DefinitionError, OffsetRange, Relay, TableStream, catch_up
 from tidemark.session import temporary_settings
 from tidemark.sinks.database import configured_database, load_table, read_table
+from tidemark.streaming.runs import running
 from tidemark.streaming.stateful import AggregateTable
 
 COLUMNS = [name for name in SAMPLE_OFFSETS if name != "clock"]
@@ -101,6 +104,19 @@ def test_a_relay_gives_a_streaming_frame_of_a_database_table(spark, connection,
     assert set(rows_of(table.read())) == {(0, 1), (1, 4)}
 
 
+def test_a_timer_follows_a_table_while_another_session_commits(spark, connection, tmp_path):
+    load_table(ids_table(spark, []), connection, "live")
+    stream, sink = TableStream(spark, dbtable="live", offsetColumn="id", **connection), Recorder()
+    with running(stream.start(sink, str(tmp_path), "50 milliseconds")) as query:
+        for arrivals in ([1, 2], [5], [6, 9]):
+            writer = ids_table(spark, arrivals).coalesce(1).write.format("jdbc").mode("append")
+            writer.options(dbtable="live", **connection).save()
+        deadline = time.monotonic() + 60
+        while 9 not in sink.ids and time.monotonic() < deadline:
+            query.awaitTermination(0.05)
+    assert sink.ids == [1, 2, 5, 6, 9]
+
+
 def test_the_session_can_name_a_real_database(spark):
     # The address and the user are made up for the test.
     options = {"url": "jdbc:example://db.invalid", "user": "loader"}

@@ -50,6 +50,19 @@ def test_a_keyed_table_is_the_same_across_replays_and_compactions(spark, tmp_pat
     assert folders_read == {"batch_no=3", "batch_no=4"}
 
 
+def test_small_changes_do_not_rewrite_a_large_table_until_they_are_many(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("tidemark.sinks.keyed.MAX_PENDING_BATCHES", 3)
+    table = KeyedTable(spark, str(tmp_path), ids_table(spark, []).schema, ["id"], compact_every=1)
+    table.merge(spark.range(20_000), 0)
+    for number in range(1, 5):
+        table.merge(ids_table(spark, [-number, 0]).coalesce(1), number)
+    snapshots = sorted(path.name for path in (tmp_path / "snapshots").iterdir())
+    assert snapshots == ["batch_no=0", "batch_no=3"]
+    assert table.read().count() == 20_004
+
+
 def test_a_second_backfill_leaves_the_same_rows(sample, tmp_path):
     for _ in range(2):
         written = backfill_windows(sample, "instant", "P1D", str(tmp_path))

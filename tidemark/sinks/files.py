@@ -87,6 +87,10 @@ class BatchFolders:
         names = self._folder.matching(f"{BATCH_NO}=*/{_FINISHED}")
         return sorted(int(name.partition("/")[0].partition("=")[2]) for name in names)
 
+    def size(self, numbers: Iterable[int]) -> int:
+        """The bytes that some batches take up."""
+        return sum(self._folder.size(f"{BATCH_NO}={number}") for number in numbers)
+
     def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
         """The rows of some or all finished batches, each with its `batch_no`."""
         numbers = self.numbers() if numbers is None else numbers

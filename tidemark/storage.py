@@ -70,9 +70,9 @@ class Folder:
         found = self._files.globStatus(self._path(pattern)) or []
         return [status.getPath().toString().removeprefix(f"{self.uri}/") for status in found]
 
-    def size(self) -> int:
-        """The bytes of all files at or below the path."""
-        return self._files.getContentSummary(self._path_class(self.uri)).getLength()
+    def size(self, name: str = "") -> int:
+        """The bytes of all files at or below a name, or else the path itself."""
+        return self._files.getContentSummary(self._path(name)).getLength()
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

@@ -54,7 +54,8 @@ _CHANGES = {
 }
 _WITH_REPEATED_ROWS = ("landed_rows", "daily_postings", "offset_log", "events")
 
-# Rows are dealt out in turn, so that ties and copies lie in different partitions.
+# Each half of a table is dealt out in turn to this many files. Ties and copies then lie in
+# different partitions, and a batch can still skip files.
 _FILES = 3
 
 
@@ -68,7 +69,8 @@ def write_odd_tables(billing_dir, folder):
                 rows += f" UNION ALL {rows} WHERE {_A_THIRD.format(table)}"
             connection.execute(f"CREATE OR REPLACE TABLE changed AS {rows}")
             (folder / f"{table}.parquet").mkdir()
-            for number in range(_FILES):
-                share = f"FROM changed WHERE rowid % {_FILES} = {number}"
+            half = "2 * rowid // (SELECT count(*) FROM changed)"
+            for number in range(2 * _FILES):
+                share = f"FROM changed WHERE {half} * {_FILES} + rowid % {_FILES} = {number}"
                 connection.execute(f"COPY ({share}) TO '{folder}/{table}.parquet/{number}.parquet'")
     return str(folder)

@@ -108,6 +108,14 @@ def test_a_batch_gets_tasks_only_for_the_files_in_its_range(
     assert stream.read(OffsetRange(8, 20)).rdd.getNumPartitions() == 0
 
 
+def test_a_folder_column_can_be_followed(spark, sample, folder):
+    sample.write.partitionBy("day").parquet(str(folder), mode="append")
+    stream = TableStream(spark, path=folder, offsetColumn="day")
+    wanted = OffsetRange.parse(stream.axis, "2025-03-08", "2025-03-09")
+    assert stream.axis.format(stream.bounds(passed=wanted.low).newest) == "2025-03-13"
+    assert values_of(stream.read(wanted)) == [3, 4, 5]
+
+
 def test_a_condition_limits_both_rows_and_bounds(spark, folder):
     write_ids(folder / "a", 1, 2, 3, 4, 5)
     stream = TableStream(spark, path=folder, offsetColumn="id", where="id IN (2, 4)")

@@ -89,6 +89,18 @@ def test_one_trigger_takes_one_range_from_an_inclusive_start(spark, sample_path,
     )
 
 
+def test_a_first_query_adds_nothing_to_the_environment_that_queries_share(
+    spark, sample_path, tmp_path
+):
+    session = spark.newSession()
+    frame = open_stream(session, path=sample_path, offsetColumn="id")
+    source = session._jsparkSession.sessionState().dataSourceManager().lookupDataSource("tidemark")
+    environment = source.dataSourceCls().envVars()
+    names = set(environment)
+    assert copy(frame, tmp_path).count() == 8
+    assert set(environment) == names
+
+
 def test_runs_on_one_checkpoint_neither_lose_nor_repeat_rows(spark, tmp_path):
     path = str(tmp_path / "source")
     ids_table(spark, range(1, 8)).write.parquet(path)

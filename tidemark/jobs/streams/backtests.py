@@ -35,8 +35,8 @@ def stream_growing_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start at mid-March's newest time, skip the history, and deliver what arrives above it."""
-    options = {"startingOffset": "latest", "step": WEEK}
-    return _copy_in_runs(_by_time(spark, data_dir, (MID_MARCH, None), **options)).drop("run_no")
+    runs = _by_time(spark, data_dir, (MID_MARCH, None), step=WEEK, startingOffset="latest")
+    return _copy_in_runs(runs).drop("run_no")
 
 
 def stream_with_safety_lag(spark: SparkSession, data_dir: str) -> DataFrame:

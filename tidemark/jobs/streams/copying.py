@@ -89,9 +89,8 @@ def stream_declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_from_timestamp_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up on source_rows from March 12 on, a week per batch."""
-    options = {"startingOffset": "2025-03-12 00:00:00", "step": WEEK}
-    columns = ["row_id", "row_time", "amount"]
-    return _copy_batches(follow(spark, data_dir, "source_rows", "row_time", columns, **options))
+    source = spark, data_dir, "source_rows", "row_time", ["row_id", "row_time", "amount"]
+    return _copy_batches(follow(*source, step=WEEK, startingOffset="2025-03-12 00:00:00"))
 
 
 def stream_drain_by_months(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -160,13 +160,24 @@ class RangesSource(DataSource):
         return RangesReader(StreamOptions(self.options), schema)
 
 
+# Each query that starts sets these in its source's worker environment, a map that Spark shares
+# between queries without a lock. If two add them at once, the map breaks, and so does every later
+# task of the source. Overwriting names that are there already is safe.
+_SET_BY_EACH_QUERY = ("SPARK_LOCAL_DIRS", "SPARK_AUTH_SOCKET_TIMEOUT", "SPARK_BUFFER_SIZE")
+
 _registered: weakref.WeakSet[SparkSession] = weakref.WeakSet()
 
 
 def register(spark: SparkSession) -> None:
     """Make both sources known to a session by their short names."""
     with shipping_own_code():
-        if spark not in _registered:
+        if spark in _registered:
+            return
+        context, environment = spark.sparkContext, spark.sparkContext.environment
+        context.environment = {**dict.fromkeys(_SET_BY_EACH_QUERY, ""), **environment}
+        try:
             spark.dataSource.register(RowsSource)
             spark.dataSource.register(RangesSource)
-            _registered.add(spark)
+        finally:
+            context.environment = environment
+        _registered.add(spark)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from dataclasses import astuple
 
@@ -125,10 +126,10 @@ class TableStream:
         reader = reader.options(**self.options.as_dict())
         return reader.options(**self._parquet_options() if is_parquet else {}).load()
 
-    def size(self) -> int | None:
-        """The source's bytes, if it is a path."""
+    def size(self) -> int:
+        """The bytes of a source that is a path. Any other counts as huge, as it does for Spark."""
         path = self.options.get(PATH)
-        return None if path is None else Folder(self.spark, path).size()
+        return sys.maxsize if path is None else Folder(self.spark, path).size()
 
     def fixed_span(self, text: str) -> int:
         """A span on the stream's axis that has the same exact length wherever it starts."""

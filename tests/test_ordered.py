@@ -113,6 +113,8 @@ def test_hot_keys_are_found_among_a_bounded_number_of_candidates(spark):
 def test_many_keys_are_not_broadcast(spark, monkeypatch):
     table, batch = spark.range(10), ids_table(spark, [1, 1, 2, None])
     assert values_of(joins.narrow_to_keys(table, batch, "id")) == [1, 2]
+    narrower = batch.select(F.col("id").cast("smallint"))
+    assert values_of(joins.narrow_to_keys(table, narrower, "id")) == [1, 2]
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 2)
     assert joins.narrow_to_keys(table, batch, "id") is table
 

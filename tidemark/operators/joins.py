@@ -30,12 +30,15 @@ def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
 def narrow_to_keys(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """At least those rows of `table` whose key occurs in `rows`, without shuffling `table`.
 
-    A small batch thus spares later steps most of the table. A large one leaves it whole.
+    A small batch thus spares later steps most of the table. A large one leaves it whole. Hashes
+    are broadcast in place of the keys, so that their number bounds their size.
     """
-    keys = rows.select(named(key)).distinct()
-    if keys.count() > MAX_BROADCAST_ROWS:
+    as_stored = named(key).try_cast(table.schema[key].dataType)
+    hashes = rows.select(F.xxhash64(as_stored).alias("_key_hash")).distinct()
+    if hashes.count() > MAX_BROADCAST_ROWS:
         return table
-    return table.join(F.broadcast(keys), key, "left_semi")
+    is_wanted = F.xxhash64(named(key)) == F.col("_key_hash")
+    return table.join(F.broadcast(hashes), is_wanted, "left_semi")
 
 
 def join_as_of(

@@ -10,7 +10,8 @@ from __future__ import annotations
 import json
 import uuid
 import weakref
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import SparkSession
@@ -171,13 +172,30 @@ _registered: weakref.WeakSet[SparkSession] = weakref.WeakSet()
 def register(spark: SparkSession) -> None:
     """Make both sources known to a session by their short names."""
     with shipping_own_code():
-        if spark in _registered:
-            return
-        context, environment = spark.sparkContext, spark.sparkContext.environment
-        context.environment = {**dict.fromkeys(_SET_BY_EACH_QUERY, ""), **environment}
-        try:
-            spark.dataSource.register(RowsSource)
-            spark.dataSource.register(RangesSource)
-        finally:
-            context.environment = environment
-        _registered.add(spark)
+        if spark not in _registered:
+            with _as_active(spark), _with_worker_variables(spark, _SET_BY_EACH_QUERY):
+                spark.dataSource.register(RowsSource)
+                spark.dataSource.register(RangesSource)
+            _registered.add(spark)
+
+
+@contextmanager
+def _as_active(spark: SparkSession) -> Iterator[None]:
+    """Spark refuses a name that the thread's active session has, even for another session."""
+    sessions = getattr(spark.sparkContext._jvm, "org.apache.spark.sql.SparkSession")
+    earlier = sessions.getActiveSession()
+    sessions.setActiveSession(spark._jsparkSession)
+    try:
+        yield
+    finally:
+        sessions.setActiveSession(earlier.get() if earlier.isDefined() else None)
+
+
+@contextmanager
+def _with_worker_variables(spark: SparkSession, names: Iterable[str]) -> Iterator[None]:
+    context, earlier = spark.sparkContext, spark.sparkContext.environment
+    context.environment = {**dict.fromkeys(names, ""), **earlier}
+    try:
+        yield
+    finally:
+        context.environment = earlier

@@ -34,9 +34,17 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def billing_dir():
+def samples_root():
+    """The folder with the sample tables in three sizes."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def billing_dir(samples_root):
     """The smallest set of billing tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return str(samples_root / "sf0.001")
 
 
 @pytest.fixture(scope="session")

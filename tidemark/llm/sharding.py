@@ -1,19 +1,15 @@
 """Cutting an ordered corpus into contiguous shards, the largest of which is as small as can be.
 
 The smallest feasible capacity is found by binary search with a greedy check. The search needs the
-exact group sizes only where a cut falls, so it runs on an outline: the total sizes of stretches of
-the order. A stretch of several groups is taken as divisible anywhere, which can only lower the
-capacity. Spark then measures more finely the stretches in which cuts fell. Once no cut divides a
-stretch, the plan is feasible for the real groups, and so is the optimum.
+exact group sizes only where a cut falls, so it runs on an outline that Spark refines there. To take
+the other stretches as divisible can only lower the capacity; once no cut divides one, the plan is
+feasible for the real groups, and so is the optimum.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
-from collections.abc import Sequence
+from bisect import bisect_left
 from dataclasses import dataclass
-from itertools import accumulate
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,9 +19,7 @@ from tidemark.errors import DefinitionError
 from tidemark.functions.basics import named, number_array
 from tidemark.llm.frames import store
 from tidemark.operators.search import SortedValues
-
-# How many stretches one measuring job brings back, unless there are more cuts than that.
-STRETCHES_PER_JOB = 8192
+from tidemark.plans.outline import STRETCHES_PER_JOB, Outline, exact_outline
 
 ROWS_PER_LANE = 100_000
 _MIN_LANES, _MAX_LANES = 1 << 11, 1 << 20
@@ -111,95 +105,41 @@ def plan_shards(
     """
     if shards < 1:
         raise DefinitionError(f"there must be at least one shard, not {shards}")
-    stretches = _measure(keys, [_Stretch(*_ALL_POSITIONS, size=0)], stretches_per_job)
-    if not stretches:
-        return ShardPlan(0, [])
-    while True:
-        outline = _Outline(stretches)
-        capacity = outline.smallest_capacity(shards)
-        cuts, relied_on = outline.even_cuts(shards, capacity)
-        divided = outline.divided_by(relied_on)
-        if not divided:
-            return ShardPlan(capacity, [outline.last_position(cut) for cut in cuts])
-        finer = _measure(keys, sorted(divided), stretches_per_job)
-        stretches = sorted([*(set(stretches) - divided), *finer])
-
-
-class _Stretch(NamedTuple):
-    """The groups from position `first` to `last`, both included."""
-
-    first: int
-    last: int
-    size: int
-
-
-def _measure(keys: DataFrame, stretches: Sequence[_Stretch], budget: int) -> list[_Stretch]:
-    """Split each stretch into at least two, by the leading bits of the positions in it."""
-    part_bits = max(2, (budget // len(stretches)).bit_length() - 1)
-    shifts = [max(0, (each.last - each.first).bit_length() - part_bits) for each in stretches]
-    lasts = SortedValues.of_numbers([each.last for each in stretches], LongType())
-    position, number = F.col("position"), F.col("stretch")
-    first = F.get(number_array([each.first for each in stretches], "long"), number)
-    part = F.call_function("shiftright", position, F.get(number_array(shifts, "int"), number))
-    parts = (
-        lasts.count_below(keys, position, "stretch")
-        .where(position >= first)
-        .groupBy(number, part)
-        .agg(F.struct(F.min(position), F.max(position), F.sum("size")).alias("found"))
-    )
-    return [_Stretch(*row.found) for row in parts.select("found").collect()]
-
-
-class _Outline:
-    """Stretches laid end to end. An offset is the total size before a point of the order."""
-
-    def __init__(self, stretches: Sequence[_Stretch]):
-        self.stretches = sorted(stretches)
-        self.offsets = list(accumulate((each.size for each in self.stretches), initial=0))
-        self.total = self.offsets[-1]
-
-    def smallest_capacity(self, shards: int) -> int:
-        """The least capacity at which shards that are filled greedily reach the end."""
-
-        def is_feasible(capacity: int) -> bool:
-            end = 0
-            for _ in range(shards):
-                end = self._cuts_around(end + capacity)[0]
-            return end == self.total
-
-        return bisect_left(range(self.total), True, lo=self.total // shards, key=is_feasible)
-
-    def even_cuts(self, shards: int, capacity: int) -> tuple[list[int], list[int]]:
-        """The offsets at which to cut within a capacity, and all offsets that decided them."""
-        # Filling greedily from the end tells how early each cut may be for the rest to fit.
-        earliest = [self.total]
-        for _ in range(shards - 1):
-            earliest.append(self._cuts_around(earliest[-1] - capacity)[1])
-        cuts, relied_on, start = [], earliest.copy(), 0
-        for remaining in range(shards, 1, -1):
-            even = start + (self.total - start + remaining - 1) // remaining
-            below, above = self._cuts_around(even)
-            nearest = below if below > start and even - below <= above - even else above
-            latest = self._cuts_around(start + capacity)[0]
-            start = min(max(nearest, earliest[remaining - 1]), latest)
-            cuts.append(start)
-            relied_on += [nearest, latest]
-        return cuts, relied_on
-
-    def divided_by(self, offsets: Sequence[int]) -> set[_Stretch]:
-        """The stretches that have one of the offsets strictly inside."""
-        inside = set(offsets).difference(self.offsets)
-        return {self.stretches[bisect_right(self.offsets, offset) - 1] for offset in inside}
-
-    def last_position(self, cut: int) -> int:
-        """The position of the group that ends at a cut."""
-        return self.stretches[bisect_left(self.offsets, cut) - 1].last
-
-    def _cuts_around(self, offset: int) -> tuple[int, int]:
-        """The nearest offsets, at or below and at or above, that divide no single group."""
-        offset = min(max(offset, 0), self.total)
-        number = bisect_right(self.offsets, offset) - 1
-        if offset == self.offsets[number]:
-            return offset, offset
-        first, last, _ = self.stretches[number]
-        return (offset, offset) if first < last else (self.offsets[number], self.offsets[number + 1])
+
+    def points_relied_on(outline: Outline) -> list[int]:
+        return _even_cuts(outline, shards, _smallest_capacity(outline, shards))[1]
+
+    outline = exact_outline(keys, *_ALL_POSITIONS, points_relied_on, stretches_per_job)
+    capacity = _smallest_capacity(outline, shards)
+    cuts, _ = _even_cuts(outline, shards, capacity)
+    return ShardPlan(capacity, [outline.before(cut).last for cut in cuts if cut])
+
+
+def _smallest_capacity(outline: Outline, shards: int) -> int:
+    """The least capacity at which shards that are filled greedily reach the end."""
+
+    def is_feasible(capacity: int) -> bool:
+        end = 0
+        for _ in range(shards):
+            end = outline.cuts_around(end + capacity)[0]
+        return end == outline.total
+
+    return bisect_left(range(outline.total), True, lo=outline.total // shards, key=is_feasible)
+
+
+def _even_cuts(outline: Outline, shards: int, capacity: int) -> tuple[list[int], list[int]]:
+    """The points at which to cut within a capacity, and all points that decided them."""
+    # Filling greedily from the end tells how early each cut may be for the rest to fit.
+    earliest = [outline.total]
+    for _ in range(shards - 1):
+        earliest.append(outline.cuts_around(earliest[-1] - capacity)[1])
+    cuts, relied_on, start = [], earliest.copy(), 0
+    for remaining in range(shards, 1, -1):
+        even = start + (outline.total - start + remaining - 1) // remaining
+        below, above = outline.cuts_around(even)
+        nearest = below if below > start and even - below <= above - even else above
+        latest = outline.cuts_around(start + capacity)[0]
+        start = min(max(nearest, earliest[remaining - 1]), latest)
+        cuts.append(start)
+        relied_on += [nearest, latest]
+    return cuts, relied_on

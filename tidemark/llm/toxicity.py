@@ -31,6 +31,8 @@ MAX_CANDIDATES = 20_000
 _PREFIX_BYTES = range(4, 9)
 _FILTER_BITS = 20
 _FITTING_STEPS = 200
+_CHARGE_PER_CUE = 0.1
+_MIN_CHANCE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -121,28 +123,30 @@ def _learn_cues(examples: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
     cue_numbers = text_function(partial(_cue_numbers, cues=cues), "array<int>", F.col("text"))
     present = examples.where("toxic").select(cue_numbers).toArrow()[0].combine_chunks()
     owners, found = present.value_parent_indices().to_numpy(), present.flatten().to_numpy()
-    chosen = _explaining_cues(owners, found, n, toxic_total, total)
-    unexplained = toxic_total - len(np.unique(owners[chosen[found]]))
-    base_chance = (unexplained + 0.5) / (total - toxic_total + unexplained + 2)
-    return cues[chosen], (toxic / (n + 1))[chosen], base_chance
+    shared, base_chance = _competing_chances(owners, found, n, toxic_total, total)
+    # Real cues come together and share the credit, though each would do alone. One that accounts
+    # for more than a single example is therefore given the whole of its own record.
+    alone = toxic / (n + 1)
+    chances = np.where(shared * n >= 1.5, alone, np.minimum(shared, alone))
+    return cues[chances >= _MIN_CHANCE], chances[chances >= _MIN_CHANCE], base_chance
 
 
-def _explaining_cues(
+def _competing_chances(
     owners: np.ndarray, found: np.ndarray, n: np.ndarray, toxic_total: int, total: int
-) -> np.ndarray:
-    """Which cues still account for toxic examples once all have competed for them.
+) -> tuple[np.ndarray, float]:
+    """The chances of the cues and the base chance, once they have competed for the toxic examples.
 
     This is EM for the noisy-OR. Cue `found[i]` occurs in toxic example `owners[i]`, and in `n`
-    examples in all. Each cue is charged one more, harmless, example: so a word that merely stands
-    beside the real cues in some near copies fades away.
+    examples in all. Each cue is charged a little, so a word that merely stands beside the real
+    cues in some near copies fades away.
     """
     chances, base = np.full(len(n), 0.1), 0.1
     for _ in range(_FITTING_STEPS):
         log_harmless = np.bincount(owners, np.log1p(-chances)[found], toxic_total)
         surprise = -1 / np.expm1(log_harmless + np.log1p(-base))
-        chances = chances * np.bincount(found, surprise[owners], len(n)) / (n + 1)
+        chances = chances * np.bincount(found, surprise[owners], len(n)) / (n + _CHARGE_PER_CUE)
         base = (base * surprise.sum() + 0.5) / (total + 2)
-    return chances * (n + 1) >= 1.5
+    return chances, float(base)
 
 
 def _features(restored: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -47,7 +47,12 @@ def test_values_compare_and_not_texts(axis, smaller, larger):
     [
         (LONG, "9007199254740993", "2", "9007199254740995"),
         (DOUBLE, "1.1", "0.1", "1.2000000000000002"),
+        (DOUBLE, "1.0", ".5", "1.5"),
+        (DOUBLE, "1.0", "1e-1", "1.1"),
         (CENTS, "1.00", "0.001", "1.01"),
+        (CENTS, "1.00", ".25e1", "3.50"),
+        (DATE, "2025-03-01", "p1w", "2025-03-08"),
+        (INSTANT, "2025-03-01 00:00:00", "p3dt6h", "2025-03-04 06:00:00.0"),
         (DATE, "2023-01-31", "P1M", "2023-02-28"),
         (DATE, "2024-02-29", "P1Y1W1D", "2025-03-08"),
         (DATE, "2025-03-01", "P0Y0M1D", "2025-03-02"),
@@ -74,7 +79,7 @@ def test_a_step_that_floating_point_swallows_is_refused():
     ("axis", "texts"),
     [
         (LONG, ["0", "-1", "1.5", "1e3", "", " 1", "P1D"]),
-        (DOUBLE, ["0.000", "-0.5", "1e3", "1,5"]),
+        (DOUBLE, ["0.000", "-0.5", "0e5", "1e999", "1,5"]),
         (DATE, ["P", "P0D", "-P1D", "PT24H", "1"]),
         (INSTANT, ["PT0S", "P1M", "P1W", "P1DT", "1 day"]),
     ],

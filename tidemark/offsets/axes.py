@@ -50,6 +50,7 @@ class Axis:
 
     value_pattern: str
     span_pattern: str
+    lenient_span_pattern: str | None = None
     span_description: str
     lowest: Position
     highest: Position
@@ -70,13 +71,15 @@ class Axis:
 
     def parse_span(self, text: str) -> Span:
         """The positive span that `text` spells, rounded up to what the type can resolve."""
-        match = re.fullmatch(self.span_pattern, text)
-        if not match or not re.search(syntax.NONZERO_DIGIT, text):
+        pattern = self.lenient_span_pattern or self.span_pattern
+        match = re.fullmatch(pattern, text, re.IGNORECASE | re.ASCII)
+        span = match and self._read_span(match)
+        if not span or span == math.inf:
             raise DefinitionError(
                 f"a span on {self.name} offsets must be a positive {self.span_description}, "
                 f"not {text!r}"
             )
-        return self._read_span(match)
+        return span
 
     def format(self, position: Position) -> str:
         """Text that `parse` reads back to the same position."""
@@ -122,6 +125,7 @@ class IntegerAxis(Axis):
 
     value_pattern = syntax.INTEGER
     span_pattern = syntax.WHOLE_SPAN
+    lenient_span_pattern = syntax.LENIENT_WHOLE_SPAN
     span_description = "whole number"
 
     def __init__(self, data_type: T.DataType):
@@ -141,7 +145,8 @@ class DecimalAxis(Axis):
 
     value_pattern = syntax.DECIMAL
     span_pattern = syntax.FRACTIONAL_SPAN
-    span_description = "plain decimal number"
+    lenient_span_pattern = syntax.LENIENT_FRACTIONAL_SPAN
+    span_description = "number"
 
     def __init__(self, data_type: T.DecimalType):
         super().__init__(data_type)
@@ -178,7 +183,8 @@ class FloatingAxis(Axis):
 
     value_pattern = syntax.FLOATING
     span_pattern = syntax.FRACTIONAL_SPAN
-    span_description = "plain decimal number"
+    lenient_span_pattern = syntax.LENIENT_FRACTIONAL_SPAN
+    span_description = "number"
 
     def __init__(self, data_type: T.DataType):
         super().__init__(data_type)

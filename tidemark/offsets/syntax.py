@@ -1,7 +1,7 @@
 """How offsets and spans are spelled in options and checkpoints.
 
-The patterns mean the same to Python and to Spark, so a single stream and the audit of a whole
-fleet accept the same text. Each must match the whole text; nothing is trimmed.
+The patterns mean the same to Python and to Spark, so a single stream accepts whatever passes the
+audit of a fleet. Each must match the whole text; nothing is trimmed.
 """
 
 # Keywords of the startingOffset option.
@@ -23,5 +23,9 @@ DURATION = (
     r"P(?:([0-9]+)D)?(?:T(?=[0-9])(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+(?:\.[0-9]+)?)S)?)?"
 )
 
-# Spans have no sign, so one is positive exactly when this occurs somewhere in it.
+# A stream also takes those spans in any case, and numbers with a plus, a bare point or an exponent.
+LENIENT_WHOLE_SPAN = r"\+?[0-9]+"
+LENIENT_FRACTIONAL_SPAN = r"\+?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:E[+-]?[0-9]{1,3})?"
+
+# Plain spans have no sign, so one is positive exactly when this occurs somewhere in it.
 NONZERO_DIGIT = r"[1-9]"

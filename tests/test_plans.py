@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,14 +111,48 @@ def test_halving_equals_plain_recursion(spark, base, parts):
     assert rows_of(found) == Counter(halve(min(ids) - 1, max(ids), 0, ids))
 
 
-def test_a_row_budget_on_a_wide_axis_covers_every_row_once(spark):
-    ids = clustered_ids(0)
-    windows = sorted(plan_by_row_budget(ids_table(spark, ids), "id", 10).collect())
-    assert [window.window_no for window in windows] == list(range(len(windows)))
-    assert sum(window.n for window in windows) == len(ids)
-    for window in windows:
-        assert window.n == sum(window.first <= value <= window.last for value in ids)
-        assert window.over_budget == (window.n > 90)
+@pytest.mark.parametrize(
+    ("ids", "typed"),
+    [
+        ([*range(1000), 10**12], "id"),
+        (clustered_ids(-500), "timestamp_micros(id)"),
+        (clustered_ids(2**62), "cast(id AS decimal(38,0))"),
+    ],
+    ids=["sparse", "timestamps", "decimals"],
+)
+def test_a_row_budget_equals_a_greedy_loop(spark, ids, typed):
+    budget, expected = -(-len(ids) // 10), []
+    for value, n in sorted(Counter(ids).items()):
+        if expected and expected[-1][2] + n <= budget:
+            expected[-1] = expected[-1][0], value, expected[-1][2] + n
+        else:
+            expected.append((value, value, n))
+    table = ids_table(spark, ids).selectExpr(f"{typed} AS id")
+    ends = {end: to_position(F.col(end), axis_of(table.schema, "id")) for end in ("first", "last")}
+    found = sorted(plan_by_row_budget(table, "id", 10).withColumns(ends).collect())
+    assert found == [(number, *each, each[2] > budget) for number, each in enumerate(expected)]
+
+
+@pytest.mark.parametrize(
+    ("data_type", "stored", "first", "last", "step"),
+    [
+        ("double", np.float64, 1.0, 100_002.0, 0.1),
+        ("float", np.float32, -700.3, 900.7, 0.03),
+        ("double", np.float64, 2.0**52 - 301, 2.0**52 + 4000, 1.5),
+    ],
+    ids=["outlier", "through zero", "rounding ties"],
+)
+def test_floating_windows_keep_all_their_drift(spark, data_type, stored, first, last, step):
+    sums = np.add.accumulate([first, *[step] * int(1.5 * (last - first) / step)]).astype(stored)
+    edges = np.append(sums[sums < stored(last)], stored(last))
+    on_edges = np.random.default_rng(0).choice(edges[1:-1], 200)
+    values = np.concatenate([edges[[0, -1]], on_edges, np.nextafter(on_edges, stored(np.inf))])
+    counts = np.bincount(np.searchsorted(edges[1:], values), minlength=len(edges) - 1)
+
+    table = table_of(spark, f"offset {data_type}", list(zip(values)))
+    plan = plan_windows(table, "offset", str(step)).toArrow().sort_by("window_no")
+    for name, expected in {"lo": edges[:-1], "hi": edges[1:], "n": counts}.items():
+        assert np.array_equal(plan[name], expected)
 
 
 def test_pieces_narrower_than_one_value_stay_empty(spark):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,11 +60,21 @@ def count_below_in_array(
     rows: DataFrame, value: Column, array: str, max_size: int, name: str
 ) -> DataFrame:
     """Replace a sorted `array` column by `name`: how many of its elements are below `value`."""
+    return count_below_in_sequence(rows, value, partial(F.get, array), max_size, name).drop(array)
+
+
+def count_below_in_sequence(
+    rows: DataFrame, value: Column, element: Callable[[Column], Column], max_size: int, name: str
+) -> DataFrame:
+    """Add `name`: how many of the rising `element(0)`, `element(1)` and so on are below `value`.
+
+    Elements past the end must be null.
+    """
 
     def pivot(stride: int, passed: Column) -> Column:
-        return F.get(array, passed * (2 * stride) + (stride - 1))
+        return element(passed * (2 * stride) + (stride - 1))
 
-    return _binary_search(rows, value, max_size, pivot, name).drop(array)
+    return _binary_search(rows, value, max_size, pivot, name)
 
 
 def _binary_search(
@@ -73,7 +84,8 @@ def _binary_search(
 
     `pivot(stride, n)` is the last of the `stride` values that follow the first `2 * stride * n`.
     """
-    rows = rows.withColumns({"_sought": value, name: F.lit(0)})
+    zero = F.lit(0).cast("int" if size < 1 << 30 else "bigint")
+    rows = rows.withColumns({"_sought": value, name: zero})
     for level in reversed(range(size.bit_length())):
         step = F.when(pivot(1 << level, F.col(name)) < F.col("_sought"), 1).otherwise(0)
         rows = rows.withColumn(name, 2 * F.col(name) + step)

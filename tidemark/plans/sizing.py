@@ -3,22 +3,22 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.errors import DefinitionError
-from tidemark.functions.basics import named, whole_quotient
+from tidemark.functions.basics import literal_table, named, whole_quotient
 from tidemark.functions.offsets import from_position, position_type, to_position
 from tidemark.offsets.axes import exact_axis_of
 from tidemark.offsets.ranges import Bounds
 from tidemark.plans.bounds import measure_bounds
+from tidemark.plans.outline import Outline, exact_outline
 from tidemark.plans.windows import WINDOW_NO, EvenGrid
 
-# More than there are dates, so a date column is always planned value by value.
-MAX_BUDGET_CELLS = 1 << 22
-
 
 def compare_ranges(rows: DataFrame, column: str, steps: Sequence[str]) -> DataFrame:
     """For each candidate range, how many batches it gives, how many are empty, and the fullest.
@@ -56,42 +56,32 @@ def compare_ranges(rows: DataFrame, column: str, steps: Sequence[str]) -> DataFr
 def plan_by_row_budget(rows: DataFrame, column: str, parts: int) -> DataFrame:
     """Fill windows in offset order with up to `1 / parts` of the rows each, never splitting a tie.
 
-    Returns `window_no`, `first`, `last`, `n` and `over_budget`. Each window depends on the one
-    before, so the filling runs over a histogram of bounded size. Its cells are single values
-    unless the column spans more than `MAX_BUDGET_CELLS` of them; then windows end between cells.
+    Returns `window_no`, `first`, `last`, `n` and `over_budget`, in `2 * parts` rows at most. Each
+    window begins where the one before ends, so the ends are found on an outline of the column,
+    which is exact wherever one falls.
     """
     axis = exact_axis_of(rows.schema, column)
-    bounds = measure_bounds(rows, column)
-    span = Bounds(bounds.oldest - 1, bounds.newest) if bounds else None
-    grid = EvenGrid(axis, span, -(-(span.newest - span.oldest) // MAX_BUDGET_CELLS) if span else 1)
-    position = to_position(named(column), axis)
-    cells = (
-        grid.covered(rows, column)
-        .groupBy(WINDOW_NO)
-        .agg(F.min(position).alias("first"), F.max(position).alias("last"), F.count("*").alias("n"))
-    )
-    histogram = cells.agg(
-        F.sort_array(F.collect_list(F.struct("first", "last", "n"))).alias("cells"),
-        whole_quotient(F.sum("n") + (parts - 1), parts).alias("budget"),
-    )
-    number = position_type(axis)
-    no_windows = F.array().cast(f"array<struct<first: {number}, last: {number}, n: bigint>>")
-    windows = F.posexplode(F.aggregate("cells", no_windows, _fill)).alias(WINDOW_NO, "window")
-    return histogram.select("budget", windows).select(
-        F.col(WINDOW_NO).cast("bigint"),
-        from_position(F.col("window.first"), axis).alias("first"),
-        from_position(F.col("window.last"), axis).alias("last"),
-        "window.n",
-        (F.col("window.n") > F.col("budget")).alias("over_budget"),
+    bounds = measure_bounds(rows, column) or Bounds(0, 0)
+    values = rows.select(to_position(named(column), axis).alias("position"), F.lit(1).alias("size"))
+    outline = exact_outline(values, bounds.oldest, bounds.newest, partial(_filled, parts=parts))
+    windows = [
+        (number, outline.before(start + 1).first, outline.before(end).last, end - start)
+        for number, (start, end) in enumerate(pairwise([0, *_filled(outline, parts)]))
+    ]
+    ends = position_type(axis)
+    fields = f"{WINDOW_NO} bigint, first {ends}, last {ends}, n bigint"
+    return literal_table(rows.sparkSession, windows, fields).select(
+        WINDOW_NO,
+        from_position(F.col("first"), axis).alias("first"),
+        from_position(F.col("last"), axis).alias("last"),
+        "n",
+        (F.col("n") > -(-outline.total // parts)).alias("over_budget"),
     )
 
 
-def _fill(windows: Column, cell: Column) -> Column:
-    """Add a cell to the last window if it fits the budget, or else begin a new window with it."""
-    current = F.try_element_at(windows, F.lit(-1))
-    n = current["n"] + cell["n"]
-    grown = F.struct(current["first"].alias("first"), cell["last"].alias("last"), n.alias("n"))
-    finished = F.slice(windows, 1, F.size(windows) - 1)
-    return F.when(n <= F.col("budget"), F.concat(finished, F.array(grown))).otherwise(
-        F.concat(windows, F.array(cell))
-    )
+def _filled(outline: Outline, parts: int) -> Iterator[int]:
+    """The rows up to each window's end. A value that alone is over budget is a window."""
+    budget, end = -(-outline.total // parts), 0
+    while end < outline.total:
+        fitting, overflowing = outline.cuts_around(end + budget)
+        yield (end := fitting if fitting > end else overflowing)

@@ -6,14 +6,16 @@ last is cut off at the newest offset.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from bisect import bisect_left
+from collections.abc import Iterator, Mapping
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, DoubleType
 
-from tidemark.errors import DefinitionError
-from tidemark.functions.basics import named, union_all
+from tidemark.functions.basics import let, named, number_array, union_all
 from tidemark.functions.offsets import (
     exact_quotient,
     exact_type,
@@ -24,14 +26,11 @@ from tidemark.functions.offsets import (
 )
 from tidemark.offsets.axes import Axis, DecimalAxis, Span, axis_of
 from tidemark.offsets.ranges import Bounds, OffsetRange
-from tidemark.operators.search import SortedValues
+from tidemark.operators.search import SortedValues, count_below_in_sequence
 from tidemark.plans.bounds import measure_all_bounds, measure_bounds, range_for_batches
 
 WINDOW_NO = "window_no"
 
-# The calendar has fewer months than this; only a floating range can ask for more.
-MAX_LISTED_WINDOWS = 1_000_000
-
 # Among this many ends, a search is faster than a division of wide decimals.
 MAX_SEARCHED_DECIMAL_WINDOWS = 1_000
 
@@ -94,7 +93,7 @@ class EvenGrid(WindowGrid):
 
 
 class ListedGrid(WindowGrid):
-    """Windows whose ends depend on the end before: calendar months, and floating-point sums."""
+    """Windows whose ends are listed: few decimal ones, or months, which the calendar bounds."""
 
     def __init__(self, axis: Axis, span: Bounds | None, step: Span):
         super().__init__(axis, span)
@@ -102,8 +101,6 @@ class ListedGrid(WindowGrid):
         edges = [axis.rounded(self._first)]
         position = axis.shift(self._first, step)
         while axis.rounded(position) < last:
-            if len(edges) == MAX_LISTED_WINDOWS:
-                raise DefinitionError(f"this range makes over {MAX_LISTED_WINDOWS} windows")
             edges.append(axis.rounded(position))
             position = axis.shift(position, step)
         self.count = len(edges) if span else 0
@@ -117,6 +114,72 @@ class ListedGrid(WindowGrid):
         return self._edges.count_below(rows, position, name).withColumn(name, number)
 
 
+class DriftingGrid(WindowGrid):
+    """Windows whose ends are a floating-point running sum, with all its rounding.
+
+    Between two powers of two every addition rounds alike, so the sum is a few hundred arithmetic
+    progressions at most, however many windows there are. A row finds its progression by search,
+    and then its place in it.
+    """
+
+    def __init__(self, axis: Axis, span: Bounds | None, step: float):
+        super().__init__(axis, span)
+        starts, strides, lengths = zip(*_progressions(axis, self._first, self._last, step))
+        firsts = list(accumulate(lengths, initial=0))
+        self.count = firsts[-1] if span else 0
+        self._longest = max(lengths)
+        self._rounded_starts = SortedValues.of_numbers([*map(axis.rounded, starts)], DoubleType())
+        self._starts = number_array(starts, "double")
+        self._strides = number_array(strides, "double")
+        self._firsts = number_array(firsts, "bigint")
+
+    def edge(self, number: Column) -> Column:
+        run = F.size(F.filter(self._firsts, lambda first: first <= number)) - 1
+        inner = let(run, lambda run: self._edge_in(run, number - F.get(self._firsts, run)))
+        return F.when(number < self.count, inner).otherwise(self.axis.rounded(self._last))
+
+    def _numbered(self, rows: DataFrame, position: Column, name: str) -> DataFrame:
+        rows = self._rounded_starts.count_below(rows, position, "_run")
+        run = F.greatest(F.col("_run") - 1, F.lit(0))
+        first = F.get(self._firsts, run)
+
+        def inner_edge(index: Column) -> Column:
+            is_inner = first + index + 1 < F.get(self._firsts, run + 1)
+            return F.when(is_inner, self._edge_in(run, index + 1))
+
+        placed = count_below_in_sequence(rows, position, inner_edge, self._longest - 1, name)
+        return placed.withColumn(name, first + F.col(name)).drop("_run")
+
+    def _edge_in(self, run: Column, steps: Column) -> Column:
+        exact = F.get(self._starts, run) + steps * F.get(self._strides, run)
+        return exact.cast(self.axis.name).cast("double")
+
+
+def _progressions(axis: Axis, first: float, last: float, step: float) -> Iterator[tuple]:
+    """The start, stride and length of each even run among the sums at which a window begins."""
+
+    def is_past(position: float) -> bool:
+        return axis.rounded(position) >= axis.rounded(last)
+
+    if is_past(first):
+        yield first, 0.0, 1
+    start = first
+    while not is_past(start):
+        following = axis.shift(start, step)
+        stride, exponent = following - start, math.frexp(start)[1]
+        # The next power of two is where the spacing of the numbers changes.
+        half = math.ldexp(0.5, exponent)
+        room = half - start + half if start > 0 else -start - half
+        if room > 3 * stride and following + step - following == stride:
+            inside = range(int(room // stride) - 1)
+            length = bisect_left(inside, True, key=lambda steps: is_past(start + steps * stride))
+            yield start, stride, length
+            start += length * stride
+        else:
+            yield start, 0.0, 1
+            start = following
+
+
 def window_grid(
     axis: Axis, bounds: Bounds | None, step: str, start: str | None = None
 ) -> WindowGrid:
@@ -126,6 +189,8 @@ def window_grid(
         first = axis.parse(start)
         is_reached = bounds and axis.rounded(first) <= axis.rounded(bounds.newest)
         bounds = Bounds(first, bounds.newest) if is_reached else None
+    if isinstance(span, float):
+        return DriftingGrid(axis, bounds, span)
     if isinstance(span, int):
         grid = EvenGrid(axis, bounds, span)
         if not isinstance(axis, DecimalAxis) or grid.count > MAX_SEARCHED_DECIMAL_WINDOWS:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import starmap
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.basics import named, union_all
-from tidemark.functions.offsets import from_position, is_usable, to_position, usable
-from tidemark.offsets.axes import axis_of
+from tidemark.functions.basics import named
+from tidemark.functions.offsets import from_position, position_type, to_position, usable
+from tidemark.offsets.axes import Axis, axis_of
 from tidemark.operators.ordered import SLICE, Max, fold_preceding, is_slice_of_ties, with_slices
 
 
@@ -20,22 +21,30 @@ def assess_offset_columns(rows: DataFrame, columns: Sequence[str], committed: st
     with a larger or an equal value. `largest_tie` is the least that one batch must take.
     """
     growth = _growth_in_commit_order(rows, columns, committed)
-    ties = union_all(_ties(rows, column) for column in columns)
     return (
-        growth.join(ties, "offset_column")
+        growth.join(_ties(rows, columns), "offset_column", "left")
         .fillna(0)
         .select("offset_column", "n_null", "n_distinct", "largest_tie", "n_behind", "n_tied")
     )
 
 
-def _ties(rows: DataFrame, column: str) -> DataFrame:
-    offset = named(column)
-    values = rows.where(is_usable(offset, axis_of(rows.schema, column))).groupBy(offset).count()
-    return values.agg(
-        F.lit(column).alias("offset_column"),
-        F.count("*").alias("n_distinct"),
-        F.max("count").alias("largest_tie"),
-    )
+def _ties(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """All columns in one scan. A value fills the field that holds the positions of its type."""
+    axes = {column: axis_of(rows.schema, column) for column in columns}
+    fields = {kind: f"_value_{n}" for n, kind in enumerate(map(position_type, axes.values()))}
+
+    def labelled(column: str, axis: Axis) -> Column:
+        position = to_position(usable(named(column), axis), axis)
+        values = (
+            (position if kind == position_type(axis) else F.lit(None).cast(kind)).alias(name)
+            for kind, name in fields.items()
+        )
+        entry = F.struct(F.lit(column).alias("offset_column"), *values)
+        return F.when(position.isNotNull(), entry)
+
+    values = rows.select(F.inline(F.array(*starmap(labelled, axes.items()))))
+    ties = values.groupBy(*values.columns).count().groupBy("offset_column")
+    return ties.agg(F.count("*").alias("n_distinct"), F.max("count").alias("largest_tie"))
 
 
 def _growth_in_commit_order(rows: DataFrame, columns: Sequence[str], committed: str) -> DataFrame:

@@ -21,11 +21,15 @@ from tidemark.streaming.checkpoints import read_offset_log
 # Streams of source_rows that take one range per scheduled run, by their offset column.
 SCHEDULED_RANGES = {"row_id": "5000000000", "row_time": WEEK, "row_date": "P1M"}
 
+# The fleet's checkpoints hold instants, so it follows no timestamp without a zone.
+FLEET_OFFSET_TYPES = "tinyint smallint int bigint float double decimal date timestamp".split()
+
 
 def validate_stream_configs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every submitted definition against the database's catalog, and name its first fault."""
     definitions = load(spark, data_dir, "stream_configs")
-    return validate_definitions(definitions, load(spark, data_dir, "source_columns"))
+    catalog = load(spark, data_dir, "source_columns")
+    return validate_definitions(definitions, catalog, FLEET_OFFSET_TYPES)
 
 
 def compare_logged_offsets(spark: SparkSession, data_dir: str) -> DataFrame:

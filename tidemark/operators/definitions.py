@@ -5,6 +5,8 @@ A definition is a `stream_id` and an `option_list` of `option_name` and `option_
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -26,11 +28,14 @@ def option_value(name: str) -> Column:
     return F.try_element_at(given, F.lit(-1))["option_value"]
 
 
-def validate_definitions(definitions: DataFrame, catalog: DataFrame) -> DataFrame:
+def validate_definitions(
+    definitions: DataFrame, catalog: DataFrame, offset_types: Sequence[str] | None = None
+) -> DataFrame:
     """Each definition's `status`, which is its first fault or `ok`, and its `offset_type`.
 
     `catalog` lists `table_name`, `column_no`, `column_name` and `data_type`. A query's columns are
-    not in it, so a definition with a query stays `unchecked`.
+    not in it, so a definition with a query stays `unchecked`. `offset_types` narrows the types that
+    may be followed, each named without its precision.
     """
     names = (URL, TABLE, QUERY, OFFSET_COLUMN, RANGE, STARTING_OFFSET)
     options = definitions.select("stream_id", *(option_value(name).alias(name) for name in names))
@@ -48,8 +53,11 @@ def validate_definitions(definitions: DataFrame, catalog: DataFrame) -> DataFram
         .when(query.isNotNull(), "unchecked")
         .when(data_type.isNull(), "unknown_column")
     )
+    is_supported = by_type_name(data_type, lambda _: F.lit(1), F.lit(1)).isNotNull()
+    if offset_types is not None:
+        is_supported &= F.substring_index(data_type, "(", 1).isin(list(offset_types))
     verdict = (
-        F.when(by_type_name(data_type, lambda _: F.lit(1), F.lit(1)).isNull(), "unsupported_type")
+        F.when(~is_supported, "unsupported_type")
         .when(step.isNotNull() & ~_is_span(step, data_type), "bad_range")
         .when(start.isNotNull() & ~_is_start(start, data_type), "bad_start")
         .otherwise("ok")

@@ -184,3 +184,31 @@ def test_a_conversion_reports_the_first_field_that_fails(spark):
         (True, "overflow"),
         (True, "invalid"),
     ]
+
+
+def test_valid_payloads_beyond_the_limits_of_sparks_parser_are_read(spark, tmp_path):
+    # Outsized payloads, the last three deliberately corrupted, made up for the test.
+    origins = [
+        '{"a": ' + "[" * 1001 + "]" * 1001 + "}",
+        '{"site": "x", "rack": ' + "7" * 1001 + "}",
+        '{"' + "n" * 50_001 + '": 1, "rack": 2}',
+        '{"b": ' + "[" * 20_000 + '"]"' + "]" * 20_000 + "}",
+        '{"a": ' + "[" * 20_000 + "1,]" + "]" * 19_999 + "}",
+        '{"a": ' + "[" * 20_000,
+        '{"a": NaN, "rack": ' + "7" * 1001 + "}",
+    ]
+    messages = {"message_id": range(len(origins)), "payload": with_each("origin", *origins)}
+    pq.write_table(pa.table(messages), tmp_path / "outbox_messages.parquet")
+
+    loaded = reading.stream_json_with_quarantine(spark, str(tmp_path))
+    outcomes = [row[1:] for row in listed(loaded.select("message_id", "error", "qty"))]
+    assert outcomes == [(None, 1)] * 4 + [("malformed", None)] * 3
+    extracted = [row[1:4] for row in listed(reading.json_tree_extract(spark, str(tmp_path)))]
+    assert extracted[1:5] == [
+        ("object", "x", None),
+        ("object", None, 2),
+        ("object", None, None),
+        ("invalid", None, None),
+    ]
+    census = {row[:2]: row[2] for row in listed(reading.json_path_census(spark, str(tmp_path)))}
+    assert (census["$.qty", "number"], census["$.origin.a" + "[]" * 1000, "array"]) == (4, 1)

@@ -24,7 +24,12 @@ def plan_of(spark, billing_dir, capsys):
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
 def test_no_job_pairs_all_rows_or_leaves_the_jvm(plan_of, name):
-    assert not re.search("Cartesian|NestedLoop|Python|InPandas|InArrow", plan_of(BATCH_JOBS[name]))
+    plan = plan_of(BATCH_JOBS[name])
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython|InPandas|InArrow", plan)
+    # Only payloads that Spark's parser refused, and that may be beyond its limits, go to Python.
+    to_python = re.findall(r"\) ArrowEvalPython\n.*\nArguments: \[(\w+\(CASE WHEN)", plan)
+    assert to_python == ["_parse_all(CASE WHEN"] * (name in jobs_in(reading))
+    assert plan.count("ArrowEvalPython") == 2 * len(to_python)
 
 
 def test_a_range_and_its_columns_reach_the_scan(plan_of):

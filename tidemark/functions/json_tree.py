@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from tidemark.session import REPEATED_NAMES_SETTING
+
+logger = logging.getLogger(__name__)
+
 MEMBERS = "map<string, variant>"
 ELEMENTS = "array<variant>"
 
@@ -29,16 +34,18 @@ def keep_last_repeated_name(spark: SparkSession) -> None:
 
     Spark has only a session setting for this and reads it when the query runs, so it stays set.
     """
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if spark.conf.get(REPEATED_NAMES_SETTING).lower() != "true":
+        logger.warning("setting %s, which also loosens parse_json", REPEATED_NAMES_SETTING)
+        spark.conf.set(REPEATED_NAMES_SETTING, "true")
 
 
-def parse_sealed(text: Column) -> Column:
-    """Parse the text as the first element of an array whose second is a mark. See `unseal`.
+def seal(text: Column) -> Column:
+    """The text as the first element of an array whose second is a mark. See `unseal`.
 
-    Spark stops reading after the first value and accepts whatever follows. The mark is reached
+    Spark stops parsing after the first value and accepts whatever follows. The mark is reached
     only if the text ended where its value did.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    return F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
 
 
 def unseal(sealed: Column, data_type: str = "variant") -> Column:

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.basics import named
+from tidemark.functions.json_outsized import or_outsized
 from tidemark.functions.json_records import field_value, violations
 from tidemark.functions.json_tree import (
     MEMBERS,
     PLACE_SEPARATOR,
     keep_last_repeated_name,
     list_places,
-    parse_sealed,
+    seal,
     unseal,
 )
 from tidemark.functions.offset_text import format_offset
@@ -121,7 +122,9 @@ def _converted(value: Column, source: T.DataType, target: T.DataType) -> Column:
 def _parsed(rows: DataFrame, payload: str) -> DataFrame:
     """A column of its own, so that a payload is parsed once however often it is looked at."""
     keep_last_repeated_name(rows.sparkSession)
-    return spread_if_small(rows).withColumn(_SEALED, parse_sealed(named(payload)))
+    sealed = seal(named(payload))
+    parsed = spread_if_small(rows).withColumn(_SEALED, F.try_parse_json(sealed))
+    return parsed.withColumn(_SEALED, or_outsized(F.col(_SEALED), sealed))
 
 
 def _with_members(rows: DataFrame, payload: str) -> DataFrame:

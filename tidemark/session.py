@@ -16,9 +16,12 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_JOBS = 16
 SMALL_SHARE_BYTES = 16 << 20
 
-# No job depends on these for its result. Microsecond timestamps carry Parquet statistics, which
-# Spark's default encoding does not, so a time range can skip files.
+REPEATED_NAMES_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
+# The JSON readers need the first, and set it with a warning where it is missing. Microsecond
+# timestamps carry Parquet statistics, unlike Spark's default encoding, so a range can skip files.
 RECOMMENDED_SETTINGS = {
+    REPEATED_NAMES_SETTING: "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

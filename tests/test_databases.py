@@ -1,13 +1,17 @@
 """Loads, sinks and range reads that must work alike through JDBC and through DB-API."""
 
+import sqlite3
+from contextlib import closing
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import ids_table, rows_of, values_of
+from tests.support import Recorder, ids_table, rows_of, values_of
 from tidemark import Batch, Bounds, DatabaseSink, DefinitionError, OffsetRange, TableStream
-from tidemark.errors import LoadError
+from tidemark.errors import DrillFailure, ForeignBatchError, LoadError
 from tidemark.sinks import database
 from tidemark.sinks.database import configured_database, load_table, read_table
+from tidemark.streaming.drills import dying
 
 
 @pytest.fixture(scope="module", params=["derby", "duckdb", "sqlite"])
@@ -45,10 +49,44 @@ def test_rows_that_a_repeated_task_doubled_are_loaded_anew(spark, connection, mo
     assert rows_of(read_table(spark, connection, "retried", "id")) == {(1,): 2, (None,): 1}
 
 
-def test_a_load_that_never_comes_out_right_fails(spark, connection, monkeypatch):
+def test_a_load_that_never_comes_out_right_leaves_the_old_table(spark, connection, monkeypatch):
+    load_table(ids_table(spark, [7]), connection, "doubled")
     commit_twice(monkeypatch, times=database.LOAD_ATTEMPTS)
     with pytest.raises(LoadError, match="holds 2 rows after a load of 1"):
         load_table(ids_table(spark, [1]), connection, "doubled")
+    assert values_of(read_table(spark, connection, "doubled", "id")) == [7]
+
+
+def test_a_new_checkpoint_replaces_no_finished_batch_but_can_go_on(spark, connection, tmp_path):
+    stream = TableStream.over(spark.range(1, 23), offsetColumn="id", maxTriggerOffsetRange=19)
+    sink = DatabaseSink(spark, connection, "handed_over")
+    sink.create(stream.schema)
+    with pytest.raises(DrillFailure):
+        stream.catch_up(dying(sink, lambda batch: batch.number == 1), str(tmp_path / "lost"))
+    with pytest.raises(ForeignBatchError):
+        sink(spark.range(21, 23), Batch(0, OffsetRange(20, 22), mark={"checkpoint": "another"}))
+    stream.after(sink.last_mark()).catch_up(sink, str(tmp_path / "new"))
+    assert values_of(read_table(spark, connection, "handed_over", "id")) == list(range(1, 23))
+
+
+def test_a_clustered_range_is_split_evenly(spark, connection):
+    burst = F.when(F.col("id") < 7000, 40_000 + F.col("id") / 1000).otherwise(F.col("id") * 8)
+    times = spark.range(10_000).withColumn("at", F.timestamp_seconds(burst))
+    load_table(times, connection, "burst")
+    options = {**connection, "dbtable": "burst", "offsetColumn": "at", "numPartitions": 8}
+    stream = TableStream(spark, **options)
+    rows = stream.read(OffsetRange(None, stream.bounds().newest))
+    sizes = values_of(rows.groupBy(F.spark_partition_id()).count(), "count")
+    assert (len(sizes), sum(sizes)) == (8, 10_000)
+    assert sizes[-1] <= 1500
+
+
+def test_rows_of_one_offset_or_none_are_spread_by_another_column(spark, connection):
+    load_table(spark.range(8).selectExpr("id", "nullif(id % 2, 0) AS tie"), connection, "tied")
+    by_id = {**connection, "partitionColumn": "id", "lowerBound": 0, "upperBound": 8}
+    rows = read_table(spark, by_id, "tied", split_by="tie")
+    assert values_of(rows.groupBy(F.spark_partition_id()).count(), "count") == [2, 2, 2, 2]
+    assert values_of(rows) == list(range(8))
 
 
 def test_a_repeated_batch_replaces_its_first_attempt(spark, connection):
@@ -71,6 +109,20 @@ def test_a_condition_limits_both_rows_and_bounds(spark, connection):
     assert values_of(stream.read(OffsetRange(2, 9))) == [4]
 
 
+@pytest.mark.parametrize(
+    ("kind", "values"),
+    [("TIMESTAMP", ["2025-03-01 09:00:00", "2025-03-02T09:00:00"]), ("DECIMAL(10,2)", [1, 2.004])],
+)
+def test_sqlite_refuses_a_bound_that_would_lose_rows(spark, tmp_path, kind, values):
+    with closing(sqlite3.connect(tmp_path / "a.db")) as session, session:
+        session.execute(f"CREATE TABLE loose (id {kind})")
+        session.executemany("INSERT INTO loose VALUES (?)", zip(values))
+    url = f"jdbc:sqlite:{tmp_path}/a.db"
+    stream = TableStream(spark, url=url, dbtable="loose", offsetColumn="id")
+    with pytest.raises(DefinitionError, match="would not match"):
+        stream.catch_up(Recorder(), str(tmp_path / "checkpoint"))
+
+
 def test_sqlite_refuses_a_decimal_that_it_would_round(sample, tmp_path):
     with pytest.raises(DefinitionError, match="would round"):
         load_table(sample.select("precise"), {"url": f"jdbc:sqlite:{tmp_path}/a.db"}, "rounded")

@@ -1,5 +1,6 @@
 """Tables kept on top of a stream: their edge cases, with every batch delivered twice."""
 
+import uuid
 from decimal import Decimal
 from itertools import accumulate
 
@@ -10,6 +11,7 @@ from pyspark.sql.types import IntegerType, StructType
 from tests.support import rows_of, table_of, values_of
 from tidemark import BadPayloadError, DefinitionError, StreamFolder, TableStream, catch_up, run_once
 from tidemark.offsets.cursor import Cursor
+from tidemark.offsets.ranges import Batch, OffsetRange
 from tidemark.streaming import accumulating
 from tidemark.streaming.accumulating import RunningBalances, Sessions
 from tidemark.streaming.checkpoints import Checkpoint
@@ -34,12 +36,6 @@ VERSIONS = [
 ]
 
 
-@pytest.fixture(autouse=True)
-def no_table_is_small(monkeypatch):
-    """Take the paths meant for large tables. The tests of the jobs take the others."""
-    monkeypatch.setattr("tidemark.session.SMALL_SHARE_BYTES", 0)
-
-
 def stream_of(spark, fields, rows, step, **options):
     table = table_of(spark, fields, rows)
     pace = {"offsetColumn": table.columns[0], "maxTriggerOffsetRange": step}
@@ -125,6 +121,44 @@ def test_each_row_gets_the_version_in_force_at_its_time(spark, tmp_path, time):
     assert sorted(enriched.collect()) == [(4, None), (10, 1), (29, 4), (30, None)]
 
 
+def shuffled_rows(spark, work):
+    """How many rows the jobs of `work` write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured")
+    work()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+@pytest.mark.parametrize(
+    "open_sink",
+    [
+        lambda stream, path, _: RunningBalances(stream, path, "key", "changed"),
+        lambda stream, path, _: History(stream, path, "key", "changed", "id", "deleted"),
+        lambda stream, path, rows: AsOfEnricher(
+            stream, path, rows.withColumn("v", rows.id), "key", "id", ["changed"], "deleted", ["v"]
+        ),
+    ],
+    ids=["balances", "history", "as of"],
+)
+def test_a_batch_shuffles_no_more_rows_after_ten_times_the_history(spark, tmp_path, open_sink):
+    def cost_after(history):
+        # Half of the history belongs to the batch's own keys.
+        columns = "if(id % 2 = 0, pmod(id, 20), id) AS key", "id AS changed", "false AS deleted"
+        rows = spark.range(-history, 101, numPartitions=1).selectExpr("id", *columns)
+        stream = TableStream.over(rows, offsetColumn="id")
+        sink = open_sink(stream, str(tmp_path / str(history)), rows)
+        past, new = Batch(0, OffsetRange(None, 0)), Batch(1, OffsetRange(0, 100), 0)
+        sink(stream.read(past.range), past)
+        return shuffled_rows(spark, lambda: sink(stream.read(new.range), new))
+
+    assert 100 < cost_after(20_000) <= 1.05 * cost_after(2_000)
+
+
 def test_sinks_that_add_up_refuse_a_lookback(spark, tmp_path):
     stream = stream_of(spark, "id int, key int, amount int", [], 3, lookback=1)
     with pytest.raises(DefinitionError, match="lookback"):

@@ -5,10 +5,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support import SAMPLE_OFFSETS, ids_table, values_of
+from tests.support import SAMPLE_OFFSETS, ids_table, rows_of, values_of
 from tidemark import Bounds, DefinitionError, OffsetRange, StreamFolder, TableStream, catch_up
 from tidemark.plans.bounds import measure_all_bounds
-from tidemark.sources import offset_index, relations
+from tidemark.session import temporary_settings
+from tidemark.sources import relations
 
 
 @pytest.fixture
@@ -70,17 +71,30 @@ def test_a_resumed_stream_measures_no_history_but_can_still_read_it(spark, folde
     assert TableStream(spark, path=folder, offsetColumn="id").bounds(passed=9).newest == 8
 
 
-def test_a_large_table_is_indexed_before_it_becomes_a_frame(spark, folder, tmp_path, monkeypatch):
-    monkeypatch.setattr(offset_index, "MAX_PLANNING_SCAN_BYTES", 0)
-    write_ids(folder / "a", 1, 2)
-    index = offset_index.parquet_frame_options(spark, str(folder), "id")["offsetIndex"]
-    assert spark.read.parquet(index).select("oldest", "newest").collect() == [("1", "2")]
+def copy_of_frame(frame, folder):
+    target = StreamFolder(frame, str(folder / "copy"))
+    catch_up(target.writer(str(folder / "checkpoint")))
+    return target.read()
+
+
+def test_a_frame_follows_files_without_statistics_and_those_added_later(
+    spark, sample, folder, tmp_path
+):
+    with temporary_settings(spark, {"spark.sql.parquet.outputTimestampType": "INT96"}):
+        sample.where("id <= 3").write.mode("append").parquet(str(folder))
+        frame = TableStream(spark, path=folder, offsetColumn="instant").frame()
+        sample.where("id > 3").write.mode("append").parquet(str(folder))
+        copied = copy_of_frame(frame, tmp_path)
+    assert rows_of(copied) == rows_of(sample.where("id <= 6"))
+
 
-    frame = TableStream(spark, path=folder, offsetColumn="id").frame()
-    write_ids(folder / "later", 3)
-    target = StreamFolder(frame, str(tmp_path / "copy"))
-    catch_up(target.writer(str(tmp_path / "checkpoint")))
-    assert values_of(target.read()) == [1, 2, 3]
+def test_a_frame_of_a_file_sink_leaves_out_uncommitted_files(spark, folder, tmp_path):
+    write_ids(folder / "a", 1, 2)
+    copy_of_frame(TableStream(spark, path=folder, offsetColumn="id").frame(), tmp_path / "first")
+    write_ids(tmp_path / "first" / "copy" / "part-orphan.parquet", 2, 3)
+    reader = spark.readStream.format("tidemark").option("offsetColumn", "id")
+    frame = reader.load(str(tmp_path / "first" / "copy"))
+    assert values_of(copy_of_frame(frame, tmp_path / "second")) == [1, 2]
 
 
 def test_a_file_counts_when_it_appears_even_if_it_was_written_long_before(spark, folder):
@@ -116,13 +130,12 @@ def test_a_folder_column_can_be_followed(spark, sample, folder):
     assert values_of(stream.read(wanted)) == [3, 4, 5]
 
 
-def test_a_condition_limits_both_rows_and_bounds(spark, folder):
+def test_a_condition_limits_both_rows_and_bounds(spark, folder, tmp_path):
     write_ids(folder / "a", 1, 2, 3, 4, 5)
     stream = TableStream(spark, path=folder, offsetColumn="id", where="id IN (2, 4)")
     assert stream.bounds() == Bounds(2, 4)
     assert values_of(stream.read(OffsetRange(None, 9))) == [2, 4]
-    with pytest.raises(DefinitionError, match="Relay"):
-        stream.frame()
+    assert values_of(copy_of_frame(stream.frame(), tmp_path)) == [2, 4]
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json", "csv"])

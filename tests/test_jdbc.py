@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import SAMPLE_OFFSETS, Recorder, for_each, ids_table, rows_of, values_of
-from tidemark import DefinitionError, OffsetRange, Relay, TableStream, catch_up
+from tidemark import OffsetRange, StreamFolder, TableStream, catch_up, register, run_once
+from tidemark.errors import DrillFailure
 from tidemark.session import temporary_settings
 from tidemark.sinks.database import configured_database, load_table, read_table
+from tidemark.sources.jdbc import JdbcDatabase
+from tidemark.streaming.drills import failing
 from tidemark.streaming.runs import running
 from tidemark.streaming.stateful import AggregateTable
 
@@ -88,22 +91,82 @@ def test_a_load_creates_the_index(spark, connection):
     assert "SAMPLES_OFFSETS" in values_of(indexes, "conglomeratename")
 
 
-def test_a_relay_gives_a_streaming_frame_of_a_database_table(spark, connection, tmp_path):
-    load_table(ids_table(spark, []), connection, "relayed")
-    stream = TableStream(spark, dbtable="relayed", offsetColumn="id", **connection)
-    with pytest.raises(DefinitionError, match="Relay"):
-        stream.frame()
-    relay = Relay(stream, str(tmp_path / "relay"))
-    counts = relay.frame().groupBy((F.col("id") % 2).alias("parity")).count()
+def open_frame(spark, connection, **options):
+    register(spark)
+    return spark.readStream.format("tidemark").options(**connection, **options).load()
+
+
+def test_a_frame_of_a_growing_table_feeds_an_aggregation(spark, connection, tmp_path):
+    load_table(ids_table(spark, []), connection, "growing")
+    frame = open_frame(spark, connection, dbtable="growing", offsetColumn="id")
+    counts = frame.groupBy((F.col("id") % 2).alias("parity")).count()
     table = AggregateTable(counts, str(tmp_path / "counts"), ["parity"])
-    for arrivals in ([1, 2, 3], [5, 7]):
+    for arrivals in ([], [1, 2, 3], [5, 7]):
         writer = ids_table(spark, arrivals).write.format("jdbc").mode("append")
-        writer.options(dbtable="relayed", **connection).save()
-        relay.catch_up()
+        writer.options(dbtable="growing", **connection).save()
         catch_up(table.writer(str(tmp_path / "checkpoint")))
     assert set(rows_of(table.read())) == {(0, 1), (1, 4)}
 
 
+def test_frames_keep_to_their_start_range_and_checkpoint(spark, connection, tmp_path):
+    def check(case):
+        column, start, step, runs, ids = case
+        options = {"offsetColumn": column, "startingOffset": start}
+        options |= {"maxTriggerOffsetRange": step} if step else {}
+        frame = open_frame(spark, connection, dbtable="samples", **options)
+        folder = tmp_path / f"{column}-{start}-{step}-{len(runs)}"
+        target = StreamFolder(frame, str(folder / "rows"), "json")
+        for run in runs:
+            run(target.writer(str(folder / "checkpoint")))
+        assert values_of(target.read()) == list(ids), case
+
+    for_each(
+        [
+            *((column, "earliest", None, [catch_up], range(1, 7)) for column in COLUMNS[1:]),
+            ("id", "3", None, [catch_up], range(3, 9)),
+            ("precise", "3", None, [catch_up], range(3, 7)),
+            ("single", "earliest", "1", [run_once], [1, 2]),
+            ("instant", "earliest", "P1DT0H0M0.0S", [run_once], range(1, 5)),
+            ("day", "earliest", "P0Y0M1D", [run_once], range(1, 6)),
+            ("medium", "earliest", "2", [run_once, catch_up], range(1, 7)),
+            ("instant", "earliest", "P2D", [run_once, catch_up], range(1, 7)),
+        ],
+        check,
+    )
+
+
+@pytest.mark.parametrize(("column", "step"), [("medium", "2"), ("instant", "P1D")])
+def test_a_frame_recovers_from_a_failure_midway(spark, connection, tmp_path, column, step):
+    options = {"dbtable": "samples", "offsetColumn": column, "maxTriggerOffsetRange": step}
+    stream, sink = TableStream(spark, **connection, **options), Recorder()
+    doomed = failing(sink, lambda batch: batch.number == 1)
+    with pytest.raises(DrillFailure):
+        catch_up(stream.writer(stream.frame(), doomed, str(tmp_path)))
+    assert list(sink.batches) == [0]
+    catch_up(stream.writer(stream.frame(), sink, str(tmp_path)))
+    assert sink.ids == list(range(1, 7))
+
+
+def test_a_poll_under_way_asks_only_for_the_newest_offset(spark, connection, tmp_path, monkeypatch):
+    stream = TableStream(spark, dbtable="samples", offsetColumn="id", **connection)
+    stream.catch_up(Recorder(), str(tmp_path))
+    asked, query = [], JdbcDatabase.query
+    monkeypatch.setattr(JdbcDatabase, "query", lambda *call: asked.append(call[1]) or query(*call))
+    assert stream.catch_up(Recorder(), str(tmp_path)) == []
+    assert asked == ['SELECT MAX("id") AS bound FROM samples']
+
+
+def test_a_stopped_stream_holds_no_connection(spark, connection, tmp_path):
+    def open_sessions():
+        query = "SELECT xid FROM syscs_diag.transaction_table WHERE type = 'UserTransaction'"
+        return spark.read.format("jdbc").options(query=query, **connection).load().count()
+
+    before = open_sessions()
+    frame = open_frame(spark, connection, dbtable="samples", offsetColumn="id")
+    catch_up(StreamFolder(frame, str(tmp_path / "rows")).writer(str(tmp_path / "checkpoint")))
+    assert open_sessions() == before
+
+
 def test_a_timer_follows_a_table_while_another_session_commits(spark, connection, tmp_path):
     load_table(ids_table(spark, []), connection, "live")
     stream, sink = TableStream(spark, dbtable="live", offsetColumn="id", **connection), Recorder()

@@ -1,12 +1,9 @@
-"""Starting queries on a busy machine, and sizing their state."""
+"""Starting queries on a busy machine, and where they keep their state."""
 
 from types import SimpleNamespace
 
 import pytest
 
-from tests.support import assert_equals_sql
-from tidemark.jobs.catalog import expected_sql
-from tidemark.jobs.derived.activity import stream_hourly_totals
 from tidemark.streaming import runs
 
 SLOW = "terminated with exception: Python worker failed to connect back."
@@ -32,21 +29,12 @@ def test_only_a_slow_start_is_tried_again(failures, outcome):
     assert runs.start(writer_ending_with(*failures)).exception() == outcome
 
 
-def test_state_partitions_and_store_follow_the_size_of_the_source(spark):
+def test_state_is_on_disk_unless_the_session_names_a_store(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "4000")
-
-    def chosen(source_bytes):
-        with runs.state_sized_for(session, source_bytes):
-            partitions = int(session.conf.get("spark.sql.shuffle.partitions"))
-            return partitions, "RocksDB" in session.conf.get(STORE)
-
-    assert chosen(100 << 40) == (4000, True)
-    assert chosen(100 << 30) == (400, True)
-    assert chosen(1) == (spark.sparkContext.defaultParallelism, False)
-
-
-def test_state_on_disk_gives_the_same_totals(spark, billing_dir, monkeypatch):
-    monkeypatch.setattr(runs, "SOURCE_BYTES_PER_STATE_PARTITION", 1)
-    totals = stream_hourly_totals(spark, billing_dir).toArrow()
-    assert_equals_sql(totals, expected_sql(stream_hourly_totals), billing_dir)
+    with runs.state_on_disk(session):
+        assert "RocksDB" in session.conf.get(STORE)
+        assert session.conf.get("spark.sql.shuffle.partitions") == "4000"
+    session.conf.set(STORE, "com.example.Store")
+    with runs.state_on_disk(session):
+        assert session.conf.get(STORE) == "com.example.Store"

@@ -3,9 +3,9 @@
 import pytest
 
 from tests.support import ids_table, rows_of, table_of, values_of
-from tidemark import BatchFolders, KeyedTable
+from tidemark import BatchFolders, ForeignBatchError, KeyedTable, TableStream
 from tidemark.sinks.backfill import backfill_windows, seed_with_snapshot
-from tidemark.storage import Folder, new_folder
+from tidemark.storage import Folder, materialize, new_folder, releasing_intermediates
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "json"])
@@ -26,6 +26,39 @@ def test_a_repeated_batch_replaces_its_first_attempt_for_every_reader(spark, tmp
     assert values_of(spark.read.parquet(str(kept))) == [2, 3]
 
 
+def test_a_new_checkpoint_cannot_replace_finished_batches_but_can_go_on(spark, tmp_path):
+    target = BatchFolders(spark, str(tmp_path / "rows"))
+    TableStream.over(spark.range(1, 21), offsetColumn="id").catch_up(target, str(tmp_path / "lost"))
+    grown = TableStream.over(spark.range(1, 23), offsetColumn="id", startAfter=20)
+    with pytest.raises(ForeignBatchError, match="batch 0"):
+        grown.catch_up(target, str(tmp_path / "careless"))
+    grown.after(target.last_mark()).catch_up(target, str(tmp_path / "new"))
+    assert values_of(target.read()) == list(range(1, 23))
+
+
+def test_a_backfill_is_read_as_batches_and_a_stream_goes_on_from_it(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    backfill_windows(ids_table(spark, [*range(1, 11), 30, None]), "id", "4", path)
+    target = BatchFolders(spark, path)
+    assert (target.numbers(), target.read().count()) == ([0, 1, 2, 7], 11)
+    stream = TableStream.over(ids_table(spark, [*range(1, 11), 30, 31, 32]), offsetColumn="id")
+    stream.after(target.last_mark()).catch_up(target, str(tmp_path / "checkpoint"))
+    assert values_of(target.read()) == [*range(1, 11), 30, 31, 32]
+    with pytest.raises(ForeignBatchError):
+        backfill_windows(ids_table(spark, [1]), "id", "4", path)
+
+
+def test_only_the_intermediate_tables_of_a_block_are_released(spark):
+    def exists(table):
+        return Folder(spark, table.inputFiles()[0]).exists("")
+
+    earlier = materialize(spark.range(3), "earlier")
+    with releasing_intermediates():
+        inner = materialize(earlier, "inner")
+        assert exists(inner)
+    assert exists(earlier) and not exists(inner)
+
+
 def test_an_unfinished_folder_is_not_read(spark, tmp_path):
     target = BatchFolders(spark, str(tmp_path), ids_table(spark, []).schema)
     unfinished = ids_table(spark, [1]).write

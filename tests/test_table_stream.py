@@ -1,6 +1,7 @@
 """Handing batches to a sink: starts, restarts, growth and loss."""
 
 import time
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -126,6 +127,35 @@ def test_a_timer_keeps_polling_and_idle_polls_use_up_no_batch_number(table):
     assert {**sink.batches, **table.catch_up()} == {0: [1], 1: [2], 2: [3]}
 
 
+@pytest.mark.parametrize("count_rows", [False, True])
+def test_a_trigger_delivers_what_it_finds_and_an_idle_one_logs_nothing(table, count_rows):
+    table.append(1)
+    stream, sink = table.stream(), Recorder()
+    with running(stream.start(sink, table.checkpoint, "20 milliseconds", count_rows)) as query:
+        query.processAllAvailable()
+        table.append(2, 3)
+        for _ in range(3):
+            query.processAllAvailable()
+        counted = sum(report.numInputRows for report in query.recentProgress)
+    assert sink.batches == {0: [1], 1: [2, 3]}
+    assert sorted(path.name for path in Path(table.checkpoint).glob("offsets/[0-9]*")) == ["0", "1"]
+    assert counted == 3 * count_rows
+
+
+def test_a_query_runs_once_for_many_batches(spark, table):
+    table.append(*range(1, 10))
+    query = f"SELECT id FROM parquet.`{table.path}` WHERE id <> 5"
+    stream = TableStream(spark, query=query, offsetColumn="id", maxTriggerOffsetRange=2)
+    sink = Recorder()
+
+    def record_and_spoil_source(rows, batch):
+        table.replace(-1)
+        sink(rows, batch)
+
+    stream.catch_up(record_and_spoil_source, table.checkpoint)
+    assert sink.batches == {0: [1, 2, 3], 1: [4], 2: [6, 7], 3: [8, 9]}
+
+
 def test_a_lookback_recovers_late_rows_even_if_nothing_newer_came(spark, table, tmp_path):
     stream = table.stream(lookback=3)
     target = BatchFolders(spark, str(tmp_path / "target"), stream.schema)

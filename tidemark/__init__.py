@@ -1,12 +1,18 @@
 """Read growing tables incrementally with Spark, by a column that only ever increases."""
 
-from tidemark.errors import BadPayloadError, DataLossError, DefinitionError, TidemarkError
+from tidemark.errors import (
+    BadPayloadError,
+    DataLossError,
+    DefinitionError,
+    ForeignBatchError,
+    TidemarkError,
+)
 from tidemark.offsets.ranges import Batch, Bounds, OffsetRange
 from tidemark.sinks.database import DatabaseSink
 from tidemark.sinks.files import BatchFolders, StreamFolder
 from tidemark.sinks.keyed import KeyedTable
 from tidemark.sources.datasource import register
-from tidemark.streaming.relay import Relay
+from tidemark.storage import releasing_intermediates
 from tidemark.streaming.runs import catch_up, run_once
 from tidemark.streaming.sync import sync_tables
 from tidemark.streaming.table_stream import TableStream
@@ -19,14 +25,15 @@ __all__ = [
     "DataLossError",
     "DatabaseSink",
     "DefinitionError",
+    "ForeignBatchError",
     "KeyedTable",
     "OffsetRange",
-    "Relay",
     "StreamFolder",
     "TableStream",
     "TidemarkError",
     "catch_up",
     "register",
+    "releasing_intermediates",
     "run_once",
     "sync_tables",
 ]

@@ -13,6 +13,10 @@ class DataLossError(TidemarkError):
     """The source no longer reaches the committed offset, so going on would repeat or skip rows."""
 
 
+class ForeignBatchError(TidemarkError):
+    """A sink holds a finished batch of that number from another checkpoint or of another range."""
+
+
 class BadPayloadError(TidemarkError):
     """A strict load met a JSON payload that does not fit its record type."""
 

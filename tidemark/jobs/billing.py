@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tidemark.streaming.table_stream import TableStream
+from tidemark.sinks.files import BatchFolders
+from tidemark.storage import new_folder
+from tidemark.streaming.table_stream import Sink, TableStream
+
+Run = Callable[[TableStream, Sink, str], object]
 
 # The columns of source_rows that can be followed: one of every offset type.
 OFFSET_COLUMNS = (
@@ -61,6 +65,16 @@ def follow(
     return TableStream(spark, offsetColumn=by, maxTriggerOffsetRange=step, **source, **options)
 
 
+def copy_to_folder(
+    stream: TableStream, file_format: str = "parquet", run: Run = TableStream.catch_up
+) -> DataFrame:
+    """Run a stream into a new folder under a new checkpoint, and read back what it delivered."""
+    folder = new_folder(stream.spark, "copy")
+    target = BatchFolders(stream.spark, f"{folder}/rows", stream.schema, file_format)
+    run(stream, target, f"{folder}/checkpoint")
+    return target.read()
+
+
 def with_run_no(schema: StructType) -> StructType:
     """The schema of a target that records which run wrote each row."""
     return StructType([*schema, StructField("run_no", IntegerType())])

@@ -11,7 +11,7 @@ from tidemark.operators.joins import find_hot_keys
 from tidemark.sinks.files import BATCH_NO, StreamFolder
 from tidemark.storage import new_folder
 from tidemark.streaming.routing import LateRowRouter
-from tidemark.streaming.runs import catch_up, state_sized_for
+from tidemark.streaming.runs import catch_up, state_on_disk
 from tidemark.streaming.stateful import (
     AggregateTable,
     FirstPerKey,
@@ -54,7 +54,7 @@ def stream_drop_resent_messages(spark: SparkSession, data_dir: str) -> DataFrame
     stream = follow(spark, data_dir, "outbox_messages", "message_id", columns).in_batches(8)
     folder = new_folder(spark, "relayed")
     relayed = FirstPerKey(stream, f"{folder}/messages", "message_key")
-    with state_sized_for(spark, stream.size()):
+    with state_on_disk(spark):
         catch_up(relayed.writer(f"{folder}/checkpoint"))
     return relayed.read().drop(BATCH_NO)
 
@@ -72,7 +72,7 @@ def stream_join_two_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = pairs.select("message_id", "row_id", "account_id", "wait_micros")
     folder = new_folder(spark, "pairs")
     target = StreamFolder(pairs, f"{folder}/pairs")
-    with state_sized_for(spark, rows.size() + messages.size()):
+    with state_on_disk(spark):
         catch_up(target.writer(f"{folder}/checkpoint"))
     return target.read()
 
@@ -80,6 +80,6 @@ def stream_join_two_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def _keep_aggregate(stream: TableStream, aggregated: DataFrame, key: Sequence[str]) -> DataFrame:
     folder = new_folder(stream.spark, "aggregate")
     table = AggregateTable(aggregated, f"{folder}/groups", key)
-    with state_sized_for(stream.spark, stream.size()):
+    with state_on_disk(stream.spark):
         catch_up(table.writer(f"{folder}/checkpoint"))
     return table.read()

@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tidemark.functions.basics import literal_table, union_all
 from tidemark.functions.offsets import WIDE_INTEGER, from_position
-from tidemark.jobs.billing import OFFSET_COLUMNS, WEEK, follow, table_path
+from tidemark.jobs.billing import OFFSET_COLUMNS, WEEK, Run, copy_to_folder, follow, table_path
 from tidemark.session import side_by_side
 from tidemark.sinks.files import BATCH_NO, BatchFolders, StreamFolder
 from tidemark.sources.datasource import register
-from tidemark.sources.offset_index import parquet_frame_options
 from tidemark.storage import new_folder
-from tidemark.streaming.runs import catch_up, run_once
+from tidemark.streaming.progress import ProgressLog
+from tidemark.streaming.runs import catch_up
 from tidemark.streaming.table_stream import TableStream
 
 NUMERIC_STARTS = {
@@ -38,32 +37,43 @@ NUMERIC_RANGES = {
     "score_decimal": "1",
 }
 
-Run = Callable[[DataStreamWriter], None]
+# The streams whose progress is logged, with their ranges as their owners spell them.
+WATCHED = {"row_date": "p1w", "row_time": "p3dt6h", "score_decimal": ".25e1"}
+
+SOURCE_ROWS_SCHEMA = """
+    row_id bigint, seq_byte tinyint, seq_short smallint, seq_int int, score_float float,
+    score_double double, score_decimal decimal(22,21), row_time timestamp, row_date date,
+    account_id bigint, kind string, amount decimal(14,2), note string, visible_at timestamp
+"""
 
 
 def stream_table_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy all of source_rows to a JSON folder by its id, and read the copy back without loss."""
     register(spark)
-    options = parquet_frame_options(spark, table_path(data_dir, "source_rows"), "row_id")
-    frame = spark.readStream.format("tidemark").options(**options).load()
-    return _copy_frame(frame, "json", catch_up)
+    source = {"path": table_path(data_dir, "source_rows"), "offsetColumn": "row_id"}
+    frame = spark.readStream.format("tidemark").options(**source).load()
+    folder = new_folder(spark, "copy")
+    target = StreamFolder(frame, f"{folder}/rows", "json")
+    catch_up(target.writer(f"{folder}/checkpoint"))
+    return target.read()
 
 
 def stream_by_each_offset_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy source_rows once per offset type, and give the count and checksums of each copy."""
-    return _checksums_per_column(spark, data_dir, dict.fromkeys(OFFSET_COLUMNS, {}), catch_up)
+    options = dict.fromkeys(OFFSET_COLUMNS, {})
+    return _checksums_per_column(spark, data_dir, options, TableStream.catch_up)
 
 
 def stream_from_numeric_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy source_rows from an inclusive start on each numeric column, with checksums of each."""
     options = {column: {"startingOffset": start} for column, start in NUMERIC_STARTS.items()}
-    return _checksums_per_column(spark, data_dir, options, catch_up)
+    return _checksums_per_column(spark, data_dir, options, TableStream.catch_up)
 
 
 def stream_once_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take just the first range of each numeric column, with checksums of what was delivered."""
     options = {column: {"step": step} for column, step in NUMERIC_RANGES.items()}
-    return _checksums_per_column(spark, data_dir, options, run_once)
+    return _checksums_per_column(spark, data_dir, options, TableStream.run_once)
 
 
 def stream_once_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,26 +87,21 @@ def stream_once_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the four columns that a declared schema names, by an offset column in another case."""
-    stream = TableStream(
-        spark,
-        schema="row_id bigint, row_date date, kind string, amount decimal(14,2)",
-        path=table_path(data_dir, "source_rows"),
-        offsetColumn="ROW_DATE",
-    )
-    return _copy_frame(stream.frame(), "parquet", catch_up)
+    """Copy source_rows under a declared schema, by an offset column given in another case."""
+    source = {"path": table_path(data_dir, "source_rows"), "offsetColumn": "ROW_DATE"}
+    return copy_to_folder(TableStream(spark, schema=SOURCE_ROWS_SCHEMA, **source)).drop(BATCH_NO)
 
 
 def stream_from_timestamp_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up on source_rows from March 12 on, a week per batch."""
     source = spark, data_dir, "source_rows", "row_time", ["row_id", "row_time", "amount"]
-    return _copy_batches(follow(*source, step=WEEK, startingOffset="2025-03-12 00:00:00"))
+    return copy_to_folder(follow(*source, step=WEEK, startingOffset="2025-03-12 00:00:00"))
 
 
 def stream_drain_by_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up on the keyless ledger, three calendar months per batch, keeping repeated rows."""
     columns = ["account_id", "posting_date", "book", "amount"]
-    return _copy_batches(
+    return copy_to_folder(
         follow(spark, data_dir, "daily_postings", "posting_date", columns, step="P3M")
     )
 
@@ -104,7 +109,7 @@ def stream_drain_by_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_local_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up on events by a timestamp without time zone, a week of clock time per batch."""
     columns = ["event_id", "ts", "event_type"]
-    return _copy_batches(follow(spark, data_dir, "events", "ts", columns, step=WEEK))
+    return copy_to_folder(follow(spark, data_dir, "events", "ts", columns, step=WEEK))
 
 
 def stream_query_relation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +120,7 @@ def stream_query_relation(spark: SparkSession, data_dir: str) -> DataFrame:
         JOIN parquet.`{table_path(data_dir, "customer")}` ON o_custkey = c_custkey
         WHERE c_mktsegment = 'BUILDING'
     """
-    return _copy_batches(
+    return copy_to_folder(
         TableStream(spark, query=query, offsetColumn="o_orderdate", maxTriggerOffsetRange="P365D")
     )
 
@@ -134,24 +139,31 @@ def stream_drain_in_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.select(BATCH_NO, end_time).join(totals, BATCH_NO, "left").fillna({"n": 0})
 
 
-def _copy_frame(frame: DataFrame, file_format: str, run: Run) -> DataFrame:
-    folder = new_folder(frame.sparkSession, "copy")
-    target = StreamFolder(frame, f"{folder}/rows", file_format)
-    run(target.writer(f"{folder}/checkpoint"))
-    return target.read()
+def stream_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run three streams, and list each batch's offsets and input rows as they report them."""
+    folder = new_folder(spark, "progress")
+    log = ProgressLog(spark, f"{folder}/log")
 
+    def copy_by(column: str) -> None:
+        stream = follow(spark, data_dir, "source_rows", column, ["row_id", column], WATCHED[column])
+        target = BatchFolders(spark, f"{folder}/{column}/rows", stream.schema)
+        writer = stream.writer(stream.frame(), target, f"{folder}/{column}/checkpoint")
+        catch_up(log.watch(writer, column))
 
-def _copy_batches(stream: TableStream) -> DataFrame:
-    folder = new_folder(stream.spark, "copy")
-    target = BatchFolders(stream.spark, f"{folder}/rows", stream.schema)
-    stream.catch_up(target, f"{folder}/checkpoint")
-    return target.read()
+    with log.listening():
+        side_by_side(spark, copy_by, WATCHED)
+    is_time, width = F.col("offset_column") == "row_time", len("yyyy-mm-dd hh:mm:ss.ffffff")
+    to_the_microsecond = {
+        name: F.when(is_time, F.rpad(name, width, "0")).otherwise(F.col(name))
+        for name in ("start_offset", "end_offset")
+    }
+    return log.read().drop("stream").withColumns(to_the_microsecond)
 
 
 def _first_range(spark: SparkSession, data_dir: str, column: str, step: str) -> DataFrame:
     columns = ["row_id", column, "account_id", "amount"]
     stream = follow(spark, data_dir, "source_rows", column, columns, step=step)
-    return _copy_frame(stream.frame(), "json", run_once)
+    return copy_to_folder(stream, "json", TableStream.run_once).drop(BATCH_NO)
 
 
 def _checksums_per_column(
@@ -160,7 +172,7 @@ def _checksums_per_column(
     def copy_by(column: str) -> DataFrame:
         columns = ["row_id", "amount", column]
         stream = follow(spark, data_dir, "source_rows", column, columns, **options[column])
-        return _copy_frame(stream.frame(), "json", run).agg(
+        return copy_to_folder(stream, "json", run).agg(
             F.lit(column).alias("offset_column"),
             F.count("*").alias("n"),
             F.sum(F.col("row_id").cast(WIDE_INTEGER)).alias("id_sum"),

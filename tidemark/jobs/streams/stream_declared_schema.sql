@@ -1,4 +1,2 @@
--- The declared columns of every dated row.
-SELECT row_id, row_date, kind, amount
-FROM source_rows
-WHERE row_date IS NOT NULL
+-- Every dated row, unchanged.
+SELECT * FROM source_rows WHERE row_date IS NOT NULL

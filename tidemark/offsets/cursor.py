@@ -19,6 +19,7 @@ class Pace:
     step: the widest span of new offsets in one batch.
     lag: how far the stream stays behind the newest offset, to let slow commits arrive.
     lookback: how much of the offsets already passed each batch reads again.
+    first_number: the number of the first batch.
     """
 
     start: str | Position = EARLIEST
@@ -26,6 +27,7 @@ class Pace:
     step: Span | None = None
     lag: Span | None = None
     lookback: Span | None = None
+    first_number: int = 0
 
     def reach(self, axis: Axis, bounds: Bounds) -> Position:
         """The furthest a batch may end on a table with these bounds."""
@@ -82,10 +84,10 @@ class Cursor:
         return self._after(self.last, reach) if self.last else self._first(self._bounds, reach)
 
     def _first(self, bounds: Bounds, reach: Position) -> Batch | None:
-        start = self.pace.start
+        start, number = self.pace.start, self.pace.first_number
         # A stream that has already waited on an empty table has no history to skip.
         if start == LATEST and not self._has_history:
-            return Batch(0, OffsetRange(bounds.newest, bounds.newest), floor=bounds.newest)
+            return Batch(number, OffsetRange(bounds.newest, bounds.newest), floor=bounds.newest)
         if start in (EARLIEST, LATEST):
             origin, floor = bounds.oldest, None
         else:
@@ -93,7 +95,7 @@ class Cursor:
             floor = self.axis.just_below(start) if self.pace.start_included else start
         if not self._lies_above(reach, floor):
             return None
-        return Batch(0, OffsetRange(floor, self._end_from(origin, reach)), floor=floor)
+        return Batch(number, OffsetRange(floor, self._end_from(origin, reach)), floor=floor)
 
     def _after(self, last: Batch, reach: Position) -> Batch | None:
         has_grown = self._lies_above(reach, last.end)

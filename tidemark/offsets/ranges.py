@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import TypeVar
 
 from tidemark.errors import DefinitionError
-from tidemark.offsets.axes import Axis, Position
+from tidemark.offsets.axes import Axis, FloatingAxis, Position
 
 Part = TypeVar("Part")
 
@@ -52,6 +52,13 @@ class OffsetRange:
             start = axis.just_below(start)
         return cls(start, axis.parse(high))
 
+    def limits(self, axis: Axis) -> dict[str, Position]:
+        """The SQL comparisons that select this range, each with the position it compares with."""
+        if self.low is not None:
+            return {">": self.low, "<=": self.high}
+        finite = {">=": axis.lowest} if isinstance(axis, FloatingAxis) else {}
+        return {**finite, "<=": self.high}
+
     def overlaps(self, axis: Axis, bounds: Bounds) -> bool:
         """Whether rows within `bounds` can lie in this range."""
         top = min(axis.rounded(self.high), axis.rounded(bounds.newest))
@@ -79,13 +86,15 @@ class Batch:
     """One numbered range of a stream.
 
     `previous_end` differs from the range's lower bound only under a look-back. `floor` is the
-    exclusive bound where the stream began, which no look-back may cross.
+    exclusive bound where the stream began, which no look-back may cross. `mark` is what was logged
+    for the batch, and by which checkpoint: a sink that keeps it can tell a replay from a stranger.
     """
 
     number: int
     range: OffsetRange
     previous_end: Position | None = None
     floor: Position | None = None
+    mark: dict | None = field(default=None, compare=False)
 
     @property
     def end(self) -> Position:
@@ -124,4 +133,4 @@ def decode_offset(column: str, axis: Axis, entry: dict) -> Batch | None:
         axis.parse(entry[key]) if key in entry else None
         for key in ("floor", "previous", "low", "end")
     )
-    return Batch(entry["batch"], OffsetRange(low, end), previous, floor)
+    return Batch(entry["batch"], OffsetRange(low, end), previous, floor, entry)

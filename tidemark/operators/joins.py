@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.basics import named
@@ -12,6 +12,7 @@ from tidemark.operators.ordered import Last, fold_preceding
 
 # For rows of a few fixed-width columns: some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
+KEY_BITMAP_WORDS = 1 << 20
 
 HOT_KEY_SHARE = 0.02
 
@@ -30,15 +31,20 @@ def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
 def narrow_to_keys(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """At least those rows of `table` whose key occurs in `rows`, without shuffling `table`.
 
-    A small batch thus spares later steps most of the table. A large one leaves it whole. Hashes
-    are broadcast in place of the keys, so that their number bounds their size.
+    Each key sets a bit in a bitmap, of which the non-zero words are broadcast: `KEY_BITMAP_WORDS`
+    at most, however many keys there are. A million keys let one in 67 of the other rows through.
     """
-    as_stored = named(key).try_cast(table.schema[key].dataType)
-    hashes = rows.select(F.xxhash64(as_stored).alias("_key_hash")).distinct()
-    if hashes.count() > MAX_BROADCAST_ROWS:
-        return table
-    is_wanted = F.xxhash64(named(key)) == F.col("_key_hash")
-    return table.join(F.broadcast(hashes), is_wanted, "left_semi")
+
+    def word_and_bit(value: Column) -> tuple[Column, Column]:
+        hashed = F.xxhash64(value)
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))
+        return F.pmod(F.shiftright(hashed, 6), KEY_BITMAP_WORDS), bit
+
+    word, bit = word_and_bit(named(key).try_cast(table.schema[key].dataType))
+    bitmap = rows.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    word, bit = word_and_bit(named(key))
+    is_wanted = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return table.join(F.broadcast(bitmap), is_wanted, "left_semi")
 
 
 def join_as_of(

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tidemark.errors import ForeignBatchError
+from tidemark.functions.basics import literal_table
 from tidemark.offsets.axes import axis_of
+from tidemark.offsets.ranges import Batch, OffsetRange, encode_offset
 from tidemark.plans.bounds import measure_bounds
 from tidemark.plans.windows import measure_grid
+from tidemark.session import side_by_side
 from tidemark.sinks.files import BATCH_NO, BatchFolders
 from tidemark.storage import Folder
 
@@ -17,16 +22,29 @@ SNAPSHOT_BATCH = -1
 def backfill_windows(rows: DataFrame, column: str, step: str, path: str) -> DataFrame:
     """Write each row under the `batch_no` that a stream with range `step` would give it.
 
-    Rows without a usable offset go to the folder of the null `batch_no`. There is no shuffle, as a
-    growing table's files are roughly in offset order already. An earlier backfill is set aside.
-    Returns the table as read back.
+    The result is a `BatchFolders` table, from whose `last_mark` a stream can go on. Rows without a
+    usable offset go apart, to the folder of the null `batch_no`. An earlier backfill is set aside,
+    and a folder that a stream has written to is refused. Returns all rows as read back.
     """
-    numbered = measure_grid(rows, column, step).assign(rows, column, BATCH_NO)
-    folder = Folder(rows.sparkSession, path)
+    spark, grid = rows.sparkSession, measure_grid(rows, column, step)
+    folder, target = Folder(spark, path), BatchFolders(spark, path, rows.schema)
+    if "checkpoint" in (target.last_mark() or {}):
+        raise ForeignBatchError(f"{path} holds the batches of a stream")
     for earlier in folder.matching(f"{BATCH_NO}=*"):
         folder.set_aside(earlier)
+    # Without the shuffle, backdated rows would leave a tiny file per task in every old window.
+    numbered = grid.assign(rows, column, BATCH_NO).hint("rebalance", BATCH_NO)
     numbered.write.mode("append").partitionBy(BATCH_NO).parquet(path)
-    return rows.sparkSession.read.schema(numbered.schema).parquet(path)
+
+    def finish(window: tuple) -> None:
+        number, end = window
+        batch = Batch(number, OffsetRange(None, end if isinstance(end, float) else int(end)))
+        target.finish(number, encode_offset(column, grid.axis, batch))
+
+    filled = [[int(name.partition("=")[2])] for name in folder.matching(f"{BATCH_NO}=[0-9]*")]
+    windows = literal_table(spark, filled, "number bigint")
+    side_by_side(spark, finish, windows.select("number", grid.edge(F.col("number") + 1)).collect())
+    return spark.read.schema(numbered.schema).parquet(path)
 
 
 def seed_with_snapshot(rows: DataFrame, column: str, target: BatchFolders) -> str | None:

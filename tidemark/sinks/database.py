@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
@@ -16,8 +18,9 @@ from tidemark.offsets.axes import axis_for
 from tidemark.offsets.ranges import Batch
 from tidemark.session import cached
 from tidemark.shipping import shipping_own_code
-from tidemark.sinks.files import BATCH_NO
+from tidemark.sinks.files import BATCH_NO, require_replay
 from tidemark.sources.dialects import dialect_for, prefers_jdbc
+from tidemark.sources.jdbc import JdbcDatabase
 from tidemark.sources.options import (
     JDBC_CLASS,
     OFFSET_COLUMN,
@@ -26,7 +29,7 @@ from tidemark.sources.options import (
     StreamOptions,
     TableOptions,
 )
-from tidemark.sources.relations import open_database, quoted_name
+from tidemark.sources.relations import open_database
 from tidemark.storage import Folder, new_folder
 
 CONNECTION_SETTINGS = "spark.tidemark.jdbc."
@@ -36,13 +39,19 @@ LOAD_ATTEMPTS = 3
 # An embedded Derby database asks for no credentials.
 _DERBY = {JDBC_CLASS: "org.apache.derby.jdbc.EmbeddedDriver", "user": "app", "password": ""}
 
+# How databases rename a table, where that is not by ALTER TABLE.
+_RENAMING = {
+    "db2": "RENAME TABLE {old} TO {new}",
+    "derby": "RENAME TABLE {old} TO {new}",
+    "sqlserver": "EXEC sp_rename '{old}', '{new}'",
+}
+
 
 def configured_database(spark: SparkSession) -> dict[str, str]:
     """The connection options that the session names as `spark.tidemark.jdbc.url`, `.user` etc.
 
-    Without them, a new embedded database in the shared folder stands in. That is Derby over JDBC
-    if Spark runs in a single JVM. No second process can open Derby, so separate executors get a
-    DuckDB file, for which the shared folder has to be mounted on all of them.
+    Without them, a new embedded Derby database in the shared folder stands in. Only one process
+    can open that, so a session with separate executors has to name its database.
     """
     options = {
         name.removeprefix(CONNECTION_SETTINGS): value
@@ -51,18 +60,10 @@ def configured_database(spark: SparkSession) -> dict[str, str]:
     }
     if options:
         return options
-    if spark.sparkContext.master.partition("[")[0] == "local":
-        return {URL: f"jdbc:derby:{new_database_folder(spark)}/derby;create=true", **_DERBY}
-    return {URL: f"jdbc:duckdb:{new_database_folder(spark)}/embedded.duckdb"}
-
-
-def new_database_folder(spark: SparkSession) -> str:
-    """An empty folder under the shared one, as a path that an embedded database can open."""
     folder = Folder(spark, new_folder(spark, "database"))
     if not folder.uri.startswith("file:"):
         raise DefinitionError(f"set {CONNECTION_SETTINGS}url to a database that executors reach")
-    folder.create()
-    return folder.uri.removeprefix("file:")
+    return {URL: f"jdbc:derby:{folder.uri.removeprefix('file:')};create=true", **_DERBY}
 
 
 def load_table(
@@ -77,13 +78,29 @@ def load_table(
     `column_types` declares columns by Spark's type names; a wider type is used where the database
     lacks one. NaN and infinite values become null, as most databases cannot hold them. The
     `indexed` column gets an index after the load, so that reading a range of it is no full scan.
+
+    The rows go to a new table, which takes the old one's name once it is complete. So a load that
+    fails leaves the old content.
     """
-    target = _open_table(rows.sparkSession, connection, table)
-    target.create(rows.schema, column_types or {})
-    target.fill(rows, "1 = 1", is_empty=True)
-    if indexed is not None:
-        index = f"{table.rpartition('.')[2]}_offsets"
-        target.execute(f"CREATE INDEX {index} ON {table} ({target.quoted(indexed)})")
+    own_name, draft_name = table.rpartition(".")[2], f"{table}_{uuid.uuid4().hex[:8]}"
+    draft = _open_table(rows.sparkSession, connection, draft_name)
+    draft.create(rows.schema, column_types or {})
+    try:
+        draft.fill(rows, "1 = 1", is_empty=True)
+        product = TableOptions(connection).get(URL).removeprefix("jdbc:").partition(":")[0]
+        renaming = _RENAMING.get(product, "ALTER TABLE {old} RENAME TO {new}")
+        swap = [*draft.dropping(table), renaming.format(old=draft_name, new=own_name)]
+        if indexed is not None:
+            swap.append(f"CREATE INDEX {own_name}_offsets ON {table} ({draft.quoted(indexed)})")
+        draft.execute(*swap)
+    except BaseException:
+        draft.execute(*draft.dropping(draft_name))
+        raise
+
+
+def run_statements(spark: SparkSession, connection: Mapping[str, str], *statements: str) -> None:
+    """Run statements that return no rows as one transaction, in a database session of their own."""
+    _open_table(spark, connection, None).execute(*statements)
 
 
 def read_table(
@@ -97,26 +114,49 @@ def read_table(
 class DatabaseSink:
     """Appends the batches of one stream to a database table, each row with its `batch_no`.
 
-    A repeated batch takes the place of whatever its earlier attempt left in the table.
+    A second table, named like the first with `_batches`, lists the finished batches by their
+    marks. A repeated batch takes the place of whatever its earlier attempt left. Any other batch
+    with the number of a finished one is refused.
     """
 
     def __init__(self, spark: SparkSession, connection: Mapping[str, str], table: str):
         self._spark = spark
         self._connection = connection
         self._name = table
+        self._ledger = f"{table}_batches"
         self._table = _open_table(spark, connection, table)
+        self._number = self._table.quoted(BATCH_NO)
 
     def __call__(self, rows: DataFrame, batch: Batch) -> None:
+        is_own = f"{self._number} = {batch.number}"
+        for stored in self._marks(is_own):
+            require_replay(batch.number, stored, batch.mark)
+            self._table.execute(f"DELETE FROM {self._ledger} WHERE {is_own}")
         with cached(rows.withColumn(BATCH_NO, F.lit(batch.number).cast("bigint"))) as numbered:
-            self._table.fill(numbered, f"{self._table.quoted(BATCH_NO)} = {batch.number}")
+            self._table.fill(numbered, is_own)
+        mark = json.dumps(batch.mark).replace("'", "''")
+        self._table.execute(f"INSERT INTO {self._ledger} VALUES ({batch.number}, '{mark}')")
 
     def create(self, schema: StructType) -> None:
         """Start the table afresh and empty, with a stream's columns."""
         columns = empty_table(self._spark, StructType([*schema, StructField(BATCH_NO, LongType())]))
         load_table(columns, self._connection, self._name, indexed=BATCH_NO)
+        fields = f"{self._number} BIGINT NOT NULL PRIMARY KEY, mark VARCHAR(2000)"
+        self._table.execute(
+            *self._table.dropping(self._ledger), f"CREATE TABLE {self._ledger} ({fields})"
+        )
+
+    def last_mark(self) -> dict | None:
+        """The mark of the last finished batch, for `TableStream.after`."""
+        is_last = f"{self._number} = (SELECT MAX({self._number}) FROM {self._ledger})"
+        return next(self._marks(is_last), None)
+
+    def _marks(self, condition: str) -> Iterator[dict | None]:
+        select = f"SELECT mark FROM {self._ledger} WHERE {condition}"
+        return map(json.loads, self._table.values(select, pa.string()))
 
 
-def _open_table(spark: SparkSession, connection: Mapping[str, str], name: str) -> _Table:
+def _open_table(spark: SparkSession, connection: Mapping[str, str], name: str | None) -> _Table:
     options = TableOptions({**connection, TABLE: name})
     return _JdbcTable(spark, options) if prefers_jdbc(options) else _DbApiTable(options)
 
@@ -139,12 +179,13 @@ class _Table:
             for field in rows.schema
             if isinstance(field.dataType, (FloatType, DoubleType))
         }
-        expected = rows.count()
+        expected, count = rows.count(), f"SELECT COUNT(*) AS n FROM {self._name} WHERE {part}"
         for attempt in range(LOAD_ATTEMPTS):
             if attempt or not is_empty:
                 self.execute(f"DELETE FROM {self._name} WHERE {part}")
             self.append(rows.withColumns(finite))
-            if (stored := self.count(part)) == expected:
+            (stored,) = self.values(count, pa.int64())
+            if stored == expected:
                 return
         raise LoadError(f"{self._name} holds {stored} rows after a load of {expected}")
 
@@ -154,10 +195,15 @@ class _Table:
     def append(self, rows: DataFrame) -> None:
         raise NotImplementedError
 
-    def count(self, condition: str) -> int:
+    def values(self, select: str, value_type: pa.DataType) -> list:
+        """The result of a query with one column and few rows."""
         raise NotImplementedError
 
-    def execute(self, statement: str) -> None:
+    def execute(self, *statements: str) -> None:
+        raise NotImplementedError
+
+    def dropping(self, table: str) -> list[str]:
+        """The statements after which this database has no such table."""
         raise NotImplementedError
 
     def quoted(self, column: str) -> str:
@@ -170,35 +216,34 @@ class _JdbcTable(_Table):
     def __init__(self, spark: SparkSession, options: TableOptions):
         super().__init__(options)
         self._spark = spark
+        self._database = JdbcDatabase(spark, options)
 
     def create(self, schema: StructType, column_types: Mapping[str, str]) -> None:
         writer = self._writer(empty_table(self._spark, schema))
         if column_types:
             declared = ", ".join(f"`{name}` {kind}" for name, kind in column_types.items())
             writer = writer.option("createTableColumnTypes", declared)
-        writer.save(mode="overwrite")
+        writer.save()
 
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).save(mode="append", batchsize=ROWS_PER_INSERT)
 
-    def count(self, condition: str) -> int:
-        return int(self._select(f"COUNT(*) AS n FROM {self._name} WHERE {condition}").first()[0])
+    def values(self, select: str, value_type: pa.DataType) -> list:
+        return [row[0] for row in self._database.query(select).collect()]
+
+    def execute(self, *statements: str) -> None:
+        self._database.execute(*statements)
 
-    def execute(self, statement: str) -> None:
-        """Spark runs no DDL by itself, but it runs a statement before a read, even an empty one."""
-        self._select(f"* FROM {self._name} WHERE 1 = 0", sessionInitStatement=statement).collect()
+    def dropping(self, table: str) -> list[str]:
+        return [f"DROP TABLE {table}"] if self._database.has_table(table) else []
 
     def quoted(self, column: str) -> str:
-        return quoted_name(self._spark, self._options.get(URL), column)
+        return self._database.quoted(column)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.format("jdbc").options(**self._options.for_reader())
         return writer.options(dbtable=self._name, numPartitions=self._options.partitions)
 
-    def _select(self, rest: str, **options: str) -> DataFrame:
-        reader = self._spark.read.format("jdbc").options(**self._options.for_reader())
-        return reader.load(query=f"SELECT {rest}", **options)
-
 
 class _DbApiTable(_Table):
     """A table that tasks fill through a Python module."""
@@ -213,9 +258,7 @@ class _DbApiTable(_Table):
         columns = ", ".join(
             f"{self.quoted(name)} {self._dialect.sql_type(kind)}" for name, kind in types.items()
         )
-        self._dialect.execute(
-            f"DROP TABLE IF EXISTS {self._name}", f"CREATE TABLE {self._name} ({columns})"
-        )
+        self.execute(f"CREATE TABLE {self._name} ({columns})")
 
     def append(self, rows: DataFrame) -> None:
         dialect, table = self._dialect, self._name
@@ -228,13 +271,15 @@ class _DbApiTable(_Table):
             inserts = rows.coalesce(self._options.partitions).mapInArrow(insert, rows.schema)
         inserts.write.format("noop").mode("append").save()
 
-    def count(self, condition: str) -> int:
-        statement = f"SELECT COUNT(*) FROM {self._name} WHERE {condition}"
-        (found,) = self._dialect.fetch(statement, [], pa.schema([("n", pa.int64())]))
-        return found["n"][0].as_py()
+    def values(self, select: str, value_type: pa.DataType) -> list:
+        batches = self._dialect.fetch(select, [], pa.schema({"value": value_type}))
+        return [value for batch in batches for value in batch[0].to_pylist()]
+
+    def execute(self, *statements: str) -> None:
+        self._dialect.execute(*statements)
 
-    def execute(self, statement: str) -> None:
-        self._dialect.execute(statement)
+    def dropping(self, table: str) -> list[str]:
+        return [f"DROP TABLE IF EXISTS {table}"]
 
     def quoted(self, column: str) -> str:
         return self._dialect.quoted(column)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tidemark.errors import ForeignBatchError
 from tidemark.functions.basics import empty_table
 from tidemark.functions.json_write import LOSSLESS_JSON
 from tidemark.offsets.ranges import Batch
@@ -16,6 +17,7 @@ from tidemark.storage import Folder
 
 BATCH_NO = "batch_no"
 
+_MARK = "_mark.json"
 _NOTE = "_note.json"
 _FINISHED = "_SUCCESS"
 _MARK_FINISHED_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -45,38 +47,74 @@ class StreamFolder:
         return reader.options(**_format_options(self._format)).load(self._path)
 
 
+def require_replay(number: int, stored: dict | None, mark: dict | None) -> None:
+    """Refuse to replace a finished batch, unless with the same batch of the same checkpoint."""
+    if stored != mark:
+        raise ForeignBatchError(
+            f"the sink's batch {number} came from {stored}, not from {mark}; to go on from there, "
+            "run stream.after(sink.last_mark()) under a new checkpoint"
+        )
+
+
 class BatchFolders:
     """A table with one `batch_no=N` folder per batch, which any Spark reader can open.
 
-    A repeated batch takes the place of its earlier attempt, which is set aside.
+    A repeated batch takes the place of its earlier attempt, which is set aside. Any other batch
+    with the number of a finished one is refused. Without a `schema`, the table has the columns of
+    all its batches, matched by name, so its source may gain and lose columns.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        file_format: str = "parquet",
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._schema = StructType([*schema, StructField(BATCH_NO, LongType())])
+        self._schema = StructType([*(schema or ()), StructField(BATCH_NO, LongType())])
+        self._is_declared = schema is not None
         self._format = file_format
 
     def __call__(self, rows: DataFrame, batch: Batch) -> None:
-        self.write(rows, batch.number)
+        if batch.previous_end is None:
+            # A new stream's first number may be free though later ones are taken.
+            for later in (number for number in self.numbers() if number > batch.number):
+                require_replay(later, self.mark(later), batch.mark)
+        self.write(rows, batch.number, batch.mark)
 
-    def write(self, rows: DataFrame, number: int) -> None:
+    def write(self, rows: DataFrame, number: int, mark: dict | None = None) -> None:
         """Make `rows` the content of one batch."""
         name = f"{BATCH_NO}={number}"
+        if self.is_finished(number):
+            require_replay(number, self.mark(number), mark)
         self._folder.set_aside(name)
-        writer = rows.write.format(self._format).option(_MARK_FINISHED_OPTION, True)
+        self._folder.write_text(f"{name}/{_MARK}", json.dumps(mark))
+        writer = rows.write.mode("append").format(self._format).option(_MARK_FINISHED_OPTION, True)
         writer.options(**_format_options(self._format)).save(f"{self._folder.uri}/{name}")
 
+    def finish(self, number: int, mark: dict) -> None:
+        """Declare a batch's folder complete, after another writer has filled it."""
+        self._folder.write_text(f"{BATCH_NO}={number}/{_MARK}", json.dumps(mark))
+        self._folder.write_text(f"{BATCH_NO}={number}/{_FINISHED}", "")
+
+    def mark(self, number: int) -> dict | None:
+        """Which checkpoint wrote a batch, and with what range."""
+        return self._read_json(number, _MARK)
+
+    def last_mark(self) -> dict | None:
+        """The mark of the last finished batch, for `TableStream.after`."""
+        numbers = self.numbers()
+        return self.mark(numbers[-1]) if numbers else None
+
     def annotate(self, number: int, **note: object) -> None:
         """Keep a few JSON values with a written batch, for later batches and runs to read."""
         self._folder.write_text(f"{BATCH_NO}={number}/{_NOTE}", json.dumps(note))
 
     def note(self, number: int) -> dict | None:
         """What was kept with a batch, if anything."""
-        name = f"{BATCH_NO}={number}/{_NOTE}"
-        return json.loads(self._folder.read_text(name)) if self._folder.exists(name) else None
+        return self._read_json(number, _NOTE)
 
     def is_finished(self, number: int) -> bool:
         """Whether a batch has been written in full."""
@@ -97,5 +135,12 @@ class BatchFolders:
         paths = [f"{self._folder.uri}/{BATCH_NO}={number}" for number in numbers]
         if not paths:
             return empty_table(self._spark, self._schema)
-        reader = self._spark.read.format(self._format).schema(self._schema)
-        return reader.load(paths, basePath=self._folder.uri, **_format_options(self._format))
+        reader = self._spark.read.format(self._format).options(**_format_options(self._format))
+        if self._is_declared:
+            return reader.load(paths, schema=self._schema, basePath=self._folder.uri)
+        merged = reader.load(paths, mergeSchema=True, basePath=self._folder.uri)
+        return merged.withColumn(BATCH_NO, merged[BATCH_NO].cast(LongType()))
+
+    def _read_json(self, number: int, file: str) -> dict | None:
+        name = f"{BATCH_NO}={number}/{file}"
+        return json.loads(self._folder.read_text(name)) if self._folder.exists(name) else None

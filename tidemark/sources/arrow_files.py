@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
 from urllib.parse import quote
 
 from pyarrow import fs
@@ -18,18 +17,3 @@ def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
     if not re.match(_SCHEME, uri):
         return fs.LocalFileSystem(), os.path.abspath(uri)
     return fs.FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", uri), safe=":/@="))
-
-
-def data_files(files: fs.FileSystem, path: str) -> Iterator[fs.FileInfo]:
-    """The files of a table, without those that Spark hides, such as unfinished output."""
-    root = files.get_file_info(path)
-    if root.is_file:
-        yield root
-        return
-    for entry in sorted(files.get_file_info(fs.FileSelector(path)), key=lambda info: info.path):
-        if entry.base_name.startswith(("_", ".")):
-            continue
-        if not entry.is_file:
-            yield from data_files(files, entry.path)
-        elif entry.size:
-            yield entry

@@ -2,20 +2,20 @@
 
 `tidemark` yields a table's rows, so any streaming operator or sink may follow it.
 `tidemark-ranges` yields only offsets: it lets Spark trigger, log and replay the batches of a table
-whose rows are read inside the JVM. Both leave the same entries in a checkpoint.
+whose rows go straight to a sink. Both leave the same entries in a checkpoint, and neither opens the
+table itself: they ask the session's relay.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-import weakref
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidemark.errors import DataLossError
@@ -24,45 +24,55 @@ from tidemark.offsets.cursor import Cursor
 from tidemark.offsets.ranges import Batch, Bounds, decode_offset, encode_offset
 from tidemark.shipping import shipping_own_code
 from tidemark.sources.arrow_files import open_file_system
-from tidemark.sources.dbapi import DatabaseScan, database_schema
-from tidemark.sources.options import PATH, StreamOptions
-from tidemark.sources.parquet import ParquetScan, parquet_schema
+from tidemark.sources.mailbox import Mailbox
+from tidemark.sources.options import StreamOptions
+from tidemark.sources.relay import Relay
 
 ROWS_FORMAT = "tidemark"
 RANGES_FORMAT = "tidemark-ranges"
 
-BOUNDS_FILE_OPTION = "boundsFile"
-POLL_WHEN_IDLE_OPTION = "pollWhenIdle"
+ROWS_PER_ARROW_BATCH = 16_384
 
-# Marks a checkpoint entry that repeats the position before it and carries no batch of its own.
-IDLE_POLL = "idlePoll"
 
-
-class CursorReader(DataSourceStreamReader):
+class RangesReader(DataSourceStreamReader):
     """Speaks Spark's offset protocol for a cursor.
 
     Spark does not tell `latestOffset` where the stream stands. It does pass the last logged
     offset to `partitions` first on a restart, so that is the only place where the cursor moves.
     """
 
-    def __init__(
-        self, options: StreamOptions, schema: StructType, measure: Callable[[], Bounds | None]
-    ):
+    def __init__(self, options: StreamOptions, schema: StructType, mailbox: Mailbox):
         field = options.offset_field(schema)
         self._column = field.name
         self._axis = axis_for(field.dataType)
-        self._cursor = Cursor(self._axis, options.pace(self._axis), measure)
+        self._cursor = Cursor(self._axis, options.pace(self._axis), self._measure)
         self._logged = encode_offset(self._column, self._axis, None)
+        self._mailbox = mailbox
+        self._definition = {"options": options.as_dict(), "schema": schema.jsonValue()}
+        self._reading: str | None = None
 
     def initialOffset(self) -> dict:
         return {}
 
     def latestOffset(self) -> dict:
         batch = self._cursor.propose()
-        return encode_offset(self._column, self._axis, batch) if batch else self._idle_offset()
+        return encode_offset(self._column, self._axis, batch) if batch else self._logged
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        self._move(start, end)
+        return []
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        return iter(())
+
+    def _measure(self) -> Bounds | None:
+        last = self._cursor.last
+        positions = self._ask("bounds", passed=last.end if last else None)
+        return positions and Bounds(*positions)
 
-    def _idle_offset(self) -> dict:
-        return self._logged
+    def _ask(self, action: str, **arguments: object) -> object:
+        self._reading = self._reading or self._mailbox.ask(action="open", **self._definition)
+        return self._mailbox.ask(action=action, reading=self._reading, **arguments)
 
     def _move(self, start: dict, end: dict) -> Batch | None:
         """Move to `end`, and return its batch if that lies after `start`."""
@@ -77,88 +87,67 @@ class CursorReader(DataSourceStreamReader):
         return batch
 
 
-class RowsReader(CursorReader):
-    """Reads each batch's range on the executors, as Arrow batches."""
+class RowsReader(RangesReader):
+    """Has each batch's range landed, and reads its files on the executors as Arrow batches."""
 
-    def __init__(
-        self, options: StreamOptions, schema: StructType, scan: ParquetScan | DatabaseScan
-    ):
-        super().__init__(options, schema, scan.bounds)
-        self._scan = scan
+    def __init__(self, options: StreamOptions, schema: StructType, mailbox: Mailbox):
+        super().__init__(options, schema, mailbox)
+        self._schema = to_arrow_schema(schema)
+        self._landed: dict[int, list[str]] = {}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        """Spark may plan a batch several times, and the table is read only for the first."""
         batch = self._move(start, end)
-        return [InputPartition(piece) for piece in self._scan.pieces(batch.range)] if batch else []
-
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        return self._scan.read(partition.value)
-
+        if batch is None:
+            return []
+        if batch.number not in self._landed:
+            self._landed = {batch.number: self._ask("land", low=batch.range.low, high=batch.end)}
+        return [InputPartition(path) for path in self._landed[batch.number]]
 
-class RangesReader(CursorReader):
-    """Picks ranges from bounds that the session measures and leaves in a file.
-
-    The session refreshes that file at the end of a micro-batch. A stream on a timer therefore
-    runs a micro-batch on every trigger, even when no range is due.
-    """
-
-    def __init__(self, options: StreamOptions, schema: StructType):
-        super().__init__(options, schema, self._published_bounds)
-        self._bounds_file = options.get(BOUNDS_FILE_OPTION)
-        self._polls_when_idle = options.get(POLL_WHEN_IDLE_OPTION) == "true"
-
-    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        self._move(start, end)
-        return []
+    def latestOffset(self) -> dict:
+        offset = super().latestOffset()
+        if self._landed and offset == self._logged:
+            self._landed = {}
+            self._ask("discard")
+        return offset
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        return iter(())
-
-    def _idle_offset(self) -> dict:
-        if self._polls_when_idle:
-            return {**self._logged, IDLE_POLL: uuid.uuid4().hex}
-        return self._logged
-
-    def _published_bounds(self) -> Bounds | None:
-        files, path = open_file_system(self._bounds_file)
-        with files.open_input_stream(path) as file:
-            positions = json.load(file)
-        return Bounds(*positions) if positions else None
+        files, path = open_file_system(partition.value)
+        with pq.ParquetFile(path, filesystem=files, coerce_int96_timestamp_unit="us") as file:
+            for batch in file.iter_batches(ROWS_PER_ARROW_BATCH, use_threads=False):
+                yield batch.cast(self._schema)
 
 
 class RowsSource(DataSource):
-    """`spark.readStream.format("tidemark")`: a Parquet or database table, followed by a column."""
+    """`spark.readStream.format("tidemark")`: any table that Spark reads, followed by a column."""
 
-    def __init__(self, options: dict[str, str]):
-        super().__init__(options)
-        self._options = StreamOptions(options)
-        is_parquet = self._options.relation()[0] == PATH
-        self._source_schema = parquet_schema if is_parquet else database_schema
-        self._scan = ParquetScan if is_parquet else DatabaseScan
+    mailbox: Mailbox
 
     @classmethod
     def name(cls) -> str:
         return ROWS_FORMAT
 
     def schema(self) -> StructType:
-        schema = self._options.stream_schema(self._source_schema(self._options, None))
-        self._options.pace(axis_for(self._options.offset_field(schema).dataType))
+        options = StreamOptions(self.options)
+        schema = StructType.fromJson(self.mailbox.ask(action="describe", options=options.as_dict()))
+        options.pace(axis_for(options.offset_field(schema).dataType))
         return schema
 
     def streamReader(self, schema: StructType) -> RowsReader:
-        source = self._source_schema(self._options, schema)
-        schema = self._options.stream_schema(source, schema)
-        return RowsReader(self._options, schema, self._scan(self._options, schema))
+        return RowsReader(StreamOptions(self.options), schema, self.mailbox)
 
 
 class RangesSource(DataSource):
     """The batches of a table without its rows. Its declared schema is the offset column."""
 
+    mailbox: Mailbox
+
     @classmethod
     def name(cls) -> str:
         return RANGES_FORMAT
 
     def streamReader(self, schema: StructType) -> RangesReader:
-        return RangesReader(StreamOptions(self.options), schema)
+        return RangesReader(StreamOptions(self.options), schema, self.mailbox)
 
 
 # Each query that starts sets these in its source's worker environment, a map that Spark shares
@@ -166,17 +155,20 @@ class RangesSource(DataSource):
 # task of the source. Overwriting names that are there already is safe.
 _SET_BY_EACH_QUERY = ("SPARK_LOCAL_DIRS", "SPARK_AUTH_SOCKET_TIMEOUT", "SPARK_BUFFER_SIZE")
 
-_registered: weakref.WeakSet[SparkSession] = weakref.WeakSet()
+_relays: dict[SparkSession, Relay] = {}
 
 
-def register(spark: SparkSession) -> None:
-    """Make both sources known to a session by their short names."""
+def register(spark: SparkSession) -> Relay:
+    """Make both sources known to a session by their short names, and give its relay."""
     with shipping_own_code():
-        if spark not in _registered:
+        if spark not in _relays:
+            relay = Relay(spark)
             with _as_active(spark), _with_worker_variables(spark, _SET_BY_EACH_QUERY):
-                spark.dataSource.register(RowsSource)
-                spark.dataSource.register(RangesSource)
-            _registered.add(spark)
+                for source in (RowsSource, RangesSource):
+                    own = type(source.__name__, (source,), {"mailbox": relay.mailbox})
+                    spark.dataSource.register(own)
+            _relays[spark] = relay
+        return _relays[spark]
 
 
 @contextmanager

@@ -6,7 +6,8 @@ batch's range, with the ends as bound parameters.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -15,16 +16,18 @@ from pyspark.sql.types import StructType
 from tidemark.errors import DefinitionError
 from tidemark.offsets.axes import FloatingAxis, Position, axis_for
 from tidemark.offsets.ranges import Bounds, OffsetRange
-from tidemark.sources.dialects import MODULE_OPTION, Dialect, dialect_for
-from tidemark.sources.options import StreamOptions
+from tidemark.plans.outline import Stretch
+from tidemark.sources.dialects import MODULE_OPTION, PARAMETER, dialect_for
+from tidemark.sources.options import JDBC_PARTITIONING, StreamOptions
+from tidemark.sources.pieces import counting_statement, split_by_rows
 
-# The piece that holds the rows whose offset is null, NaN or infinite.
-OUTSIDE_EVERY_RANGE = (None, None)
+# A SQL condition, and the values of its parameters.
+Piece = tuple[str, list]
 
 
 def database_schema(options: StreamOptions, declared: StructType | None) -> StructType:
     """The columns as the database reports them, or as declared where it cannot."""
-    schema = _required_dialect(options).schema(options.from_clause()) or declared
+    schema = dialect_for(options).schema(options.from_clause()) or declared
     if schema is None:
         raise DefinitionError(f"a stream that names its {MODULE_OPTION} needs a declared schema")
     return schema
@@ -35,65 +38,74 @@ class DatabaseScan:
 
     def __init__(self, options: StreamOptions, schema: StructType):
         field = options.offset_field(schema)
-        self._dialect = _required_dialect(options)
+        self._options = options
+        self._dialect = dialect_for(options)
         self._relation = options.from_clause()
         self._offset = self._dialect.quoted(field.name)
         self._axis = axis_for(field.dataType)
         self._schema = to_arrow_schema(schema)
-        self._offset_schema = pa.schema([self._schema.field(field.name)])
-        self._connections = options.partitions
-        self._bounds: Bounds | None = None
-
-    def bounds(self) -> Bounds | None:
-        """Ask the database. Two statements, since some use an index only for a lone MIN or MAX."""
-        limits = {}
-        if isinstance(self._axis, FloatingAxis):
-            limits = {">=": self._axis.lowest, "<=": self._axis.highest}
-        values = []
-        for extreme in ("MIN", "MAX"):
-            select = f"SELECT {extreme}({self._offset}) FROM {self._relation}"
-            (found,) = self._fetch(select, limits, self._offset_schema)
-            values.append(found[0][0].as_py())
-        self._bounds = None if None in values else Bounds(*map(self._axis.position_of, values))
-        return self._bounds
-
-    def pieces(self, wanted: OffsetRange) -> list[tuple]:
-        """Sub-ranges of equal width, one per connection."""
-        bounds = self._bounds or self.bounds()
-        parts = wanted.split(self._axis, self._connections, bounds.oldest) if bounds else []
-        return [(part.low, part.high) for part in parts]
-
-    def read(self, piece: tuple) -> Iterator[pa.RecordBatch]:
+        self._offset_type = self._schema.field(field.name).type
+        self._oldest: Position | None = None
+
+    def bounds(self, passed: Position | None = None) -> Bounds | None:
+        """Lone aggregates, as some databases use an index only for those; once under way, MAX."""
+        condition, values = self._usable()
+        positions = []
+        for extreme in ("MIN", "MAX") if passed is None else ("MAX",):
+            select = f"SELECT {extreme}({self._offset}) FROM {self._relation} WHERE {condition}"
+            value = self._dialect.fetch_bound(select, values, self._offset_type)
+            if value is None:
+                return None
+            positions.append(self._axis.position_of(value))
+        if passed is None:
+            self._oldest = positions[0]
+        return Bounds(positions[0], positions[-1])
+
+    def pieces(self, wanted: OffsetRange | None) -> list[Piece]:
+        """One piece per connection, of a range or else of the rows that lie in none."""
+        if wanted is None:
+            condition, values = self._usable()
+            condition = f"({self._offset} IS NULL OR NOT ({condition}))"
+        elif self._options.jdbc_partitioning():
+            condition, values = self._within(wanted)
+        else:
+            start = next(at for at in (self._oldest, wanted.low, wanted.high) if at is not None)
+            parts = split_by_rows(wanted, start, self._axis, self._options, self._count)
+            return list(map(self._within, parts))
+        return [(" AND ".join([condition, *stride]), values) for stride in self._strides()]
+
+    def read(self, piece: Piece) -> Iterator[pa.RecordBatch]:
         """The rows of one piece, on an executor."""
+        condition, values = piece
         columns = ", ".join(map(self._dialect.quoted, self._schema.names))
-        select = f"SELECT {columns} FROM {self._relation}"
-        is_floating = isinstance(self._axis, FloatingAxis)
-        if piece == OUTSIDE_EVERY_RANGE:
-            select += f" WHERE {self._offset} IS NULL"
-            if is_floating:
-                select += f" OR NOT ABS({self._offset}) <= {self._axis.highest!r}"
-            return self._fetch(select, {}, self._schema)
-        low, high = piece
-        limits = {"<=": high}
-        if low is not None:
-            limits[">"] = low
-        elif is_floating:
-            limits[">="] = self._axis.lowest
-        return self._fetch(select, limits, self._schema)
-
-    def _fetch(
-        self, select: str, limits: dict[str, Position], schema: pa.Schema
-    ) -> Iterator[pa.RecordBatch]:
-        conditions = [f"{self._offset} {comparison}" for comparison in limits]
-        values = [self._axis.value_at(end) for end in limits.values()]
-        return self._dialect.fetch(self._dialect.statement(select, conditions), values, schema)
-
-
-def _required_dialect(options: StreamOptions) -> Dialect:
-    dialect = dialect_for(options)
-    if dialect is None:
-        raise DefinitionError(
-            f"Python cannot reach this source. Name a DB-API module in {MODULE_OPTION}, or let "
-            "Spark read it: TableStream hands its batches to a sink, and Relay makes it a frame"
-        )
-    return dialect
+        select = f"SELECT {columns} FROM {self._relation} WHERE {condition}"
+        return self._dialect.fetch(select, values, self._schema)
+
+    def _within(self, wanted: OffsetRange) -> Piece:
+        limits = wanted.limits(self._axis)
+        condition = " AND ".join(f"{self._offset} {test} {PARAMETER}" for test in limits)
+        return condition, list(map(self._axis.value_at, limits.values()))
+
+    def _usable(self) -> Piece:
+        if isinstance(self._axis, FloatingAxis):
+            return self._within(OffsetRange(None, self._axis.highest))
+        return f"{self._offset} IS NOT NULL", []
+
+    def _strides(self) -> Iterator[list[str]]:
+        """Conditions that part all rows by the integer `partitionColumn`, if one is named."""
+        column, low, high = map(self._options.get, JDBC_PARTITIONING)
+        count = self._options.partitions if column else 1
+        cuts = {int(low) + (int(high) - int(low)) * number // count for number in range(1, count)}
+        for start, stop in pairwise([None, *sorted(cuts), None]):
+            name = column and self._dialect.quoted(column)
+            tests = {f"{name} >= {start}": start, f"({name} < {stop} OR {name} IS NULL)": stop}
+            yield [test for test, end in tests.items() if end is not None]
+
+    def _count(self, wanted: OffsetRange, cuts: Sequence[Position]) -> Iterator[Stretch]:
+        condition, ends = self._within(wanted)
+        rows = f"{self._relation} WHERE {condition}"
+        select = counting_statement(self._offset, rows, [PARAMETER] * len(cuts))
+        schema = pa.schema({"low": self._offset_type, "high": self._offset_type, "n": pa.int64()})
+        for batch in self._dialect.fetch(select, [*map(self._axis.value_at, cuts), *ends], schema):
+            for *extremes, n in zip(*batch.to_pydict().values()):
+                yield Stretch(*map(self._axis.position_of, extremes), n)

@@ -14,21 +14,22 @@ from typing import Any
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import types as T
 
 from tidemark.errors import DefinitionError
-from tidemark.sources.options import JDBC_CLASS, URL, TableOptions
+from tidemark.sources.options import FETCH_SIZE, JDBC_CLASS, URL, TableOptions
 
 MODULE_OPTION = "pythonModule"
-FETCH_SIZE_OPTION = "fetchsize"
 
-DEFAULT_FETCH_SIZE = 10_000
+# Stands for a parameter in a statement, until the module's own marker takes its place.
+PARAMETER = "\0"
 
 # A database file takes one writer at a time, so the tasks of a load wait for each other.
 LOCK_WAIT_SECONDS = 3_600
 
 # Reader options that are no argument of a module's connect function.
-_NOT_FOR_CONNECT = {URL, JDBC_CLASS, FETCH_SIZE_OPTION, MODULE_OPTION.lower()}
+_NOT_FOR_CONNECT = {URL, JDBC_CLASS, FETCH_SIZE, MODULE_OPTION.lower()}
 
 # SQL type names and the Spark types that hold them. New tables take the last name of each type.
 _SQL_TYPES = {
@@ -65,11 +66,13 @@ class Dialect:
 
     types = _SQL_TYPES
     module_name: str | None = None
+    # Whether statements would otherwise be committed one by one, against DB-API's rule.
+    needs_begin = False
 
     def __init__(self, options: TableOptions):
         self.address = options.get(URL).removeprefix("jdbc:")
         self.module_name = options.get(MODULE_OPTION, self.module_name)
-        self.fetch_size = int(options.get(FETCH_SIZE_OPTION, str(DEFAULT_FETCH_SIZE)))
+        self.fetch_size = int(options.fetch_size)
         self.arguments = {
             name: value
             for name, value in options.for_reader().items()
@@ -85,16 +88,6 @@ class Dialect:
         """A new connection."""
         return self.module.connect(self.address, **self.arguments)
 
-    def statement(self, before: str, conditions: list[str]) -> str:
-        """`before`, then a WHERE clause in which each condition is followed by a parameter."""
-        if not conditions:
-            return before
-        markers = self._markers(len(conditions))
-        if markers[0] == "%s":
-            before = before.replace("%", "%%")
-        bound = (f"{condition} {marker}" for condition, marker in zip(conditions, markers))
-        return f"{before} WHERE {' AND '.join(bound)}"
-
     def quoted(self, name: str) -> str:
         """A column name as standard SQL quotes it, or as MySQL and MariaDB do."""
         mark = "`" if re.search("mysql|mariadb", self.module_name.lower()) else '"'
@@ -120,14 +113,19 @@ class Dialect:
         self, statement: str, values: Sequence, schema: pa.Schema
     ) -> Iterator[pa.RecordBatch]:
         """The result of a query, a bounded number of rows at a time."""
-        with closing(self.connect()) as connection, closing(connection.cursor()) as cursor:
-            cursor.execute(statement, *([list(map(self.parameter, values))] if values else []))
-            while rows := cursor.fetchmany(self.fetch_size):
-                columns = map(_arrow_column, zip(*rows), schema.types)
-                yield pa.RecordBatch.from_arrays(list(columns), schema=schema)
+        for rows in self._raw_rows(statement, values):
+            columns = map(_arrow_column, zip(*rows), schema.types)
+            yield pa.RecordBatch.from_arrays(list(columns), schema=schema)
+
+    def fetch_bound(self, statement: str, values: Sequence, data_type: pa.DataType) -> Any:
+        """The one offset that a query gives, or None."""
+        (found,) = self.fetch(statement, values, pa.schema({"bound": data_type}))
+        return found[0][0].as_py()
 
     def execute(self, *statements: str) -> None:
-        """Run and commit statements that return no rows."""
+        """Run statements that return no rows as one transaction."""
+        if self.needs_begin:
+            statements = "BEGIN", *statements, "COMMIT"
         with closing(self.connect(writable=True)) as connection:
             with closing(connection.cursor()) as cursor:
                 for statement in statements:
@@ -144,6 +142,19 @@ class Dialect:
                     cursor.executemany(f"INSERT INTO {table} VALUES ({markers})", list(rows))
             connection.commit()
 
+    def _raw_rows(self, statement: str, values: Sequence) -> Iterator[Sequence[tuple]]:
+        with closing(self.connect()) as connection, closing(connection.cursor()) as cursor:
+            parameters = [list(map(self.parameter, values))] if values else []
+            cursor.execute(self._with_markers(statement), *parameters)
+            while rows := cursor.fetchmany(self.fetch_size):
+                yield rows
+
+    def _with_markers(self, statement: str) -> str:
+        markers = self._markers(statement.count(PARAMETER))
+        if "%s" in markers:
+            statement = statement.replace("%", "%%")
+        return "".join(map(str.__add__, statement.split(PARAMETER), [*markers, ""]))
+
     def _markers(self, count: int) -> list[str]:
         marker = {"qmark": "?", "format": "%s", "pyformat": "%s"}.get(self.module.paramstyle)
         return [marker or f":{number}" for number in range(1, count + 1)]
@@ -162,6 +173,7 @@ class SQLite(Dialect):
     """A SQLite file. Dates and times are ISO text, with a space before the time and no zone."""
 
     module_name = "sqlite3"
+    needs_begin = True
 
     # SQLite stores these in 64 bits, and a computed column has no declared type at all.
     types = {
@@ -186,6 +198,18 @@ class SQLite(Dialect):
             return value.isoformat()
         return float(value) if isinstance(value, Decimal) else value
 
+    def fetch_bound(self, statement: str, values: Sequence, data_type: pa.DataType) -> Any:
+        """SQLite stores anything, and a bound that it would not know again would lose rows."""
+        [[(stored,)]] = self._raw_rows(statement, values)
+        value = _arrow_column([stored], data_type)[0].as_py()
+        sent = self.parameter(value)
+        if sent != stored and not (isinstance(sent, str) and sent.startswith(str(stored))):
+            raise DefinitionError(
+                f"SQLite holds the offset {stored!r}, which it would not match with {sent!r}; "
+                "follow a query that gives the column in that form"
+            )
+        return value
+
     def schema(self, relation: str) -> T.StructType:
         with closing(self.connect()) as connection:
             connection.execute(f"CREATE TEMP VIEW followed AS SELECT * FROM {relation}")
@@ -202,6 +226,7 @@ class DuckDB(Dialect):
     """A DuckDB file, which many processes can read at once. Rows travel as Arrow both ways."""
 
     module_name = "duckdb"
+    needs_begin = True
 
     def connect(self, writable: bool = False) -> Any:
         path = self.address.removeprefix("duckdb:")
@@ -231,7 +256,8 @@ class DuckDB(Dialect):
         self, statement: str, values: Sequence, schema: pa.Schema
     ) -> Iterator[pa.RecordBatch]:
         with closing(self.connect()) as connection:
-            for batch in connection.sql(statement, params=values).to_arrow_reader(self.fetch_size):
+            result = connection.sql(self._with_markers(statement), params=values)
+            for batch in result.to_arrow_reader(self.fetch_size):
                 yield batch.rename_columns(schema.names).cast(schema)
 
 
@@ -256,9 +282,9 @@ def prefers_jdbc(options: TableOptions) -> bool:
 
 def _arrow_column(values: Sequence, data_type: pa.DataType) -> pa.Array:
     """Fetched values in the stream's type, whether they came typed or, as from SQLite, as text."""
-    if pa.types.is_decimal(data_type):
-        values = [None if v is None else f"{Decimal(str(v)):.{data_type.scale}f}" for v in values]
     column = pa.array(values)
+    if pa.types.is_decimal(data_type):
+        column = pc.round(column.cast(pa.decimal256(76, 38)), data_type.scale)
     if pa.types.is_timestamp(data_type) and pa.types.is_string(column.type):
         column = column.cast(pa.timestamp("us"))
     return column.cast(data_type)

@@ -21,27 +21,35 @@ FORMAT = "format"
 COLUMNS = "columns"
 WHERE = "where"
 
+# Set by a TableStream, whose table is open already.
+LOAN = "lentRelation"
+
 # How to follow it.
 OFFSET_COLUMN = "offsetColumn"
 STARTING_OFFSET = "startingOffset"
 START_AFTER = "startAfter"
+FIRST_BATCH = "firstBatch"
 RANGE = "maxTriggerOffsetRange"
 SAFETY_LAG = "safetyLag"
 LOOKBACK = "lookback"
 
 # How to read it in parallel.
 NUM_PARTITIONS = "numPartitions"
-OFFSET_INDEX = "offsetIndex"
+FETCH_SIZE = "fetchsize"
 JDBC_PARTITIONING = ("partitionColumn", "lowerBound", "upperBound")
 
-PACE_OPTIONS = (OFFSET_COLUMN, STARTING_OFFSET, START_AFTER, RANGE, SAFETY_LAG, LOOKBACK)
+PACE_OPTIONS = (
+    *(OFFSET_COLUMN, STARTING_OFFSET, START_AFTER, FIRST_BATCH),
+    *(RANGE, SAFETY_LAG, LOOKBACK),
+)
 _OWN_OPTIONS = (
     *(PATH, TABLE, QUERY, FORMAT, COLUMNS, WHERE),
     *PACE_OPTIONS,
-    *(NUM_PARTITIONS, OFFSET_INDEX, *JDBC_PARTITIONING),
+    *(NUM_PARTITIONS, *JDBC_PARTITIONING),
 )
 
 DEFAULT_PARTITIONS = 8
+DEFAULT_FETCH_SIZE = 10_000
 
 
 class TableOptions:
@@ -55,14 +63,16 @@ class TableOptions:
         if not tasks.isdecimal() or int(tasks) == 0:
             raise DefinitionError(f"{NUM_PARTITIONS} must be a positive integer, not {tasks!r}")
         self.partitions = int(tasks)
+        self.fetch_size = self.get(FETCH_SIZE, str(DEFAULT_FETCH_SIZE))
 
     def get(self, name: str, default: str | None = None) -> str | None:
         """The value of an option."""
         return self._given.get(name.lower(), (name, default))[1]
 
-    def as_dict(self) -> dict[str, str]:
-        """All options under the names they were given."""
-        return dict(self._given.values())
+    def as_dict(self, **changes: object) -> dict[str, object]:
+        """All options under the names they were given, but for those that are changed."""
+        changed = {name.lower() for name in changes}
+        return dict(option for key, option in self._given.items() if key not in changed) | changes
 
     def for_reader(self) -> dict[str, str]:
         """The options to pass on, such as a database's address, credentials and fetch size."""
@@ -83,13 +93,8 @@ class TableOptions:
         condition = self.get(WHERE)
         return f"(SELECT * FROM {source} WHERE {condition}) followed_rows" if condition else source
 
-    def is_plain_parquet(self) -> bool:
-        """Whether the source is all rows of a Parquet file or folder."""
-        is_parquet = self.get(FORMAT, "parquet").lower() == "parquet"
-        return self.get(PATH) is not None and is_parquet and not self.get(WHERE)
-
     def jdbc_partitioning(self) -> dict[str, str]:
-        """Spark's options for splitting a JDBC read by another column, if they are given.
+        """Spark's options for splitting a database read by another column, if they are given.
 
         They spread the rows of an offset that is so common that no range can divide them.
         """
@@ -137,7 +142,10 @@ class StreamOptions(TableOptions):
         elif start not in (EARLIEST, LATEST):
             start = axis.parse(start)
         step, lag, lookback = (self._span(name, axis) for name in (RANGE, SAFETY_LAG, LOOKBACK))
-        return Pace(start, after is None, step, lag, lookback)
+        first = self.get(FIRST_BATCH, "0")
+        if not first.isdecimal():
+            raise DefinitionError(f"{FIRST_BATCH} must be a whole number, not {first!r}")
+        return Pace(start, after is None, step, lag, lookback, int(first))
 
     def _span(self, name: str, axis: Axis) -> Span | None:
         text = self.get(name)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
+from copy import copy
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
@@ -10,16 +11,21 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemark.errors import DefinitionError
 from tidemark.functions.basics import named, union_all
-from tidemark.functions.offsets import is_usable, offset_literal
-from tidemark.offsets.axes import FloatingAxis, Position, axis_for
+from tidemark.functions.offset_text import format_offset
+from tidemark.functions.offsets import is_usable, offset_literal, usable
+from tidemark.offsets.axes import FloatingAxis, Position, axis_for, axis_of
 from tidemark.offsets.ranges import Bounds, OffsetRange
 from tidemark.plans.bounds import measure_bounds, rows_in_range
+from tidemark.plans.outline import Stretch
 from tidemark.shipping import shipping_own_code
-from tidemark.sources.dbapi import OUTSIDE_EVERY_RANGE, DatabaseScan, database_schema
+from tidemark.sources.dbapi import DatabaseScan, Piece, database_schema
 from tidemark.sources.dialects import prefers_jdbc
-from tidemark.sources.offset_index import measure_files, modification_time
+from tidemark.sources.jdbc import JdbcDatabase
 from tidemark.sources.options import FORMAT, PATH, QUERY, URL, WHERE, StreamOptions
+from tidemark.sources.pieces import counting_statement, split_by_rows
+from tidemark.storage import Scratch, write_table
 
 # Formats in which a table is no more than its files. Table formats skip files by themselves.
 PLAIN_FILE_FORMATS = ("parquet", "orc", "json", "csv", "avro")
@@ -40,6 +46,14 @@ class Relation:
     def refresh(self) -> None:
         """Let later reads see all that the table holds now. Reads of a database always do."""
 
+    def fork(self) -> Relation:
+        """The same table for another query, whose looks at it do not disturb this one's."""
+        return copy(self)
+
+    def files_in(self, wanted: OffsetRange) -> list[str]:
+        """The files that a read of the range opens, as of the last call of `bounds`."""
+        raise DefinitionError("only a folder of files can tell which of them a range touches")
+
     def bounds(self, passed: Position | None = None) -> Bounds | None:
         """The bounds now. While offsets from `passed` on exist, lower ones may be ignored."""
         raise NotImplementedError
@@ -76,6 +90,44 @@ class SparkRelation(Relation):
         return self._rows.where(named(self._column) >= offset_literal(floor, self._axis))
 
 
+class QueryRelation(SparkRelation):
+    """A query of Spark's own, run once for each look at the bounds and not for each batch.
+
+    What the stream has yet to pass is stored in offset order, and the batches are cut from that.
+    """
+
+    def __init__(self, options: StreamOptions, load: Callable[[], DataFrame]):
+        super().__init__(options, load)
+        self._pending: tuple[Position | None, DataFrame, Scratch] | None = None
+
+    def fork(self) -> Relation:
+        other = copy(self)
+        other._pending = None
+        return other
+
+    def refresh(self) -> None:
+        super().refresh()
+        if self._pending:
+            self._pending[-1].discard()
+        self._pending = None
+
+    def bounds(self, passed: Position | None = None) -> Bounds | None:
+        self.refresh()
+        offset, folder = named(self._column), Scratch(self._rows.sparkSession, "pending")
+        ordered = self._rows_from(passed).where(is_usable(offset, self._axis)).orderBy(offset)
+        stored = write_table(ordered, folder.uri)
+        self._pending = passed, stored, folder
+        found = measure_bounds(stored, self._column)
+        return found if found or passed is None else self.bounds()
+
+    def read(self, wanted: OffsetRange) -> DataFrame:
+        if self._pending:
+            floor, stored, _ = self._pending
+            if _reaches_down(floor, wanted.low):
+                return rows_in_range(stored, self._column, wanted)
+        return super().read(wanted)
+
+
 class FileRelation(SparkRelation):
     """A folder of files, each of which the cluster measures once.
 
@@ -96,7 +148,7 @@ class FileRelation(SparkRelation):
         listed = {path.replace(":///", ":/", 1) for path in self._rows.inputFiles()}
         unmeasured = self._rows_from(self._floor)
         if self._files:
-            is_rewritten = modification_time() > self._last_modified
+            is_rewritten = _modification_time() > self._last_modified
             unmeasured = unmeasured.where(_is_among(listed - self._files.keys()) | is_rewritten)
         # One row per file, so no more than the listing that Spark itself holds here.
         measured = measure_files(unmeasured, self._column).collect()
@@ -112,46 +164,49 @@ class FileRelation(SparkRelation):
         found = Bounds.around(self._files.values())
         return found if found or self._floor is None else self.bounds()
 
+    def files_in(self, wanted: OffsetRange) -> list[str]:
+        can_skip = self._is_measured_from(wanted.low)
+        return wanted.touched(self._axis, self._files) if can_skip else list(self._files)
+
     def read(self, wanted: OffsetRange) -> DataFrame:
-        rows = super().read(wanted)
-        touched = wanted.touched(self._axis, self._files)
-        can_skip = self._is_measured_from(wanted.low) and len(touched) < len(self._files)
-        return rows.where(_is_among(touched)) if can_skip else rows
+        rows, touched = super().read(wanted), self.files_in(wanted)
+        return rows.where(_is_among(touched)) if len(touched) < len(self._files) else rows
 
     def _is_measured_from(self, position: Position | None) -> bool:
-        reaches_down = self._floor is None or (position is not None and position >= self._floor)
-        return bool(self._files) and reaches_down
+        return bool(self._files) and _reaches_down(self._floor, position)
 
 
 class JdbcRelation(Relation):
     """A table or query in a database. The database finds the bounds and filters each range."""
 
     def __init__(self, spark: SparkSession, options: StreamOptions):
-        self._spark = spark
+        self._database = JdbcDatabase(spark, options)
         self._options = options
-        self._rows = self._load(options.from_clause(), **options.jdbc_partitioning())
-        self._bounds: Bounds | None = None
+        self._rows = self._database.table(options.from_clause(), **options.jdbc_partitioning())
+        self._oldest: Position | None = None
         super().__init__(options, self._rows.schema)
+        self._offset = self._database.quoted(self._column)
 
     def bounds(self, passed: Position | None = None) -> Bounds | None:
-        """Two lone aggregates, since some databases use an index only for those."""
-        axis = self._axis
-        offset = quoted_name(self._spark, self._options.get(URL), self._column)
-        source = self._options.from_clause()
+        """Lone aggregates, as some databases use an index only for those; once under way, MAX."""
+        axis, source = self._axis, self._options.from_clause()
         if isinstance(axis, FloatingAxis):
-            source += f" WHERE {offset} BETWEEN {axis.lowest!r} AND {axis.highest!r}"
-        selects = (f"SELECT {end}({offset}) AS bound FROM {source}" for end in ("MIN", "MAX"))
-        extremes = self._load(f"({' UNION ALL '.join(selects)}) extremes")
-        self._bounds = measure_bounds(extremes.select(F.col("bound").cast(axis.name)), "bound")
-        return self._bounds
+            source += f" WHERE {self._offset} BETWEEN {axis.lowest!r} AND {axis.highest!r}"
+        ends = ("MIN", "MAX") if passed is None else ("MAX",)
+        selects = (f"SELECT {end}({self._offset}) AS bound FROM {source}" for end in ends)
+        extremes = self._database.query(" UNION ALL ".join(selects))
+        texts = [row[0] for row in extremes.select(self._as_text("bound")).collect()]
+        found = Bounds.around(Bounds.parse(axis, text, text) for text in texts)
+        if found and passed is None:
+            self._oldest = found.oldest
+        return found
 
     def read(self, wanted: OffsetRange) -> DataFrame:
         """One task and connection per sub-range. Spark writes each filter in the right dialect."""
         if self._options.jdbc_partitioning():
             return rows_in_range(self._rows, self._column, wanted)
-        bounds = self._bounds or self.bounds()
-        oldest = bounds.oldest if bounds else wanted.high
-        parts = wanted.split(self._axis, self._options.partitions, oldest)
+        start = next(at for at in (self._oldest, wanted.low, wanted.high) if at is not None)
+        parts = split_by_rows(wanted, start, self._axis, self._options, self._count)
         return union_all(rows_in_range(self._rows, self._column, part) for part in parts)
 
     def read_all(self) -> DataFrame:
@@ -162,9 +217,18 @@ class JdbcRelation(Relation):
         outside = self._rows.where(~is_usable(named(self._column), self._axis))
         return self.read(OffsetRange(None, bounds.newest)).unionByName(outside)
 
-    def _load(self, table: str, **options: str) -> DataFrame:
-        reader = self._spark.read.format("jdbc").options(**self._options.for_reader())
-        return reader.load(dbtable=table, **options)
+    def _count(self, wanted: OffsetRange, cuts: Sequence[Position]) -> Iterator[Stretch]:
+        limits = wanted.limits(self._axis)
+        values = self._database.literals([*limits.values(), *cuts], self._axis)
+        inside = " AND ".join(f"{self._offset} {test} {end}" for test, end in zip(limits, values))
+        rows = f"{self._options.from_clause()} WHERE {inside}"
+        parts = self._database.query(counting_statement(self._offset, rows, values[len(limits) :]))
+        for *ends, n in parts.select(*map(self._as_text, ("lowest", "highest")), "n").collect():
+            bounds = Bounds.parse(self._axis, *ends)
+            yield Stretch(bounds.oldest, bounds.newest, int(n))
+
+    def _as_text(self, name: str) -> Column:
+        return format_offset(F.col(name).cast(self._axis.name), self._axis)
 
 
 class DbApiRelation(Relation):
@@ -177,7 +241,7 @@ class DbApiRelation(Relation):
         self._scan = DatabaseScan(options, self.schema)
 
     def bounds(self, passed: Position | None = None) -> Bounds | None:
-        return self._scan.bounds()
+        return self._scan.bounds(passed)
 
     def read(self, wanted: OffsetRange) -> DataFrame:
         return self._rows_of(self._scan.pieces(wanted))
@@ -186,9 +250,9 @@ class DbApiRelation(Relation):
         """The whole table, in parallel by ranges of the offset, with the rows that lie in none."""
         bounds = self.bounds()
         pieces = self._scan.pieces(OffsetRange(None, bounds.newest)) if bounds else []
-        return self._rows_of([*pieces, OUTSIDE_EVERY_RANGE])
+        return self._rows_of([*pieces, *self._scan.pieces(None)])
 
-    def _rows_of(self, pieces: list[tuple]) -> DataFrame:
+    def _rows_of(self, pieces: list[Piece]) -> DataFrame:
         scan = self._scan
 
         def fetch(numbers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,12 +265,6 @@ class DbApiRelation(Relation):
             return tasks.mapInArrow(fetch, self.schema)
 
 
-def quoted_name(spark: SparkSession, url: str, name: str) -> str:
-    """A column name as the database behind a JDBC address quotes it."""
-    dialects = getattr(spark.sparkContext._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
-    return dialects.get(url).quoteIdentifier(name)
-
-
 def open_database(
     spark: SparkSession, options: StreamOptions, declared: StructType | None = None
 ) -> JdbcRelation | DbApiRelation:
@@ -226,7 +284,7 @@ def open_relation(
     if options.get(URL):
         return open_database(spark, options, declared)
     if kind == QUERY:
-        return SparkRelation(options, lambda: spark.sql(text))
+        return QueryRelation(options, lambda: spark.sql(text))
 
     def load_table() -> DataFrame:
         spark.catalog.refreshTable(text)
@@ -258,6 +316,26 @@ def _stored_schema(reader: DataFrameReader, path: str, declared: StructType | No
         return declared
 
 
+def measure_files(table: DataFrame, column: str) -> DataFrame:
+    """Each file's `file_path`, `modified` time, and `oldest` and `newest` offset."""
+    axis = axis_of(table.schema, column)
+    offset = usable(named(column), axis)
+    return table.groupBy("_metadata.file_path", _modification_time().alias("modified")).agg(
+        format_offset(F.min(offset), axis).alias("oldest"),
+        format_offset(F.max(offset), axis).alias("newest"),
+    )
+
+
+def _modification_time() -> Column:
+    """When the row's file was written, in microseconds since 1970."""
+    return F.unix_micros("_metadata.file_modification_time")
+
+
+def _reaches_down(floor: Position | None, position: Position | None) -> bool:
+    """Whether what is known from a floor on covers all that lies above a position."""
+    return floor is None or (position is not None and position >= floor)
+
+
 def _is_among(paths: Collection[str]) -> Column:
     """Whether a row comes from one of the files. Spark applies this before it plans any task."""
     if not paths or len(paths) > MAX_NAMED_FILES:

@@ -1,13 +1,16 @@
 """Folders and small files on the storage that every executor shares.
 
 Everything goes through the session's Hadoop file systems, so any path Spark can write works.
-Nothing here deletes: output that has been superseded is set aside, where readers do not see it.
+Only scratch folders are ever deleted. Output that has been superseded is set aside.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +19,8 @@ from tidemark.errors import DefinitionError
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SUPERSEDED = "_superseded"
 
+_intermediates: ContextVar[list[Scratch]] = ContextVar("intermediates")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate data.
@@ -38,7 +43,24 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into a table in the shared folder, where it outlives any executor."""
-    return write_table(rows, new_folder(rows.sparkSession, label))
+    folder = Scratch(rows.sparkSession, label)
+    _intermediates.get([]).append(folder)
+    return write_table(rows, folder.uri)
+
+
+@contextmanager
+def releasing_intermediates() -> Iterator[None]:
+    """Delete, after the block, the tables that this thread has materialized in it.
+
+    Write or collect the results inside the block, as they may be read from those tables.
+    """
+    outer = _intermediates.set(made := [])
+    try:
+        yield
+    finally:
+        _intermediates.reset(outer)
+        for folder in made:
+            folder.discard()
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -104,3 +126,14 @@ class Folder:
 
     def _path(self, name: str):
         return self._path_class(f"{self.uri}/{name}")
+
+
+class Scratch(Folder):
+    """A new folder under the shared one. As no one else can know it, its maker may delete it."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        super().__init__(spark, new_folder(spark, label))
+
+    def discard(self) -> None:
+        """Delete the folder with all that was written to it."""
+        self._files.delete(self._path_class(self.uri), True)

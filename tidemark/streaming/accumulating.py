@@ -64,7 +64,8 @@ class RunningBalances:
         with cached(rows):
             earlier = self._table.read(before=batch.number, needed_by=rows)
             stretches = earlier.withColumn("_has_moved", F.lit(False)).unionByName(stretches)
-            self._table.merge(self._chained(stretches).where("_has_moved"), batch.number)
+            moved = self._chained(stretches).where("_has_moved")
+            self._table.merge(moved, batch.number, batch.mark)
 
     def read(self) -> DataFrame:
         """One row per key."""
@@ -142,7 +143,7 @@ class Sessions:
         left_open = previous.where("is_open").drop("is_open", BATCH_NO)
         sessions = self._joined(left_open.unionByName(stretches))
         can_grow = to_position(F.col("last_time"), self._axis) + self._gap > batch.end
-        self._folders.write(sessions.withColumn("is_open", can_grow).to(self._schema), batch.number)
+        self._folders(sessions.withColumn("is_open", can_grow).to(self._schema), batch)
 
     def read(self) -> DataFrame:
         """All sessions so far; `is_open` marks those that a later row could still extend."""

@@ -8,13 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.sources.datasource import IDLE_POLL
 from tidemark.storage import Folder
 
 # A file of the offset log holds a version, the batch's settings, and then one line per source.
 _HEADER_LINES = 2
 
-_ENTRY_SCHEMA = f"column string, type string, batch bigint, end string, {IDLE_POLL} string"
+_ENTRY_SCHEMA = "column string, type string, batch bigint, end string"
 
 
 class Checkpoint:
@@ -22,12 +21,18 @@ class Checkpoint:
 
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Folder(spark, path)
+        self._id: str | None = None
 
     def entry(self, micro_batch: int) -> dict:
         """The offset that was logged before this micro-batch reached the sink."""
         lines = self.folder.read_text(f"offsets/{micro_batch}").splitlines()
         return json.loads(lines[_HEADER_LINES])
 
+    def mark(self, micro_batch: int) -> dict:
+        """That offset and the checkpoint's own id: the same for a replay, and for nothing else."""
+        self._id = self._id or json.loads(self.folder.read_text("metadata"))["id"]
+        return {**self.entry(micro_batch), "checkpoint": self._id}
+
     def last_logged(self) -> dict | None:
         """The newest entry, committed or not."""
         return self._last_in("offsets")
@@ -62,7 +67,7 @@ def read_offset_log(spark: SparkSession, checkpoints: Sequence[str]) -> DataFram
     return (
         lines.where(source_no >= 0)
         .withColumn("entry", F.from_json("line", _ENTRY_SCHEMA))
-        .where(entry["batch"].isNotNull() & entry[IDLE_POLL].isNull())
+        .where(entry["batch"].isNotNull())
         .select(
             F.concat_ws("#", "folder", F.nullif(source_no, F.lit(0))).alias("stream_id"),
             entry["batch"].alias("batch_no"),

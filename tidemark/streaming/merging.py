@@ -10,17 +10,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tidemark.functions.basics import named
+from tidemark.functions.offsets import offset_literal
+from tidemark.offsets.axes import axis_of
 from tidemark.offsets.ranges import Batch
 from tidemark.operators.ordered import Last, fold_preceding
-from tidemark.plans.bounds import rows_in_range
+from tidemark.plans.bounds import measure_bounds, rows_in_range
 from tidemark.session import cached
 from tidemark.sinks.files import BatchFolders
 from tidemark.sinks.keyed import KeyedTable, last_per_key
+from tidemark.storage import materialize, releasing_intermediates
 from tidemark.streaming.table_stream import TableStream
 
 VALID_FROM = "valid_from"
 VALID_TO = "valid_to"
 
+# The end that a period was first given. Later ones can only be earlier.
+_FIRST_END = "_first_end"
+
 
 class CurrentState:
     """Each key's winning version, the greatest by `order`, unless that version is `deleted`.
@@ -37,7 +43,7 @@ class CurrentState:
         self._deleted = deleted
 
     def __call__(self, rows: DataFrame, batch: Batch) -> None:
-        self._table.merge(last_per_key(rows, [self._key], self._order), batch.number)
+        self._table.merge(last_per_key(rows, [self._key], self._order), batch.number, batch.mark)
 
     def read(self) -> DataFrame:
         """One row per live key."""
@@ -49,14 +55,19 @@ class History:
 
     Versions are ordered by `time` and then by the unique `version`, whichever batch brought them,
     so a backdated one shortens the period it falls into. Versions without a time are ignored.
+
+    Each key's open period is kept apart from the closed ones, so that a batch skips, as it scans,
+    those that ended before its earliest version.
     """
 
     def __init__(
         self, stream: TableStream, path: str, key: str, time: str, version: str, deleted: str
     ):
         stream.require_each_row_once()
-        schema = StructType([*stream.schema, StructField(VALID_TO, stream.schema[time].dataType)])
-        self._table = KeyedTable(stream.spark, path, schema, [key, version])
+        ends = [StructField(name, stream.schema[time].dataType) for name in (VALID_TO, _FIRST_END)]
+        closed = StructType([*stream.schema, *ends])
+        self._open = KeyedTable(stream.spark, f"{path}/open", stream.schema, [key])
+        self._closed = KeyedTable(stream.spark, f"{path}/closed", closed, [key, version])
         self._key = key
         self._time = time
         self._version = version
@@ -67,19 +78,26 @@ class History:
             timeline = arrived.withColumn("_is_new", F.lit(True)).unionByName(
                 self._periods_open_to(arrived, batch), allowMissingColumns=True
             )
-            with cached(timeline):
-                self._table.merge(self._changed_periods(timeline), batch.number)
+            with releasing_intermediates():
+                changed = self._changed_periods(materialize(timeline, "timeline"))
+                changed, is_open = materialize(changed, "periods"), F.col(VALID_TO).isNull()
+                self._closed.merge(changed.where(~is_open), batch.number, batch.mark)
+                self._open.merge(changed.where(is_open), batch.number, batch.mark)
 
     def read(self) -> DataFrame:
         """The periods. A deleting version ends the one before it and has none of its own."""
-        periods = _without_deletions(self._table.read(), self._deleted)
-        return periods.withColumnRenamed(self._time, VALID_FROM)
+        closed = self._closed.read().drop(_FIRST_END)
+        periods = closed.unionByName(self._open.read(), allowMissingColumns=True)
+        return _without_deletions(periods, self._deleted).withColumnRenamed(self._time, VALID_FROM)
 
     def _periods_open_to(self, arrived: DataFrame, batch: Batch) -> DataFrame:
         """The stored periods that an arrival can shorten: its key's, unless they ended before."""
-        stored = self._table.read(before=batch.number, needed_by=arrived)
-        earliest = arrived.agg(F.min(named(self._time))).scalar()
-        return stored.where(F.col(VALID_TO).isNull() | (F.col(VALID_TO) >= earliest))
+        axis, times = axis_of(arrived.schema, self._time), measure_bounds(arrived, self._time)
+        earliest = offset_literal(times.oldest if times else axis.highest, axis)
+        closed = self._closed.read(batch.number, arrived, where=F.col(_FIRST_END) >= earliest)
+        return closed.where(F.col(VALID_TO) >= earliest).unionByName(
+            self._open.read(batch.number, arrived), allowMissingColumns=True
+        )
 
     def _changed_periods(self, timeline: DataFrame) -> DataFrame:
         key, time, following = named(self._key), named(self._time), F.col("_next")
@@ -91,7 +109,8 @@ class History:
         )
         valid_to = F.when(following[self._key].eqNullSafe(key), following[self._time])
         has_changed = F.col("_is_new") | ~valid_to.eqNullSafe(F.col(VALID_TO))
-        return linked.where(has_changed).withColumn(VALID_TO, valid_to)
+        ends = {VALID_TO: valid_to, _FIRST_END: F.coalesce(_FIRST_END, valid_to)}
+        return linked.where(has_changed).withColumns(ends)
 
 
 class InsertNewKeys:
@@ -113,7 +132,7 @@ class InsertNewKeys:
             reversed(range(batch.number)),
         )
         present = rows_in_range(self._target.read(overlapping), self._column, batch.range)
-        self._target.write(rows.join(present, self._key, "left_anti"), batch.number)
+        self._target(rows.join(present, self._key, "left_anti"), batch)
         self._target.annotate(batch.number, end=batch.end)
 
 

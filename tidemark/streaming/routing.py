@@ -12,12 +12,14 @@ from tidemark.errors import BadPayloadError
 from tidemark.functions.basics import named
 from tidemark.functions.offsets import offset_literal
 from tidemark.offsets.axes import axis_of
-from tidemark.offsets.ranges import Batch
+from tidemark.offsets.ranges import Batch, OffsetRange
 from tidemark.operators.joins import join_as_of, narrow_to_keys
 from tidemark.operators.payloads import ERROR, RECORD, with_record
-from tidemark.plans.bounds import measure_bounds
-from tidemark.session import cached, is_small
+from tidemark.plans.bounds import measure_bounds, rows_in_range
+from tidemark.session import cached
 from tidemark.sinks.files import BatchFolders
+from tidemark.sinks.keyed import KeyedTable, last_per_key
+from tidemark.storage import materialize, releasing_intermediates
 from tidemark.streaming.table_stream import TableStream
 
 ROUTE = "route"
@@ -102,6 +104,9 @@ class AsOfEnricher:
 
     `version_order` is the versions' time column and then what breaks its ties. The added columns
     are null where no version qualifies, or where the one in force is `deleted`.
+
+    If the stream follows `time`, each key's version in force is carried from batch to batch, and a
+    batch reads only the versions in its range. These must be complete by the time it runs.
     """
 
     def __init__(
@@ -123,22 +128,29 @@ class AsOfEnricher:
         self._key = key
         self._time = time
         self._version_order = version_order
-        self._time_axis = stream.axis if time == stream.column else None
+        self._carried = None
+        if time == stream.column:
+            in_force = f"{path}/_in_force", self._versions.schema, [key]
+            self._carried = KeyedTable(stream.spark, *in_force)
         in_force = F.col("_in_force")
         is_live = ~in_force[deleted].eqNullSafe(True)
         self._added = {name: F.when(is_live, in_force[name]) for name in columns}
 
     def __call__(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(rows), cached(self._versions_for(rows, batch)) as versions:
+        with cached(rows), releasing_intermediates():
+            versions = materialize(self._versions_for(rows, batch), "versions")
             joined = join_as_of(
                 rows, versions, self._key, self._time, self._version_order, "_in_force"
             )
             self.enriched(joined.withColumns(self._added).drop("_in_force"), batch)
 
     def _versions_for(self, rows: DataFrame, batch: Batch) -> DataFrame:
-        """Versions of other keys, and those after the batch's end, need not be sorted."""
-        versions = self._versions
-        if self._time_axis is not None:
-            end = offset_literal(batch.end, self._time_axis)
-            versions = versions.where(named(self._version_order[0]) <= end)
-        return versions if is_small(versions) else narrow_to_keys(versions, rows, self._key)
+        """Those of the batch's keys; by time, only the last before its range and those in it."""
+        if self._carried is None:
+            return narrow_to_keys(self._versions, rows, self._key)
+        passed = OffsetRange(batch.previous_end, batch.end)
+        new = rows_in_range(self._versions, self._version_order[0], passed)
+        lasts = last_per_key(new, [self._key], self._version_order)
+        self._carried.merge(lasts, batch.number, batch.mark)
+        earlier = self._carried.read(before=batch.number, needed_by=rows)
+        return earlier.unionByName(narrow_to_keys(new, rows, self._key))

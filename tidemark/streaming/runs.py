@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import os
 import re
 import threading
@@ -17,10 +16,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tidemark import errors
 from tidemark.session import temporary_settings
 
-SOURCE_BYTES_PER_STATE_PARTITION = 256 << 20
 START_ATTEMPTS = 3
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -86,16 +83,11 @@ def run_once(writer: DataStreamWriter) -> None:
         query.awaitTermination()
 
 
-def state_sized_for(spark: SparkSession, source_bytes: int) -> AbstractContextManager:
-    """Start a stateful query in this block, so that its state suits the size of its source.
+def state_on_disk(spark: SparkSession) -> AbstractContextManager:
+    """Start a stateful query in this block, so that its state can outgrow the heap.
 
-    The number of state partitions is fixed for the checkpoint's life, and each writes files in
-    every batch, so a small source gets few; the session's own number is the upper limit. The state
-    of a large source is kept in RocksDB and not on the heap, unless the session names a store.
+    The state is kept in RocksDB, unless the session names a store. It has as many partitions as
+    the session's shuffles. Both are fixed for the checkpoint's life.
     """
-    needed = math.ceil(source_bytes / SOURCE_BYTES_PER_STATE_PARTITION)
-    wanted = max(needed, spark.sparkContext.defaultParallelism)
-    settings = {_PARTITIONS: str(min(wanted, int(spark.conf.get(_PARTITIONS))))}
-    if needed > 1:
-        settings |= {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
+    settings = {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
     return temporary_settings(spark, settings)

@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import json
 import logging
-import sys
 from collections.abc import Callable, Sequence
-from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -18,20 +15,18 @@ from tidemark.offsets.axes import IntegerAxis, Position, axis_for, find_field
 from tidemark.offsets.cursor import Cursor
 from tidemark.offsets.ranges import Batch, Bounds, OffsetRange, decode_offset
 from tidemark.plans.bounds import range_for_batches
-from tidemark.sources import datasource
-from tidemark.sources.dialects import dialect_for
-from tidemark.sources.offset_index import parquet_frame_options
+from tidemark.session import cached
+from tidemark.sources.datasource import RANGES_FORMAT, ROWS_FORMAT, register
 from tidemark.sources.options import (
+    FIRST_BATCH,
     LOOKBACK,
-    NUM_PARTITIONS,
-    OFFSET_INDEX,
     PACE_OPTIONS,
-    PATH,
     RANGE,
+    START_AFTER,
+    STARTING_OFFSET,
     StreamOptions,
 )
 from tidemark.sources.relations import Relation, SparkRelation, open_relation
-from tidemark.storage import Folder
 from tidemark.streaming import runs
 from tidemark.streaming.checkpoints import Checkpoint
 
@@ -40,15 +35,13 @@ logger = logging.getLogger(__name__)
 # Called once per batch, in order, and again with the same batch if that was not committed.
 Sink = Callable[[DataFrame, Batch], None]
 
-_BOUNDS_FILE = "tidemark/bounds.json"
-
 
 class TableStream:
     """The definition of a stream, checked against its source when it is made.
 
     `catch_up`, `run_once` and `start` hand each batch to a sink as an ordinary DataFrame that
-    Spark reads itself, so they work for every source, and the sink's filters and column choices
-    reach the scan. `frame` gives a streaming DataFrame for Spark's stateful operators.
+    Spark reads itself, so the sink's filters and column choices reach the scan. `frame` gives a
+    streaming DataFrame for Spark's stateful operators and sinks. Both work for every source.
     """
 
     def __init__(
@@ -78,8 +71,19 @@ class TableStream:
         """This stream with the narrowest range that covers the table now in so many batches."""
         if not isinstance(self.axis, IntegerAxis):
             raise DefinitionError(f"give {self.column} a {RANGE}, since it is no integer")
-        options = {**self.options.as_dict(), RANGE: range_for_batches(self.bounds(), count)}
-        return TableStream(self.spark, self.schema, self._relation, **options)
+        return self._changed({RANGE: range_for_batches(self.bounds(), count)})
+
+    def after(self, mark: dict | None) -> TableStream:
+        """This stream for a new checkpoint, going on from a sink's `last_mark`, if it has one.
+
+        It starts strictly above that batch and counts on from its number. So it takes over from a
+        backfill, or from a stream whose checkpoint is lost, and replaces none of their batches.
+        """
+        last = self.batch_in(mark)
+        if last is None:
+            return self
+        start = {STARTING_OFFSET: None, START_AFTER: self.axis.format(last.end)}
+        return self._changed({**start, FIRST_BATCH: last.number + 1})
 
     def bounds(self, passed: Position | None = None) -> Bounds | None:
         """The source's bounds now. Offsets below `passed` may be left out of the search."""
@@ -91,6 +95,10 @@ class TableStream:
             self._relation.refresh()
         return self._relation.read(wanted).select(*map(named, self.schema.names))
 
+    def files_in(self, wanted: OffsetRange) -> list[str]:
+        """The files of a source folder that a read of the range opens."""
+        return self._relation.files_in(wanted)
+
     def catch_up(self, sink: Sink, checkpoint: str) -> list[Batch]:
         """Deliver batches until one ends at the newest offset, then stop and list them.
 
@@ -103,33 +111,44 @@ class TableStream:
         """Deliver one batch at most, then stop and list it."""
         return self._run(runs.run_once, sink, checkpoint)
 
-    def start(self, sink: Sink, checkpoint: str, every: str) -> StreamingQuery:
-        """Poll on a timer such as "30 seconds" until stopped.
+    def start(
+        self, sink: Sink, checkpoint: str, every: str, count_rows: bool = False
+    ) -> StreamingQuery:
+        """Poll on a timer such as "30 seconds" until stopped. A trigger delivers what it finds.
 
-        Rows that one trigger discovers are delivered by the next.
+        With `count_rows`, the rows pass through the query as those of a `frame` do, so that its
+        progress reports count them.
         """
-        writer = _Delivery(self, sink, checkpoint, is_endless=True).writer()
+
+        def write_counted(rows: DataFrame, batch: Batch) -> None:
+            with cached(rows):
+                rows.count()
+                sink(rows, batch)
+
+        if count_rows:
+            writer = self.writer(self.frame(), write_counted, checkpoint)
+        else:
+            writer = self._direct_writer(self._relation, sink, checkpoint)
         return runs.start(writer.trigger(processingTime=every))
 
     def frame(self, columns: Sequence[str] | None = None) -> DataFrame:
-        """A Parquet or DB-API source as a streaming DataFrame of `columns` and the offset column.
+        """The source as a streaming DataFrame of `columns` and the offset column.
 
-        Spark cannot prune the columns of a Python source, so name those that the query needs.
+        Each micro-batch is one range, which is landed in the shared folder on its way. Spark cannot
+        prune the columns of a Python source, so name those that the query needs.
         """
-        is_parquet = self.options.is_plain_parquet()
-        if not is_parquet and dialect_for(self.options) is None:
-            raise DefinitionError("Python cannot read this source, so a frame of it needs a Relay")
-        names = dict.fromkeys([*(columns or self.schema.names), self.column])
-        schema = StructType([find_field(self.schema, name) for name in names])
-        datasource.register(self.spark)
-        reader = self.spark.readStream.format(datasource.ROWS_FORMAT).schema(schema)
-        reader = reader.options(**self.options.as_dict())
-        return reader.options(**self._parquet_options() if is_parquet else {}).load()
-
-    def size(self) -> int:
-        """The bytes of a source that is a path. Any other counts as huge, as it does for Spark."""
-        path = self.options.get(PATH)
-        return sys.maxsize if path is None else Folder(self.spark, path).size()
+        return self._source(ROWS_FORMAT, self._relation.fork, columns or self.schema.names)
+
+    def writer(self, frame: DataFrame, sink: Sink, checkpoint: str) -> DataStreamWriter:
+        """The query, ready to start, that hands a sink this stream's frame or one made from it."""
+        log = Checkpoint(self.spark, checkpoint)
+
+        def deliver(rows: DataFrame, micro_batch: int) -> None:
+            if batch := self.batch_in(log.mark(micro_batch)):
+                logger.info("delivering %s", batch.mark)
+                sink(rows, batch)
+
+        return frame.writeStream.foreachBatch(deliver).options(checkpointLocation=log.folder.uri)
 
     def fixed_span(self, text: str) -> int:
         """A span on the stream's axis that has the same exact length wherever it starts."""
@@ -147,81 +166,57 @@ class TableStream:
         """The last batch that a checkpoint entry of this stream knows of."""
         return decode_offset(self.column, self.axis, entry) if entry else None
 
-    def _parquet_options(self) -> dict[str, str]:
-        given = self.options.get
-        options = parquet_frame_options(self.spark, given(PATH), self.column, given(OFFSET_INDEX))
-        return {**options, NUM_PARTITIONS: given(NUM_PARTITIONS, options[NUM_PARTITIONS])}
+    def _changed(self, changes: dict[str, object]) -> TableStream:
+        options = self.options.as_dict(**changes)
+        return TableStream(self.spark, self.schema, self._relation, **options)
+
+    def _source(
+        self, source_format: str, relation: Callable[[], Relation], columns: Sequence[str]
+    ) -> DataFrame:
+        names = dict.fromkeys([*columns, self.column])
+        pace = {name: value for name in PACE_OPTIONS if (value := self.options.get(name))}
+        loan = register(self.spark).lend(relation)
+        reader = self.spark.readStream.format(source_format).options(**pace, **loan)
+        return reader.schema(StructType([find_field(self.schema, name) for name in names])).load()
+
+    def _direct_writer(self, relation: Relation, sink: Sink, checkpoint: str) -> DataStreamWriter:
+        """Spark's query only picks, logs and replays ranges. The sink gets a batch read of each."""
+        ranges = self._source(RANGES_FORMAT, lambda: relation, [])
+        return self.writer(ranges, lambda _, batch: sink(self.read(batch.range), batch), checkpoint)
 
     def _run(
         self, run: Callable[[DataStreamWriter], None], sink: Sink, checkpoint: str
     ) -> list[Batch]:
+        log = Checkpoint(self.spark, checkpoint)
+        logged = log.last_logged()
+        last = self.batch_in(logged)
+        backlog = _Backlog(self, last.end if last else None)
+        if logged and logged == log.last_committed():
+            cursor = Cursor(self.axis, self.pace, lambda: backlog.known)
+            cursor.resume(last)
+            if cursor.propose() is None:
+                return []
         delivered = []
 
         def write_and_record(rows: DataFrame, batch: Batch) -> None:
             sink(rows, batch)
             delivered.append(batch)
 
-        delivery = _Delivery(self, write_and_record, checkpoint)
-        if delivery.has_work():
-            run(delivery.writer())
+        run(self._direct_writer(backlog, write_and_record, checkpoint))
         return delivered
 
 
-class _Delivery:
-    """One run of a stream into a sink.
+class _Backlog(Relation):
+    """A stream's source as a run that is to end sees it: growth counts until it has caught up."""
 
-    Spark's query picks, logs and replays ranges. This class does the two things that need a
-    session: it measures the bounds for the query, and reads each logged range for the sink.
-    """
-
-    def __init__(self, stream: TableStream, sink: Sink, checkpoint: str, is_endless: bool = False):
+    def __init__(self, stream: TableStream, passed: Position | None):
+        super().__init__(stream.options, stream.schema)
         self._stream = stream
-        self._sink = sink
-        self._is_endless = is_endless
-        self._checkpoint = Checkpoint(stream.spark, checkpoint)
-        self._logged = self._checkpoint.last_logged()
-        self._bounds: Bounds | None = None
-        self._publish_bounds(stream.batch_in(self._logged))
-
-    def has_work(self) -> bool:
-        """False if all that was logged is committed and nothing follows, so no query need start."""
-        if self._logged is None or self._logged != self._checkpoint.last_committed():
-            return True
-        cursor = Cursor(self._stream.axis, self._stream.pace, lambda: self._bounds)
-        cursor.resume(self._stream.batch_in(self._logged))
-        return cursor.propose() is not None
-
-    def writer(self) -> DataStreamWriter:
-        stream, folder = self._stream, self._checkpoint.folder
-        datasource.register(stream.spark)
-        pace = {name: stream.options.get(name) for name in PACE_OPTIONS}
-        ranges = (
-            stream.spark.readStream.format(datasource.RANGES_FORMAT)
-            .schema(StructType([stream.schema[stream.column]]))
-            .options(**{name: value for name, value in pace.items() if value is not None})
-            .option(datasource.BOUNDS_FILE_OPTION, f"{folder.uri}/{_BOUNDS_FILE}")
-            .option(datasource.POLL_WHEN_IDLE_OPTION, self._is_endless)
-            .load()
-        )
-        return ranges.writeStream.foreachBatch(self._deliver).options(checkpointLocation=folder.uri)
-
-    def _deliver(self, _no_rows: DataFrame, micro_batch: int) -> None:
-        stream = self._stream
-        entry = self._checkpoint.entry(micro_batch)
-        batch = stream.batch_in(entry)
-        if batch is not None and datasource.IDLE_POLL not in entry:
-            logger.info("delivering %s from %s", entry, self._checkpoint.folder.uri)
-            self._sink(stream.read(batch.range), batch)
-        if self._needs_new_bounds(batch):
-            self._publish_bounds(batch)
-
-    def _needs_new_bounds(self, last: Batch | None) -> bool:
-        axis, pace, known = self._stream.axis, self._stream.pace, self._bounds
-        if last is None or known is None or last.end >= pace.reach(axis, known):
-            return self._is_endless
-        return pace.outruns(axis, last.end, known)
-
-    def _publish_bounds(self, last: Batch | None) -> None:
-        self._bounds = self._stream.bounds(last.end if last else None)
-        positions = astuple(self._bounds) if self._bounds else None
-        self._checkpoint.folder.write_text(_BOUNDS_FILE, json.dumps(positions))
+        self._measured_at = passed
+        self.known = stream.bounds(passed)
+
+    def bounds(self, passed: Position | None = None) -> Bounds | None:
+        has_moved = self.known is not None and passed not in (None, self._measured_at)
+        if has_moved and passed < self._stream.pace.reach(self._axis, self.known):
+            self.known, self._measured_at = self._stream.bounds(passed), passed
+        return self.known

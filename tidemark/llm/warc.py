@@ -18,7 +18,13 @@ from tidemark.errors import DefinitionError
 from tidemark.functions.basics import named, whole_quotient
 from tidemark.llm.frames import look_up, store
 from tidemark.llm.tasks import map_batches
-from tidemark.llm.warc_files import CHUNK_SCHEMA, WRITTEN_COLUMNS, read_files, write_files
+from tidemark.llm.warc_files import (
+    CHUNK_SCHEMA,
+    WRITTEN_COLUMNS,
+    publish_drafts,
+    read_files,
+    write_drafts,
+)
 from tidemark.storage import Folder, write_table
 
 CHUNK_BYTES = 1 << 16
@@ -66,9 +72,8 @@ def chunk_pages(
     rows = look_up(rows, F.col("digest"), copies, "copies", spread_by=F.col("id"))
     rows = rows.withColumn("refers_to", F.nullif(F.col("copies.first_id"), F.col("id")))
 
-    http_header = _header(
-        "HTTP/1.1 200 OK", {"Content-Type": F.lit(content_type), "Content-Length": F.length("payload")}
-    )
+    http_fields = {"Content-Type": F.lit(content_type), "Content-Length": F.length("payload")}
+    http_header = _header("HTTP/1.1 200 OK", http_fields)
     body = F.when(F.col("refers_to").isNull(), F.col("payload")).otherwise(F.lit(b""))
     records = rows.withColumns({"http_header": http_header.cast("binary"), "body": body}).select(
         _record_id(F.col("id")).alias("record_id"),
@@ -86,7 +91,7 @@ def chunk_pages(
 def write_warc(
     chunks: DataFrame, folder: str, *, gzip_level: int = GZIP_LEVEL, file_bytes: int = FILE_BYTES
 ) -> DataFrame:
-    """Write chunks as `.warc.gz` files into an empty folder; give `path`, `records` and `bytes`.
+    """Write chunks as `.warc.gz` files into an empty folder; give `name`, `records` and `bytes`.
 
     A record's chunks must follow each other in one partition, as `chunk_pages` and `read_warc`
     give them; anything else raises. The list of files is kept in `_manifest`, whose success mark
@@ -96,8 +101,10 @@ def write_warc(
     if target.matching("*"):
         raise DefinitionError(f"{folder} is not empty")
     target.create()
-    write = partial(write_files, folder=target.uri, level=gzip_level, file_bytes=file_bytes)
-    files = map_batches(chunks.select(WRITTEN_COLUMNS), write, "path string, records long, bytes long")
+    write = partial(write_drafts, folder=target.uri, level=gzip_level, file_bytes=file_bytes)
+    fields = "name string, records long, bytes long"
+    drafts = map_batches(chunks.select(WRITTEN_COLUMNS), write, f"draft string, {fields}")
+    files = map_batches(store(drafts, "drafts"), partial(publish_drafts, folder=target.uri), fields)
     return write_table(files, f"{target.uri}/_manifest")
 
 

@@ -48,23 +48,31 @@ class WarcError(TidemarkError):
     """An archive is cut short or damaged, or the chunks to be written are out of order."""
 
 
-def write_files(batches: Batches, folder: str, level: int, file_bytes: int) -> Batches:
-    """Write a task's chunks to archives of about `file_bytes`, and give a row for each archive.
+def write_drafts(batches: Batches, folder: str, level: int, file_bytes: int) -> Batches:
+    """Write a task's chunks to hidden archives of about `file_bytes`, and give a row for each.
 
-    A file is hidden until it is whole. Its name then depends on the partition alone, so a task
-    that is run again replaces what its first attempt wrote.
+    Every attempt at a task has its own drafts, and only the rows of the one that counts survive.
     """
     files, root = open_file_system(folder)
     task = TaskContext.get()
     chunks = _checked_chunks(batches)
     for number, first in enumerate(chunks):
         name = f"part-{task.partitionId():05d}-{number:03d}.warc.gz"
-        unfinished = f"{root}/.{name}.{task.taskAttemptId()}"
-        with files.open_output_stream(unfinished, None, _BUFFER_BYTES) as stream:
+        draft = f".{name}.{task.taskAttemptId()}"
+        with files.open_output_stream(f"{root}/{draft}", None, _BUFFER_BYTES) as stream:
             records = _write_records(stream, chain([first], chunks), level, file_bytes)
-            size = stream.tell()
-        files.move(unfinished, f"{root}/{name}")
-        yield pa.record_batch({"path": [f"{folder}/{name}"], "records": [records], "bytes": [size]})
+            file = {"draft": draft, "name": name, "records": records, "bytes": stream.tell()}
+        yield pa.RecordBatch.from_pylist([file])
+
+
+def publish_drafts(batches: Batches, folder: str) -> Batches:
+    """Give the listed drafts their names, unless an earlier attempt has."""
+    files, root = open_file_system(folder)
+    for batch in batches:
+        for file in batch.to_pylist():
+            if not files.get_file_info(f"{root}/{file['name']}").is_file:
+                files.move(f"{root}/{file['draft']}", f"{root}/{file['name']}")
+        yield batch.drop_columns("draft")
 
 
 def read_files(batches: Batches, chunk_bytes: int) -> Batches:
@@ -164,4 +172,5 @@ def _read_record(stream: BinaryIO, header: str, chunk_bytes: int) -> Iterator[tu
 
 
 def _spells(declared: str, digest: bytes) -> bool:
-    return declared.rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
+    in_base32 = base64.b32encode(digest).decode().lower().rstrip("=")
+    return declared.rstrip("=") in (digest.hex(), in_base32)

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.basics import named
 from tidemark.llm.decontamination import decontaminate
-from tidemark.llm.frames import store
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.queries import SHARDS, load, plan_source_mix
 from tidemark.llm.sharding import shard_documents
 from tidemark.llm.simhash import drop_near_duplicates
 from tidemark.llm.toxicity import drop_toxic, fit_toxicity_model
+from tidemark.storage import new_folder, releasing_intermediates, write_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +53,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, each one's result stored in the shared folder for the next."""
+    """Apply the stages to `documents`, keeping only each one's result in the shared folder."""
     docs = load(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        with releasing_intermediates():
+            docs = write_table(stage(spark, docs, sf_dir), new_folder(spark, name))
     return docs

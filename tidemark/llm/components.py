@@ -21,7 +21,7 @@ LINKS_PER_TASK = 1_000_000
 
 
 class Forest:
-    """Union-find over the numbers below `size`. `roots` has the smallest member of each one's set."""
+    """Union-find over the numbers below `size`. `roots` has the least of each one's set."""
 
     def __init__(self, size: int):
         self.roots = np.arange(size)

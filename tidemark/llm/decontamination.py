@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
 
 from tidemark.functions.basics import empty_table, named, union_all
-from tidemark.llm.frames import document_key, spare_name, store
+from tidemark.llm.frames import document_key, spare_name, spread, store
 from tidemark.llm.latent import (
     PASSAGE_WORDS,
     LatentSpace,
@@ -31,7 +31,6 @@ from tidemark.llm.latent import (
 )
 from tidemark.llm.tasks import Batches, map_batches, text_steps
 from tidemark.llm.words import Words
-from tidemark.session import spread_if_small
 
 _EVIDENCE = {
     "cosine": DoubleType(),
@@ -82,7 +81,7 @@ def find_leaks(
     Repeated rows count once, and of equally good stretches the first is given.
     """
     texts = docs.select(document_key(id_column, text_column), named(text_column))
-    texts = spread_if_small(texts.toDF("document", "text"))
+    texts = spread(texts.toDF("document", "text"))
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.select("item_id", "text", answer.cast("string").alias("answer")).distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws("", "text", "answer")))).first()[0] or 0
@@ -91,12 +90,13 @@ def find_leaks(
     evidence = [StructField(*field) for field in _EVIDENCE.items()]
     schema = StructType([texts.schema["document"], items.schema["item_id"], *evidence])
     found = [empty_table(docs.sparkSession, schema)]
-    weights = fit_term_weights(texts.select("text"))
+    corpus = texts.select("text")
+    weights = fit_term_weights(corpus)
     for number in range(passes):
-        part = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == number).toArrow()
+        part = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(passes)) == number).toArrow()
         is_long_enough = Words.normalised(part["text"]).counts() >= max(rules.min_item_words, 1)
         if is_long_enough.any():
-            search = _prepare_search(texts.select("text"), part.filter(is_long_enough), weights, rules)
+            search = _prepare_search(corpus, part.filter(is_long_enough), weights, rules)
             matches = map_batches(texts, partial(_search_batches, search=search), schema)
             found.append(store(matches, "leaks"))
     return union_all(found).distinct()

@@ -127,8 +127,9 @@ class CharacterModel:
 
 
 def fit_character_model(texts: DataFrame) -> CharacterModel:
-    """From every word in a column of texts. Without any, all letters cost the same."""
-    return CharacterModel.from_counts(sum_over_tasks(texts, count_letters, (1 << _SYMBOL_BITS,) * _ORDER))
+    """Learn from every word in a column of texts. Without any, all letters cost the same."""
+    counts = sum_over_tasks(texts, count_letters, (1 << _SYMBOL_BITS,) * _ORDER)
+    return CharacterModel.from_counts(counts)
 
 
 def lattice(span: str) -> Iterator[list[Arc]]:

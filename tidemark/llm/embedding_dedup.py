@@ -163,11 +163,12 @@ def _tile_pairs(
         F.max("own.last_tile").alias("last_tile"),
     )
     tiles = store(tiles, "tiles")
-    partners = tiles.select("scope", F.col("tile").alias("partner"), F.col("members").alias("others"))
+    partners = tiles.select("scope", "tile", "members").toDF("scope", "partner", "others")
+    others = F.when(F.col("tile") < F.col("partner"), F.col("others"))
     return (
         tiles.withColumn("partner", F.explode(F.sequence("tile", "last_tile")))
         .join(partners, ["scope", "partner"])
-        .select("members", F.when(F.col("tile") < F.col("partner"), F.col("others")).alias("others"))
+        .select("members", others.alias("others"))
     )
 
 
@@ -213,7 +214,7 @@ def _compare_tiles(batches: Batches, axes: np.ndarray, min_cosine: float) -> Bat
 
 
 def _summarise_links(left: _Tile, right: _Tile, min_cosine: float) -> pa.RecordBatch:
-    """One row per linked vector, not per link: its root in a spanning forest, and its link count."""
+    """One row per linked vector, not per link: its root in a spanning forest, and its links."""
     nodes = left.nodes if right is left else np.concatenate([left.nodes, right.nodes])
     shift = len(nodes) - len(right.nodes)
     forest, links = Forest(len(nodes)), np.zeros(len(nodes), np.int64)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.basics import named
-from tidemark.session import temporary_settings
+from tidemark.session import is_small, temporary_settings
 from tidemark.storage import materialize
 
 # A key is hot if it has this many rows and one part in MAX_HOT_KEYS of all rows.
@@ -22,6 +22,12 @@ def store(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of a small table in few files. Any other is left as it is read."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if is_small(rows) and len(rows.inputFiles()) < cores else rows
+
+
 def spare_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {name.lower() for name in rows.columns}

@@ -51,7 +51,7 @@ NOTICES = (
         EDITED,
     ),
     Template(
-        "gnu",
+        "gpl-family",
         "is free software: you can redistribute it and/or modify it under the terms of the GNU "
         "General Public License as published by the Free Software Foundation",
         EDITED,

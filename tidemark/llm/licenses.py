@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from tidemark.errors import DefinitionError
 from tidemark.functions.basics import literal_table, named
-from tidemark.llm.frames import document_key
+from tidemark.llm.frames import document_key, spread
 from tidemark.llm.license_templates import TEMPLATES, Template
 from tidemark.operators.joins import broadcast_if_few
-from tidemark.session import spread_if_small
 
 GRAM_WORDS = 3
 MAX_DRIFT = 6
@@ -28,8 +27,8 @@ _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 def scan_words(text: Column) -> Column:
     """A text's words, parted by all of ASCII but letters and digits, with A-Z in lower case."""
-    words = F.regexp_extract_all(F.translate(text, _UPPER_CASE, _UPPER_CASE.lower()), F.lit(_WORD), 0)
-    return F.coalesce(words, F.array())
+    lowered = F.translate(text, _UPPER_CASE, _UPPER_CASE.lower())
+    return F.coalesce(F.regexp_extract_all(lowered, F.lit(_WORD), 0), F.array())
 
 
 def count_scan_words(text: Column) -> Column:
@@ -60,7 +59,7 @@ def find_license_spans(
     if gram_words < 1 or not templates:
         raise DefinitionError("a scan needs templates, and k-grams of at least one word")
     texts = docs.select(document_key(id_column, text_column), named(text_column))
-    matches = _matches(spread_if_small(texts.toDF("document", "text")), templates, gram_words)
+    matches = _matches(spread(texts.toDF("document", "text")), templates, gram_words)
     diagonals = matches.groupBy("document", "template", "diagonal").agg(
         F.collect_set(F.sequence("place", F.col("place") + F.col("width") - 1)).alias("grams")
     )
@@ -82,7 +81,8 @@ def find_license_spans(
     )
 
     first, last = F.array_min("positions").cast("long"), F.array_max("positions").cast("long")
-    similarity = F.least(F.size("places"), F.size("positions")) / F.greatest(length, last - first + 1)
+    agreeing = F.least(F.size("places"), F.size("positions"))
+    similarity = agreeing / F.greatest(length, last - first + 1)
     return spans.where(similarity >= wanted).select(
         "document",
         F.col("template.number").alias("template"),
@@ -112,7 +112,7 @@ def _matches(texts: DataFrame, templates: Sequence[Template], gram_words: int) -
         return F.array(*(F.xxhash64(F.lit(width), *words[:width]) for width in widths))
 
     place, width = F.col("place"), F.col("width")
-    own_hash = F.element_at(rolling_hashes(place), F.array_position(F.lit(widths), width).cast("int"))
+    own_hash = F.map_from_arrays(F.lit(widths), rolling_hashes(place))[width]
     grams = listed.withColumn("place", F.explode(F.sequence(F.lit(0), length - width))).select(
         own_hash.alias("hash"),
         F.slice("words", place + 1, width).alias("gram"),

@@ -26,8 +26,8 @@ def measure_sources(docs: DataFrame, size: Column, source_column: str = "source"
     Null is a source like any other, a null size counts as 0, and repeated rows each count.
     """
     sizes = docs.select(named(source_column), F.coalesce(size, F.lit(0))).toDF("source", "size")
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
-    return store(totals, "sources")
+    totals = F.sum("size").alias("source_size"), F.count("*").alias("n")
+    return store(sizes.groupBy("source").agg(*totals), "sources")
 
 
 def with_cyclic_weights(sources: DataFrame, cycle: Sequence[float]) -> DataFrame:

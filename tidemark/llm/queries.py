@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from tidemark.llm import licenses, mixing, toxicity, warc
 from tidemark.llm.decontamination import find_leaks
 from tidemark.llm.embedding_dedup import group_similar_vectors
-from tidemark.llm.frames import document_key
+from tidemark.llm.frames import document_key, spread
 from tidemark.llm.license_templates import BASE_PHRASES
 from tidemark.llm.sharding import shard_documents
 from tidemark.llm.simhash import group_near_duplicates
 from tidemark.llm.substring_dedup import remove_repeated_text
 from tidemark.llm.suffix_tree import fit_suffix_tree
-from tidemark.session import spread_if_small
 from tidemark.storage import new_folder
 
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -49,7 +48,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = _fold(3) == 1
     model = toxicity.fit_toxicity_model(docs, load(spark, sf_dir, "labels").where(~held_out))
     score = toxicity.toxicity_score(F.col("text"), model).alias("score")
-    scores = spread_if_small(docs).select("doc_id", held_out.alias("held_out"), score)
+    scores = spread(docs).select("doc_id", held_out.alias("held_out"), score)
     return scores.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
 
 
@@ -68,10 +67,10 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's shard and slot, the shards being near equal in bytes."""
+    """Each document's shard and slot, the shards being near equal in bytes. Null has no bytes."""
     docs = load(spark, sf_dir, "documents")
-    checked = docs.select("doc_id", "text", F.crc32(F.col("text").cast("binary")).alias("text_crc32"))
-    return shard_documents(checked, SHARDS).select(
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
+    return shard_documents(docs.select("doc_id", "text", checksum), SHARDS).select(
         "doc_id",
         "size",
         "text_crc32",
@@ -93,7 +92,7 @@ def deduplicated_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     removed = F.aggregate(
         "removed_spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start
     )
-    return cut.withColumn("removed_chars", removed).withColumn("changed", F.col("removed_chars") > 0)
+    return cut.withColumns({"removed_chars": removed, "changed": F.size("removed_spans") > 0})
 
 
 def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -26,11 +26,10 @@ from pyspark.sql.types import StructType
 
 from tidemark.errors import DefinitionError
 from tidemark.functions.basics import named
-from tidemark.llm.frames import document_key, look_up, spare_name, store
+from tidemark.llm.frames import document_key, look_up, spare_name, spread, store
 from tidemark.llm.key_filter import KeyFilter
 from tidemark.llm.tasks import Batches, map_batches, text_function, text_steps
 from tidemark.llm.words import Words, scramble
-from tidemark.session import spread_if_small
 
 _SPANS = "array<struct<start: long, end: long>>"
 _ARROW_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
@@ -72,7 +71,7 @@ def find_repeated_units(
     then by offset. Different texts under one id rank by their hashes. Repeated rows count once.
     """
     texts = docs.select(document_key(id_column, text_column), named(text_column))
-    texts = spread_if_small(texts.toDF("document", "text"))
+    texts = spread(texts.toDF("document", "text"))
     sums = map_batches(texts.select("text"), partial(_unit_sums, rules=rules), "sum long")
     recurring = store(sums.groupBy("sum").count().where("count > 1").select("sum"), "unit-sums")
 
@@ -188,8 +187,8 @@ def _locate_units(batches: Batches, rules: UnitRules, wanted: KeyFilter) -> Batc
             digests = [xxhash.xxh3_128_digest(hashes[first:stop]) for first, stop in bounds]
             owners = np.searchsorted(words.text_starts, spans[:, 0], "right") - 1
             start, end = words.character_offsets(spans.T, owners)
-            document, digest = batch["document"][step].take(owners), pa.array(digests, pa.binary())
-            yield pa.record_batch({"document": document, "digest": digest, "start": start, "end": end})
+            found = [batch["document"][step].take(owners), pa.array(digests, pa.binary())]
+            yield pa.record_batch([*found, start, end], ["document", "digest", "start", "end"])
 
 
 def _cut(texts: pa.Array, units: pa.Array) -> pa.Array:

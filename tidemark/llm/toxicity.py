@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.basics import named
 from tidemark.llm.deobfuscation import CharacterModel, fit_character_model
-from tidemark.llm.frames import store
+from tidemark.llm.frames import spread, store
 from tidemark.llm.tasks import text_function
 from tidemark.llm.words import GOLDEN_GAMMA, NOT_ALPHANUMERIC, Words
 from tidemark.operators.joins import broadcast_if_few
-from tidemark.session import spread_if_small
 
 THRESHOLD = 0.7
 MAX_TRAINING_ROWS = 50_000
@@ -77,11 +76,11 @@ def fit_toxicity_model(
     texts count once, as toxic if any of them is. Without toxic examples no text has a cue.
     """
     texts = docs.select(named(id_column), F.coalesce(named(text_column), F.lit("")))
-    texts = spread_if_small(texts.toDF("id", "text"))
+    texts = spread(texts.toDF("id", "text"))
     characters = fit_character_model(texts.select("text"))
 
-    known = labels.select(named(id_column), named(label_column).cast("int") == 1).toDF("id", "toxic")
-    known = known.dropna().groupBy("id").agg(F.max("toxic").alias("toxic"))
+    known = labels.select(named(id_column), named(label_column).cast("int") == 1)
+    known = known.toDF("id", "toxic").dropna().groupBy("id").agg(F.max("toxic").alias("toxic"))
     sample = known.orderBy(F.xxhash64("id"), "id").limit(max_training_rows)
     examples = (
         texts.join(broadcast_if_few(sample, max_training_rows), "id")
@@ -94,7 +93,11 @@ def fit_toxicity_model(
 
 
 def drop_toxic(
-    docs: DataFrame, model: ToxicityModel, *, text_column: str = "text", threshold: float = THRESHOLD
+    docs: DataFrame,
+    model: ToxicityModel,
+    *,
+    text_column: str = "text",
+    threshold: float = THRESHOLD,
 ) -> DataFrame:
     """The rows, unchanged, whose text scores below the threshold."""
     return docs.where(toxicity_score(named(text_column), model) < threshold)

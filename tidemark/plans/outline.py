@@ -8,18 +8,21 @@ measured more finely, and once no cut divides a stretch, the plan holds for the
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.basics import number_array
 from tidemark.offsets.axes import Position
 from tidemark.operators.search import SortedValues
 
-# How many stretches one job measures, unless there are more cuts. Any number gives the same plan.
-STRETCHES_PER_JOB = 4096
+# A stretch of at most this many rows is listed value by value, so that a cut can move within it
+# without another job. The outline thus grows with the number of cuts, not with the table.
+LISTED_ROWS = 1024
+_MAX_PARTS = 1024
 
 
 class Stretch(NamedTuple):
@@ -56,7 +59,7 @@ class Outline:
 
     def divided_by(self, points: Iterable[int]) -> set[Stretch]:
         """The stretches that have one of the points strictly inside."""
-        return set(map(self.before, set(points).difference(self.borders)))
+        return {self.before(point) for point in points if point not in self.borders_around(point)}
 
 
 def exact_outline(
@@ -64,36 +67,41 @@ def exact_outline(
     lowest: int,
     highest: int,
     plan: Callable[[Outline], Iterable[int]],
-    stretches_per_job: int = STRETCHES_PER_JOB,
+    listed_rows: int = LISTED_ROWS,
 ) -> Outline:
     """An outline on which all points that `plan` takes from `cuts_around` are borders.
 
     `values` has a whole-number `position` from `lowest` to `highest`, and a positive `size`. It is
     read several times, so store it first if it is costly.
     """
-    outline, divided = Outline([]), {Stretch(lowest, highest, 0)}
+
+    def part_width(stretch: Stretch, rows: int) -> int:
+        parts = min(4 * rows // listed_rows, _MAX_PARTS)
+        return 1 if rows <= listed_rows else max(1, (stretch.last - stretch.first) // parts)
+
+    rows_in = {Stretch(lowest, highest, 0): listed_rows * _MAX_PARTS}
+    divided = set(rows_in)
     while divided:
-        finer = _measure(values, sorted(divided), stretches_per_job)
-        outline = Outline([*(set(outline.stretches) - divided), *finer])
+        widths = {stretch: part_width(stretch, rows_in.pop(stretch)) for stretch in sorted(divided)}
+        rows_in |= _measure(values, widths)
+        outline = Outline(rows_in)
         divided = outline.divided_by(plan(outline))
     return outline
 
 
-def _measure(values: DataFrame, stretches: Sequence[Stretch], budget: int) -> list[Stretch]:
-    """Split each stretch into at least two parts of equal width, leaving out the empty ones."""
-    parts = max(2, budget // len(stretches))
-    floors = {
-        first + (last - first) * part // parts: first
-        for first, last, _ in stretches
-        for part in range(1, parts + 1)
-    }
+def _measure(values: DataFrame, widths: Mapping[Stretch, int]) -> dict[Stretch, int]:
+    """The non-empty parts of some stretches, each with its number of rows."""
     position, number_type = F.col("position"), values.schema["position"].dataType
-    floor = SortedValues.of_numbers(list(floors.values()), number_type).at(F.col("part"))
+
+    def of_own_stretch(numbers: Iterable[int]) -> Column:
+        return F.get(number_array(numbers, number_type.simpleString()), F.col("stretch"))
+
     found = (
-        SortedValues.of_numbers(list(floors), number_type)
-        .count_below(values, position, "part")
-        .where(position >= floor)
-        .groupBy("part")
-        .agg(F.min(position), F.max(position), F.sum("size"))
+        SortedValues.of_numbers([stretch.last for stretch in widths], number_type)
+        .count_below(values, position, "stretch")
+        .where(position >= of_own_stretch(stretch.first for stretch in widths))
+        .groupBy("stretch", (position - position % of_own_stretch(widths.values())).alias("part"))
+        .agg(F.min(position), F.max(position), F.sum("size"), F.count("*"))
+        .drop("stretch", "part")
     )
-    return [Stretch(*map(int, row)) for row in found.drop("part").collect()]
+    return {Stretch(*map(int, part)): rows for *part, rows in found.collect()}

@@ -9,6 +9,7 @@ feasible for the real groups, and so is the optimum.
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +20,7 @@ from tidemark.errors import DefinitionError
 from tidemark.functions.basics import named
 from tidemark.llm.frames import store
 from tidemark.operators.search import SortedValues
-from tidemark.plans.outline import STRETCHES_PER_JOB, Outline, exact_outline
+from tidemark.plans.outline import LISTED_ROWS, Outline, exact_outline
 
 ROWS_PER_LANE = 100_000
 _MIN_LANES, _MAX_LANES = 1 << 11, 1 << 20
@@ -96,9 +97,7 @@ def assign_shards(
     )
 
 
-def plan_shards(
-    keys: DataFrame, shards: int, stretches_per_job: int = STRETCHES_PER_JOB
-) -> ShardPlan:
+def plan_shards(keys: DataFrame, shards: int, listed_rows: int = LISTED_ROWS) -> ShardPlan:
     """The minimax partition of a stored table of long `position` and positive `size`.
 
     Among the partitions within the smallest capacity, each cut is put nearest to an even share.
@@ -106,13 +105,12 @@ def plan_shards(
     if shards < 1:
         raise DefinitionError(f"there must be at least one shard, not {shards}")
 
-    def points_relied_on(outline: Outline) -> list[int]:
-        return _even_cuts(outline, shards, _smallest_capacity(outline, shards))[1]
+    def cuts(outline: Outline) -> Iterator[int]:
+        return _even_cuts(outline, shards, _smallest_capacity(outline, shards))
 
-    outline = exact_outline(keys, *_ALL_POSITIONS, points_relied_on, stretches_per_job)
-    capacity = _smallest_capacity(outline, shards)
-    cuts, _ = _even_cuts(outline, shards, capacity)
-    return ShardPlan(capacity, [outline.before(cut).last for cut in cuts if cut])
+    outline = exact_outline(keys, *_ALL_POSITIONS, cuts, listed_rows)
+    last_positions = [outline.before(cut).last for cut in cuts(outline) if cut]
+    return ShardPlan(_smallest_capacity(outline, shards), last_positions)
 
 
 def _smallest_capacity(outline: Outline, shards: int) -> int:
@@ -127,19 +125,17 @@ def _smallest_capacity(outline: Outline, shards: int) -> int:
     return bisect_left(range(outline.total), True, lo=outline.total // shards, key=is_feasible)
 
 
-def _even_cuts(outline: Outline, shards: int, capacity: int) -> tuple[list[int], list[int]]:
-    """The points at which to cut within a capacity, and all points that decided them."""
+def _even_cuts(outline: Outline, shards: int, capacity: int) -> Iterator[int]:
+    """The points at which to cut, within a feasible capacity."""
     # Filling greedily from the end tells how early each cut may be for the rest to fit.
     earliest = [outline.total]
     for _ in range(shards - 1):
         earliest.append(outline.cuts_around(earliest[-1] - capacity)[1])
-    cuts, relied_on, start = [], earliest.copy(), 0
+    start = 0
     for remaining in range(shards, 1, -1):
         even = start + (outline.total - start + remaining - 1) // remaining
         below, above = outline.cuts_around(even)
         nearest = below if below > start and even - below <= above - even else above
         latest = outline.cuts_around(start + capacity)[0]
         start = min(max(nearest, earliest[remaining - 1]), latest)
-        cuts.append(start)
-        relied_on += [nearest, latest]
-    return cuts, relied_on
+        yield start

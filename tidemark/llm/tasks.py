@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
@@ -17,6 +18,7 @@ Batches = Iterator[pa.RecordBatch]
 
 TEXT_BYTES_PER_STEP = 1 << 20
 _NUMBERS_PER_SLAB = 1 << 14
+_TASKS_PER_GROUP = 1024
 
 
 def map_batches(
@@ -67,35 +69,37 @@ def sum_over_tasks(
 ) -> np.ndarray:
     """An array of fixed shape to which `add(total, batch)` has added every batch of `rows`.
 
-    The tasks' totals are cut into slabs and added up by a shuffle, so a single copy is collected
-    however many tasks there are.
+    The tasks' totals are cut into slabs and added up in a tree of two shuffles, so however many
+    tasks there are, none reads the totals of all and a single copy is collected.
     """
 
     def total_of_task(batches: Batches) -> Batches:
-        total = np.zeros(shape)
+        total, group = np.zeros(shape), TaskContext.get().partitionId() // _TASKS_PER_GROUP
         for batch in batches:
             add(total, batch)
-        flat = total.ravel()
-        starts = range(0, flat.size, _NUMBERS_PER_SLAB)
-        yield from _slab_rows({start: flat[start : start + _NUMBERS_PER_SLAB] for start in starts})
+        slabs = np.split(total.ravel(), range(_NUMBERS_PER_SLAB, total.size, _NUMBERS_PER_SLAB))
+        yield from _slab_rows(dict(enumerate(slabs)), group)
 
-    fields = "start long, numbers binary"
-    slabs = map_batches(rows, total_of_task, fields).repartition("start")
+    fields = "slab long, numbers binary, group long"
+    slabs = map_batches(rows, total_of_task, fields)
+    for keys in (["slab", "group"], ["slab"]):
+        slabs = map_batches(slabs.repartition(*keys), _add_slabs, fields)
     total = np.zeros(shape)
-    for start, numbers in map_batches(slabs, _add_slabs, fields).collect():
-        total.ravel()[start : start + _NUMBERS_PER_SLAB] = np.frombuffer(numbers)
+    for slab, numbers, _ in slabs.collect():
+        total.ravel()[slab * _NUMBERS_PER_SLAB :][:_NUMBERS_PER_SLAB] = np.frombuffer(numbers)
     return total
 
 
 def _add_slabs(batches: Batches) -> Batches:
     totals = {}
     for batch in batches:
-        for start, numbers in zip(batch["start"].to_pylist(), batch["numbers"]):
-            totals[start] = totals.get(start, 0) + np.frombuffer(numbers.as_buffer())
-    yield from _slab_rows(totals)
+        for slab, numbers in zip(batch["slab"].to_pylist(), batch["numbers"]):
+            totals[slab] = totals.get(slab, 0) + np.frombuffer(numbers.as_buffer())
+    yield from _slab_rows(totals, group=0)
 
 
-def _slab_rows(slabs: dict[int, np.ndarray]) -> Batches:
-    filled = {start: slab.tobytes() for start, slab in slabs.items() if slab.any()}
+def _slab_rows(slabs: dict[int, np.ndarray], group: int) -> Batches:
+    filled = {slab: numbers.tobytes() for slab, numbers in slabs.items() if numbers.any()}
     if filled:
-        yield pa.record_batch({"start": list(filled), "numbers": list(filled.values())})
+        columns = [list(filled), list(filled.values()), [group] * len(filled)]
+        yield pa.record_batch(columns, ["slab", "numbers", "group"])

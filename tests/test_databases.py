@@ -58,11 +58,13 @@ def test_a_load_that_never_comes_out_right_leaves_the_old_table(spark, connectio
 
 
 def test_a_new_checkpoint_replaces_no_finished_batch_but_can_go_on(spark, connection, tmp_path):
-    stream = TableStream.over(spark.range(1, 23), offsetColumn="id", maxTriggerOffsetRange=19)
+    stream = TableStream.over(spark.range(1, 23), offsetColumn="id", maxTriggerOffsetRange=9)
     sink = DatabaseSink(spark, connection, "handed_over")
     sink.create(stream.schema)
+    doomed = dying(sink, lambda batch: batch.number == 1, sink.reopen)
     with pytest.raises(DrillFailure):
-        stream.catch_up(dying(sink, lambda batch: batch.number == 1), str(tmp_path / "lost"))
+        stream.catch_up(doomed, str(tmp_path / "lost"))
+    assert 10 < read_table(spark, connection, "handed_over", "id").count() < 19
     with pytest.raises(ForeignBatchError):
         sink(spark.range(21, 23), Batch(0, OffsetRange(20, 22), mark={"checkpoint": "another"}))
     stream.after(sink.last_mark()).catch_up(sink, str(tmp_path / "new"))

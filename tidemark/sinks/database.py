@@ -128,12 +128,13 @@ class DatabaseSink:
         self._number = self._table.quoted(BATCH_NO)
 
     def __call__(self, rows: DataFrame, batch: Batch) -> None:
-        is_own = f"{self._number} = {batch.number}"
-        for stored in self._marks(is_own):
+        finished = list(self._marks(f"{self._number} >= {batch.number}"))
+        for stored in finished:
             require_replay(batch.number, stored, batch.mark)
-            self._table.execute(f"DELETE FROM {self._ledger} WHERE {is_own}")
+        if finished:
+            self.reopen(batch.number)
         with cached(rows.withColumn(BATCH_NO, F.lit(batch.number).cast("bigint"))) as numbered:
-            self._table.fill(numbered, is_own)
+            self._table.fill(numbered, f"{self._number} = {batch.number}")
         mark = json.dumps(batch.mark).replace("'", "''")
         self._table.execute(f"INSERT INTO {self._ledger} VALUES ({batch.number}, '{mark}')")
 
@@ -146,6 +147,10 @@ class DatabaseSink:
             *self._table.dropping(self._ledger), f"CREATE TABLE {self._ledger} ({fields})"
         )
 
+    def reopen(self, number: int) -> None:
+        """Make a batch unfinished, so that any batch may take its place."""
+        self._table.execute(f"DELETE FROM {self._ledger} WHERE {self._number} = {number}")
+
     def last_mark(self) -> dict | None:
         """The mark of the last finished batch, for `TableStream.after`."""
         is_last = f"{self._number} = (SELECT MAX({self._number}) FROM {self._ledger})"

@@ -99,6 +99,10 @@ class BatchFolders:
         self._folder.write_text(f"{BATCH_NO}={number}/{_MARK}", json.dumps(mark))
         self._folder.write_text(f"{BATCH_NO}={number}/{_FINISHED}", "")
 
+    def reopen(self, number: int) -> None:
+        """Make a batch unfinished: it is no longer read, and any batch may take its place."""
+        self._folder.set_aside(f"{BATCH_NO}={number}/{_FINISHED}")
+
     def mark(self, number: int) -> dict | None:
         """Which checkpoint wrote a batch, and with what range."""
         return self._read_json(number, _MARK)

@@ -46,6 +46,9 @@ class Relation:
     def refresh(self) -> None:
         """Let later reads see all that the table holds now. Reads of a database always do."""
 
+    def close(self) -> None:
+        """Give up what was stored for a run. The relation can still be used."""
+
     def fork(self) -> Relation:
         """The same table for another query, whose looks at it do not disturb this one's."""
         return copy(self)
@@ -107,6 +110,9 @@ class QueryRelation(SparkRelation):
 
     def refresh(self) -> None:
         super().refresh()
+        self.close()
+
+    def close(self) -> None:
         if self._pending:
             self._pending[-1].discard()
         self._pending = None

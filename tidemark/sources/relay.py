@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import SparkSession
@@ -27,6 +28,7 @@ from tidemark.storage import Scratch, new_folder
 class _Reading:
     """The table that one query follows, and where its current batch has landed."""
 
+    loan: str | None
     relation: Relation
     schema: StructType
     landed: Scratch | None = None
@@ -44,11 +46,23 @@ class Relay:
         arguments = lambda: context._jsc is not None, self._answer
         threading.Thread(target=self.mailbox.answer_while, args=arguments, daemon=True).start()
 
-    def lend(self, relation: Callable[[], Relation]) -> dict[str, str]:
-        """The option by which a source follows a relation that is open already."""
-        token = uuid.uuid4().hex
-        self._loans[token] = relation
-        return {LOAN: token}
+    def lend(self, relation: Callable[[], Relation]) -> str:
+        """The value of the option by which a source follows a relation that is open already."""
+        loan = uuid.uuid4().hex
+        self._loans[loan] = relation
+        return loan
+
+    @contextmanager
+    def lending(self, relation: Relation) -> Iterator[str]:
+        """A loan for the queries of one block, of which nothing is kept afterwards."""
+        loan = self.lend(lambda: relation)
+        try:
+            yield loan
+        finally:
+            del self._loans[loan]
+            for name, reading in self._readings.copy().items():
+                if reading.loan == loan:
+                    del self._readings[name]
 
     def _answer(self, action: str, **arguments: object) -> object:
         actions = {
@@ -66,10 +80,10 @@ class Relay:
 
     def _open(self, options: dict[str, str], schema: dict) -> str:
         given, declared = StreamOptions(options), StructType.fromJson(schema)
-        lent = self._loans.get(given.get(LOAN))
-        relation = lent() if lent else open_relation(self._spark, given, declared)
-        reading = uuid.uuid4().hex
-        self._readings[reading] = _Reading(relation, given.stream_schema(relation.schema, declared))
+        loan, reading = given.get(LOAN), uuid.uuid4().hex
+        relation = self._loans[loan]() if loan else open_relation(self._spark, given, declared)
+        checked = given.stream_schema(relation.schema, declared)
+        self._readings[reading] = _Reading(loan, relation, checked)
         return reading
 
     def _bounds(self, reading: str, passed: Position | None) -> tuple | None:

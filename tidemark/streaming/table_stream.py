@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -19,6 +20,7 @@ from tidemark.session import cached
 from tidemark.sources.datasource import RANGES_FORMAT, ROWS_FORMAT, register
 from tidemark.sources.options import (
     FIRST_BATCH,
+    LOAN,
     LOOKBACK,
     PACE_OPTIONS,
     RANGE,
@@ -105,11 +107,13 @@ class TableStream:
         Rows that arrive during that last batch are left to the next run, so a run on a busy table
         comes to an end.
         """
-        return self._run(runs.catch_up, sink, checkpoint)
+        with closing(self._relation):
+            return self._run(runs.catch_up, sink, checkpoint)
 
     def run_once(self, sink: Sink, checkpoint: str) -> list[Batch]:
         """Deliver one batch at most, then stop and list it."""
-        return self._run(runs.run_once, sink, checkpoint)
+        with closing(self._relation):
+            return self._run(runs.run_once, sink, checkpoint)
 
     def start(
         self, sink: Sink, checkpoint: str, every: str, count_rows: bool = False
@@ -128,7 +132,8 @@ class TableStream:
         if count_rows:
             writer = self.writer(self.frame(), write_counted, checkpoint)
         else:
-            writer = self._direct_writer(self._relation, sink, checkpoint)
+            loan = register(self.spark).lend(lambda: self._relation)
+            writer = self._direct_writer(loan, sink, checkpoint)
         return runs.start(writer.trigger(processingTime=every))
 
     def frame(self, columns: Sequence[str] | None = None) -> DataFrame:
@@ -137,7 +142,8 @@ class TableStream:
         Each micro-batch is one range, which is landed in the shared folder on its way. Spark cannot
         prune the columns of a Python source, so name those that the query needs.
         """
-        return self._source(ROWS_FORMAT, self._relation.fork, columns or self.schema.names)
+        loan = register(self.spark).lend(self._relation.fork)
+        return self._source(ROWS_FORMAT, loan, columns or self.schema.names)
 
     def writer(self, frame: DataFrame, sink: Sink, checkpoint: str) -> DataStreamWriter:
         """The query, ready to start, that hands a sink this stream's frame or one made from it."""
@@ -170,18 +176,15 @@ class TableStream:
         options = self.options.as_dict(**changes)
         return TableStream(self.spark, self.schema, self._relation, **options)
 
-    def _source(
-        self, source_format: str, relation: Callable[[], Relation], columns: Sequence[str]
-    ) -> DataFrame:
+    def _source(self, source_format: str, loan: str, columns: Sequence[str]) -> DataFrame:
         names = dict.fromkeys([*columns, self.column])
         pace = {name: value for name in PACE_OPTIONS if (value := self.options.get(name))}
-        loan = register(self.spark).lend(relation)
-        reader = self.spark.readStream.format(source_format).options(**pace, **loan)
+        reader = self.spark.readStream.format(source_format).options(**pace).option(LOAN, loan)
         return reader.schema(StructType([find_field(self.schema, name) for name in names])).load()
 
-    def _direct_writer(self, relation: Relation, sink: Sink, checkpoint: str) -> DataStreamWriter:
+    def _direct_writer(self, loan: str, sink: Sink, checkpoint: str) -> DataStreamWriter:
         """Spark's query only picks, logs and replays ranges. The sink gets a batch read of each."""
-        ranges = self._source(RANGES_FORMAT, lambda: relation, [])
+        ranges = self._source(RANGES_FORMAT, loan, [])
         return self.writer(ranges, lambda _, batch: sink(self.read(batch.range), batch), checkpoint)
 
     def _run(
@@ -202,7 +205,8 @@ class TableStream:
             sink(rows, batch)
             delivered.append(batch)
 
-        run(self._direct_writer(backlog, write_and_record, checkpoint))
+        with register(self.spark).lending(backlog) as loan:
+            run(self._direct_writer(loan, write_and_record, checkpoint))
         return delivered
 
 

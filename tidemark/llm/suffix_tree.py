@@ -5,34 +5,37 @@ A state is kept only if its next-word distribution diverges from its parent's, o
 does (Ron, Singer and Tishby, "The Power of Amnesia"). Each token is scored in the longest kept
 state that is a suffix of its history.
 
-The tree has no size limit and is never broadcast: blocks of documents fetch the entries they need
-by a join. Words and word sequences are known by 64-bit hashes.
+The tree has no size limit and is never broadcast: each block of documents asks the shards of the
+tree for the entries it needs. Words and word sequences are known by 64-bit hashes. There is one for
+every token and depth, so they cross the shuffle packed, a shard's worth to a row.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from tidemark.errors import DefinitionError
 from tidemark.functions.basics import named, union_all
-from tidemark.llm.frames import look_up, store
+from tidemark.llm.frames import look_up, spread, store
 from tidemark.llm.key_filter import KeyFilter
-from tidemark.llm.tasks import Batches, map_batches, ranks_within, text_steps
+from tidemark.llm.tasks import TEXT_BYTES_PER_STEP, Batches, map_batches, ranks_within, text_steps
 from tidemark.llm.words import GOLDEN_GAMMA, Words, scramble
-from tidemark.session import spread_if_small
 from tidemark.shipping import shipping_own_code
 
-TEXT_BYTES_PER_BLOCK = 24 << 20
+# Texts are scored in blocks of about this size, and keys are dealt to as many shards.
+TEXT_BYTES_PER_BLOCK = 16 << 20
 
+_KEYS_PER_MERGE = 1 << 22
 _TEXT_BYTES_PER_COUNT = 4 << 20
 _END = np.uint64(1)
 _SCORES = {
@@ -60,7 +63,7 @@ class TreeRules:
     smoothing: float = 0.1
 
     def __post_init__(self):
-        if self.max_depth < 0 or self.smoothing <= 0 or not 0 < self.discount < self.min_count:
+        if self.max_depth < 1 or self.smoothing <= 0 or not 0 < self.discount < self.min_count:
             raise DefinitionError(f"these rules give no probability distribution: {self}")
 
 
@@ -68,8 +71,8 @@ class TreeRules:
 class SuffixTree:
     """A fitted tree, with the number of its training `tokens` and of the `distinct` ones.
 
-    `entries` has a row for each word sequence, by `key`: `n` if it is a single word,
-    `log_probability` if a state lists it as follower, and `log_escape` if it is itself a state.
+    `entries` has the `key` and count `n` of each word, each state, and each state with a follower
+    that it lists. A state also has `log_escape`, its factor on its parent's other probabilities.
     """
 
     entries: DataFrame
@@ -86,98 +89,110 @@ class SuffixTree:
         `score` is the log10 probability of the whole text, and `base_score` that under the root
         alone. Null is an empty text, which has just its end. Repeated rows each get a row.
         """
-        spark = docs.sparkSession
         texts = docs.select(named(id_column), named(text_column)).toDF("id", "text")
-        size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
-        blocks = max(math.ceil(size / TEXT_BYTES_PER_BLOCK), spark.sparkContext.defaultParallelism)
+        blocks = _block_count(texts)
+        shards = max(blocks, math.ceil(self.entries.count() * 64 / TEXT_BYTES_PER_BLOCK))
+        sequences = KeyFilter.of(self.entries.where("depth > 0").select("key"))
+        root_total = _root_total(self.tokens, self.distinct, self.rules)
+        scorer = _Scorer(self.rules, root_total, sequences, shards)
+
         block = F.pmod(F.xxhash64("id", "text"), F.lit(blocks))
         by_block = texts.withColumn("block", block).groupBy("block")
-
-        sequences = KeyFilter.of(self.entries.where("n is null").select("key"))
-        list_keys = partial(_needed_keys, sequences=sequences, max_depth=self.rules.max_depth)
-        root_total = _root_total(self.tokens, self.distinct, self.rules)
-        score_block = partial(_score_block, rules=self.rules, root_total=root_total)
+        shard = F.shiftright(F.shiftrightunsigned("key", 32) * shards, 32)
+        by_shard = self.entries.drop("depth").withColumn("shard", shard).groupBy("shard")
+        packed = "shard long, packed binary, block long"
+        schema = StructType([texts.schema["id"], *(StructField(*each) for each in _SCORES.items())])
         with shipping_own_code():
-            needed = by_block.applyInArrow(lambda rows: list_keys(rows), "block long, key long")
-            fetched = needed.join(self.entries, "key").groupBy("block")
-            scores = by_block.cogroup(fetched).applyInArrow(
-                lambda rows, entries: score_block(rows, entries),
-                StructType([texts.schema["id"], *(StructField(*field) for field in _SCORES.items())]),
-            )
+            questions = by_block.applyInArrow(lambda rows: scorer.ask(rows), packed)
+            answers = questions.groupBy("shard").cogroup(by_shard).applyInArrow(_answer, packed)
+            answered = by_block.cogroup(answers.groupBy("block"))
+            scores = answered.applyInArrow(lambda rows, found: scorer.score(rows, found), schema)
         return scores.withColumnRenamed("id", id_column)
 
 
 def fit_suffix_tree(
     docs: DataFrame, *, text_column: str = "text", rules: TreeRules = TreeRules()
 ) -> SuffixTree:
-    """Grow a tree from every whole text, one depth per pass.
+    """Grow a tree from the exact counts in every whole text.
 
     Tokens are the words between ASCII white space, with A-Z in lower case, and then an end, which
     also stands before the first word. Null is an empty text, and repeated rows each count. With no
     rows at all, the root has only the unknown word.
     """
-    texts = spread_if_small(docs.select(named(text_column).alias("text")))
-    words = map_batches(texts, _count_words, "key long, n long")
-    words = store(words.groupBy("key").agg(F.sum("n").alias("n")), "vocabulary")
+    counts = _count(spread(docs.select(named(text_column).alias("text"))), rules)
+    words = counts.where("depth = 0")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
 
-    root = {"suffix": F.lit(None).cast("long"), "suffix_n": F.lit(_root_total(tokens, distinct, rules))}
-    levels = [words.withColumns(root)]
-    for depth in range(1, rules.max_depth + 1):
-        levels.append(_frequent_sequences(texts, levels[-1], depth, rules))
-
-    absent = F.lit(None).cast("double")
-    parts = [words.withColumns({"log_probability": absent, "log_escape": absent})]
-    states = None
-    for depth in range(rules.max_depth, 0, -1):
-        states = _kept_states(levels[depth - 1], levels[depth], states, depth, rules)
-        listed = look_up(levels[depth], F.col("context"), states, "state", spread_by=F.col("key"))
-        log_probability = F.log10((F.col("n") - rules.discount) / F.col("state.n"))
-        parts += [
-            listed.where("state is not null").select("key", F.lit(None), log_probability, absent),
-            states.select("key", F.lit(None), absent, "log_escape"),
-        ]
-    key, *figures = parts[0].columns
-    entries = union_all(part.toDF(key, *figures) for part in parts)
-    entries = entries.groupBy(key).agg(*(F.max(name).alias(name) for name in figures))
+    frequent, key = counts.where(F.col("n") >= rules.min_count), F.col("key")
+    # A word has no suffix. It looks itself up, as a null key would send all words to one task.
+    suffix = F.coalesce("suffix", key)
+    frequent = look_up(frequent, suffix, frequent.select(key, "n"), "shorter", spread_by=key)
+    is_word, root_total = F.col("depth") == 0, _root_total(tokens, distinct, rules)
+    suffix_n = F.when(is_word, root_total).otherwise(F.col("shorter.n"))
+    frequent = store(frequent.withColumn("suffix_n", suffix_n).drop("shorter"), "sequences")
+
+    states = _kept_states(frequent, rules)
+    followers = look_up(frequent.where(~is_word), F.col("context"), states, "state", spread_by=key)
+    entries = (
+        union_all([words, followers.where("state is not null").select(words.columns)])
+        .unionByName(states, allowMissingColumns=True)
+        .groupBy("key")
+        .agg(*(F.max(name).alias(name) for name in ("depth", "n", "log_escape")))
+    )
     return SuffixTree(store(entries, "suffix-tree"), tokens, distinct, rules)
 
 
+def _block_count(texts: DataFrame) -> int:
+    size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(size / TEXT_BYTES_PER_BLOCK), cores)
+
+
 def _root_total(tokens: int, distinct: int, rules: TreeRules) -> float:
     return tokens + rules.smoothing * (distinct + 1)
 
 
-def _frequent_sequences(
-    texts: DataFrame, shorter: DataFrame, depth: int, rules: TreeRules
-) -> DataFrame:
-    """The sequences of depth + 1 tokens that occur `min_count` times, with their counts `n`.
+def _count(texts: DataFrame, rules: TreeRules) -> DataFrame:
+    """Every word, and every sequence of depth + 1 tokens that occurs `min_count` times.
 
-    `context` is a sequence without its last token and `suffix` without its first. Neither can be
-    rarer than the sequence, so tasks drop most sequences unshuffled and the counts stay exact.
+    `context` is a sequence without its last token, and `suffix` without its first. Few sequences
+    are that frequent, so their keys alone are counted first, one depth at a time.
     """
-    frequent = store(shorter.where(F.col("n") >= rules.min_count).select("key", "n"), "frequent")
-    count = partial(_count_sequences, depth=depth, frequent=KeyFilter.of(frequent.select("key")))
+    shards, frequent = _block_count(texts), []
+
+    def keep_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"key": _frequent_keys(batches, rules.min_count).view(np.int64)})
+
+    for depth in range(1, rules.max_depth + 1):
+        deal = partial(_deal_keys, depth=depth, enough=rules.min_count, shards=shards)
+        dealt = map_batches(texts, deal, "shard long, packed binary").groupBy("shard")
+        with shipping_own_code():
+            keys = dealt.applyInArrow(keep_frequent, "key long")
+        frequent.append(store(keys, "frequent-keys"))
+
+    wanted = KeyFilter.of(union_all(frequent))
+    count = partial(_count_sequences, max_depth=rules.max_depth, wanted=wanted)
+    fields = "depth long, context long, suffix long, n long"
     counts = (
-        map_batches(texts, count, "context long, suffix long, n long")
-        .groupBy("context", "suffix")
+        map_batches(texts, count, fields)
+        .groupBy("depth", "context", "suffix")
         .agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= rules.min_count)
+        .where((F.col("depth") == 0) | (F.col("n") >= rules.min_count))
     )
-    keyed = map_batches(counts, _with_keys, "context long, suffix long, n long, key long")
-    keyed = look_up(keyed, F.col("suffix"), frequent, "shorter", spread_by=F.col("key"))
-    return store(keyed.withColumn("suffix_n", F.col("shorter.n")).drop("shorter"), "sequences")
+    keyed = map_batches(counts, _with_keys, f"{fields}, key long")
+    return store(keyed.withColumn("suffix", F.when(F.col("depth") > 0, F.col("suffix"))), "counts")
 
 
-def _kept_states(
-    contexts: DataFrame, followers: DataFrame, deeper: DataFrame | None, depth: int, rules: TreeRules
-) -> DataFrame:
-    """The contexts that diverge from their parents, or that are parents of `deeper` states.
+def _kept_states(frequent: DataFrame, rules: TreeRules) -> DataFrame:
+    """The contexts that diverge from their parents, and all their ancestors.
 
     The gain of a state is its count times the Kullback-Leibler divergence from its parent.
     """
     own = F.col("n") - rules.discount
-    parents = F.col("suffix_n") + (rules.smoothing if depth == 1 else -rules.discount)
-    sums = followers.groupBy(F.col("context").alias("key")).agg(
+    below_root = F.col("depth") == 1
+    parents = F.col("suffix_n") + F.when(below_root, rules.smoothing).otherwise(-rules.discount)
+    followers = frequent.where("depth > 0").groupBy(F.col("context").alias("key"))
+    sums = followers.agg(
         F.count("*").alias("listed"),
         F.sum(own).alias("own"),
         F.sum(parents).alias("parents"),
@@ -187,99 +202,185 @@ def _kept_states(
     rest = total - F.col("own")
     escape = (rest / total) / ((parents_total - F.col("parents")) / parents_total)
     gain = F.col("log_ratios") + F.col("own") * F.log(parents_total / total) + rest * F.log(escape)
-    is_kept = gain >= rules.min_gain * F.col("listed")
-    tested = contexts.join(sums, "key")
-    if deeper is not None:
-        children = deeper.groupBy(F.col("suffix").alias("key")).agg(F.count("*").alias("children"))
-        tested, is_kept = tested.join(children, "key", "left"), is_kept | (F.col("children") > 0)
-    states = tested.where(is_kept).select("key", "n", "suffix", F.log10(escape).alias("log_escape"))
-    return store(states, "states")
+    tested = frequent.join(sums, "key").select(
+        *("key", "suffix", "depth", "n"),
+        F.log10(escape).alias("log_escape"),
+        (gain >= rules.min_gain * F.col("listed")).alias("diverges"),
+    )
+    tested = store(tested, "contexts")
+    generations = [tested.where("diverges")]
+    for _ in range(rules.max_depth - 1):
+        parent_keys = generations[-1].select(F.col("suffix").alias("key")).distinct()
+        generations.append(tested.where("not diverges").join(parent_keys, "key", "left_semi"))
+    return store(union_all(generations).drop("suffix", "diverges").distinct(), "states")
 
 
 @dataclass(frozen=True)
 class _Tokens:
-    """The tokens of some texts. `keys[d]` names the d + 1 tokens that end at each position."""
+    """The tokens of some texts. `keys[d]` names the d + 1 tokens that end at each position.
+
+    A token has `histories` tokens before it in its own text, the opening end included.
+    """
 
     keys: list[np.ndarray]
     counts: np.ndarray
+    histories: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, max_depth: int) -> _Tokens:
-        words = Words.of(texts)
-        keys = [np.insert(words.hashes(), words.firsts[1:], _END)]
+    def of(cls, words: np.ndarray, counts: np.ndarray, max_depth: int) -> _Tokens:
+        keys = [words]
         for _ in range(max_depth):
             keys.append(_sequence_keys(np.roll(keys[-1], 1), keys[-1]))
-        return cls(keys, words.counts() + 1)
+        return cls(keys, counts, ranks_within(counts) + 1)
+
 
-    def have_context(self, depth: int) -> np.ndarray:
-        """Whether each token has so many before it in its own text, the opening end included."""
-        return ranks_within(self.counts) + 1 >= depth
+def _hashed_steps(
+    texts: Iterable[pa.Array], text_bytes: int = TEXT_BYTES_PER_STEP
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The tokens' hashes and each text's number of tokens, a step's worth of texts at a time."""
+    for column in texts:
+        for step in text_steps(column, text_bytes):
+            words = Words.of(column[step])
+            yield np.insert(words.hashes(), words.firsts[1:], _END), words.counts() + 1
 
 
 def _sequence_keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
     return scramble(contexts * GOLDEN_GAMMA + suffixes)
 
 
-def _with_keys(batches: Batches) -> Batches:
-    for batch in batches:
-        parts = (batch[name].to_numpy().view(np.uint64) for name in ("context", "suffix"))
-        yield batch.append_column("key", pa.array(_sequence_keys(*parts).view(np.int64)))
+def _sorted_up_to(repeats: int, *keys: np.ndarray) -> np.ndarray:
+    """The keys in order, none more than so many times."""
+    ordered = np.concatenate(keys)
+    ordered.sort()
+    is_kept = np.ones(len(ordered), bool)
+    is_kept[repeats:] = ordered[repeats:] != ordered[:-repeats]
+    return ordered[is_kept]
+
 
+def _pack(keys: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Sorted keys as one row for each shard that gets any. Shards are ranges of keys."""
+    shard = ((keys >> 32) * shards >> 32).view(np.int64)
+    firsts = np.flatnonzero(np.diff(shard, prepend=-1))
+    parts = [part.tobytes() for part in np.split(keys, firsts)[1:]]
+    return pa.record_batch({"shard": shard[firsts], "packed": pa.array(parts, pa.binary())})
 
-def _count_words(batches: Batches) -> Batches:
+
+def _unpack(rows: pa.Table | pa.RecordBatch, dtype: type) -> list[np.ndarray]:
+    return [np.frombuffer(packed.as_buffer(), dtype) for packed in rows["packed"]]
+
+
+def _deal_keys(batches: Batches, depth: int, enough: int, shards: int) -> Batches:
+    for step in _hashed_steps(batch[0] for batch in batches):
+        tokens = _Tokens.of(*step, depth)
+        yield _pack(_sorted_up_to(enough, tokens.keys[depth][tokens.histories >= depth]), shards)
+
+
+def _frequent_keys(batches: Batches, enough: int) -> np.ndarray:
+    merged, waiting = np.empty(0, np.uint64), []
     for batch in batches:
-        for step in text_steps(batch[0], _TEXT_BYTES_PER_COUNT):
-            keys, counts = np.unique(_Tokens.of(batch[0][step], 0).keys[0], return_counts=True)
-            yield pa.record_batch({"key": keys.view(np.int64), "n": counts})
+        waiting += _unpack(batch, np.uint64)
+        if sum(map(len, waiting)) > _KEYS_PER_MERGE:
+            merged, waiting = _sorted_up_to(enough, merged, *waiting), []
+    merged = _sorted_up_to(enough, merged, *waiting)
+    lasts = merged[enough - 1 :]
+    return lasts[lasts == merged[: len(lasts)]]
+
+
+def _count_sequences(batches: Batches, max_depth: int, wanted: KeyFilter) -> Batches:
+    """A word is given as its own suffix, after the context 0."""
+    for step in _hashed_steps((batch[0] for batch in batches), _TEXT_BYTES_PER_COUNT):
+        tokens = _Tokens.of(*step, max_depth)
+        for depth, keys in enumerate(tokens.keys):
+            if depth:
+                ends = np.flatnonzero(wanted.passes(keys) & (tokens.histories >= depth))
+                numbers, distinct = pd.factorize(keys[ends])
+                examples, counts = np.empty(len(distinct), np.int64), np.bincount(numbers)
+                examples[numbers] = ends
+                contexts, suffixes = tokens.keys[depth - 1][np.stack([examples - 1, examples])]
+            else:
+                suffixes, counts = np.unique(keys, return_counts=True)
+                contexts = np.zeros_like(suffixes)
+            parts = {"context": contexts.view(np.int64), "suffix": suffixes.view(np.int64)}
+            yield pa.record_batch({"depth": np.full(len(counts), depth), **parts, "n": counts})
 
 
-def _count_sequences(batches: Batches, depth: int, frequent: KeyFilter) -> Batches:
+def _with_keys(batches: Batches) -> Batches:
     for batch in batches:
-        for step in text_steps(batch[0], _TEXT_BYTES_PER_COUNT):
-            tokens = _Tokens.of(batch[0][step], depth - 1)
-            shorter = tokens.keys[-1]
-            passes = frequent.passes(shorter)
-            ends = np.flatnonzero(passes & np.roll(passes, 1) & tokens.have_context(depth))
-            keys = _sequence_keys(shorter[ends - 1], shorter[ends])
-            order = np.argsort(keys)
-            _, firsts, counts = np.unique(keys[order], return_index=True, return_counts=True)
-            ends, shorter = ends[order[firsts]], shorter.view(np.int64)
-            yield pa.record_batch({"context": shorter[ends - 1], "suffix": shorter[ends], "n": counts})
-
-
-def _needed_keys(block: pa.Table, sequences: KeyFilter, max_depth: int) -> pa.Table:
-    needed = []
-    for step in text_steps(block["text"]):
-        words, *longer = _Tokens.of(block["text"][step], max_depth).keys
-        keys = np.concatenate([words, *(keys[sequences.passes(keys)] for keys in longer)])
-        needed.append(pc.unique(keys.view(np.int64)))
-    keys = pc.unique(pa.chunked_array(needed))
-    return pa.table({"block": pa.repeat(block["block"][0], len(keys)), "key": keys})
-
-
-def _score_block(block: pa.Table, entries: pa.Table, rules: TreeRules, root_total: float) -> pa.Table:
-    index = entries.select(["key"]).to_pandas().set_index("key").index
+        depths, contexts, suffixes = (batch[n].to_numpy().view(np.uint64) for n in range(3))
+        keys = np.where(depths > 0, _sequence_keys(contexts, suffixes), suffixes)
+        yield batch.append_column("key", pa.array(keys.view(np.int64)))
+
+
+def _answer(questions: pa.Table, entries: pa.Table) -> pa.Table:
+    """For each row of keys, their counts and then their escapes, with NaN for what is absent."""
+    index = pd.Index(entries["key"].to_numpy())
     # A key that is not in the tree gets index -1, and so the NaN at the end.
-    counts, log_probabilities, log_escapes = (
-        np.append(entries[name].to_numpy(), np.nan) for name in ("n", "log_probability", "log_escape")
-    )
-    at_root = np.log10((np.nan_to_num(counts) + rules.smoothing) / root_total)
-
-    scored = []
-    for step in text_steps(block["text"]):
-        tokens = _Tokens.of(block["text"][step], rules.max_depth)
-        found = index.get_indexer(tokens.keys[0].view(np.int64))
-        known, base, scores = counts[found] > 0, at_root[found], at_root[found]
-        # Walk down the tree, at those positions whose history still leads to a state.
-        places = np.arange(len(found))
-        for depth in range(1, rules.max_depth + 1):
-            places = places[tokens.have_context(depth)[places]]
-            contexts = tokens.keys[depth - 1][places - 1].view(np.int64)
-            escapes = log_escapes[found[places - 1] if depth == 1 else index.get_indexer(contexts)]
-            places, escapes = places[~np.isnan(escapes)], escapes[~np.isnan(escapes)]
-            listed = log_probabilities[index.get_indexer(tokens.keys[depth][places].view(np.int64))]
-            scores[places] = np.where(np.isnan(listed), escapes + scores[places], listed)
-        starts = np.cumsum(tokens.counts) - tokens.counts
-        sums = (np.add.reduceat(values, starts) for values in (known.astype(np.int64), base, scores))
-        scored.append(pa.table([block["id"][step], tokens.counts, *sums], ["id", *_SCORES]))
-    return pa.concat_tables(scored)
+    figures = np.stack([np.append(entries[name], np.nan) for name in ("n", "log_escape")])
+    found = [figures[:, index.get_indexer(keys)].tobytes() for keys in _unpack(questions, np.int64)]
+    return questions.set_column(1, "packed", pa.array(found, pa.binary()))
+
+
+@dataclass(frozen=True)
+class _Step:
+    """Some texts' token counts, where a sequence is `likely` to be known, and the keys there."""
+
+    counts: np.ndarray
+    likely: list[np.ndarray]
+    keys: list[np.ndarray]
+
+
+@dataclass(frozen=True)
+class _Scorer:
+    """Both visits to a block of texts. The second lists its keys again, so answers need not."""
+
+    rules: TreeRules
+    root_total: float
+    sequences: KeyFilter
+    shards: int
+
+    def ask(self, block: pa.Table) -> pa.Table:
+        rows = _pack(_distinct_keys(self._steps(block)), self.shards)
+        return pa.table(rows.append_column("block", pa.repeat(block["block"][0], len(rows))))
+
+    def score(self, block: pa.Table, answers: pa.Table) -> pa.Table:
+        steps = list(self._steps(block))
+        index = pd.Index(_distinct_keys(steps))
+        figures = [part.reshape(2, -1) for part in _unpack(answers.sort_by("shard"), np.float64)]
+        counts, log_escapes = np.hstack([*figures, [[np.nan], [np.nan]]]).reshape(2, len(index) + 1)
+        at_root = np.log10((np.nan_to_num(counts) + self.rules.smoothing) / self.root_total)
+
+        def score_step(step: _Step) -> list[np.ndarray]:
+            found = index.get_indexer(step.keys[0])
+            known, base, scores = counts[found] > 0, at_root[found], at_root[found]
+            # Walk down the tree, at those positions whose history still leads to a state.
+            places, histories = np.arange(len(found)), ranks_within(step.counts) + 1
+            for depth, (is_likely, keys) in enumerate(zip(step.likely, step.keys[1:]), 1):
+                states = found[places - 1]
+                is_state = (histories[places] >= depth) & ~np.isnan(log_escapes[states])
+                places, states = places[is_state], states[is_state]
+                found = np.full(len(found), -1)
+                found[is_likely] = index.get_indexer(keys)
+                listed = counts[found[places]] - self.rules.discount
+                escaped = log_escapes[states] + scores[places]
+                scores[places] = np.log10(listed / counts[states], out=escaped, where=listed > 0)
+            starts = np.cumsum(step.counts) - step.counts
+            per_token = known.astype(np.int64), base, scores
+            return [step.counts, *(np.add.reduceat(each, starts) for each in per_token)]
+
+        columns = map(np.concatenate, zip(*map(score_step, steps)))
+        return pa.table([block["id"], *columns], ["id", *_SCORES])
+
+    def _steps(self, block: pa.Table) -> Iterator[_Step]:
+        """No key may reach across texts, as the two visits get them in different orders."""
+        for hashed in _hashed_steps([block["text"]]):
+            tokens = _Tokens.of(*hashed, self.rules.max_depth)
+            words, *longer = tokens.keys
+            likely = [
+                self.sequences.passes(keys) & (tokens.histories >= depth)
+                for depth, keys in enumerate(longer, 1)
+            ]
+            yield _Step(tokens.counts, likely, [words, *map(np.extract, likely, longer)])
+
+
+def _distinct_keys(steps: Iterable[_Step]) -> np.ndarray:
+    return _sorted_up_to(1, *(_sorted_up_to(1, *step.keys) for step in steps))

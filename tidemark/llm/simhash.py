@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 from tidemark.errors import DefinitionError
 from tidemark.functions.basics import named, number_array
 from tidemark.llm.components import Forest, with_component_ids
-from tidemark.llm.frames import document_key, look_up, spare_name, store
+from tidemark.llm.frames import document_key, look_up, spare_name, spread, store
 from tidemark.llm.tasks import Batches, map_batches, ranks_within, steps, text_function
-from tidemark.session import spread_if_small
 
 SHINGLE_WORDS = 4
 RADIUS = 4
@@ -80,14 +79,17 @@ def drop_near_duplicates(
     Of repeated rows one stays. Different texts that share their group's smallest id all stay.
     """
     groups = _groups(docs, id_column, text_column, shingle_words, radius)
-    key, repeat_no = spare_name(docs, "document"), spare_name(docs, "repeat_no")
     firsts = groups.where(F.col("document.id").eqNullSafe(F.col("component_id")))
+    # With plain keys that are never null, the join and the window share one shuffle of the texts.
+    *key, repeat_no = (spare_name(docs, stem) for stem in ("id_hash", "text_hash", "repeat_no"))
+    hashes = F.xxhash64(named(id_column)), F.xxhash64(named(text_column))
+    kept = firsts.select(F.xxhash64("document.id"), "document.hash").toDF(*key)
     return (
-        docs.withColumn(key, document_key(id_column, text_column))
-        .join(firsts.select(F.col("document").alias(key)), key, "left_semi")
-        .withColumn(repeat_no, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+        docs.withColumns(dict(zip(key, hashes)))
+        .join(kept, key, "left_semi")
+        .withColumn(repeat_no, F.row_number().over(Window.partitionBy(*key).orderBy(*key)))
         .where(F.col(repeat_no) == 1)
-        .drop(key, repeat_no)
+        .drop(*key, repeat_no)
     )
 
 
@@ -141,7 +143,7 @@ def _groups(
     docs: DataFrame, id_column: str, text_column: str, shingle_words: int, radius: int
 ) -> DataFrame:
     texts = docs.select(document_key(id_column, text_column), named(text_column))
-    texts = spread_if_small(texts.toDF("document", "text"))
+    texts = spread(texts.toDF("document", "text"))
     fingerprint = simhash(F.col("text"), shingle_words).alias("fingerprint")
     prints = store(texts.select("document", fingerprint), "fingerprints")
     distinct = prints.groupBy(F.col("fingerprint").alias("node")).agg(

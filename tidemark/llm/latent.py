@@ -104,10 +104,11 @@ class TermWeights:
     def unit_vectors(self, counts: SparseMatrix, terms: np.ndarray) -> SparseMatrix:
         """TF-IDF rows of length 1, of which only the columns of some sorted terms are given."""
         values, norms = self.weigh(counts)
-        is_wanted = np.zeros(counts.shape[1], bool)
-        is_wanted[terms] = True
-        wanted = np.flatnonzero(is_wanted.take(counts.columns))
-        rows, columns = counts.rows[wanted], np.searchsorted(terms, counts.columns[wanted])
+        numbers = np.full(counts.shape[1], -1, np.int32)
+        numbers[terms] = np.arange(len(terms))
+        columns = numbers.take(counts.columns)
+        wanted = np.flatnonzero(columns >= 0)
+        rows, columns = counts.rows[wanted], columns[wanted]
         scaled = (values[wanted] / norms[rows]).astype(np.float32)
         return SparseMatrix(rows, columns, scaled, (len(norms), len(terms)))
 
@@ -127,7 +128,7 @@ class LatentSpace:
 
 
 def fit_term_weights(texts: DataFrame) -> TermWeights:
-    """From every passage of a column of texts."""
+    """Count the terms in every passage of a column of texts."""
 
     def count_passages(total: np.ndarray, batch: pa.RecordBatch) -> None:
         for step in text_steps(batch[0]):
@@ -178,13 +179,13 @@ def fit_latent_space(
 
 
 def _telling_terms(counts: SparseMatrix, weights: TermWeights) -> np.ndarray:
-    """The heaviest terms of each passage, down to where they hold `_ENERGY_KEPT` of its square."""
+    """The rarest terms of each passage, as many as hold `_ENERGY_KEPT` of its squared norm."""
     values, norms = weights.weigh(counts)
-    order = np.lexsort((-values, counts.rows))
+    order = np.lexsort((-weights.idf[counts.columns], counts.rows))
     shares = (values / norms[counts.rows])[order] ** 2
     # The shares of each row add up to 1, so the rows before one add up to its number.
-    heavier = np.cumsum(shares) - shares - counts.rows
-    return np.unique(counts.columns[order][heavier < _ENERGY_KEPT])
+    rarer = np.cumsum(shares) - shares - counts.rows
+    return np.unique(counts.columns[order][rarer < _ENERGY_KEPT])
 
 
 def _mean_gram_times(

@@ -2,12 +2,14 @@
 
 Every rolling word k-gram of a text is joined to the places where a template has it. A match votes
 for its diagonal: the position in the text less that in the template. A copied notice puts all its
-votes on one diagonal, and each inserted or dropped word moves the rest to a neighbouring one.
+votes on one diagonal, and each inserted or dropped word moves the rest to a neighbouring one. Such
+diagonals are merged into a span, whose words are then verified against the template's.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +23,9 @@ from tidemark.operators.joins import broadcast_if_few
 GRAM_WORDS = 3
 MAX_DRIFT = 6
 
+# A match brings along this many words, so that a span is verified without a shuffle of the texts.
+_CARRIED_WORDS = 24
+
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -49,85 +54,97 @@ def find_license_spans(
 
     The result has the `document` (see `document_key`), the `template`'s number and `label`, the
     span's `first_word` and `last_word`, counted from 0 as by `scan_words`, its `votes`, and its
-    `similarity`: the words that agree, over the length of the span or the template, whichever is
-    longer. A span is given if that reaches the template's `min_similarity`.
+    `similarity`: 1 less the edit distance in words over the length of the span or the template,
+    whichever is longer. A span is given if that reaches the template's `min_similarity`.
 
     Diagonals up to `max_drift` apart are merged, as far as a template allows edits at all. So each
     place of an exact phrase has its own row, even where places overlap. Null and empty texts have
     no rows, and repeated rows count once.
     """
-    if gram_words < 1 or not templates:
-        raise DefinitionError("a scan needs templates, and k-grams of at least one word")
-    texts = docs.select(document_key(id_column, text_column), named(text_column))
-    matches = _matches(spread(texts.toDF("document", "text")), templates, gram_words)
-    diagonals = matches.groupBy("document", "template", "diagonal").agg(
-        F.collect_set(F.sequence("place", F.col("place") + F.col("width") - 1)).alias("grams")
-    )
-
-    length, wanted = F.col("template.length"), F.col("template.min_similarity")
-    in_order = Window.partitionBy("document", "template").orderBy("diagonal")
-    drift = F.col("diagonal") - F.lag("diagonal").over(in_order)
-    opens_span = drift > F.least((1 - wanted) * length, F.lit(max_drift))
-    places = F.array_distinct(F.flatten("grams"))
-    positions = F.transform(places, lambda place: place + F.col("diagonal"))
-    spans = (
-        diagonals.withColumn("span", F.count_if(opens_span).over(in_order))
-        .groupBy("document", "template", "span")
-        .agg(
-            F.sum(F.size("grams")).alias("votes"),
-            F.array_distinct(F.flatten(F.collect_list(places))).alias("places"),
-            F.array_distinct(F.flatten(F.collect_list(positions))).alias("positions"),
-        )
-    )
-
-    first, last = F.array_min("positions").cast("long"), F.array_max("positions").cast("long")
-    agreeing = F.least(F.size("places"), F.size("positions"))
-    similarity = agreeing / F.greatest(length, last - first + 1)
-    return spans.where(similarity >= wanted).select(
-        "document",
-        F.col("template.number").alias("template"),
-        "template.label",
-        first.alias("first_word"),
-        last.alias("last_word"),
-        "votes",
-        similarity.alias("similarity"),
-    )
-
-
-def _matches(texts: DataFrame, templates: Sequence[Template], gram_words: int) -> DataFrame:
-    """The k-grams that texts share with templates. A template shorter than k is its own k-gram."""
+    if not 0 < gram_words <= _CARRIED_WORDS or not templates:
+        raise DefinitionError(f"a scan needs templates, and k-grams of 1 to {_CARRIED_WORDS} words")
     numbered = [(number, *template) for number, template in enumerate(templates)]
-    fields = "number int, label string, text string, min_similarity double"
-    length = F.size("words")
+    fields = "template int, label string, text string, min_similarity double"
+    length, tolerance = F.size("words"), 1 - F.col("min_similarity")
     listed = (
-        literal_table(texts.sparkSession, numbered, fields)
+        literal_table(docs.sparkSession, numbered, fields)
         .withColumn("words", scan_words(F.col("text")))
         .where(length > 0)
         .withColumn("width", F.least(length, F.lit(gram_words)))
+        .withColumn("drift", F.least(tolerance * length, F.lit(max_drift)).cast("int"))
+    )
+    shared = partial(broadcast_if_few, at_most=sum(len(each.text) for each in templates))
+
+    texts = docs.select(document_key(id_column, text_column), named(text_column))
+    spans = _merged_diagonals(_matches(spread(texts.toDF("document", "text")), listed, shared))
+    distance = F.levenshtein(_as_letters(F.col("found")), _as_letters(F.col("words")))
+    return (
+        spans.join(shared(listed), "template")
+        # A span is worth verifying if its votes can cover half of the words that must agree.
+        .where(2 * F.col("votes") * F.col("width") >= F.col("min_similarity") * length)
+        .withColumn("similarity", 1 - distance / F.greatest(length, F.size("found")))
+        .where(F.col("similarity") >= F.col("min_similarity"))
+        .withColumn("last_word", F.col("first_word") + F.size("found") - 1)
+        .select("document", "template", "label", "first_word", "last_word", "votes", "similarity")
     )
-    widths = sorted({gram_words, *(row.width for row in listed.select("width").collect())})
+
+
+def _matches(
+    texts: DataFrame, listed: DataFrame, shared: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The k-grams that texts share with templates. A template shorter than k is its own k-gram."""
+    widths = sorted({row.width for row in listed.select("width").collect()}) or [1]
 
     def rolling_hashes(position: Column) -> Column:
-        words = [F.get("words", position + step) for step in range(gram_words)]
+        words = [F.get("words", position + step) for step in range(widths[-1])]
         return F.array(*(F.xxhash64(F.lit(width), *words[:width]) for width in widths))
 
-    place, width = F.col("place"), F.col("width")
-    own_hash = F.map_from_arrays(F.lit(widths), rolling_hashes(place))[width]
-    grams = listed.withColumn("place", F.explode(F.sequence(F.lit(0), length - width))).select(
-        own_hash.alias("hash"),
-        F.slice("words", place + 1, width).alias("gram"),
-        F.struct("number", "label", "min_similarity", length.alias("length")).alias("template"),
-        place,
-        width,
-    )
-
-    position = F.col("position")
+    place, width, position = F.col("place"), F.col("width"), F.col("position")
+    own_hash = F.map_from_arrays(F.lit(widths), rolling_hashes(place))[width].alias("hash")
+    grams = listed.withColumn("place", F.explode(F.sequence(F.lit(0), F.size("words") - width)))
+    vote = F.struct(position, F.slice("words", position + 1, _CARRIED_WORDS).alias("words"))
     return (
         texts.select("document", scan_words(F.col("text")).alias("words"))
         # The inner form would add a filter that cuts every text into words a second time.
         .select("*", F.posexplode_outer("words").alias("position", "word"))
         .withColumn("hash", F.explode(rolling_hashes(position)))
-        .join(broadcast_if_few(grams, sum(len(each.text) for each in templates)), "hash")
-        .where(F.slice("words", position + 1, width) == F.col("gram"))
-        .select("document", "template", (position - place).alias("diagonal"), place, width)
+        .join(shared(grams.select(own_hash, "template", width, "drift", place)), "hash")
+        .withColumns({"diagonal": position - place, "vote": vote})
     )
+
+
+def _merged_diagonals(matches: DataFrame) -> DataFrame:
+    """Each run of neighbouring diagonals, with its `votes`, `first_word` and the words `found`."""
+    pair = "document", "template", "width", "drift"
+    diagonals = matches.groupBy(*pair, "diagonal").agg(F.collect_set("vote").alias("grams"))
+    in_order = Window.partitionBy(*pair).orderBy("diagonal")
+    opens_span = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("drift")
+    votes = F.col("grams")
+
+    def words_up_to_next(vote: Column, number: Column) -> Column:
+        count = F.coalesce(F.get(votes, number + 1)["position"] - vote["position"], "width")
+        unknown = F.array_repeat(F.lit(""), count - _CARRIED_WORDS)
+        return F.concat(F.slice(vote["words"], 1, count), unknown)
+
+    return (
+        diagonals.withColumn("span", F.count_if(opens_span).over(in_order))
+        .groupBy(*pair, "span")
+        .agg(F.sort_array(F.flatten(F.collect_list(votes))).alias("grams"))
+        .select(
+            "document",
+            "template",
+            F.size(votes).alias("votes"),
+            votes[0]["position"].cast("long").alias("first_word"),
+            F.flatten(F.transform(votes, words_up_to_next)).alias("found"),
+        )
+    )
+
+
+def _as_letters(words: Column) -> Column:
+    """One character per word, by its first place in the template, for Spark's edit distance."""
+
+    def letter(word: Column) -> Column:
+        code_point = F.array_position(F.col("words"), word) + 0x10000
+        return F.decode(F.unhex(F.lpad(F.hex(code_point), 8, "0")), "UTF-32")
+
+    return F.array_join(F.transform(words, letter), "")

@@ -1,4 +1,7 @@
 """Preparing a text corpus for training a language model: filter, deduplicate, score, mix, shard.
 
 Nothing else in the library depends on this subpackage. `README.md` here describes each operator.
+
+All of them process whole texts of any length, give no rows for a table without rows, and take
+tables with any other columns, whatever their names.
 """

@@ -1,3 +1,4 @@
+-- Of equal payloads of 100 bytes or more, all but the first revisit that one and hold no data.
 WITH payloads AS (
     SELECT page_id,
            strlen(coalesce(html, '')) AS payload_bytes,

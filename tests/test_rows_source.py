@@ -9,6 +9,7 @@ import pytest
 from tests.support import SAMPLE_OFFSETS, for_each, ids_table, rows_of, table_of, values_of
 from tidemark import DataLossError, DefinitionError, StreamFolder, catch_up, register, run_once
 from tidemark.errors import DrillFailure
+from tidemark.storage import Folder, shared_root
 from tidemark.streaming.runs import own_errors
 
 
@@ -114,6 +115,17 @@ def test_runs_on_one_checkpoint_neither_lose_nor_repeat_rows(spark, tmp_path):
         copy(frame, tmp_path)
 
 
+def test_no_landed_batch_outlasts_the_next_query(spark, sample_path, tmp_path):
+    def landings():
+        return set(Folder(spark, shared_root(spark)).matching("tidemark/landed-*"))
+
+    before = landings()
+    frame = open_stream(spark, path=sample_path, offsetColumn="id", maxTriggerOffsetRange="3")
+    copy(frame, tmp_path, run_once)
+    assert copy(frame, tmp_path).count() == 8
+    assert landings() <= before
+
+
 def test_a_failed_micro_batch_is_replayed_with_its_number(spark, sample_path, tmp_path):
     frame = open_stream(spark, path=sample_path, offsetColumn="id", maxTriggerOffsetRange="3")
     attempts = []

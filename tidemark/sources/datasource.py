@@ -8,6 +8,7 @@ table itself: they ask the session's relay.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
@@ -48,7 +49,7 @@ class RangesReader(DataSourceStreamReader):
         self._cursor = Cursor(self._axis, options.pace(self._axis), self._measure)
         self._logged = encode_offset(self._column, self._axis, None)
         self._mailbox = mailbox
-        self._definition = {"options": options.as_dict(), "schema": schema.jsonValue()}
+        self._stream = {"options": options.as_dict(), "schema": schema.jsonValue()}
         self._reading: str | None = None
 
     def initialOffset(self) -> dict:
@@ -71,7 +72,8 @@ class RangesReader(DataSourceStreamReader):
         return positions and Bounds(*positions)
 
     def _ask(self, action: str, **arguments: object) -> object:
-        self._reading = self._reading or self._mailbox.ask(action="open", **self._definition)
+        if self._reading is None:
+            self._reading = self._mailbox.ask(action="open", process=os.getpid(), **self._stream)
         return self._mailbox.ask(action=action, reading=self._reading, **arguments)
 
     def _move(self, start: dict, end: dict) -> Batch | None:

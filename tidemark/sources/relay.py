@@ -6,6 +6,8 @@ source's tasks. So a stream can follow whatever Spark can read, exactly as Spark
 
 from __future__ import annotations
 
+import atexit
+import os
 import threading
 import uuid
 from collections.abc import Callable, Iterator
@@ -26,9 +28,9 @@ from tidemark.storage import Scratch, new_folder
 
 @dataclass
 class _Reading:
-    """The table that one query follows, and where its current batch has landed."""
+    """The process that plans one query, its table, and where its current batch has landed."""
 
-    loan: str | None
+    process: int
     relation: Relation
     schema: StructType
     landed: Scratch | None = None
@@ -42,9 +44,9 @@ class Relay:
         self._loans: dict[str, Callable[[], Relation]] = {}
         self._readings: dict[str, _Reading] = {}
         self.mailbox = Mailbox(new_folder(spark, "mailbox"))
-        context = spark.sparkContext
-        arguments = lambda: context._jsc is not None, self._answer
+        arguments = self._is_open, self._answer
         threading.Thread(target=self.mailbox.answer_while, args=arguments, daemon=True).start()
+        atexit.register(lambda: self._is_open() and self._forget_ended_queries())
 
     def lend(self, relation: Callable[[], Relation]) -> str:
         """The value of the option by which a source follows a relation that is open already."""
@@ -54,15 +56,15 @@ class Relay:
 
     @contextmanager
     def lending(self, relation: Relation) -> Iterator[str]:
-        """A loan for the queries of one block, of which nothing is kept afterwards."""
+        """A loan for the queries of one block."""
         loan = self.lend(lambda: relation)
         try:
             yield loan
         finally:
             del self._loans[loan]
-            for name, reading in self._readings.copy().items():
-                if reading.loan == loan:
-                    del self._readings[name]
+
+    def _is_open(self) -> bool:
+        return self._spark.sparkContext._jsc is not None
 
     def _answer(self, action: str, **arguments: object) -> object:
         actions = {
@@ -78,12 +80,13 @@ class Relay:
         given = StreamOptions(options)
         return given.stream_schema(open_relation(self._spark, given).schema).jsonValue()
 
-    def _open(self, options: dict[str, str], schema: dict) -> str:
+    def _open(self, options: dict[str, str], schema: dict, process: int) -> str:
+        self._forget_ended_queries()
         given, declared = StreamOptions(options), StructType.fromJson(schema)
         loan, reading = given.get(LOAN), uuid.uuid4().hex
         relation = self._loans[loan]() if loan else open_relation(self._spark, given, declared)
         checked = given.stream_schema(relation.schema, declared)
-        self._readings[reading] = _Reading(loan, relation, checked)
+        self._readings[reading] = _Reading(process, relation, checked)
         return reading
 
     def _bounds(self, reading: str, passed: Position | None) -> tuple | None:
@@ -102,3 +105,20 @@ class Relay:
     def _discard(self, reading: str) -> None:
         if landed := self._readings[reading].landed:
             landed.discard()
+
+    def _forget_ended_queries(self) -> None:
+        """Spark ends a source's process without letting it say so."""
+        for name, reading in self._readings.copy().items():
+            has_ended = not _is_running(reading.process) and self._readings.pop(name, None)
+            if has_ended and reading.landed:
+                reading.landed.discard()
+
+
+def _is_running(process: int) -> bool:
+    try:
+        # Elsewhere this signal would not only probe.
+        if os.name == "posix":
+            os.kill(process, 0)
+    except OSError:
+        return False
+    return True

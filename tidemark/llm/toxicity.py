@@ -74,6 +74,9 @@ def fit_toxicity_model(
     `labels` has the id and a label that is 1 for toxic. At most `max_training_rows` labels, picked
     by a hash of the id, are learnt from. Null labels and ids are ignored. Repeated labels, rows and
     texts count once, as toxic if any of them is. Without toxic examples no text has a cue.
+
+    Spark does the counting. Only the `MAX_CANDIDATES` most telling features are collected, with
+    which of them each toxic example has.
     """
     texts = docs.select(named(id_column), F.coalesce(named(text_column), F.lit("")))
     texts = spread(texts.toDF("id", "text"))

@@ -63,11 +63,10 @@ def chunk_pages(
     payload = F.coalesce(named(payload_column).cast("binary"), F.lit(b""))
     rows = pages.select(named(id_column), named(url_column), payload).toDF("id", "url", "payload")
     rows = rows.withColumn("digest", F.sha2("payload", 256))
-    copies = (
-        rows.where(F.length("payload") >= min_revisit_bytes)
-        .groupBy(F.col("digest").alias("key"))
-        .agg(F.min("id").alias("first_id"), F.count("*").alias("n"))
-    )
+    # Short payloads are counted too, so that a crowd of empty pages is known as a hot key.
+    first_id = F.min(F.when(F.length("payload") >= min_revisit_bytes, F.col("id")))
+    copies = rows.groupBy(F.col("digest").alias("key"))
+    copies = copies.agg(first_id.alias("first_id"), F.count("*").alias("n"))
     copies = store(copies.where("n > 1"), "payload-copies")
     rows = look_up(rows, F.col("digest"), copies, "copies", spread_by=F.col("id"))
     rows = rows.withColumn("refers_to", F.nullif(F.col("copies.first_id"), F.col("id")))

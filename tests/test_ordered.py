@@ -110,13 +110,14 @@ def test_hot_keys_are_found_among_a_bounded_number_of_candidates(spark):
     assert {7, 9} <= set(found) and None not in found and len(found) <= 50
 
 
-def test_many_keys_are_not_broadcast(spark, monkeypatch):
+def test_a_bitmap_of_any_size_keeps_every_wanted_key(spark, monkeypatch):
     table, batch = spark.range(10), ids_table(spark, [1, 1, 2, None])
     assert values_of(joins.narrow_to_keys(table, batch, "id")) == [1, 2]
     narrower = batch.select(F.col("id").cast("smallint"))
     assert values_of(joins.narrow_to_keys(table, narrower, "id")) == [1, 2]
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 2)
-    assert joins.narrow_to_keys(table, batch, "id") is table
+    monkeypatch.setattr(joins, "KEY_BITMAP_WORDS", 2)
+    kept = values_of(joins.narrow_to_keys(spark.range(1000), spark.range(50), "id"))
+    assert kept[:50] == list(range(50)) and 50 < len(kept) < 500
 
 
 @pytest.mark.parametrize(

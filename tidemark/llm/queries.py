@@ -58,7 +58,8 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     evidence = F.struct("overlap", "has_answer", "cosine", "item_id", "start_word", "stop_word")
     leaks = find_leaks(docs, load(spark, sf_dir, "benchmark")).groupBy("document")
     leaks = leaks.agg(F.count("*").alias("n_items"), F.max(evidence).alias("clearest"))
-    return docs.join(leaks, document_key("doc_id", "text") == F.col("document"), "left").select(
+    keys = docs.select("doc_id", document_key("doc_id", "text").alias("document"))
+    return keys.join(leaks, "document", "left").select(
         "doc_id",
         F.col("n_items").isNotNull().alias("contaminated"),
         F.coalesce("n_items", F.lit(0)).alias("n_items"),

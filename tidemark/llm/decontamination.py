@@ -31,6 +31,7 @@ from tidemark.llm.latent import (
 )
 from tidemark.llm.tasks import Batches, map_batches, text_steps
 from tidemark.llm.words import Words
+from tidemark.operators.joins import broadcast_if_few
 
 _EVIDENCE = {
     "cosine": DoubleType(),
@@ -114,7 +115,8 @@ def decontaminate(
     leaks = find_leaks(docs, benchmark, id_column=id_column, text_column=text_column, rules=rules)
     leaky = spare_name(docs, "leaky")
     is_leaky = document_key(id_column, text_column) == F.col(leaky)
-    return docs.join(leaks.select(F.col("document").alias(leaky)), is_leaky, "left_anti")
+    keys = leaks.select(F.col("document").alias(leaky))
+    return docs.join(broadcast_if_few(keys, keys.count()), is_leaky, "left_anti")
 
 
 def common_subsequence_length(first: Sequence[int], second: Sequence[int]) -> int:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Sequence
 from itertools import pairwise
 
 from tidemark.offsets.axes import Axis, Position
-from tidemark.offsets.ranges import OffsetRange
+from tidemark.offsets.ranges import Bounds, OffsetRange
 from tidemark.plans.outline import Outline, Stretch
 from tidemark.sources.options import NUM_PARTITIONS, TableOptions
 
@@ -56,7 +56,9 @@ def split_by_rows(
     borders = {
         min(outline.borders_around(share), key=lambda at: abs(at - share)) for share in shares
     }
-    cuts = sorted(outline.before(border).last for border in borders - {0, outline.total})
+    ends = {outline.before(border).last for border in borders - {0, outline.total}}
+    # A database that compares loosely may report an offset outside the range.
+    cuts = sorted(end for end in ends if wanted.overlaps(axis, Bounds(end, end)))
     return [OffsetRange(*ends) for ends in pairwise([wanted.low, *cuts, wanted.high])]
 
 

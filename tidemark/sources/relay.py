@@ -20,11 +20,14 @@ from pyspark.sql.types import StructType
 from tidemark.functions.basics import named
 from tidemark.offsets.axes import Position
 from tidemark.offsets.ranges import OffsetRange
+from tidemark.session import is_small
 from tidemark.sources.mailbox import Mailbox
 from tidemark.sources.options import LOAN, StreamOptions
 from tidemark.sources.relations import Relation, open_relation
 from tidemark.storage import Scratch, new_folder
 
+_ROWS_PER_SMALL_FILE = 20_000
+
 
 @dataclass
 class _Reading:
@@ -99,7 +102,10 @@ class Relay:
         own = self._readings[reading]
         own.landed = folder = Scratch(self._spark, "landed")
         columns = (named(name).alias(name) for name in own.schema.names)
-        own.relation.read(OffsetRange(low, high)).select(*columns).write.parquet(folder.uri)
+        rows = own.relation.read(OffsetRange(low, high)).select(*columns)
+        # Each file becomes a task, so a small table is cut finer than it was read.
+        limit = {"maxRecordsPerFile": _ROWS_PER_SMALL_FILE} if is_small(rows) else {}
+        rows.write.options(**limit).parquet(folder.uri)
         return [f"{folder.uri}/{name}" for name in folder.matching("*.parquet")]
 
     def _discard(self, reading: str) -> None:

@@ -10,6 +10,10 @@ from tidemark.llm.substring_dedup import UnitRules, remove_repeated_text
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 
+def covered(spans):
+    return {at for span in spans for at in range(span["start"], span["end"])}
+
+
 def test_lines_equal_a_plain_loop(spark, corpus_dir, documents):
     seen, expected = set(), {}
     for row in sorted(documents, key=lambda row: row["doc_id"]):
@@ -26,12 +30,23 @@ def test_lines_equal_a_plain_loop(spark, corpus_dir, documents):
 
 def test_the_query_cuts_every_long_repeat_and_nothing_new(spark, corpus_dir, documents):
     found = by_id(deduplicated_texts(spark, corpus_dir))
-    seen = set()
+    seen, seen_lines = set(), set()
     for row in sorted(documents, key=lambda row: row["doc_id"]):
         text, result = row["text"], found[row["doc_id"]]
-        cut = {at for span in result["removed_spans"] for at in range(span["start"], span["end"])}
-        assert result["text"] == "".join(char for at, char in enumerate(text) if at not in cut)
+        cut, short = covered(result["removed_spans"]), covered(result["short_spans"])
+        gone = cut | short
+        assert result["text"] == "".join(char for at, char in enumerate(text) if at not in gone)
         assert result["removed_chars"] == len(cut)
+        assert result["short_chars"] == len(short)
+
+        in_later_lines = set()
+        for line in re.finditer(r"[^\n]*\n?", text):
+            line_words = tuple(WORD.findall(line[0].lower()))
+            if line_words and line_words in seen_lines:
+                in_later_lines.update(range(*line.span()))
+            seen_lines.add(line_words)
+        assert in_later_lines - cut <= short and not short & cut
+        assert not any(WORD.match(text[at]) for at in short - in_later_lines)
 
         matches = list(WORD.finditer(text))
         words = [match[0].lower() for match in matches]
@@ -60,6 +75,16 @@ def test_a_passage_inside_a_line_is_cut(spark):
         assert removed in passage and len(removed.split()) >= 60
 
 
+def test_short_lines_and_small_copies_are_cut(spark):
+    small = f"{prose(1, 15)}\n\n{prose(2, 15)}."
+    texts = [f"Read more\n{prose(3, 30)}", f"{prose(4, 30)}\nREAD MORE!\nend", small, small]
+    found = by_id(remove_repeated_text(docs_of(spark, enumerate(texts))))
+    assert [found[key]["text"] for key in range(4)] == [texts[0], f"{prose(4, 30)}\nend", small, ""]
+    assert found[1]["removed_spans"] == [] and found[1]["n_repeated"] == 0
+    assert len(covered(found[1]["short_spans"])) == 11 and found[1]["n_short_repeated"] == 1
+    assert found[3]["removed_spans"] and found[3]["n_repeated"] == 1
+
+
 def test_paragraphs_are_compared_however_they_are_wrapped(spark):
     texts = ["One two\nthree.\n\nFour five", "Six 東京\n \nONE, two three\n\nFour\nfive\nseven"]
     rules = UnitRules(paragraphs=True, min_words=2, passage_words=None)

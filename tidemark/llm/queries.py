@@ -88,12 +88,23 @@ def embedding_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def deduplicated_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each text without the lines and passages that stood earlier, and where these were."""
+    """Each text without the lines and passages that stood earlier, and where these were.
+
+    `changed` and `removed_chars` tell of repeated passages alone. Short lines also recur by chance,
+    so what they take from a text besides is in `short_spans` and `short_chars`.
+    """
     cut = remove_repeated_text(load(spark, sf_dir, "documents").select("doc_id", "text"))
-    removed = F.aggregate(
-        "removed_spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start
-    )
-    return cut.withColumns({"removed_chars": removed, "changed": F.size("removed_spans") > 0})
+
+    def chars(spans: str) -> Column:
+        nothing = F.lit(0).cast("long")
+        return F.aggregate(spans, nothing, lambda total, span: total + span.end - span.start)
+
+    figures = {
+        "removed_chars": chars("removed_spans"),
+        "changed": F.size("removed_spans") > 0,
+        "short_chars": chars("short_spans"),
+    }
+    return cut.withColumns(figures)
 
 
 def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ Each unit is normalised to its lower-case words and hashed. Digests are grouped
 corpus, the earliest occurrence stays, and the others are cut out at their original offsets.
 
 A passage pasted into the middle of a line makes no repeated line. So windows of words, picked by
-their content (winnowing, after Schleimer et al.), go the same way as further units.
+their content (winnowing, after Schleimer et al.), go the same way as further units. A text too
+short for that is one window as a whole.
 
 Few units repeat. A first pass therefore shuffles only a 64-bit sum for each, and the second gives
 128-bit digests and offsets to those whose sum occurred twice.
@@ -12,8 +13,10 @@ Few units repeat. A first pass therefore shuffles only a 64-bit sum for each, an
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -39,8 +42,9 @@ _ARROW_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 class UnitRules:
     """What is compared.
 
-    Lines, or with `paragraphs` the stretches between lines without words, are units if they have
-    `min_words`; shorter ones, such as headings and greetings, recur without being copied.
+    All lines with words, or with `paragraphs` the stretches between lines without, are units. Those
+    of under `min_words`, such as headings and greetings, also recur without being copied. They are
+    cut like the others, but reported apart.
 
     Any repeat of `passage_words` is found wherever it stands, through windows of `window_words`.
     At each of its ends, as many words as these two differ by may stay. None turns windows off.
@@ -67,15 +71,16 @@ def find_repeated_units(
     """Every occurrence of a unit that occurs more than once, within a document or across them.
 
     The result has the `document` (see `document_key`), the unit's `digest`, its `start` and `end`
-    in characters from 0, the end excluded, and `is_first`. Occurrences rank by id, null last, and
-    then by offset. Different texts under one id rank by their hashes. Repeated rows count once.
+    in characters from 0, the end excluded, `is_short` (under `min_words`) and `is_first`.
+    Occurrences rank by id, null last, and then by offset. Different texts under one id rank by
+    their hashes. Repeated rows count once.
     """
     texts = docs.select(document_key(id_column, text_column), named(text_column))
     texts = spread(texts.toDF("document", "text"))
     sums = map_batches(texts.select("text"), partial(_unit_sums, rules=rules), "sum long")
     recurring = store(sums.groupBy("sum").count().where("count > 1").select("sum"), "unit-sums")
 
-    fields = StructType.fromDDL("digest binary, start long, end long")
+    fields = StructType.fromDDL("digest binary, start long, end long, is_short boolean")
     locate = partial(_locate_units, rules=rules, wanted=KeyFilter.of(recurring))
     units = map_batches(texts, locate, StructType([texts.schema["document"], *fields]))
     rank = F.struct(F.col("document.id").isNull().alias("is_null"), "document", "start")
@@ -100,23 +105,28 @@ def remove_repeated_text(
 ) -> DataFrame:
     """Every row, with all but the first occurrence of each unit cut from its text.
 
-    Two columns are added, or replaced: `removed_spans`, the disjoint stretches cut, by their
-    offsets in the original text, and `n_repeated`, how many of the text's units occur elsewhere
-    too, whether cut or not. A line goes with its line break. Null and empty texts stay as they are,
-    a text may become empty, and repeated rows get the same result.
+    Four columns are added, or replaced. For units of `min_words`, `removed_spans` has the stretches
+    cut, by their offsets in the original text, and `n_repeated` tells how many occur elsewhere too,
+    whether cut or not. `short_spans` has what shorter units cut besides, and `n_short_repeated`
+    counts those. No two stretches overlap, and a line goes with its line break. Null and empty
+    texts stay as they are, a text may become empty, and repeated rows get the same result.
     """
     units = find_repeated_units(docs, id_column=id_column, text_column=text_column, rules=rules)
     document, found, cut = (spare_name(docs, stem) for stem in ("document", "found", "cut"))
     per_document = units.groupBy(F.col("document").alias(document)).agg(
-        F.collect_set(F.struct("start", "end", "is_first")).alias(found)
+        F.collect_set(F.struct("start", "end", "is_short", "is_first")).alias(found)
     )
+    per_document = store(per_document, "document-units")
+    n_short = F.array_size(F.filter(found, lambda unit: unit["is_short"]))
     later = F.filter(found, lambda unit: ~unit["is_first"])
     text = named(text_column)
-    outcome = f"struct<text: string, spans: {_SPANS}>"
+    outcome = f"struct<text: string, spans: {_SPANS}, short_spans: {_SPANS}>"
     results = {
         text_column: F.coalesce(F.col(cut)["text"], text),
         "removed_spans": F.col(cut)["spans"],
-        "n_repeated": F.coalesce(F.array_size(found), F.lit(0)),
+        "n_repeated": F.coalesce(F.array_size(found) - n_short, F.lit(0)),
+        "short_spans": F.col(cut)["short_spans"],
+        "n_short_repeated": F.coalesce(n_short, F.lit(0)),
     }
     return (
         docs.join(per_document, document_key(id_column, text_column) == F.col(document), "left")
@@ -137,10 +147,14 @@ class _Units(NamedTuple):
 def _units(words: Words, hashes: np.ndarray, rules: UnitRules) -> _Units:
     running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes)])
     in_words, in_bytes = _lines(words, rules)
-    if rules.passage_words and len(words) >= rules.passage_words:
-        firsts = _winnow(words, running, rules)
-        is_line = np.isin(firsts, in_words[np.diff(in_words)[:, 0] == rules.window_words, 0])
-        windows = firsts[~is_line, None] + [0, rules.window_words]
+    if rules.passage_words:
+        small = np.flatnonzero((words.counts() > 0) & (words.counts() < rules.passage_words))
+        windows = _winnow(words, running, rules)[:, None] + [0, rules.window_words]
+        windows = np.concatenate([windows, words.firsts[small[:, None] + [0, 1]]])
+        # A window that is also a line would count as a repeat of itself.
+        line_stops = np.zeros(len(words), np.int64)
+        line_stops[in_words[:, 0]] = in_words[:, 1]
+        windows = windows[line_stops[windows[:, 0]] != windows[:, 1]]
         spans = np.stack([words.starts[windows[:, 0]], words.ends[windows[:, 1] - 1]], axis=1)
         in_words, in_bytes = np.concatenate([in_words, windows]), np.concatenate([in_bytes, spans])
     return _Units(scramble(running[in_words[:, 1]] - running[in_words[:, 0]]), in_words, in_bytes)
@@ -152,7 +166,7 @@ def _lines(words: Words, rules: UnitRules) -> tuple[np.ndarray, np.ndarray]:
     if rules.paragraphs:
         opens = (np.diff(firsts, prepend=0) == 0) | np.isin(starts, words.text_starts)
         starts, firsts = starts[opens], firsts[opens]
-    bounds = np.flatnonzero(np.diff(firsts) >= rules.min_words)[:, None] + [0, 1]
+    bounds = np.flatnonzero(np.diff(firsts))[:, None] + [0, 1]
     in_bytes = starts[bounds]
     # The line break that parts two texts belongs to neither.
     in_bytes[:, 1] -= np.isin(in_bytes[:, 1], words.text_starts)
@@ -161,6 +175,8 @@ def _lines(words: Words, rules: UnitRules) -> tuple[np.ndarray, np.ndarray]:
 
 def _winnow(words: Words, running: np.ndarray, rules: UnitRules) -> np.ndarray:
     """The first word of the window with the smallest sum in each passage of each text."""
+    if len(words) < rules.passage_words:
+        return np.empty(0, np.int64)
     sums = running[rules.window_words :] - running[: -rules.window_words]
     smallest = sliding_window_view(sums, rules.passage_words - rules.window_words + 1).argmin(1)
     owners = words.owners()
@@ -187,21 +203,36 @@ def _locate_units(batches: Batches, rules: UnitRules, wanted: KeyFilter) -> Batc
             digests = [xxhash.xxh3_128_digest(hashes[first:stop]) for first, stop in bounds]
             owners = np.searchsorted(words.text_starts, spans[:, 0], "right") - 1
             start, end = words.character_offsets(spans.T, owners)
-            found = [batch["document"][step].take(owners), pa.array(digests, pa.binary())]
-            yield pa.record_batch([*found, start, end], ["document", "digest", "start", "end"])
+            found = {
+                "document": batch["document"][step].take(owners),
+                "digest": pa.array(digests, pa.binary()),
+                "start": start,
+                "end": end,
+                "is_short": np.diff(units.words[may_repeat])[:, 0] < rules.min_words,
+            }
+            yield pa.record_batch(found)
+
+
+def _merged_edges(units: Iterable[dict]) -> list[int]:
+    """The start and end of each stretch that the units cover, in order."""
+    edges = []
+    for start, end in sorted((unit["start"], unit["end"]) for unit in units):
+        if edges and start <= edges[-1]:
+            edges[-1] = max(end, edges[-1])
+        else:
+            edges += start, end
+    return edges
 
 
 def _cut(texts: pa.Array, units: pa.Array) -> pa.Array:
-    rests, removed = [], []
+    rests, removed, short = [], [], []
     for text, own_units in zip(texts.to_pylist(), units.to_pylist()):
-        spans = []
-        for start, end in sorted((unit["start"], unit["end"]) for unit in own_units or []):
-            if spans and start <= spans[-1][1]:
-                spans[-1] = spans[-1][0], max(end, spans[-1][1])
-            else:
-                spans.append((start, end))
-        edges = [0, *(edge for span in spans for edge in span), None]
-        rests.append(text and "".join(text[a:b] for a, b in zip(edges[0::2], edges[1::2])))
-        removed.append(spans)
-    columns = [pa.array(rests, pa.string()), pa.array(removed, _ARROW_SPANS)]
-    return pa.StructArray.from_arrays(columns, ["text", "spans"])
+        edges = _merged_edges(own_units or [])
+        long_edges = _merged_edges(unit for unit in own_units or [] if not unit["is_short"])
+        rests.append(text and "".join(text[a:b] for a, b in batched([0, *edges, None], 2)))
+        removed.append(list(batched(long_edges, 2)))
+        # The long stretches lie within the others, so the edges they do not share bound the rest.
+        short.append(list(batched(sorted(set(edges) ^ set(long_edges)), 2)))
+    spans = [pa.array(each, _ARROW_SPANS) for each in (removed, short)]
+    columns = [pa.array(rests, pa.string()), *spans]
+    return pa.StructArray.from_arrays(columns, ["text", "spans", "short_spans"])

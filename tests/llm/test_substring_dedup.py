@@ -58,7 +58,7 @@ def test_the_query_cuts_every_long_repeat_and_nothing_new(spark, corpus_dir, doc
                 if window in seen:
                     starts.add(start)
                 seen.add(window)
-        assert all(sum(is_cut[start : start + 50]) >= 40 for start in repeats[50])
+        assert all(all(is_cut[start : start + 50]) for start in repeats[50])
         stood_before = {start + step for start in repeats[20] for step in range(20)}
         assert {place for place, was_cut in enumerate(is_cut) if was_cut} <= stood_before
     assert 100 < sum(row["changed"] for row in found.values()) < 300
@@ -72,7 +72,24 @@ def test_a_passage_inside_a_line_is_cut(spark):
     for key in (1, 2):
         (span,) = found[key]["removed_spans"]
         removed = texts[key][span["start"] : span["end"]]
-        assert removed in passage and len(removed.split()) >= 60
+        assert removed == passage
+
+
+def test_a_cut_reaches_the_ends_shared_with_any_earlier_text(spark):
+    words = [f"w{place}" for place in range(200)]
+    parts = [(60, 120), (53, 127), (56, 124), (0, 200), (0, 50), (150, 200), (3, 197)]
+    texts = [" ".join(words[start:stop]) for start, stop in parts]
+    texts[2], texts[4], texts[5] = f"a {texts[2]} b", f"{texts[4]} c", f"d {texts[5]}"
+    found = by_id(remove_repeated_text(docs_of(spark, enumerate(texts))))
+    assert [found[key]["text"].split() for key in range(len(texts))] == [
+        words[60:120],
+        words[53:60] + words[120:127],
+        ["a", "b"],
+        words[:53] + words[127:],
+        ["c"],
+        ["d"],
+        [],
+    ]
 
 
 def test_short_lines_and_small_copies_are_cut(spark):

@@ -8,7 +8,8 @@ their content (winnowing, after Schleimer et al.), go the same way as further un
 short for that is one window as a whole.
 
 Few units repeat. A first pass therefore shuffles only a 64-bit sum for each, and the second gives
-128-bit digests and offsets to those whose sum occurred twice.
+128-bit digests and offsets to those whose sum occurred twice. Where a window recurs among other
+words than elsewhere, a passage ends nearby, and the skipped windows beside it are compared too.
 """
 
 from __future__ import annotations
@@ -32,8 +33,9 @@ from tidemark.functions.basics import named
 from tidemark.llm.frames import document_key, look_up, spare_name, spread, store
 from tidemark.llm.key_filter import KeyFilter
 from tidemark.llm.tasks import Batches, map_batches, text_function, text_steps
-from tidemark.llm.words import Words, scramble
+from tidemark.llm.words import GOLDEN_GAMMA, Words, scramble
 
+_SIDES = {"before": -1, "after": 1}
 _SPANS = "array<struct<start: long, end: long>>"
 _ARROW_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
@@ -47,7 +49,7 @@ class UnitRules:
     cut like the others, but reported apart.
 
     Any repeat of `passage_words` is found wherever it stands, through windows of `window_words`.
-    At each of its ends, as many words as these two differ by may stay. None turns windows off.
+    It is cut from its first word to its last. None turns windows off.
     """
 
     paragraphs: bool = False
@@ -60,6 +62,11 @@ class UnitRules:
         if self.min_words < 1 or not 0 < self.window_words <= longest_window:
             raise DefinitionError("units need words, and a window must fit into a passage")
 
+    @property
+    def reach(self) -> int:
+        """How far a passage can go on beyond its outermost picked window."""
+        return (self.passage_words or self.window_words) - self.window_words
+
 
 def find_repeated_units(
     docs: DataFrame,
@@ -77,11 +84,16 @@ def find_repeated_units(
     """
     texts = docs.select(document_key(id_column, text_column), named(text_column))
     texts = spread(texts.toDF("document", "text"))
-    sums = map_batches(texts.select("text"), partial(_unit_sums, rules=rules), "sum long")
-    recurring = store(sums.groupBy("sum").count().where("count > 1").select("sum"), "unit-sums")
+    summed = partial(_unit_sums, rules=rules)
+    sums = map_batches(texts.select("text"), summed, "sum long, before long, after long")
+    differing = [(F.min(side) < F.max(side)).alias(side) for side in _SIDES]
+    sums = sums.groupBy("sum").agg(F.count("*").alias("n"), *differing)
+    recurring = store(sums.where("n > 1").drop("n"), "unit-sums")
+    wanted = KeyFilter.of(recurring)
+    at_ends = {way: KeyFilter.of(recurring.where(F.col(side))) for side, way in _SIDES.items()}
 
     fields = StructType.fromDDL("digest binary, start long, end long, is_short boolean")
-    locate = partial(_locate_units, rules=rules, wanted=KeyFilter.of(recurring))
+    locate = partial(_locate_units, rules=rules, wanted=wanted, at_ends=at_ends)
     units = map_batches(texts, locate, StructType([texts.schema["document"], *fields]))
     rank = F.struct(F.col("document.id").isNull().alias("is_null"), "document", "start")
     units = store(units, "units").withColumn("rank", rank)
@@ -144,12 +156,16 @@ class _Units(NamedTuple):
     bytes: np.ndarray
 
 
-def _units(words: Words, hashes: np.ndarray, rules: UnitRules) -> _Units:
-    running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes)])
+def _running_sums(hashes: np.ndarray) -> np.ndarray:
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes)])
+
+
+def _units(words: Words, running: np.ndarray, firsts: np.ndarray, rules: UnitRules) -> _Units:
+    """The lines, the windows that begin at `firsts`, and the texts too short for a passage."""
     in_words, in_bytes = _lines(words, rules)
     if rules.passage_words:
         small = np.flatnonzero((words.counts() > 0) & (words.counts() < rules.passage_words))
-        windows = _winnow(words, running, rules)[:, None] + [0, rules.window_words]
+        windows = firsts[:, None] + [0, rules.window_words]
         windows = np.concatenate([windows, words.firsts[small[:, None] + [0, 1]]])
         # A window that is also a line would count as a repeat of itself.
         line_stops = np.zeros(len(words), np.int64)
@@ -174,31 +190,75 @@ def _lines(words: Words, rules: UnitRules) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _winnow(words: Words, running: np.ndarray, rules: UnitRules) -> np.ndarray:
-    """The first word of the window with the smallest sum in each passage of each text."""
-    if len(words) < rules.passage_words:
+    """Where each passage's window with the smallest sum begins, and each text's outermost two."""
+    if not rules.passage_words or len(words) < rules.passage_words:
         return np.empty(0, np.int64)
     sums = running[rules.window_words :] - running[: -rules.window_words]
     smallest = sliding_window_view(sums, rules.passage_words - rules.window_words + 1).argmin(1)
     owners = words.owners()
     whole = np.flatnonzero(owners[: len(smallest)] == owners[rules.passage_words - 1 :])
-    picked = whole + smallest[whole]
-    return picked[np.diff(picked, prepend=-1) != 0]
+    texts = np.flatnonzero(words.counts() >= rules.passage_words)
+    is_picked = np.zeros(len(sums), bool)
+    is_picked[whole + smallest[whole]] = True
+    is_picked[words.firsts[texts]] = is_picked[words.firsts[texts + 1] - rules.window_words] = True
+    return np.flatnonzero(is_picked)
+
+
+def _text_bounds(words: Words, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    following = np.searchsorted(words.firsts, places, "right")
+    return words.firsts[following - 1], words.firsts[following]
+
+
+def _contexts(
+    words: Words, hashes: np.ndarray, bounds: np.ndarray, way: int, rules: UnitRules
+) -> np.ndarray:
+    """A hash of the text's words within reach on one side of each window; 0 for other lengths."""
+    firsts, stops = bounds.T
+    low, high = _text_bounds(words, firsts)
+    contexts = np.zeros(len(bounds), np.uint64)
+    for step in range(1, rules.reach + 2):
+        places = (firsts if way < 0 else stops - 1) + way * step
+        is_inside = (low <= places) & (places < high)
+        contexts = contexts * GOLDEN_GAMMA + hashes.take(places, mode="clip") * is_inside
+    return contexts * (stops - firsts == rules.window_words)
+
+
+def _neighbours(words: Words, firsts: np.ndarray, way: int, rules: UnitRules) -> np.ndarray:
+    """Where the windows begin that are within reach on one side of these, in the same texts."""
+    low, high = _text_bounds(words, firsts)
+    shifted = firsts + way * np.arange(1, rules.reach + 1)[:, None]
+    return shifted.clip(low, high - rules.window_words).ravel()
 
 
 def _unit_sums(batches: Batches, rules: UnitRules) -> Batches:
     for batch in batches:
         for step in text_steps(batch["text"]):
             words = Words.normalised(batch["text"][step])
-            yield pa.record_batch({"sum": _units(words, words.hashes(), rules).sums.view(np.int64)})
+            hashes = words.hashes()
+            running = _running_sums(hashes)
+            units = _units(words, running, _winnow(words, running, rules), rules)
+            sides = [_contexts(words, hashes, units.words, way, rules) for way in _SIDES.values()]
+            columns = [column.view(np.int64) for column in (units.sums, *sides)]
+            yield pa.record_batch(columns, ["sum", *_SIDES])
 
 
-def _locate_units(batches: Batches, rules: UnitRules, wanted: KeyFilter) -> Batches:
+def _locate_units(
+    batches: Batches, rules: UnitRules, wanted: KeyFilter, at_ends: dict[int, KeyFilter]
+) -> Batches:
     for batch in batches:
         for step in text_steps(batch["text"]):
             words = Words.normalised(batch["text"][step])
             hashes = words.hashes()
-            units = _units(words, hashes, rules)
-            may_repeat = wanted.passes(units.sums)
+            running = _running_sums(hashes)
+            picked = _winnow(words, running, rules)
+            sums = scramble(running[picked + rules.window_words] - running[picked])
+            recurs = wanted.passes(sums)
+            outer = {way: picked[recurs & at_end.passes(sums)] for way, at_end in at_ends.items()}
+            beside = np.concatenate([_neighbours(words, outer[way], way, rules) for way in outer])
+            units = _units(words, running, np.union1d(picked, beside), rules)
+            lengths = np.diff(units.words)[:, 0]
+            is_beside = (lengths == rules.window_words) & np.isin(units.words[:, 0], beside)
+            may_repeat = wanted.passes(units.sums) | is_beside
             bounds, spans = units.words[may_repeat].tolist(), units.bytes[may_repeat]
             digests = [xxhash.xxh3_128_digest(hashes[first:stop]) for first, stop in bounds]
             owners = np.searchsorted(words.text_starts, spans[:, 0], "right") - 1
@@ -208,7 +268,7 @@ def _locate_units(batches: Batches, rules: UnitRules, wanted: KeyFilter) -> Batc
                 "digest": pa.array(digests, pa.binary()),
                 "start": start,
                 "end": end,
-                "is_short": np.diff(units.words[may_repeat])[:, 0] < rules.min_words,
+                "is_short": lengths[may_repeat] < rules.min_words,
             }
             yield pa.record_batch(found)
 

@@ -1,6 +1,7 @@
 """The license scan against plain phrase search, and on edited notices."""
 
 import re
+from itertools import combinations
 
 from tests.llm.support import ODD_TEXTS, by_id, docs_of, prose, records, table
 from tidemark.llm.license_templates import BASE_PHRASES, NOTICES, Template
@@ -75,6 +76,31 @@ def test_neighbouring_diagonals_make_one_span(spark):
     ]
 
 
+def test_words_outside_the_votes_count(spark):
+    notice = next(each for each in NOTICES if each.label == "bsd")
+    words = plain_words(notice.text)
+    # The damaged notices are made up for the test.
+    edits = [*combinations(range(len(words)), 3), (2, 5, 8, 11, 14, 17)]
+    texts = [["x" if at in edit else word for at, word in enumerate(words)] for edit in edits]
+    texts.append([*words[:2], "x", *words[2:-2], "x", *words[-2:]])
+    docs = docs_of(spark, enumerate(f"some {' '.join(text)} more" for text in texts))
+    spans = records(find_license_spans(docs, [notice]))
+    expected = [*(1 - len(edit) / len(words) for edit in edits), 1 - 2 / (len(words) + 2)]
+    found = sorted((row["document"]["id"], row["similarity"]) for row in spans)
+    assert found == list(enumerate(expected))
+
+
+def test_a_long_gap_between_votes_leaves_one_span(spark):
+    notice = next(each for each in NOTICES if each.label == "mit")
+    words = plain_words(notice.text)
+    # The damaged notices are made up for the test.
+    sparse = ["x" if at in range(9, 42, 3) else word for at, word in enumerate(words)]
+    parted = [*words[:40], *["x"] * 7, *words[40:]]
+    docs = docs_of(spark, enumerate(map(" ".join, [sparse, parted])))
+    found = by_id(find_license_spans(docs, [notice]).select("document.id", "similarity"), "id")
+    assert set(found) == {0, 1} and found[0]["similarity"] == 1 - 11 / len(words)
+
+
 def test_short_and_overlapping_templates(spark):
     templates = [Template("one", "WTFPL"), Template("echo", "la la la la"), Template("none", "--")]
     docs = docs_of(spark, [(None, "la la la la la wtfpl")])

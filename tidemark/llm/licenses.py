@@ -3,7 +3,8 @@
 Every rolling word k-gram of a text is joined to the places where a template has it. A match votes
 for its diagonal: the position in the text less that in the template. A copied notice puts all its
 votes on one diagonal, and each inserted or dropped word moves the rest to a neighbouring one. Such
-diagonals are merged into a span, whose words are then verified against the template's.
+diagonals are merged into a span, whose words are then verified against the template's. A match
+brings along the words out to the template's ends, so that this takes no shuffle of the texts.
 """
 
 from __future__ import annotations
@@ -23,9 +24,6 @@ from tidemark.operators.joins import broadcast_if_few
 GRAM_WORDS = 3
 MAX_DRIFT = 6
 
-# A match brings along this many words, so that a span is verified without a shuffle of the texts.
-_CARRIED_WORDS = 24
-
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -55,14 +53,15 @@ def find_license_spans(
     The result has the `document` (see `document_key`), the `template`'s number and `label`, the
     span's `first_word` and `last_word`, counted from 0 as by `scan_words`, its `votes`, and its
     `similarity`: 1 less the edit distance in words over the length of the span or the template,
-    whichever is longer. A span is given if that reaches the template's `min_similarity`.
+    whichever is longer. A span is given if that reaches the template's `min_similarity`. It is the
+    most similar stretch around its votes, and of equally similar ones the shortest.
 
     Diagonals up to `max_drift` apart are merged, as far as a template allows edits at all. So each
     place of an exact phrase has its own row, even where places overlap. Null and empty texts have
     no rows, and repeated rows count once.
     """
-    if not 0 < gram_words <= _CARRIED_WORDS or not templates:
-        raise DefinitionError(f"a scan needs templates, and k-grams of 1 to {_CARRIED_WORDS} words")
+    if gram_words < 1 or not templates:
+        raise DefinitionError("a scan needs templates, and k-grams of at least one word")
     numbered = [(number, *template) for number, template in enumerate(templates)]
     fields = "template int, label string, text string, min_similarity double"
     length, tolerance = F.size("words"), 1 - F.col("min_similarity")
@@ -77,14 +76,23 @@ def find_license_spans(
 
     texts = docs.select(document_key(id_column, text_column), named(text_column))
     spans = _merged_diagonals(_matches(spread(texts.toDF("document", "text")), listed, shared))
-    distance = F.levenshtein(_as_letters(F.col("found")), _as_letters(F.col("words")))
-    return (
+    known = F.size(F.filter("found", lambda word: F.array_contains("words", word)))
+    verified = (
         spans.join(shared(listed), "template")
-        # A span is worth verifying if its votes can cover half of the words that must agree.
-        .where(2 * F.col("votes") * F.col("width") >= F.col("min_similarity") * length)
-        .withColumn("similarity", 1 - distance / F.greatest(length, F.size("found")))
+        # No stretch is more similar than its number of the template's words allows.
+        .where(1 - (length - known) / length >= F.col("min_similarity"))
+        .select("*", F.inline(_best_stretch()))
         .where(F.col("similarity") >= F.col("min_similarity"))
-        .withColumn("last_word", F.col("first_word") + F.size("found") - 1)
+    )
+    # Both halves of a notice with a long insertion may be extended over the same place.
+    in_order = Window.partitionBy("document", "template").orderBy("first_word")
+    opens_place = F.col("first_word") - F.lag("first_word").over(in_order) > tolerance * length
+    best = F.max(F.struct("similarity", "votes", "first_word", "last_word")).alias("best")
+    return (
+        verified.withColumn("place", F.count_if(opens_place).over(in_order))
+        .groupBy("document", "template", "label", "place")
+        .agg(best)
+        .select("*", "best.*")
         .select("document", "template", "label", "first_word", "last_word", "votes", "similarity")
     )
 
@@ -102,44 +110,83 @@ def _matches(
     place, width, position = F.col("place"), F.col("width"), F.col("position")
     own_hash = F.map_from_arrays(F.lit(widths), rolling_hashes(place))[width].alias("hash")
     grams = listed.withColumn("place", F.explode(F.sequence(F.lit(0), F.size("words") - width)))
-    vote = F.struct(position, F.slice("words", position + 1, _CARRIED_WORDS).alias("words"))
+    grams = grams.select(own_hash, "template", width, "drift", place, F.size("words").alias("size"))
+    diagonal, drift = position - place, F.col("drift")
+    start, stop = F.greatest(diagonal - drift, F.lit(0)), diagonal + F.col("size") + drift
+    piece = F.struct(start.alias("start"), F.slice("words", start + 1, stop - start).alias("words"))
     return (
         texts.select("document", scan_words(F.col("text")).alias("words"))
         # The inner form would add a filter that cuts every text into words a second time.
         .select("*", F.posexplode_outer("words").alias("position", "word"))
         .withColumn("hash", F.explode(rolling_hashes(position)))
-        .join(shared(grams.select(own_hash, "template", width, "drift", place)), "hash")
-        .withColumns({"diagonal": position - place, "vote": vote})
+        .join(shared(grams), "hash")
+        .withColumns({"diagonal": diagonal, "piece": piece})
     )
 
 
 def _merged_diagonals(matches: DataFrame) -> DataFrame:
-    """Each run of neighbouring diagonals, with its `votes`, `first_word` and the words `found`."""
+    """Each run of neighbouring diagonals, with its `votes` and the words `found` from `start` on.
+
+    The votes cover the words from `first_voted` to `last_voted`.
+    """
     pair = "document", "template", "width", "drift"
-    diagonals = matches.groupBy(*pair, "diagonal").agg(F.collect_set("vote").alias("grams"))
+    diagonals = matches.groupBy(*pair, "diagonal").agg(
+        F.collect_set("position").alias("positions"), F.first("piece").alias("piece")
+    )
     in_order = Window.partitionBy(*pair).orderBy("diagonal")
     opens_span = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("drift")
-    votes = F.col("grams")
+    pieces, positions = F.col("pieces"), F.col("positions")
 
-    def words_up_to_next(vote: Column, number: Column) -> Column:
-        count = F.coalesce(F.get(votes, number + 1)["position"] - vote["position"], "width")
-        unknown = F.array_repeat(F.lit(""), count - _CARRIED_WORDS)
-        return F.concat(F.slice(vote["words"], 1, count), unknown)
+    def words_up_to_next(piece: Column, number: Column) -> Column:
+        count = F.get(pieces, number + 1)["start"] - piece["start"]
+        return F.slice(piece["words"], 1, F.coalesce(count, F.size(piece["words"])))
 
     return (
         diagonals.withColumn("span", F.count_if(opens_span).over(in_order))
         .groupBy(*pair, "span")
-        .agg(F.sort_array(F.flatten(F.collect_list(votes))).alias("grams"))
+        .agg(
+            F.flatten(F.collect_list(positions)).alias("positions"),
+            F.sort_array(F.collect_list("piece")).alias("pieces"),
+        )
         .select(
             "document",
             "template",
-            F.size(votes).alias("votes"),
-            votes[0]["position"].cast("long").alias("first_word"),
-            F.flatten(F.transform(votes, words_up_to_next)).alias("found"),
+            F.size(positions).alias("votes"),
+            F.array_min(positions).alias("first_voted"),
+            (F.array_max(positions) + F.col("width") - 1).alias("last_voted"),
+            pieces[0]["start"].alias("start"),
+            F.flatten(F.transform(pieces, words_up_to_next)).alias("found"),
         )
     )
 
 
+def _best_stretch() -> Column:
+    """An array of one: the stretch of `found` around the votes that is most like the template."""
+    start = F.col("start")
+    firsts = F.sequence(start, F.col("first_voted"))
+    lasts = F.sequence(F.col("last_voted"), start + F.size("found") - 1)
+
+    def rated(letters: Column, first: Column, last: Column) -> Column:
+        size = last - first + 1
+        distance = F.levenshtein(letters["found"].substr(first - start + 1, size), letters["words"])
+        return F.struct(
+            (1 - distance / F.greatest(F.size("words"), size)).alias("similarity"),
+            (-size).alias("shortness"),
+            first.cast("long").alias("first_word"),
+            last.cast("long").alias("last_word"),
+        )
+
+    def best(letters: Column) -> Column:
+        def best_from(first: Column) -> Column:
+            return F.array_max(F.transform(lasts, lambda last: rated(letters, first, last)))
+
+        return F.array_max(F.transform(firsts, best_from))
+
+    # As a lambda's argument, the letters are spelt once and not for every stretch.
+    spelt = F.struct(*(_as_letters(F.col(name)).alias(name) for name in ("found", "words")))
+    return F.transform(F.array(spelt), best)
+
+
 def _as_letters(words: Column) -> Column:
     """One character per word, by its first place in the template, for Spark's edit distance."""
 

@@ -83,6 +83,15 @@ def test_the_answer_decides_a_loose_paraphrase(spark):
     assert pairs(find_leaks(docs, benchmark)) == {(0, 7)}
 
 
+def test_a_passage_of_a_long_item_is_a_leak(spark):
+    words = prose(-7, 200).split()
+    quotes = [words[20:120], words[:32], words[75:107], words[75:100]]
+    texts = [f"{prose(n, 70)} {' '.join(own)} {prose(n + 5, 70)}" for n, own in enumerate(quotes)]
+    docs = docs_of(spark, enumerate([*texts, *(prose(key, 400) for key in range(10, 60))]))
+    benchmark = table(spark, ITEMS, [(7, " ".join(words))])
+    assert pairs(find_leaks(docs, benchmark)) == {(0, 7), (1, 7), (2, 7)}
+
+
 def test_odd_rows(spark):
     item, common = prose(-1, 40), "To be, or not to be, that is it"
     benchmark = [(1, item), (1, item), (2, None), (3, ""), (4, "one"), (None, common)]

@@ -2,7 +2,8 @@
 
 Every passage of the corpus is compared by cosine with the benchmark's passages in a latent
 semantic space. Around each candidate, the longest common subsequence of words with the whole item
-decides, helped by whether the item's answer stands there too.
+decides, helped by whether the item's answer stands there too. One whole passage of a long item is
+enough as well.
 """
 
 from __future__ import annotations
@@ -49,7 +50,9 @@ class LeakRules:
 
     `overlap` is the share of an item's words that a stretch of twice its length has in the same
     order. A leak needs `min_overlap`, or `min_overlap_with_answer` if the answer is there too.
-    Items of under `min_item_words` words prove nothing and are ignored.
+    Whatever its overlap, a stretch also leaks if it has `PASSAGE_WORDS` consecutive words of the
+    item, in order and close together. Items of under `min_item_words` words prove nothing and are
+    ignored.
 
     A benchmark of over `benchmark_bytes_per_pass` is searched in parts of about that size.
     """
@@ -151,11 +154,11 @@ class _Search:
             text, item = passages.owners[ours], self.items.owners[theirs]
             in_text = passages.starts[ours] - passages.firsts[text]
             in_item = self.items.starts[theirs] - self.items.firsts[item]
-            hints[int(text), int(item)].append((int(in_text - in_item), float(cosine)))
+            hints[int(text), int(item)].append(((int(in_text), int(in_item)), float(cosine)))
         for (text, item), own_hints in hints.items():
-            origins, cosines = zip(*own_hints)
+            places, cosines = zip(*own_hints)
             words = passages.hashes[passages.firsts[text] : passages.firsts[text + 1]]
-            if stretches := list(self._confirmed_stretches(words, item, origins)):
+            if stretches := list(self._confirmed_stretches(words, item, places)):
                 yield text, item, max(cosines), *max(stretches, key=lambda found: found[:2])
 
     def _candidates(self, latent: np.ndarray) -> Iterator[tuple[int, int, float]]:
@@ -169,27 +172,46 @@ class _Search:
             yield from zip(rows[ours], theirs, cosines[ours, theirs])
 
     def _confirmed_stretches(
-        self, words: np.ndarray, item: int, origins: Sequence[int]
+        self, words: np.ndarray, item: int, places: Sequence[tuple[int, int]]
     ) -> Iterator[tuple[float, bool, int, int]]:
         """Check the stretches that begin within a passage's length of where the item seems to."""
         sought = self.items.hashes[self.items.firsts[item] : self.items.firsts[item + 1]].tolist()
         answer, step = self.answers[item], math.ceil(len(sought) / 2)
         starts = {
             start
-            for origin in origins
+            for origin in {in_text - in_item for in_text, in_item in places}
             for start in range(
                 max(0, origin - PASSAGE_WORDS) // step * step, max(1, origin + PASSAGE_WORDS), step
             )
         }
         for start in sorted(starts):
             stop = min(start + 2 * len(sought), len(words))
-            overlap = common_subsequence_length(sought, words[start:stop].tolist()) / len(sought)
+            stretch = words[start:stop].tolist()
+            common = common_subsequence_length(sought, stretch)
+            overlap = common / len(sought)
             has_answer = answer.tobytes() in words[start : stop + len(answer)].tobytes()
             needed = self.rules.min_overlap_with_answer if has_answer else self.rules.min_overlap
-            if overlap >= needed:
+            quotes = (
+                _holds_passage(_around(stretch, in_text - start), _around(sought, in_item))
+                for in_text, in_item in places
+            )
+            if overlap >= needed or (common >= PASSAGE_WORDS and any(quotes)):
                 yield overlap, has_answer, start, stop
 
 
+def _around(words: list[int], start: int) -> list[int]:
+    """The passage at `start`, with a passage's length on either side."""
+    return words[max(0, start - PASSAGE_WORDS) : max(0, start + 2 * PASSAGE_WORDS)]
+
+
+def _holds_passage(words: list[int], sought: list[int]) -> bool:
+    """Whether some `PASSAGE_WORDS` consecutive words of `sought` are a subsequence of `words`."""
+    return common_subsequence_length(sought, words) >= PASSAGE_WORDS and any(
+        common_subsequence_length(sought[first : first + PASSAGE_WORDS], words) == PASSAGE_WORDS
+        for first in range(len(sought) - PASSAGE_WORDS + 1)
+    )
+
+
 def _prepare_search(
     corpus: DataFrame, part: pa.Table, weights: TermWeights, rules: LeakRules
 ) -> _Search:

@@ -83,6 +83,14 @@ def test_the_query_equals_the_plain_tree(spark, corpus_dir, documents):
     assert sum(found[key]["score"] - found[key]["base_score"] for key in held_out) > 0
 
 
+def test_a_phrase_seen_twice_gains_states(spark):
+    phrase = "quartz herons juggle velvet anchors"
+    training = [phrase, phrase, *(prose(seed, 100) for seed in range(20))]
+    tree = fit_suffix_tree(docs_of(spark, enumerate(training)))
+    (row,) = records(tree.score(docs_of(spark, [(0, phrase)])))
+    assert row["score"] > row["base_score"] + 5
+
+
 def test_a_block_asks_the_same_in_whatever_order_its_texts_arrive():
     passes_everything = KeyFilter(np.full(1 << 12, 255, np.uint8), 15)
     scorer = _Scorer(TreeRules(), 1.0, passes_everything, shards=3)

@@ -53,11 +53,12 @@ class TreeRules:
     The root adds `smoothing` to each word's count and to that of one unknown word. Any other state
     lists the followers seen `min_count` times, less `discount`, and shares the rest among all other
     words as its parent does. A state diverges if it explains the training tokens better than its
-    parent by `min_gain` nats for each follower it lists.
+    parent by `min_gain` nats for each follower it lists. By default, every sequence that occurs
+    more than once is put to that test.
     """
 
     max_depth: int = 3
-    min_count: int = 10
+    min_count: int = 2
     min_gain: float = 3.0
     discount: float = 0.75
     smoothing: float = 0.1

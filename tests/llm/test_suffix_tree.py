@@ -9,9 +9,11 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, docs_of, prose, records
+from tidemark.llm import suffix_tree
 from tidemark.llm.key_filter import KeyFilter
 from tidemark.llm.queries import language_model_scores
 from tidemark.llm.suffix_tree import TreeRules, _Scorer, fit_suffix_tree
+from tidemark.storage import Folder, shared_root
 
 END = None
 
@@ -91,6 +93,22 @@ def test_a_phrase_seen_twice_gains_states(spark):
     assert row["score"] > row["base_score"] + 5
 
 
+def test_a_tree_grown_in_passes_is_exact_and_leaves_no_working_tables(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "TEXT_BYTES_PER_BLOCK", 1 << 15)
+    texts = [f"{prose(seed % 40, 30)} {prose(-seed, 60)}" for seed in range(120)]
+    shared, plain = Folder(spark, shared_root(spark)), PlainTree(texts[:100], TreeRules())
+    earlier = set(shared.matching("tidemark/*"))
+    tree = fit_suffix_tree(docs_of(spark, enumerate(texts[:100])))
+    made = set(shared.matching("tidemark/*")) - earlier
+    assert {name.rpartition("-")[0] for name in made} == {"tidemark/suffix-tree"}
+    assert tree.entries.where("log_escape is not null").count() == len(plain.states)
+
+    monkeypatch.setattr(suffix_tree, "_MAX_FILTERED_SEQUENCES", 0)
+    found = by_id(tree.score(docs_of(spark, enumerate(texts))))
+    for key, text in enumerate(texts):
+        assert found[key] == pytest.approx({"doc_id": key} | plain.figures(text), rel=1e-9)
+
+
 def test_a_block_asks_the_same_in_whatever_order_its_texts_arrive():
     passes_everything = KeyFilter(np.full(1 << 12, 255, np.uint8), 15)
     scorer = _Scorer(TreeRules(), 1.0, passes_everything, shards=3)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.basics import named
 from tidemark.session import is_small, temporary_settings
-from tidemark.storage import materialize
+from tidemark.storage import Scratch, materialize, write_table
 
 # A key is hot if it has this many rows and one part in MAX_HOT_KEYS of all rows.
 MIN_HOT_ROWS = 100
@@ -22,6 +25,18 @@ def store(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+@contextmanager
+def stored_meanwhile(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like `store`, for a working table that is deleted after the block."""
+    folder = Scratch(rows.sparkSession, label)
+    try:
+        with temporary_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+            table = write_table(rows, folder.uri)
+        yield table
+    finally:
+        folder.discard()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a small table in few files. Any other is left as it is read."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

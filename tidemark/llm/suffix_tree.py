@@ -7,15 +7,17 @@ state that is a suffix of its history.
 
 The tree has no size limit and is never broadcast: each block of documents asks the shards of the
 tree for the entries it needs. Words and word sequences are known by 64-bit hashes. There is one for
-every token and depth, so they cross the shuffle packed, a shard's worth to a row.
+every token and depth, so they are shuffled and stored packed, a shard's worth to a row.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -26,18 +28,43 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from tidemark.errors import DefinitionError
 from tidemark.functions.basics import named, union_all
-from tidemark.llm.frames import look_up, spread, store
+from tidemark.llm.frames import spread, store, stored_meanwhile
 from tidemark.llm.key_filter import KeyFilter
-from tidemark.llm.tasks import TEXT_BYTES_PER_STEP, Batches, map_batches, ranks_within, text_steps
-from tidemark.llm.words import GOLDEN_GAMMA, Words, scramble
+from tidemark.llm.packed import (
+    QUESTIONS,
+    deal,
+    first_keys,
+    gather,
+    look_up_values,
+    map_cogroups,
+    map_rows,
+    one_row,
+    pack,
+    places_in,
+    run_starts,
+    sort_with_order,
+    sorted_distinct,
+    to_other_shards,
+    unpack,
+)
+from tidemark.llm.tasks import Batches, map_batches, ranks_within, text_steps
+from tidemark.llm.words import GOLDEN_GAMMA, Words
 from tidemark.shipping import shipping_own_code
 
-# Texts are scored in blocks of about this size, and keys are dealt to as many shards.
-TEXT_BYTES_PER_BLOCK = 16 << 20
+# Texts are scored in blocks of about this size, and their sequences counted in as many shards.
+TEXT_BYTES_PER_BLOCK = 8 << 20
+# The keys of a text are several times its size, so they are shuffled a part at a time.
+PASSES = 4
 
-_KEYS_PER_MERGE = 1 << 22
-_TEXT_BYTES_PER_COUNT = 4 << 20
+_KEYS_PER_MERGE = 1 << 20
+_ENTRIES_PER_SHARD = 1 << 20
+_SHARDS_PER_READ = 12
+_MAX_FILTERED_SEQUENCES = 1 << 21
+_TEXT_BYTES_PER_STEP = 1 << 18
 _END = np.uint64(1)
+_COUNTS = "shard long, depth long, size long, total long, key binary, context binary, n binary"
+_STATES = "shard long, log_escape binary, parent binary, sender long, is_state binary"
+_ENTRIES = "shard long, depth long, size long, key binary, n binary, log_escape binary"
 _SCORES = {
     "n_tokens": LongType(),
     "n_known": LongType(),
@@ -70,17 +97,23 @@ class TreeRules:
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A fitted tree, with the number of its training `tokens` and of the `distinct` ones.
+    """A fitted tree, with the number of its training `tokens` and of the `distinct` ones."""
 
-    `entries` has the `key` and count `n` of each word, each state, and each state with a follower
-    that it lists. A state also has `log_escape`, its factor on its parent's other probabilities.
-    """
-
-    entries: DataFrame
+    packed_entries: DataFrame
+    shards: int
     tokens: int
     distinct: int
     rules: TreeRules
 
+    @property
+    def entries(self) -> DataFrame:
+        """The `key`, `depth` and count `n` of each word, state, and state with a listed follower.
+
+        A state also has `log_escape`, its factor on its parent's other probabilities.
+        """
+        fields = "key long, depth long, n long, log_escape double"
+        return map_rows(self.packed_entries, _unpacked_entries, fields)
+
     def score(
         self, docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text"
     ) -> DataFrame:
@@ -91,23 +124,28 @@ class SuffixTree:
         alone. Null is an empty text, which has just its end. Repeated rows each get a row.
         """
         texts = docs.select(named(id_column), named(text_column)).toDF("id", "text")
-        blocks = _block_count(texts)
-        shards = max(blocks, math.ceil(self.entries.count() * 64 / TEXT_BYTES_PER_BLOCK))
-        sequences = KeyFilter.of(self.entries.where("depth > 0").select("key"))
+        passes = _plan_passes(texts)
+        sizes = dict(self.packed_entries.groupBy("depth").sum("size").collect())
+        shards = max(len(passes[0]), math.ceil(sum(sizes.values()) / _ENTRIES_PER_SHARD))
+        sequences = None
+        if sum(size for depth, size in sizes.items() if depth) < _MAX_FILTERED_SEQUENCES:
+            sequences = KeyFilter.of(self.entries.where("depth > 0").select("key"))
         root_total = _root_total(self.tokens, self.distinct, self.rules)
         scorer = _Scorer(self.rules, root_total, sequences, shards)
 
-        block = F.pmod(F.xxhash64("id", "text"), F.lit(blocks))
-        by_block = texts.withColumn("block", block).groupBy("block")
-        shard = F.shiftright(F.shiftrightunsigned("key", 32) * shards, 32)
-        by_shard = self.entries.drop("depth").withColumn("shard", shard).groupBy("shard")
-        packed = "shard long, packed binary, block long"
+        entries = to_other_shards(self.packed_entries, self.shards, shards)
         schema = StructType([texts.schema["id"], *(StructField(*each) for each in _SCORES.items())])
-        with shipping_own_code():
-            questions = by_block.applyInArrow(lambda rows: scorer.ask(rows), packed)
-            answers = questions.groupBy("shard").cogroup(by_shard).applyInArrow(_answer, packed)
-            answered = by_block.cogroup(answers.groupBy("block"))
-            scores = answered.applyInArrow(lambda rows, found: scorer.score(rows, found), schema)
+        texts = texts.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(passes[-1].stop)))
+
+        def score_blocks(blocks: range) -> DataFrame:
+            by_block = texts.where(F.col("block").between(blocks[0], blocks[-1])).groupBy("block")
+            with shipping_own_code():
+                asked = by_block.applyInArrow(lambda rows: scorer.ask(rows), QUESTIONS)
+            found = "shard long, sender long, n binary, log_escape binary"
+            answers = map_cogroups(asked.groupBy("shard"), entries.groupBy("shard"), _answer, found)
+            return map_cogroups(by_block, answers.groupBy("sender"), scorer.score, schema)
+
+        scores = union_all([store(score_blocks(blocks), "scores") for blocks in passes])
         return scores.withColumnRenamed("id", id_column)
 
 
@@ -120,100 +158,204 @@ def fit_suffix_tree(
     also stands before the first word. Null is an empty text, and repeated rows each count. With no
     rows at all, the root has only the unknown word.
     """
-    counts = _count(spread(docs.select(named(text_column).alias("text"))), rules)
-    words = counts.where("depth = 0")
-    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-
-    frequent, key = counts.where(F.col("n") >= rules.min_count), F.col("key")
-    # A word has no suffix. It looks itself up, as a null key would send all words to one task.
-    suffix = F.coalesce("suffix", key)
-    frequent = look_up(frequent, suffix, frequent.select(key, "n"), "shorter", spread_by=key)
-    is_word, root_total = F.col("depth") == 0, _root_total(tokens, distinct, rules)
-    suffix_n = F.when(is_word, root_total).otherwise(F.col("shorter.n"))
-    frequent = store(frequent.withColumn("suffix_n", suffix_n).drop("shorter"), "sequences")
-
-    states = _kept_states(frequent, rules)
-    followers = look_up(frequent.where(~is_word), F.col("context"), states, "state", spread_by=key)
-    entries = (
-        union_all([words, followers.where("state is not null").select(words.columns)])
-        .unionByName(states, allowMissingColumns=True)
-        .groupBy("key")
-        .agg(*(F.max(name).alias(name) for name in ("depth", "n", "log_escape")))
-    )
-    return SuffixTree(store(entries, "suffix-tree"), tokens, distinct, rules)
-
-
-def _block_count(texts: DataFrame) -> int:
-    size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
+    texts = spread(docs.select(named(text_column).alias("text")))
+    passes = _plan_passes(texts)
+    shards = passes[-1].stop
+    with ExitStack() as working_tables:
+
+        def keep(rows: DataFrame, label: str) -> DataFrame:
+            table = working_tables.enter_context(stored_meanwhile(rows, label))
+            return _in_few_tasks(table, shards)
+
+        counts = union_all([keep(_count(texts, rules, part, shards), "counts") for part in passes])
+        counts = _in_few_tasks(counts, shards)
+        words = counts.where("depth = 0").agg(F.sum("total"), F.sum("size"))
+        tokens, distinct = (figure or 0 for figure in words.first())
+        levels = [
+            counts.where(F.col("depth") == depth).select("shard", "key", "context", "n")
+            for depth in range(rules.max_depth + 1)
+        ]
+        root_total = _root_total(tokens, distinct, rules)
+
+        def with_suffix_counts(depth: int) -> DataFrame:
+            if not depth:
+                return levels[0]
+            found = _suffix_counts(levels[depth], levels[depth - 1], shards)
+            return _side_by_side(levels[depth], keep(found, "suffix-counts"))
+
+        # From the leaves up, as a state that is kept keeps its parent too.
+        entries, followers, parents = [], with_suffix_counts(rules.max_depth), []
+        for depth in range(rules.max_depth, 0, -1):
+            contexts = with_suffix_counts(depth - 1)
+            sums = _follower_sums(followers, depth, rules, shards)
+            test = partial(_keep_states, depth=depth, rules=rules, root=root_total, shards=shards)
+            candidates = _side_by_side(contexts, *parents).groupBy("shard")
+            states = keep(map_cogroups(candidates, sums.groupBy("shard"), test, _STATES), "states")
+            verdicts = states.select("shard", "sender", "is_state").dropna()
+            listed = _entries(_side_by_side(followers, verdicts), depth)
+            entries.append(store(listed, "suffix-tree"))
+            followers = _side_by_side(contexts, states.select("shard", "log_escape").dropna())
+            parents = [states.select("shard", "parent").dropna()]
+        entries.append(store(_entries(followers, depth=0), "suffix-tree"))
+    return SuffixTree(union_all(entries), shards, tokens, distinct, rules)
+
+
+def _plan_passes(texts: DataFrame) -> list[range]:
+    """The blocks, or shards, of each pass. Every pass has one at least for each core."""
+    size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 1
     cores = texts.sparkSession.sparkContext.defaultParallelism
-    return max(math.ceil(size / TEXT_BYTES_PER_BLOCK), cores)
+    blocks = math.ceil(size / TEXT_BYTES_PER_BLOCK)
+    passes = min(blocks, PASSES)
+    per_pass = max(math.ceil(blocks / passes), cores)
+    return [range(*ends) for ends in pairwise(range(0, passes * per_pass + 1, per_pass))]
 
 
 def _root_total(tokens: int, distinct: int, rules: TreeRules) -> float:
     return tokens + rules.smoothing * (distinct + 1)
 
 
-def _count(texts: DataFrame, rules: TreeRules) -> DataFrame:
-    """Every word, and every sequence of depth + 1 tokens that occurs `min_count` times.
+def _in_few_tasks(rows: DataFrame, shards: int) -> DataFrame:
+    """What is left of one shard after counting is too little to repay the start of a task."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(shards // _SHARDS_PER_READ, cores))
 
-    `context` is a sequence without its last token, and `suffix` without its first. Few sequences
-    are that frequent, so their keys alone are counted first, one depth at a time.
+
+def _side_by_side(*tables: DataFrame) -> DataFrame:
+    """Tables that hold different columns of the same shards, ready to be grouped by shard."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+
+
+def _count(texts: DataFrame, rules: TreeRules, part: range, shards: int) -> DataFrame:
+    """Some shards' words, and their sequences of depth + 1 tokens that occur `min_count` times.
+
+    A shard has one row for each depth. `context` is a sequence without its last token.
     """
-    shards, frequent = _block_count(texts), []
-
-    def keep_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"key": _frequent_keys(batches, rules.min_count).view(np.int64)})
-
-    for depth in range(1, rules.max_depth + 1):
-        deal = partial(_deal_keys, depth=depth, enough=rules.min_count, shards=shards)
-        dealt = map_batches(texts, deal, "shard long, packed binary").groupBy("shard")
-        with shipping_own_code():
-            keys = dealt.applyInArrow(keep_frequent, "key long")
-        frequent.append(store(keys, "frequent-keys"))
-
-    wanted = KeyFilter.of(union_all(frequent))
-    count = partial(_count_sequences, max_depth=rules.max_depth, wanted=wanted)
-    fields = "depth long, context long, suffix long, n long"
-    counts = (
-        map_batches(texts, count, fields)
-        .groupBy("depth", "context", "suffix")
-        .agg(F.sum("n").alias("n"))
-        .where((F.col("depth") == 0) | (F.col("n") >= rules.min_count))
-    )
-    keyed = map_batches(counts, _with_keys, f"{fields}, key long")
-    return store(keyed.withColumn("suffix", F.when(F.col("depth") > 0, F.col("suffix"))), "counts")
-
-
-def _kept_states(frequent: DataFrame, rules: TreeRules) -> DataFrame:
-    """The contexts that diverge from their parents, and all their ancestors.
-
-    The gain of a state is its count times the Kullback-Leibler divergence from its parent.
+
+    def keep_frequent(rows):
+        shard, depth = rows["shard"][0].as_py(), rows["depth"][0].as_py()
+        keys, order = sort_with_order(gather(rows, "key"))
+        firsts = run_starts(keys)
+        counts = np.add.reduceat(gather(rows, "n", np.int64)[order], firsts)
+        frequent = np.flatnonzero(counts >= (rules.min_count if depth else 1))
+        firsts, counts = firsts[frequent], counts[frequent]
+        contexts = gather(rows, "context")[order[firsts]]
+        columns = {"key": keys[firsts], "context": contexts, "n": counts}
+        return one_row(shard=shard, depth=depth, size=len(counts), total=counts.sum(), **columns)
+
+    count = partial(_deal_sequences, max_depth=rules.max_depth, part=part, shards=shards)
+    fields = "shard long, key binary, context binary, n binary, depth long"
+    dealt = map_batches(texts, count, fields)
+    with shipping_own_code():
+        return dealt.groupBy("shard", "depth").applyInArrow(keep_frequent, _COUNTS)
+
+
+def _suffix_counts(sequences: DataFrame, shorter: DataFrame, shards: int) -> DataFrame:
+    """How often each sequence occurs without its first token."""
+    table = shorter.select("shard", "key", F.col("n").alias("value"))
+    return look_up_values(sequences.drop("n"), _suffixes, table, shards).toDF("shard", "suffix_n")
+
+
+def _follower_sums(followers: DataFrame, depth: int, rules: TreeRules, shards: int) -> DataFrame:
+    """Each shard's sums over the followers of a context, dealt to the context's shard."""
+
+    def add_up(rows):
+        counts, shorter = (gather(rows, name, np.int64) for name in ("n", "suffix_n"))
+        # A suffix seems rarer than its sequence only where two hashes collide.
+        shorter = np.maximum(shorter, counts)
+        own = counts - rules.discount
+        terms = {
+            "listed": np.ones_like(counts),
+            "n": counts,
+            "suffix_n": shorter,
+            "log_ratios": own * np.log(own / (shorter + _added_by_parent(depth, rules))),
+        }
+        contexts, order = sort_with_order(gather(rows, "context"))
+        firsts = run_starts(contexts)
+        sums = {name: np.add.reduceat(each[order], firsts) for name, each in terms.items()}
+        return deal(contexts[firsts], shards, sender=rows["shard"][0].as_py(), **sums)
+
+    fields = f"{QUESTIONS}, listed binary, n binary, suffix_n binary, log_ratios binary"
+    with shipping_own_code():
+        return followers.drop("key", "log_escape").groupBy("shard").applyInArrow(add_up, fields)
+
+
+def _keep_states(
+    rows: pa.Table, sums: pa.Table, depth: int, rules: TreeRules, root: float, shards: int
+) -> pa.Table:
+    """Which of a shard's contexts diverge from their parents, or are the `parent` of a state.
+
+    The gain of a state is its count times the Kullback-Leibler divergence from its parent. The
+    shard itself gets the escapes, NaN where there is no state. The parents' keys go to their own
+    shards, and each shard that sent sums is told which of its contexts `is_state`.
     """
-    own = F.col("n") - rules.discount
-    below_root = F.col("depth") == 1
-    parents = F.col("suffix_n") + F.when(below_root, rules.smoothing).otherwise(-rules.discount)
-    followers = frequent.where("depth > 0").groupBy(F.col("context").alias("key"))
-    sums = followers.agg(
-        F.count("*").alias("listed"),
-        F.sum(own).alias("own"),
-        F.sum(parents).alias("parents"),
-        F.sum(own * F.log(own / parents)).alias("log_ratios"),
-    )
-    total, parents_total = F.col("n"), F.col("suffix_n")
-    rest = total - F.col("own")
-    escape = (rest / total) / ((parents_total - F.col("parents")) / parents_total)
-    gain = F.col("log_ratios") + F.col("own") * F.log(parents_total / total) + rest * F.log(escape)
-    tested = frequent.join(sums, "key").select(
-        *("key", "suffix", "depth", "n"),
-        F.log10(escape).alias("log_escape"),
-        (gain >= rules.min_gain * F.col("listed")).alias("diverges"),
-    )
-    tested = store(tested, "contexts")
-    generations = [tested.where("diverges")]
-    for _ in range(rules.max_depth - 1):
-        parent_keys = generations[-1].select(F.col("suffix").alias("key")).distinct()
-        generations.append(tested.where("not diverges").join(parent_keys, "key", "left_semi"))
-    return store(union_all(generations).drop("suffix", "diverges").distinct(), "states")
+    keys, sums = gather(rows, "key"), sums.sort_by("sender")
+    sent = [places_in(keys, unpack(packed)) for packed in sums["key"]]
+    bins = np.concatenate([np.empty(0, np.int64), *sent]) + 1
+    tested = np.flatnonzero(np.bincount(bins)[1:])
+
+    def summed(name: str, dtype: type = np.int64) -> np.ndarray:
+        return np.bincount(bins, gather(sums, name, dtype))[tested + 1]
+
+    listed, total = summed("listed"), gather(rows, "n", np.int64)[tested]
+    own = summed("n") - listed * rules.discount
+    parents = summed("suffix_n") + listed * _added_by_parent(depth, rules)
+    parents_total = gather(rows, "suffix_n")[tested] if depth > 1 else root
+    rest = total - own
+    escape = (rest / total) / ((parents_total - parents) / parents_total)
+    gain = summed("log_ratios", np.float64) + own * np.log(parents_total / total)
+    is_kept = gain + rest * np.log(escape) >= rules.min_gain * listed
+    if depth < rules.max_depth:
+        is_kept |= places_in(sorted_distinct(gather(rows, "parent")), keys[tested]) >= 0
+
+    states, log_escapes = tested[is_kept], np.full(len(keys) + 1, np.nan)
+    log_escapes[states] = np.log10(escape[is_kept])
+    is_state, shard = np.isfinite(log_escapes).astype(np.int64), rows["shard"][0].as_py()
+    verdicts = {
+        "shard": sums["sender"],
+        "sender": np.full(len(sent), shard),
+        "is_state": pa.array([pack(is_state[places]) for places in sent], pa.binary()),
+    }
+    results = [
+        one_row(shard=shard, log_escape=log_escapes[:-1]),
+        deal(sorted_distinct(_suffixes(rows)[states]), shards).rename_columns(["shard", "parent"]),
+        pa.table(verdicts),
+    ]
+    return pa.concat_tables(results, promote_options="default").combine_chunks()
+
+
+def _added_by_parent(depth: int, rules: TreeRules) -> float:
+    return rules.smoothing if depth == 1 else -rules.discount
+
+
+def _entries(sequences: DataFrame, depth: int) -> DataFrame:
+    """All words, or those longer sequences that are states or whose contexts are."""
+
+    def keep_listed(rows):
+        keys = gather(rows, "key")
+        is_listed, log_escapes = np.ones(len(keys), bool), np.full(len(keys), np.nan)
+        if "log_escape" in rows.column_names:
+            log_escapes = gather(rows, "log_escape", np.float64)
+        if depth:
+            contexts, order = sort_with_order(gather(rows, "context"))
+            is_state = gather(rows.select(["sender", "is_state"]).sort_by("sender"), "is_state")
+            is_listed[order] = np.repeat(is_state, np.diff(run_starts(contexts), append=len(keys)))
+        kept = np.flatnonzero(is_listed | ~np.isnan(log_escapes))
+        columns = {"key": keys[kept], "n": gather(rows, "n")[kept], "log_escape": log_escapes[kept]}
+        return one_row(shard=rows["shard"][0].as_py(), depth=depth, size=len(kept), **columns)
+
+    with shipping_own_code():
+        return sequences.drop("suffix_n").groupBy("shard").applyInArrow(keep_listed, _ENTRIES)
+
+
+def _unpacked_entries(row: pa.Table) -> pa.Table:
+    keys = gather(row, "key", np.int64)
+    columns = {
+        "key": keys,
+        "depth": pa.repeat(row["depth"][0], len(keys)),
+        "n": gather(row, "n", np.int64),
+        "log_escape": pa.array(gather(row, "log_escape", np.float64), from_pandas=True),
+    }
+    return pa.table(columns)
 
 
 @dataclass(frozen=True)
@@ -231,99 +373,76 @@ class _Tokens:
     def of(cls, words: np.ndarray, counts: np.ndarray, max_depth: int) -> _Tokens:
         keys = [words]
         for _ in range(max_depth):
-            keys.append(_sequence_keys(np.roll(keys[-1], 1), keys[-1]))
+            keys.append(_stirred(np.roll(keys[-1], 1)) + keys[-1])
         return cls(keys, counts, ranks_within(counts) + 1)
 
 
-def _hashed_steps(
-    texts: Iterable[pa.Array], text_bytes: int = TEXT_BYTES_PER_STEP
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The tokens' hashes and each text's number of tokens, a step's worth of texts at a time."""
-    for column in texts:
-        for step in text_steps(column, text_bytes):
-            words = Words.of(column[step])
-            yield np.insert(words.hashes(), words.firsts[1:], _END), words.counts() + 1
-
-
-def _sequence_keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
-    return scramble(contexts * GOLDEN_GAMMA + suffixes)
+def _stirred(contexts: np.ndarray) -> np.ndarray:
+    return (contexts ^ (contexts >> 29)) * GOLDEN_GAMMA
 
 
-def _sorted_up_to(repeats: int, *keys: np.ndarray) -> np.ndarray:
-    """The keys in order, none more than so many times."""
-    ordered = np.concatenate(keys)
-    ordered.sort()
-    is_kept = np.ones(len(ordered), bool)
-    is_kept[repeats:] = ordered[repeats:] != ordered[:-repeats]
-    return ordered[is_kept]
+def _suffixes(rows: pa.Table) -> np.ndarray:
+    """Each sequence without its first token. A key is that plus its stirred context."""
+    return gather(rows, "key") - _stirred(gather(rows, "context"))
 
 
-def _pack(keys: np.ndarray, shards: int) -> pa.RecordBatch:
-    """Sorted keys as one row for each shard that gets any. Shards are ranges of keys."""
-    shard = ((keys >> 32) * shards >> 32).view(np.int64)
-    firsts = np.flatnonzero(np.diff(shard, prepend=-1))
-    parts = [part.tobytes() for part in np.split(keys, firsts)[1:]]
-    return pa.record_batch({"shard": shard[firsts], "packed": pa.array(parts, pa.binary())})
+def _hashed_steps(texts: Iterable[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The tokens' hashes and each text's number of tokens, a step's worth of texts at a time."""
+    for column in texts:
+        for step in text_steps(column, _TEXT_BYTES_PER_STEP):
+            words = Words.of(column[step])
+            yield np.insert(words.hashes(), words.firsts[1:], _END), words.counts() + 1
 
 
-def _unpack(rows: pa.Table | pa.RecordBatch, dtype: type) -> list[np.ndarray]:
-    return [np.frombuffer(packed.as_buffer(), dtype) for packed in rows["packed"]]
+def _deal_sequences(batches: Batches, max_depth: int, part: range, shards: int) -> Batches:
+    """A task's counts for some of the shards. A word has the context 0."""
+    waiting = [[] for _ in range(max_depth + 1)]
+    edges = [*first_keys(shards).tolist(), 1 << 64]
+    lowest, highest = edges[part.start], edges[part.stop] - 1
 
+    def merged(depth: int) -> list[pa.RecordBatch]:
+        keys, contexts = map(np.concatenate, zip(*waiting[depth]))
+        waiting[depth].clear()
+        keys, order = sort_with_order(keys) if depth else (np.sort(keys), None)
+        firsts = run_starts(keys)
+        examples = order[firsts] if depth else firsts
+        columns = {"context": contexts[examples], "n": np.diff(firsts, append=len(keys))}
+        return deal(keys[firsts], shards, **columns, depth=depth).to_batches()
 
-def _deal_keys(batches: Batches, depth: int, enough: int, shards: int) -> Batches:
     for step in _hashed_steps(batch[0] for batch in batches):
-        tokens = _Tokens.of(*step, depth)
-        yield _pack(_sorted_up_to(enough, tokens.keys[depth][tokens.histories >= depth]), shards)
-
-
-def _frequent_keys(batches: Batches, enough: int) -> np.ndarray:
-    merged, waiting = np.empty(0, np.uint64), []
-    for batch in batches:
-        waiting += _unpack(batch, np.uint64)
-        if sum(map(len, waiting)) > _KEYS_PER_MERGE:
-            merged, waiting = _sorted_up_to(enough, merged, *waiting), []
-    merged = _sorted_up_to(enough, merged, *waiting)
-    lasts = merged[enough - 1 :]
-    return lasts[lasts == merged[: len(lasts)]]
-
-
-def _count_sequences(batches: Batches, max_depth: int, wanted: KeyFilter) -> Batches:
-    """A word is given as its own suffix, after the context 0."""
-    for step in _hashed_steps((batch[0] for batch in batches), _TEXT_BYTES_PER_COUNT):
         tokens = _Tokens.of(*step, max_depth)
         for depth, keys in enumerate(tokens.keys):
-            if depth:
-                ends = np.flatnonzero(wanted.passes(keys) & (tokens.histories >= depth))
-                numbers, distinct = pd.factorize(keys[ends])
-                examples, counts = np.empty(len(distinct), np.int64), np.bincount(numbers)
-                examples[numbers] = ends
-                contexts, suffixes = tokens.keys[depth - 1][np.stack([examples - 1, examples])]
-            else:
-                suffixes, counts = np.unique(keys, return_counts=True)
-                contexts = np.zeros_like(suffixes)
-            parts = {"context": contexts.view(np.int64), "suffix": suffixes.view(np.int64)}
-            yield pa.record_batch({"depth": np.full(len(counts), depth), **parts, "n": counts})
-
-
-def _with_keys(batches: Batches) -> Batches:
-    for batch in batches:
-        depths, contexts, suffixes = (batch[n].to_numpy().view(np.uint64) for n in range(3))
-        keys = np.where(depths > 0, _sequence_keys(contexts, suffixes), suffixes)
-        yield batch.append_column("key", pa.array(keys.view(np.int64)))
+            is_due = (lowest <= keys) & (keys <= highest)
+            ends = np.flatnonzero(is_due & (tokens.histories >= depth))
+            contexts = tokens.keys[depth - 1][ends - 1] if depth else np.zeros(len(ends), np.uint64)
+            waiting[depth].append((keys[ends], contexts))
+            if sum(len(each) for each, _ in waiting[depth]) > _KEYS_PER_MERGE:
+                yield from merged(depth)
+    for depth, parts in enumerate(waiting):
+        if parts:
+            yield from merged(depth)
 
 
 def _answer(questions: pa.Table, entries: pa.Table) -> pa.Table:
-    """For each row of keys, their counts and then their escapes, with NaN for what is absent."""
-    index = pd.Index(entries["key"].to_numpy())
-    # A key that is not in the tree gets index -1, and so the NaN at the end.
-    figures = np.stack([np.append(entries[name], np.nan) for name in ("n", "log_escape")])
-    found = [figures[:, index.get_indexer(keys)].tobytes() for keys in _unpack(questions, np.int64)]
-    return questions.set_column(1, "packed", pa.array(found, pa.binary()))
+    """For each row of keys, their counts, with 0 for what is absent, and the others' escapes."""
+    log_escapes, counts = gather(entries, "log_escape"), gather(entries, "n", np.int64)
+    index = pd.Index(gather(entries, "key"))
+    if not index.is_unique:
+        is_first = ~index.duplicated()
+        index, log_escapes, counts = index[is_first], log_escapes[is_first], counts[is_first]
+    # A key that is not in the tree gets place -1, and so the 0 at the end.
+    counts = np.append(counts, 0)
+    found = {"n": [], "log_escape": []}
+    for asked in questions["key"]:
+        places = index.get_indexer(unpack(asked))
+        found["n"].append(pack(counts[places]))
+        found["log_escape"].append(pack(log_escapes[places[places >= 0]]))
+    return pa.table({"shard": questions["shard"], "sender": questions["sender"], **found})
 
 
 @dataclass(frozen=True)
 class _Step:
-    """Some texts' token counts, where a sequence is `likely` to be known, and the keys there."""
+    """Some texts' token counts, their keys, and where a sequence is `likely` to be known."""
 
     counts: np.ndarray
     likely: list[np.ndarray]
@@ -332,35 +451,42 @@ class _Step:
 
 @dataclass(frozen=True)
 class _Scorer:
-    """Both visits to a block of texts. The second lists its keys again, so answers need not."""
+    """Both visits to a block of texts. The second lists its keys again, so answers need not.
+
+    A small tree has a filter of its `sequences`, which spares most questions.
+    """
 
     rules: TreeRules
     root_total: float
-    sequences: KeyFilter
+    sequences: KeyFilter | None
     shards: int
 
     def ask(self, block: pa.Table) -> pa.Table:
-        rows = _pack(_distinct_keys(self._steps(block)), self.shards)
-        return pa.table(rows.append_column("block", pa.repeat(block["block"][0], len(rows))))
+        keys = _distinct_keys(self._steps(block))
+        return deal(keys, self.shards, sender=block["block"][0].as_py())
 
     def score(self, block: pa.Table, answers: pa.Table) -> pa.Table:
-        steps = list(self._steps(block))
-        index = pd.Index(_distinct_keys(steps))
-        figures = [part.reshape(2, -1) for part in _unpack(answers.sort_by("shard"), np.float64)]
-        counts, log_escapes = np.hstack([*figures, [[np.nan], [np.nan]]]).reshape(2, len(index) + 1)
-        at_root = np.log10((np.nan_to_num(counts) + self.rules.smoothing) / self.root_total)
+        steps, answers = list(self._steps(block)), answers.sort_by("shard")
+        asked, counts = _distinct_keys(steps), gather(answers, "n", np.int64)
+        in_tree = np.flatnonzero(counts.reshape(len(asked)))
+        index, counts = pd.Index(asked[in_tree]), np.append(counts[in_tree], 0)
+        del asked, in_tree
+        log_escapes = np.append(gather(answers, "log_escape", np.float64), np.nan)
+        at_root = np.log10((counts + self.rules.smoothing) / self.root_total)
 
         def score_step(step: _Step) -> list[np.ndarray]:
             found = index.get_indexer(step.keys[0])
             known, base, scores = counts[found] > 0, at_root[found], at_root[found]
             # Walk down the tree, at those positions whose history still leads to a state.
             places, histories = np.arange(len(found)), ranks_within(step.counts) + 1
-            for depth, (is_likely, keys) in enumerate(zip(step.likely, step.keys[1:]), 1):
+            for depth, keys in enumerate(step.keys[1:], 1):
                 states = found[places - 1]
                 is_state = (histories[places] >= depth) & ~np.isnan(log_escapes[states])
                 places, states = places[is_state], states[is_state]
-                found = np.full(len(found), -1)
-                found[is_likely] = index.get_indexer(keys)
+                is_needed = np.zeros(len(found), bool)
+                is_needed[places] = is_needed[places - 1] = True
+                needed, found = np.flatnonzero(is_needed), np.full(len(found), -1)
+                found[needed] = index.get_indexer(keys[needed])
                 listed = counts[found[places]] - self.rules.discount
                 escaped = log_escapes[states] + scores[places]
                 scores[places] = np.log10(listed / counts[states], out=escaped, where=listed > 0)
@@ -375,13 +501,16 @@ class _Scorer:
         """No key may reach across texts, as the two visits get them in different orders."""
         for hashed in _hashed_steps([block["text"]]):
             tokens = _Tokens.of(*hashed, self.rules.max_depth)
-            words, *longer = tokens.keys
-            likely = [
-                self.sequences.passes(keys) & (tokens.histories >= depth)
-                for depth, keys in enumerate(longer, 1)
-            ]
-            yield _Step(tokens.counts, likely, [words, *map(np.extract, likely, longer)])
+            longer = tokens.keys[1:]
+            likely = [tokens.histories >= depth for depth in range(1, len(tokens.keys))]
+            if self.sequences is not None:
+                likely = [fits & self.sequences.passes(keys) for fits, keys in zip(likely, longer)]
+            yield _Step(tokens.counts, likely, tokens.keys)
 
 
 def _distinct_keys(steps: Iterable[_Step]) -> np.ndarray:
-    return _sorted_up_to(1, *(_sorted_up_to(1, *step.keys) for step in steps))
+    parts = []
+    for step in steps:
+        words, *longer = step.keys
+        parts += words, *(keys[is_likely] for keys, is_likely in zip(longer, step.likely))
+    return sorted_distinct(*parts)

@@ -13,7 +13,6 @@ from tidemark.llm import suffix_tree
 from tidemark.llm.key_filter import KeyFilter
 from tidemark.llm.queries import language_model_scores
 from tidemark.llm.suffix_tree import TreeRules, _Scorer, fit_suffix_tree
-from tidemark.storage import Folder, shared_root
 
 END = None
 
@@ -93,14 +92,13 @@ def test_a_phrase_seen_twice_gains_states(spark):
     assert row["score"] > row["base_score"] + 5
 
 
-def test_a_tree_grown_in_passes_is_exact_and_leaves_no_working_tables(spark, monkeypatch):
+def test_a_tree_grown_in_passes_is_exact_and_leaves_no_working_tables(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("tidemark.storage.shared_root", lambda _: str(tmp_path))
     monkeypatch.setattr(suffix_tree, "TEXT_BYTES_PER_BLOCK", 1 << 15)
     texts = [f"{prose(seed % 40, 30)} {prose(-seed, 60)}" for seed in range(120)]
-    shared, plain = Folder(spark, shared_root(spark)), PlainTree(texts[:100], TreeRules())
-    earlier = set(shared.matching("tidemark/*"))
+    plain = PlainTree(texts[:100], TreeRules())
     tree = fit_suffix_tree(docs_of(spark, enumerate(texts[:100])))
-    made = set(shared.matching("tidemark/*")) - earlier
-    assert {name.rpartition("-")[0] for name in made} == {"tidemark/suffix-tree"}
+    assert {path.name.rpartition("-")[0] for path in tmp_path.glob("tidemark/*")} == {"suffix-tree"}
     assert tree.entries.where("log_escape is not null").count() == len(plain.states)
 
     monkeypatch.setattr(suffix_tree, "_MAX_FILTERED_SEQUENCES", 0)

@@ -1,9 +1,14 @@
 """Removal of repeated text against plain loops over lines and over all word windows."""
 
+import cProfile
+import pstats
 import re
 from collections import Counter
 
+import pyarrow as pa
+
 from tests.llm.support import ODD_TEXTS, assert_untouched, by_id, docs_of, prose, records
+from tidemark.llm import substring_dedup
 from tidemark.llm.queries import deduplicated_texts, load
 from tidemark.llm.substring_dedup import UnitRules, remove_repeated_text
 
@@ -102,6 +107,27 @@ def test_short_lines_and_small_copies_are_cut(spark):
     assert found[3]["removed_spans"] and found[3]["n_repeated"] == 1
 
 
+def test_cutting_takes_no_python_call_for_each_unit(spark, monkeypatch):
+    on_executors = substring_dedup.text_function
+
+    def noting(function, result, *columns):
+        def with_calls(texts, units):
+            with cProfile.Profile() as profile:
+                rests, *spans = function(texts, units).flatten()
+            calls = pstats.Stats(profile).total_calls
+            noted = pa.array([f"{rest}{calls}" for rest in rests.to_pylist()])
+            return pa.StructArray.from_arrays([noted, *spans], ["text", "spans", "short_spans"])
+
+        return on_executors(with_calls, result, *columns)
+
+    monkeypatch.setattr(substring_dedup, "text_function", noting)
+    docs = docs_of(spark, [(0, "again\n" * 20_000)])
+    (row,) = records(remove_repeated_text(docs, rules=UnitRules(passage_words=None)))
+    rest, calls = row["text"].splitlines()
+    assert rest == "again" and row["short_spans"] == [{"start": 6, "end": 120_000}]
+    assert int(calls) < 2000
+
+
 def test_paragraphs_are_compared_however_they_are_wrapped(spark):
     texts = ["One two\nthree.\n\nFour five", "Six 東京\n \nONE, two three\n\nFour\nfive\nseven"]
     rules = UnitRules(paragraphs=True, min_words=2, passage_words=None)

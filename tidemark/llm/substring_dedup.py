@@ -14,17 +14,17 @@ words than elsewhere, a passage ends nearby, and the skipped windows beside it a
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,7 +37,10 @@ from tidemark.llm.words import GOLDEN_GAMMA, Words, scramble
 
 _SIDES = {"before": -1, "after": 1}
 _SPANS = "array<struct<start: long, end: long>>"
-_ARROW_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+
+# A document's units are gathered as one number each: 31 bits of start, 31 of end, and two flags.
+_START_BIT, _END_BIT, _SHORT_BIT, _FIRST_BIT = 33, 2, 1, 0
+_OFFSET_MASK = (1 << 31) - 1
 
 
 @dataclass(frozen=True)
@@ -126,11 +129,11 @@ def remove_repeated_text(
     units = find_repeated_units(docs, id_column=id_column, text_column=text_column, rules=rules)
     document, found, cut = (spare_name(docs, stem) for stem in ("document", "found", "cut"))
     per_document = units.groupBy(F.col("document").alias(document)).agg(
-        F.collect_set(F.struct("start", "end", "is_short", "is_first")).alias(found)
+        F.collect_set(_unit_as_number()).alias(found)
     )
     per_document = store(per_document, "document-units")
-    n_short = F.array_size(F.filter(found, lambda unit: unit["is_short"]))
-    later = F.filter(found, lambda unit: ~unit["is_first"])
+    n_short = F.array_size(F.filter(found, lambda unit: F.getbit(unit, F.lit(_SHORT_BIT)) == 1))
+    later = F.filter(found, lambda unit: F.getbit(unit, F.lit(_FIRST_BIT)) == 0)
     text = named(text_column)
     outcome = f"struct<text: string, spans: {_SPANS}, short_spans: {_SPANS}>"
     results = {
@@ -148,6 +151,11 @@ def remove_repeated_text(
     )
 
 
+def _unit_as_number() -> Column:
+    bits = {"start": _START_BIT, "end": _END_BIT, "is_short": _SHORT_BIT, "is_first": _FIRST_BIT}
+    return sum(F.shiftleft(F.col(name).cast("long"), bit) for name, bit in bits.items())
+
+
 class _Units(NamedTuple):
     """The sums of the units' word hashes, and their bounds in words and in bytes."""
 
@@ -273,26 +281,38 @@ def _locate_units(
             yield pa.record_batch(found)
 
 
-def _merged_edges(units: Iterable[dict]) -> list[int]:
+def _merged_edges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The start and end of each stretch that the units cover, in order."""
-    edges = []
-    for start, end in sorted((unit["start"], unit["end"]) for unit in units):
-        if edges and start <= edges[-1]:
-            edges[-1] = max(end, edges[-1])
-        else:
-            edges += start, end
-    return edges
+    starts, ends = np.sort(starts), np.sort(ends)
+    is_gap = np.ones(len(starts) + 1, bool)
+    is_gap[1:-1] = ends[:-1] < starts[1:]
+    return np.stack([starts[is_gap[:-1]], ends[is_gap[1:]]], axis=1).ravel()
 
 
 def _cut(texts: pa.Array, units: pa.Array) -> pa.Array:
-    rests, removed, short = [], [], []
-    for text, own_units in zip(texts.to_pylist(), units.to_pylist()):
-        edges = _merged_edges(own_units or [])
-        long_edges = _merged_edges(unit for unit in own_units or [] if not unit["is_short"])
-        rests.append(text and "".join(text[a:b] for a, b in batched([0, *edges, None], 2)))
-        removed.append(list(batched(long_edges, 2)))
-        # The long stretches lie within the others, so the edges they do not share bound the rest.
-        short.append(list(batched(sorted(set(edges) ^ set(long_edges)), 2)))
-    spans = [pa.array(each, _ARROW_SPANS) for each in (removed, short)]
-    columns = [pa.array(rests, pa.string()), *spans]
+    # Offsets run on through all texts, with a gap after each, so that they are merged at once.
+    origins = np.append(0, np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + 1))
+    shifts = np.repeat(origins[:-1], pc.list_value_length(units).fill_null(0).to_numpy())
+    numbers = units.flatten().to_numpy()
+    starts, ends = (shifts + (numbers >> bit & _OFFSET_MASK) for bit in (_START_BIT, _END_BIT))
+    is_long = (numbers >> _SHORT_BIT & 1) == 0
+    edges, long_edges = _merged_edges(starts, ends), _merged_edges(starts[is_long], ends[is_long])
+
+    def by_text(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        firsts = np.searchsorted(places, origins)
+        return firsts, places - np.repeat(origins[:-1], np.diff(firsts))
+
+    def spans(places: np.ndarray) -> pa.Array:
+        firsts, offsets = by_text(places)
+        pairs = pa.StructArray.from_arrays([offsets[0::2], offsets[1::2]], ["start", "end"])
+        return pa.ListArray.from_arrays(pa.array(firsts // 2, pa.int32()), pairs)
+
+    firsts, offsets = (each.tolist() for each in by_text(edges))
+    rests = [
+        text and "".join(text[a:b] for a, b in batched([0, *offsets[first:stop], None], 2))
+        for text, (first, stop) in zip(texts.to_pylist(), pairwise(firsts))
+    ]
+    # The long stretches lie within the others, so the edges they do not share bound the rest.
+    short_edges = np.setxor1d(edges, long_edges, assume_unique=True)
+    columns = [pa.array(rests, pa.string()), spans(long_edges), spans(short_edges)]
     return pa.StructArray.from_arrays(columns, ["text", "spans", "short_spans"])

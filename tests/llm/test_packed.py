@@ -5,7 +5,17 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.support import records
-from tidemark.llm.packed import deal, first_keys, gather, one_row, sort_with_order, to_other_shards
+from tidemark.llm.packed import (
+    KeyIndex,
+    deal,
+    first_keys,
+    gather,
+    one_row,
+    pack,
+    row_edges,
+    sort_with_order,
+    to_other_shards,
+)
 
 LARGEST = (1 << 64) - 1
 
@@ -16,6 +26,36 @@ def test_numbers_come_back_as_they_were_packed(numbers):
     np.testing.assert_array_equal(gather(one_row(n=numbers), "n", numbers.dtype), numbers)
 
 
+def test_cells_of_any_width_come_back_in_any_order():
+    rng = np.random.default_rng(0)
+    hashes, edges = rng.integers(LARGEST, size=900, dtype=np.uint64), np.array([0, 0, 1, 400, 900])
+    columns = [
+        hashes,
+        np.sort(hashes),
+        np.sort(hashes).astype(np.uint32),
+        np.sort(hashes.astype(np.uint32)),
+        np.resize(np.array([*[1] * 99, 254, 255, 256, LARGEST], np.uint64), 900),
+        np.resize(np.array([*[1] * 99, 255, 1 << 50], np.uint64), 900).cumsum(),
+        hashes.astype(np.uint8) | 254,
+        hashes % 2 == 0,
+    ]
+    runs = [run.tolist() for numbers in columns for run in np.split(numbers, edges[1:-1])]
+    rows = pa.table({"n": pa.concat_arrays([pack(numbers, edges) for numbers in columns])})
+    for order in (np.arange(len(runs))[::-1], rng.permutation(len(runs))):
+        assert gather(rows.take(order), "n").tolist() == [n for at in order for n in runs[at]]
+        assert np.diff(row_edges(rows.take(order), "n")).tolist() == [len(runs[at]) for at in order]
+
+
+@pytest.mark.parametrize(
+    "keys", [[], [0], [LARGEST], [5, 5, 9], [*range(3, 300, 2), LARGEST], range(9, 1 << 60, 3**30)]
+)
+def test_the_index_finds_keys_however_they_are_spread(keys):
+    places = {key: place for place, key in reversed(list(enumerate(keys)))}
+    keys = np.array(keys, np.uint64)
+    sought = np.concatenate([keys, keys + 1, keys - 1, np.array([0, LARGEST], np.uint64)])
+    assert KeyIndex(keys).places(sought).tolist() == [places.get(k, -1) for k in sought.tolist()]
+
+
 def test_keys_that_differ_only_in_their_lowest_bits_are_sorted():
     keys = np.array([LARGEST, 3, 1, LARGEST - 1, 3, 0, 1 << 40, 2], np.uint64)
     ordered, order = sort_with_order(keys)

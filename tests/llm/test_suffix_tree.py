@@ -11,6 +11,7 @@ import pytest
 from tests.llm.support import ODD_TEXTS, by_id, docs_of, prose, records
 from tidemark.llm import suffix_tree
 from tidemark.llm.key_filter import KeyFilter
+from tidemark.llm.packed import gather
 from tidemark.llm.queries import language_model_scores
 from tidemark.llm.suffix_tree import TreeRules, _Scorer, fit_suffix_tree
 
@@ -114,6 +115,24 @@ def test_a_block_asks_the_same_in_whatever_order_its_texts_arrive():
     assert scorer.ask(block) == scorer.ask(block.sort_by("text"))
 
 
+def test_a_question_takes_no_more_than_half_the_bytes_of_a_key():
+    block = pa.table({"text": [prose(seed, 500) for seed in range(100)], "block": [0] * 100})
+    asked = _Scorer(TreeRules(), 1.0, None, shards=3).ask(block)
+    assert asked["key"].nbytes < 4 * len(gather(asked, "key"))
+
+
+@pytest.mark.parametrize("dropped_bits", [0, 24, 56])
+def test_entries_that_match_a_question_by_chance_change_no_score(spark, monkeypatch, dropped_bits):
+    monkeypatch.setattr(suffix_tree, "_plan_passes", lambda _: [range(4)])
+    monkeypatch.setattr(_Scorer, "dropped_bits", dropped_bits)
+    texts = [f"{prose(seed % 10, 20)} {prose(-seed, 30)}" for seed in range(60)]
+    plain = PlainTree(texts[:50], TreeRules())
+    tree = fit_suffix_tree(docs_of(spark, enumerate(texts[:50])))
+    found = by_id(tree.score(docs_of(spark, enumerate(texts))))
+    for key, text in enumerate(texts):
+        assert found[key] == pytest.approx({"doc_id": key} | plain.figures(text), rel=1e-9)
+
+
 @pytest.mark.parametrize("training", [[], [*ODD_TEXTS, "", *["x a b, y a c, x a b, Y a c"] * 20]])
 def test_odd_rows(spark, training):
     rules = TreeRules(max_depth=2, min_count=2, min_gain=1)

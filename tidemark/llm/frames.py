@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.basics import named
 from tidemark.session import is_small, temporary_settings
-from tidemark.storage import Scratch, materialize, write_table
+from tidemark.storage import Scratch, materialize
 
 # A key is hot if it has this many rows and one part in MAX_HOT_KEYS of all rows.
 MIN_HOT_ROWS = 100
@@ -26,13 +26,17 @@ def store(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def stored_meanwhile(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """Like `store`, for a working table that is deleted after the block."""
-    folder = Scratch(rows.sparkSession, label)
+def stored_meanwhile(rows: DataFrame, label: str, *split_by: str) -> Iterator[DataFrame]:
+    """Like `store`, for a working table that is deleted after the block.
+
+    A filter on a column that it is `split_by` reads none of the other rows.
+    """
+    spark = rows.sparkSession
+    folder = Scratch(spark, label)
     try:
-        with temporary_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
-            table = write_table(rows, folder.uri)
-        yield table
+        with temporary_settings(spark, _FREE_SHUFFLE_FILES):
+            rows.write.parquet(folder.uri, partitionBy=list(split_by) or None)
+        yield spark.read.schema(rows.schema).parquet(folder.uri)
     finally:
         folder.discard()
 

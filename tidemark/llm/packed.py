@@ -7,7 +7,8 @@ keys in the binary column `key`, and the numbers that go with them in further su
 from __future__ import annotations
 
 import struct
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,39 +21,99 @@ from tidemark.shipping import shipping_own_code
 
 QUESTIONS = "shard long, key binary, sender long"
 
-# How many numbers follow, and how many bytes of each.
-_HEADER = "<QB"
+# The bytes kept of each number, whether they are gaps, how many follow, and where gaps start from.
+_HEADER = "<B?IQ"
+_HEADER_BYTES = struct.calcsize(_HEADER)
+_WIDTHS = np.arange(1, 9)
+_LARGEST = np.array([(1 << 8 * width) - 1 for width in range(1, 9)], np.uint64)
+_NAN_BITS = np.float64(np.nan).view(np.uint64)
+_NUMBERS_TO_JUDGE_WIDTH = 256
+_KEYS_PER_SEARCH = 1 << 14
 
 
-def pack(numbers: np.ndarray) -> bytes:
-    """Compress numbers with their like bytes side by side, which suits counts and sorted keys."""
-    numbers = np.ascontiguousarray(numbers).view("<u8")
-    width = (int(numbers.max(initial=1)).bit_length() + 7) // 8
-    planes = numbers.view(np.uint8).reshape(-1, 8)[:, :width].T.ravel()
-    return struct.pack(_HEADER, len(numbers), width) + pa.compress(planes, "zstd", asbytes=True)
+def pack(numbers: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """A cell for each run of numbers between two edges, which go from 0 to their count.
 
-
-def unpack(packed: pa.BinaryScalar, dtype: type = np.uint64) -> np.ndarray:
-    """The numbers that `pack` was given."""
-    data = packed.as_buffer()
-    size, width = struct.unpack_from(_HEADER, data)
-    planes = pa.decompress(data[struct.calcsize(_HEADER) :], size * width, "zstd")
-    numbers = np.zeros((size, 8), np.uint8)
-    for place, plane in enumerate(np.frombuffer(planes, np.uint8).reshape(width, size)):
-        numbers[:, place] = plane
-    return numbers.ravel().view(dtype)
+    Numbers, or the gaps between them if that is shorter, take as many bytes as most of them need.
+    Those that need more follow in full. That suits counts, sorted keys, and floats with many NaN.
+    """
+    if numbers.dtype == np.float64:
+        numbers = numbers.view(np.uint64) ^ _NAN_BITS
+    numbers = np.ascontiguousarray(numbers).view(f"<u{numbers.itemsize}")
+    stride = len(numbers) // _NUMBERS_TO_JUDGE_WIDTH + 1
+    width = _best_width(numbers[::stride])
+    gap_width = _best_width(numbers[1::stride] - numbers[:-1:stride])
+    origins = np.zeros(len(edges) - 1, numbers.dtype)
+    if as_gaps := gap_width < width:
+        gaps = np.empty(len(numbers) + 1, numbers.dtype)
+        np.subtract(numbers[1:], numbers[:-1], out=gaps[1:-1])
+        gaps[edges] = 0
+        origins, numbers, width = numbers.take(edges[:-1], mode="clip"), gaps[:-1], gap_width
+
+    wide = np.flatnonzero(numbers >= numbers.dtype.type(_LARGEST[width - 1]))
+    narrow = np.ndarray(len(numbers), f"V{width}", numbers, strides=numbers.itemsize)
+    if width < numbers.itemsize:
+        narrow = narrow.copy()
+        narrow[wide] = np.void(b"\xff" * width)
+    body, rest = memoryview(narrow.view(np.uint8)), memoryview(numbers[wide].astype("<u8"))
+    wide_edges, parts = wide.searchsorted(edges), []
+    runs = zip(origins.tolist(), pairwise(edges.tolist()), pairwise(wide_edges.tolist()))
+    for origin, (start, stop), outliers in runs:
+        header = struct.pack(_HEADER, width, as_gaps, stop - start, origin)
+        parts += header, body[start * width : stop * width], rest[slice(*outliers)]
+    offsets = np.arange(len(edges)) * _HEADER_BYTES + edges * width + wide_edges * 8
+    buffers = [*pa.array(offsets, pa.int32()).buffers(), pa.py_buffer(b"".join(parts))]
+    return pa.Array.from_buffers(pa.binary(), len(origins), buffers)
+
+
+def _best_width(numbers: np.ndarray) -> int:
+    too_wide = len(numbers) - np.sort(numbers).searchsorted(_LARGEST)
+    return int(np.argmin((_WIDTHS * len(numbers) + 8 * too_wide)[: numbers.itemsize])) + 1
+
+
+def _cells(rows: pa.Table, column: str) -> Iterator[tuple]:
+    """The header, the narrow numbers and the wide ones of each cell that is not null."""
+    for cell in rows[column]:
+        if cell.is_valid:
+            data = memoryview(cell.as_buffer())
+            width, as_gaps, size, origin = struct.unpack_from(_HEADER, data)
+            middle = _HEADER_BYTES + size * width
+            yield width, as_gaps, size, origin, data[_HEADER_BYTES:middle], data[middle:]
 
 
 def gather(rows: pa.Table, column: str, dtype: type = np.uint64) -> np.ndarray:
     """All numbers in a column, row after row. Null holds none."""
-    parts = (unpack(packed, dtype) for packed in rows[column] if packed.is_valid)
-    return np.concatenate([np.empty(0, dtype), *parts])
+    cells = [cell for cell in _cells(rows, column) if cell[2]]
+    numbers = unfilled = np.empty(sum(cell[2] for cell in cells), np.uint64)
+    for (width, as_gaps), alike in groupby(cells, lambda cell: cell[:2]):
+        *_, sizes, origins, bodies, rests = zip(*alike)
+        part, unfilled = unfilled[: sum(sizes)], unfilled[sum(sizes) :]
+        overlapping = np.ndarray(len(part), "<u8", b"".join([*bodies, bytes(8)]), strides=width)
+        np.bitwise_and(overlapping, _LARGEST[width - 1], out=part)
+        if wide := b"".join(rests):
+            part[np.flatnonzero(part == _LARGEST[width - 1])] = np.frombuffer(wide, "<u8")
+        if as_gaps:
+            starts, leaps = np.cumsum([0, *sizes[:-1]]), np.array(origins, np.uint64)
+            leaps[1:] -= (leaps + np.add.reduceat(part, starts))[:-1]
+            part[starts] = leaps
+            np.cumsum(part, out=part)
+    if dtype == np.float64:
+        numbers ^= _NAN_BITS
+    return numbers.view(dtype)
+
+
+def row_edges(rows: pa.Table, column: str) -> np.ndarray:
+    """Where each cell's numbers begin among those gathered, and where the last one's end."""
+    return np.cumsum([0, *(cell[2] for cell in _cells(rows, column))])
 
 
 def one_row(**columns: np.ndarray | int) -> pa.Table:
     """A row with its arrays packed."""
-    cells = (pack(each) if isinstance(each, np.ndarray) else each for each in columns.values())
-    return pa.table([[cell] for cell in cells], list(columns))
+    cells = [
+        pack(each, np.array([0, len(each)])) if isinstance(each, np.ndarray) else [each]
+        for each in columns.values()
+    ]
+    return pa.table(cells, list(columns))
 
 
 def first_keys(shards: int) -> np.ndarray:
@@ -60,15 +121,20 @@ def first_keys(shards: int) -> np.ndarray:
     return (np.arange(shards, dtype=np.uint64) << 32) // shards << 32
 
 
-def deal(keys: np.ndarray, shards: int, **columns: np.ndarray | int) -> pa.Table:
-    """Sorted keys as one row for each shard that gets any. A single number goes to every row."""
-    edges = np.append(np.searchsorted(keys, first_keys(shards)), len(keys))
+def deal(
+    keys: np.ndarray, shards: int, dropped_bits: int = 0, **columns: np.ndarray | int
+) -> pa.Table:
+    """Sorted keys as one row for each shard that gets any. A single number goes to every row.
+
+    Keys may have been shifted right by up to 32 `dropped_bits`, on which no shard depends.
+    """
+    firsts = (first_keys(shards) >> dropped_bits).astype(keys.dtype)
+    edges = np.append(np.searchsorted(keys, firsts), len(keys))
     filled = np.flatnonzero(np.diff(edges))
-    runs = list(map(slice, edges[filled].tolist(), edges[filled + 1].tolist()))
     rows = {"shard": filled}
     for name, values in {"key": keys, **columns}.items():
         if isinstance(values, np.ndarray):
-            rows[name] = pa.array([pack(values[run]) for run in runs], pa.binary())
+            rows[name] = pack(values, np.append(edges[filled], len(keys)))
         else:
             rows[name] = np.full(len(filled), values)
     return pa.table(rows)
@@ -85,14 +151,16 @@ def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The keys in order, and where each stood before. Equal ones keep their order."""
     # Sorting values is far quicker than argsort, so the places ride in the keys' lowest bits.
     low = np.uint64((1 << len(keys).bit_length()) - 1)
-    order = np.arange(len(keys), dtype=np.uint64)
-    order |= keys & ~low
+    order = keys & ~low
+    order |= np.arange(len(keys), dtype=np.min_scalar_type(len(keys)))
     order.sort()
     order = np.bitwise_and(order, low, out=order).view(np.int64)
-    ordered = keys[order]
-    if (ordered[1:] < ordered[:-1]).any():
-        mended = np.argsort(ordered, kind="stable")
-        return ordered[mended], order[mended]
+    ordered = keys.take(order)
+    # Only keys that agree in all other bits can be out of order.
+    tied = np.unique(ordered[np.flatnonzero(ordered[1:] < ordered[:-1])] & ~low)
+    for run in map(slice, ordered.searchsorted(tied), ordered.searchsorted(tied | low, "right")):
+        mended = np.argsort(ordered[run], kind="stable")
+        ordered[run], order[run] = ordered[run][mended], order[run][mended]
     return ordered, order
 
 
@@ -107,15 +175,49 @@ def sorted_distinct(*keys: np.ndarray) -> np.ndarray:
     """The keys in order, each once."""
     ordered = np.concatenate(keys)
     ordered.sort()
-    return ordered[run_starts(ordered)]
+    return ordered.take(run_starts(ordered))
 
 
-def places_in(ordered: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Where each key stands among sorted ones, or -1."""
-    if not len(ordered):
-        return np.full(len(keys), -1)
-    places = np.searchsorted(ordered, keys)
-    return np.where(ordered.take(places, mode="clip") == keys, places, -1)
+class KeyIndex:
+    """Sorted keys with a table of where each narrow range of them begins.
+
+    Hashes are spread evenly, so most are found at the first try. A binary search finds the rest.
+    """
+
+    def __init__(self, ordered: np.ndarray):
+        self._keys = np.append(ordered, _LARGEST[-1])
+        self._lowest, highest = self._keys[[0, len(ordered) - 1]]
+        span = int(highest - self._lowest)
+        self._shift = max(span.bit_length() - len(ordered).bit_length() - 1, 0)
+        ranges = np.bincount(self._range_of(ordered) + 1, minlength=1)
+        self._firsts = np.cumsum(ranges, out=ranges).astype(np.uint32)
+
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        """Where each key first stands, or -1."""
+        found = np.empty(len(keys), np.int64)
+        for start in range(0, len(keys), _KEYS_PER_SEARCH):
+            step = slice(start, start + _KEYS_PER_SEARCH)
+            found[step] = self._search(keys[step])
+        return found
+
+    def _range_of(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys - self._lowest) >> self._shift).view(np.int64)
+
+    def _search(self, keys: np.ndarray) -> np.ndarray:
+        places = self._firsts.take(self._range_of(keys), mode="clip").astype(np.int64)
+        seen = self._keys.take(places)
+        early = missed = np.flatnonzero(seen < keys)
+        for _ in range(2):
+            places[early] = later = places[early] + 1
+            early = early[np.flatnonzero(self._keys.take(later) < keys[early])]
+        places[early] = self._keys.searchsorted(keys[early])
+        seen[missed] = self._keys.take(places[missed])
+        return (places + 1) * ((seen == keys) & (places < len(self._keys) - 1)) - 1
+
+
+def grouped(rows: DataFrame, tasks: int, *keys: str) -> GroupedData:
+    """Groups in so many tasks. One shard's rows are too little to repay the start of a task."""
+    return rows.repartition(tasks, *keys).groupBy(*keys)
 
 
 def map_rows(rows: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -145,7 +247,11 @@ def map_cogroups(
 
 
 def look_up_values(
-    rows: DataFrame, keys_of: Callable[[pa.Table], np.ndarray], table: DataFrame, shards: int
+    rows: DataFrame,
+    keys_of: Callable[[pa.Table], np.ndarray],
+    table: DataFrame,
+    shards: int,
+    tasks: int,
 ) -> DataFrame:
     """For each shard's one row, the `value` in `table` of each of its `keys_of`, or else 0.
 
@@ -156,9 +262,9 @@ def look_up_values(
         return deal(sorted_distinct(keys_of(row)), shards, sender=row["shard"][0].as_py())
 
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
-        keys, values = gather(known, "key"), np.append(gather(known, "value", np.int64), 0)
-        found = [pack(values[places_in(keys, unpack(packed))]) for packed in asked["key"]]
-        return asked.set_column(1, "value", pa.array(found, pa.binary()))
+        places = KeyIndex(gather(known, "key")).places(gather(asked, "key"))
+        found = np.append(gather(known, "value", np.int64), 0)[places]
+        return asked.set_column(1, "value", pack(found, row_edges(asked, "key")))
 
     def finish(row: pa.Table, found: pa.Table) -> pa.Table:
         keys, order = sort_with_order(keys_of(row))
@@ -166,7 +272,8 @@ def look_up_values(
         values[order] = np.repeat(gather(found.sort_by("shard"), "value", np.int64), repeats)
         return one_row(shard=row["shard"][0].as_py(), value=values)
 
-    questions = map_rows(rows, ask, QUESTIONS).groupBy("shard")
-    fields = "shard long, value binary"
-    answers = map_cogroups(questions, table.groupBy("shard"), answer, f"{fields}, sender long")
-    return map_cogroups(rows.groupBy("shard"), answers.groupBy("sender"), finish, fields)
+    questions = grouped(map_rows(rows, ask, QUESTIONS), tasks, "shard")
+    known, fields = grouped(table, tasks, "shard"), "shard long, value binary"
+    answers = map_cogroups(questions, known, answer, f"{fields}, sender long")
+    by_sender = grouped(answers, tasks, "sender")
+    return map_cogroups(grouped(rows, tasks, "shard"), by_sender, finish, fields)

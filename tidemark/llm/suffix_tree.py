@@ -20,9 +20,8 @@ from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
@@ -32,22 +31,23 @@ from tidemark.llm.frames import spread, store, stored_meanwhile
 from tidemark.llm.key_filter import KeyFilter
 from tidemark.llm.packed import (
     QUESTIONS,
+    KeyIndex,
     deal,
     first_keys,
     gather,
+    grouped,
     look_up_values,
     map_cogroups,
     map_rows,
     one_row,
     pack,
-    places_in,
+    row_edges,
     run_starts,
     sort_with_order,
     sorted_distinct,
     to_other_shards,
-    unpack,
 )
-from tidemark.llm.tasks import Batches, map_batches, ranks_within, text_steps
+from tidemark.llm.tasks import Batches, map_batches, text_steps
 from tidemark.llm.words import GOLDEN_GAMMA, Words
 from tidemark.shipping import shipping_own_code
 
@@ -57,14 +57,18 @@ TEXT_BYTES_PER_BLOCK = 8 << 20
 PASSES = 4
 
 _KEYS_PER_MERGE = 1 << 20
-_ENTRIES_PER_SHARD = 1 << 20
-_SHARDS_PER_READ = 12
+_ENTRIES_PER_SHARD = 1 << 18
+_BLOCKS_PER_TASK = 4
+_COUNTED_SHARDS_PER_TASK = 12
 _MAX_FILTERED_SEQUENCES = 1 << 21
 _TEXT_BYTES_PER_STEP = 1 << 18
+# A question has so many bits more than it takes to number the entries, so few match by chance.
+_SPARE_BITS = 5
 _END = np.uint64(1)
 _COUNTS = "shard long, depth long, size long, total long, key binary, context binary, n binary"
 _STATES = "shard long, log_escape binary, parent binary, sender long, is_state binary"
 _ENTRIES = "shard long, depth long, size long, key binary, n binary, log_escape binary"
+_ANSWERS = f"{QUESTIONS}, n binary, log_escape binary"
 _SCORES = {
     "n_tokens": LongType(),
     "n_known": LongType(),
@@ -126,7 +130,10 @@ class SuffixTree:
         texts = docs.select(named(id_column), named(text_column)).toDF("id", "text")
         passes = _plan_passes(texts)
         sizes = dict(self.packed_entries.groupBy("depth").sum("size").collect())
-        shards = max(len(passes[0]), math.ceil(sum(sizes.values()) / _ENTRIES_PER_SHARD))
+        filled_shards = min(math.ceil(sum(sizes.values()) / _ENTRIES_PER_SHARD), self.shards)
+        shards = max(len(passes[0]), filled_shards)
+        text_tasks = _task_count(texts, len(passes[0]), _BLOCKS_PER_TASK)
+        tree_tasks = max(_task_count(texts, shards), text_tasks)
         sequences = None
         if sum(size for depth, size in sizes.items() if depth) < _MAX_FILTERED_SEQUENCES:
             sequences = KeyFilter.of(self.entries.where("depth > 0").select("key"))
@@ -138,12 +145,14 @@ class SuffixTree:
         texts = texts.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(passes[-1].stop)))
 
         def score_blocks(blocks: range) -> DataFrame:
-            by_block = texts.where(F.col("block").between(blocks[0], blocks[-1])).groupBy("block")
+            due = texts.where(F.col("block").between(blocks[0], blocks[-1]))
+            by_block = grouped(due, text_tasks, "block")
             with shipping_own_code():
                 asked = by_block.applyInArrow(lambda rows: scorer.ask(rows), QUESTIONS)
-            found = "shard long, sender long, n binary, log_escape binary"
-            answers = map_cogroups(asked.groupBy("shard"), entries.groupBy("shard"), _answer, found)
-            return map_cogroups(by_block, answers.groupBy("sender"), scorer.score, schema)
+            by_shard = (grouped(rows, tree_tasks, "shard") for rows in (asked, entries))
+            answer = partial(_answer, dropped_bits=scorer.dropped_bits)
+            answers = grouped(map_cogroups(*by_shard, answer, _ANSWERS), text_tasks, "sender")
+            return map_cogroups(by_block, answers, scorer.score, schema)
 
         scores = union_all([store(score_blocks(blocks), "scores") for blocks in passes])
         return scores.withColumnRenamed("id", id_column)
@@ -163,12 +172,11 @@ def fit_suffix_tree(
     shards = passes[-1].stop
     with ExitStack() as working_tables:
 
-        def keep(rows: DataFrame, label: str) -> DataFrame:
-            table = working_tables.enter_context(stored_meanwhile(rows, label))
-            return _in_few_tasks(table, shards)
+        def keep(rows: DataFrame, label: str, *split_by: str) -> DataFrame:
+            return working_tables.enter_context(stored_meanwhile(rows, label, *split_by))
 
-        counts = union_all([keep(_count(texts, rules, part, shards), "counts") for part in passes])
-        counts = _in_few_tasks(counts, shards)
+        counted = [keep(_count(texts, rules, part, shards), "counts", "depth") for part in passes]
+        counts = union_all(counted).coalesce(_task_count(texts, shards))
         words = counts.where("depth = 0").agg(F.sum("total"), F.sum("size"))
         tokens, distinct = (figure or 0 for figure in words.first())
         levels = [
@@ -187,16 +195,16 @@ def fit_suffix_tree(
         entries, followers, parents = [], with_suffix_counts(rules.max_depth), []
         for depth in range(rules.max_depth, 0, -1):
             contexts = with_suffix_counts(depth - 1)
-            sums = _follower_sums(followers, depth, rules, shards)
+            sums = _by_shard(_follower_sums(followers, depth, rules, shards), shards)
             test = partial(_keep_states, depth=depth, rules=rules, root=root_total, shards=shards)
-            candidates = _side_by_side(contexts, *parents).groupBy("shard")
-            states = keep(map_cogroups(candidates, sums.groupBy("shard"), test, _STATES), "states")
+            candidates = _by_shard(_side_by_side(contexts, *parents), shards)
+            states = keep(map_cogroups(candidates, sums, test, _STATES), "states")
             verdicts = states.select("shard", "sender", "is_state").dropna()
-            listed = _entries(_side_by_side(followers, verdicts), depth)
+            listed = _entries(_side_by_side(followers, verdicts), depth, shards)
             entries.append(store(listed, "suffix-tree"))
             followers = _side_by_side(contexts, states.select("shard", "log_escape").dropna())
             parents = [states.select("shard", "parent").dropna()]
-        entries.append(store(_entries(followers, depth=0), "suffix-tree"))
+        entries.append(store(_entries(followers, 0, shards), "suffix-tree"))
     return SuffixTree(union_all(entries), shards, tokens, distinct, rules)
 
 
@@ -214,10 +222,14 @@ def _root_total(tokens: int, distinct: int, rules: TreeRules) -> float:
     return tokens + rules.smoothing * (distinct + 1)
 
 
-def _in_few_tasks(rows: DataFrame, shards: int) -> DataFrame:
-    """What is left of one shard after counting is too little to repay the start of a task."""
+def _task_count(rows: DataFrame, shards: int, per_task: int = _COUNTED_SHARDS_PER_TASK) -> int:
+    """As many tasks for every core, with about `per_task` shards or blocks in each."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.coalesce(max(shards // _SHARDS_PER_READ, cores))
+    return cores * max(round(shards / per_task / cores), 1)
+
+
+def _by_shard(rows: DataFrame, shards: int) -> GroupedData:
+    return grouped(rows, _task_count(rows, shards), "shard")
 
 
 def _side_by_side(*tables: DataFrame) -> DataFrame:
@@ -234,10 +246,11 @@ def _count(texts: DataFrame, rules: TreeRules, part: range, shards: int) -> Data
     def keep_frequent(rows):
         shard, depth = rows["shard"][0].as_py(), rows["depth"][0].as_py()
         keys, order = sort_with_order(gather(rows, "key"))
-        firsts = run_starts(keys)
-        counts = np.add.reduceat(gather(rows, "n", np.int64)[order], firsts)
+        counts, edges = gather(rows, "n", np.int64), np.append(run_starts(keys), len(keys))
+        counts = counts.astype(np.min_scalar_type(counts.max())).take(order).cumsum(dtype=np.int64)
+        counts = np.diff(counts.take(edges[1:] - 1), prepend=0)
         frequent = np.flatnonzero(counts >= (rules.min_count if depth else 1))
-        firsts, counts = firsts[frequent], counts[frequent]
+        firsts, counts = edges[frequent], counts[frequent]
         contexts = gather(rows, "context")[order[firsts]]
         columns = {"key": keys[firsts], "context": contexts, "n": counts}
         return one_row(shard=shard, depth=depth, size=len(counts), total=counts.sum(), **columns)
@@ -245,14 +258,17 @@ def _count(texts: DataFrame, rules: TreeRules, part: range, shards: int) -> Data
     count = partial(_deal_sequences, max_depth=rules.max_depth, part=part, shards=shards)
     fields = "shard long, key binary, context binary, n binary, depth long"
     dealt = map_batches(texts, count, fields)
+    tasks = _task_count(texts, len(part), per_task=2)
     with shipping_own_code():
-        return dealt.groupBy("shard", "depth").applyInArrow(keep_frequent, _COUNTS)
+        return grouped(dealt, tasks, "shard", "depth").applyInArrow(keep_frequent, _COUNTS)
 
 
 def _suffix_counts(sequences: DataFrame, shorter: DataFrame, shards: int) -> DataFrame:
     """How often each sequence occurs without its first token."""
     table = shorter.select("shard", "key", F.col("n").alias("value"))
-    return look_up_values(sequences.drop("n"), _suffixes, table, shards).toDF("shard", "suffix_n")
+    tasks = _task_count(sequences, shards)
+    found = look_up_values(sequences.drop("n"), _suffixes, table, shards, tasks)
+    return found.toDF("shard", "suffix_n")
 
 
 def _follower_sums(followers: DataFrame, depth: int, rules: TreeRules, shards: int) -> DataFrame:
@@ -276,7 +292,7 @@ def _follower_sums(followers: DataFrame, depth: int, rules: TreeRules, shards: i
 
     fields = f"{QUESTIONS}, listed binary, n binary, suffix_n binary, log_ratios binary"
     with shipping_own_code():
-        return followers.drop("key", "log_escape").groupBy("shard").applyInArrow(add_up, fields)
+        return _by_shard(followers.drop("key", "log_escape"), shards).applyInArrow(add_up, fields)
 
 
 def _keep_states(
@@ -289,8 +305,8 @@ def _keep_states(
     shards, and each shard that sent sums is told which of its contexts `is_state`.
     """
     keys, sums = gather(rows, "key"), sums.sort_by("sender")
-    sent = [places_in(keys, unpack(packed)) for packed in sums["key"]]
-    bins = np.concatenate([np.empty(0, np.int64), *sent]) + 1
+    sent = KeyIndex(keys).places(gather(sums, "key"))
+    bins = sent + 1
     tested = np.flatnonzero(np.bincount(bins)[1:])
 
     def summed(name: str, dtype: type = np.int64) -> np.ndarray:
@@ -305,15 +321,15 @@ def _keep_states(
     gain = summed("log_ratios", np.float64) + own * np.log(parents_total / total)
     is_kept = gain + rest * np.log(escape) >= rules.min_gain * listed
     if depth < rules.max_depth:
-        is_kept |= places_in(sorted_distinct(gather(rows, "parent")), keys[tested]) >= 0
+        is_kept |= KeyIndex(sorted_distinct(gather(rows, "parent"))).places(keys[tested]) >= 0
 
     states, log_escapes = tested[is_kept], np.full(len(keys) + 1, np.nan)
     log_escapes[states] = np.log10(escape[is_kept])
-    is_state, shard = np.isfinite(log_escapes).astype(np.int64), rows["shard"][0].as_py()
+    is_state, shard = np.isfinite(log_escapes), rows["shard"][0].as_py()
     verdicts = {
         "shard": sums["sender"],
-        "sender": np.full(len(sent), shard),
-        "is_state": pa.array([pack(is_state[places]) for places in sent], pa.binary()),
+        "sender": np.full(len(sums), shard),
+        "is_state": pack(is_state[sent], row_edges(sums, "key")),
     }
     results = [
         one_row(shard=shard, log_escape=log_escapes[:-1]),
@@ -327,7 +343,7 @@ def _added_by_parent(depth: int, rules: TreeRules) -> float:
     return rules.smoothing if depth == 1 else -rules.discount
 
 
-def _entries(sequences: DataFrame, depth: int) -> DataFrame:
+def _entries(sequences: DataFrame, depth: int, shards: int) -> DataFrame:
     """All words, or those longer sequences that are states or whose contexts are."""
 
     def keep_listed(rows):
@@ -344,7 +360,7 @@ def _entries(sequences: DataFrame, depth: int) -> DataFrame:
         return one_row(shard=rows["shard"][0].as_py(), depth=depth, size=len(kept), **columns)
 
     with shipping_own_code():
-        return sequences.drop("suffix_n").groupBy("shard").applyInArrow(keep_listed, _ENTRIES)
+        return _by_shard(sequences.drop("suffix_n"), shards).applyInArrow(keep_listed, _ENTRIES)
 
 
 def _unpacked_entries(row: pa.Table) -> pa.Table:
@@ -360,25 +376,32 @@ def _unpacked_entries(row: pa.Table) -> pa.Table:
 
 @dataclass(frozen=True)
 class _Tokens:
-    """The tokens of some texts. `keys[d]` names the d + 1 tokens that end at each position.
-
-    A token has `histories` tokens before it in its own text, the opening end included.
-    """
+    """The tokens of some texts. `keys[d]` names the d + 1 tokens that end at each position."""
 
     keys: list[np.ndarray]
     counts: np.ndarray
-    histories: np.ndarray
+    starts: np.ndarray
 
     @classmethod
     def of(cls, words: np.ndarray, counts: np.ndarray, max_depth: int) -> _Tokens:
         keys = [words]
         for _ in range(max_depth):
-            keys.append(_stirred(np.roll(keys[-1], 1)) + keys[-1])
-        return cls(keys, counts, ranks_within(counts) + 1)
+            longer = _stirred(np.concatenate([keys[-1][-1:], keys[-1][:-1]]))
+            keys.append(np.add(longer, keys[-1], out=longer))
+        return cls(keys, counts, np.cumsum(counts) - counts)
+
+    def with_history(self, chosen: np.ndarray, depth: int) -> np.ndarray:
+        """Those chosen tokens with `depth` before them in their text, its opening end included."""
+        chosen = chosen.copy()
+        for rank in range(depth - 1):
+            chosen[self.starts[self.counts > rank] + rank] = False
+        return chosen
 
 
 def _stirred(contexts: np.ndarray) -> np.ndarray:
-    return (contexts ^ (contexts >> 29)) * GOLDEN_GAMMA
+    stirred = contexts >> 29
+    stirred ^= contexts
+    return np.multiply(stirred, GOLDEN_GAMMA, out=stirred)
 
 
 def _suffixes(rows: pa.Table) -> np.ndarray:
@@ -396,64 +419,61 @@ def _hashed_steps(texts: Iterable[pa.Array]) -> Iterator[tuple[np.ndarray, np.nd
 
 def _deal_sequences(batches: Batches, max_depth: int, part: range, shards: int) -> Batches:
     """A task's counts for some of the shards. A word has the context 0."""
-    waiting = [[] for _ in range(max_depth + 1)]
+    waiting, sizes = [[] for _ in range(max_depth + 1)], [0] * (max_depth + 1)
     edges = [*first_keys(shards).tolist(), 1 << 64]
-    lowest, highest = edges[part.start], edges[part.stop] - 1
+    lowest, highest = np.uint64(edges[part.start]), np.uint64(edges[part.stop] - 1)
 
     def merged(depth: int) -> list[pa.RecordBatch]:
-        keys, contexts = map(np.concatenate, zip(*waiting[depth]))
-        waiting[depth].clear()
+        keys, contexts = zip(*waiting[depth])
+        waiting[depth], sizes[depth], keys = [], 0, np.concatenate(keys)
         keys, order = sort_with_order(keys) if depth else (np.sort(keys), None)
         firsts = run_starts(keys)
-        examples = order[firsts] if depth else firsts
-        columns = {"context": contexts[examples], "n": np.diff(firsts, append=len(keys))}
+        contexts = np.concatenate(contexts).take(order[firsts]) if depth else np.zeros_like(firsts)
+        columns = {"context": contexts, "n": np.diff(firsts, append=len(keys))}
         return deal(keys[firsts], shards, **columns, depth=depth).to_batches()
 
     for step in _hashed_steps(batch[0] for batch in batches):
         tokens = _Tokens.of(*step, max_depth)
         for depth, keys in enumerate(tokens.keys):
             is_due = (lowest <= keys) & (keys <= highest)
-            ends = np.flatnonzero(is_due & (tokens.histories >= depth))
-            contexts = tokens.keys[depth - 1][ends - 1] if depth else np.zeros(len(ends), np.uint64)
+            ends = np.flatnonzero(tokens.with_history(is_due, depth))
+            contexts = tokens.keys[depth - 1][ends - 1] if depth else None
             waiting[depth].append((keys[ends], contexts))
-            if sum(len(each) for each, _ in waiting[depth]) > _KEYS_PER_MERGE:
+            sizes[depth] += len(ends)
+            if sizes[depth] > _KEYS_PER_MERGE:
                 yield from merged(depth)
     for depth, parts in enumerate(waiting):
         if parts:
             yield from merged(depth)
 
 
-def _answer(questions: pa.Table, entries: pa.Table) -> pa.Table:
-    """For each row of keys, their counts, with 0 for what is absent, and the others' escapes."""
-    log_escapes, counts = gather(entries, "log_escape"), gather(entries, "n", np.int64)
-    index = pd.Index(gather(entries, "key"))
-    if not index.is_unique:
-        is_first = ~index.duplicated()
-        index, log_escapes, counts = index[is_first], log_escapes[is_first], counts[is_first]
-    # A key that is not in the tree gets place -1, and so the 0 at the end.
-    counts = np.append(counts, 0)
-    found = {"n": [], "log_escape": []}
-    for asked in questions["key"]:
-        places = index.get_indexer(unpack(asked))
-        found["n"].append(pack(counts[places]))
-        found["log_escape"].append(pack(log_escapes[places[places >= 0]]))
-    return pa.table({"shard": questions["shard"], "sender": questions["sender"], **found})
-
-
-@dataclass(frozen=True)
-class _Step:
-    """Some texts' token counts, their keys, and where a sequence is `likely` to be known."""
-
-    counts: np.ndarray
-    likely: list[np.ndarray]
-    keys: list[np.ndarray]
+def _answer(questions: pa.Table, entries: pa.Table, dropped_bits: int) -> pa.Table:
+    """For each row of keys' leading bits, all entries whose keys begin so, in order."""
+    keys, order = sort_with_order(gather(entries, "key"))
+    firsts = run_starts(keys >> dropped_bits)
+    runs = KeyIndex(keys[firsts] >> dropped_bits).places(gather(questions, "key"))
+    answered = np.flatnonzero(runs >= 0)
+    runs = runs[answered]
+    sizes = np.diff(firsts, append=len(keys))[runs]
+    ends = np.append(0, np.cumsum(sizes))
+    found = np.repeat(firsts[runs] - ends[:-1], sizes) + np.arange(ends[-1])
+    edges, places = ends[answered.searchsorted(row_edges(questions, "key"))], order[found]
+    columns = {
+        "key": pack(keys[found], edges),
+        "sender": questions["sender"],
+        "n": pack(gather(entries, "n")[places], edges),
+        "log_escape": pack(gather(entries, "log_escape", np.float64)[places], edges),
+    }
+    return pa.table({"shard": questions["shard"], **columns})
 
 
 @dataclass(frozen=True)
 class _Scorer:
-    """Both visits to a block of texts. The second lists its keys again, so answers need not.
+    """Both visits to a block of texts.
 
-    A small tree has a filter of its `sequences`, which spares most questions.
+    Most of its sequences are not in the tree, so the first asks by no more than their keys' leading
+    bits. The answers hold whole keys, which the second compares. A small tree has a filter of its
+    `sequences`, which spares most questions.
     """
 
     rules: TreeRules
@@ -461,56 +481,55 @@ class _Scorer:
     sequences: KeyFilter | None
     shards: int
 
+    @property
+    def dropped_bits(self) -> int:
+        return min(64 - (self.shards * _ENTRIES_PER_SHARD).bit_length() - _SPARE_BITS, 32)
+
     def ask(self, block: pa.Table) -> pa.Table:
-        keys = _distinct_keys(self._steps(block))
-        return deal(keys, self.shards, sender=block["block"][0].as_py())
+        parts, dtype = [], np.uint32 if self.dropped_bits == 32 else np.uint64
+        for tokens in self._steps(block):
+            for depth, keys in enumerate(tokens.keys):
+                is_likely = np.ones(len(keys), bool)
+                if depth and self.sequences is not None:
+                    is_likely = self.sequences.passes(keys)
+                # No key may reach across texts, whose order in a block is arbitrary.
+                is_likely = tokens.with_history(is_likely, depth)
+                parts.append((keys >> self.dropped_bits).astype(dtype, copy=False)[is_likely])
+        sender = block["block"][0].as_py()
+        return deal(sorted_distinct(*parts), self.shards, self.dropped_bits, sender=sender)
 
     def score(self, block: pa.Table, answers: pa.Table) -> pa.Table:
-        steps, answers = list(self._steps(block)), answers.sort_by("shard")
-        asked, counts = _distinct_keys(steps), gather(answers, "n", np.int64)
-        in_tree = np.flatnonzero(counts.reshape(len(asked)))
-        index, counts = pd.Index(asked[in_tree]), np.append(counts[in_tree], 0)
-        del asked, in_tree
-        log_escapes = np.append(gather(answers, "log_escape", np.float64), np.nan)
-        at_root = np.log10((counts + self.rules.smoothing) / self.root_total)
-
-        def score_step(step: _Step) -> list[np.ndarray]:
-            found = index.get_indexer(step.keys[0])
-            known, base, scores = counts[found] > 0, at_root[found], at_root[found]
+        answers, discount = answers.sort_by("shard"), self.rules.discount
+        index = KeyIndex(gather(answers, "key"))
+        # A key that is not in the tree gets place -1, and so the 0 and the NaN at the end.
+        figures = gather(answers, "n", np.int64), gather(answers, "log_escape", np.float64)
+        figures = np.column_stack([*map(np.append, figures, (0, np.nan))])
+
+        def score_step(tokens: _Tokens) -> list[np.ndarray]:
+            found = index.places(tokens.keys[0])
+            seen, log_escapes = figures.take(found, axis=0).T.copy()
+            known, base = seen > 0, np.log10((seen + self.rules.smoothing) / self.root_total)
             # Walk down the tree, at those positions whose history still leads to a state.
-            places, histories = np.arange(len(found)), ranks_within(step.counts) + 1
-            for depth, keys in enumerate(step.keys[1:], 1):
-                states = found[places - 1]
-                is_state = (histories[places] >= depth) & ~np.isnan(log_escapes[states])
-                places, states = places[is_state], states[is_state]
-                is_needed = np.zeros(len(found), bool)
-                is_needed[places] = is_needed[places - 1] = True
-                needed, found = np.flatnonzero(is_needed), np.full(len(found), -1)
-                found[needed] = index.get_indexer(keys[needed])
-                listed = counts[found[places]] - self.rules.discount
-                escaped = log_escapes[states] + scores[places]
-                scores[places] = np.log10(listed / counts[states], out=escaped, where=listed > 0)
-            starts = np.cumsum(step.counts) - step.counts
+            scores, in_state = base.copy(), np.ones(len(found), bool)
+            for depth, keys in enumerate(tokens.keys[1:], 1):
+                totals, escapes, is_state = seen, log_escapes, ~np.isnan(log_escapes)
+                in_state &= tokens.with_history(np.roll(is_state, 1), depth)
+                # The tree holds no sequence without its suffix, and no state without its parent.
+                is_needed = in_state & (found >= 0)
+                if depth < self.rules.max_depth:
+                    is_needed |= tokens.with_history(is_state, depth)
+                sought = np.flatnonzero(is_needed)
+                found = np.full(len(found), -1)
+                found[sought] = index.places(keys[sought])
+                seen, log_escapes = figures.take(found, axis=0).T.copy()
+                places, listed = map(np.flatnonzero, (in_state, in_state & (seen > discount)))
+                scores[places] += escapes[places - 1]
+                scores[listed] = np.log10((seen[listed] - discount) / totals[listed - 1])
             per_token = known.astype(np.int64), base, scores
-            return [step.counts, *(np.add.reduceat(each, starts) for each in per_token)]
+            return [tokens.counts, *(np.add.reduceat(each, tokens.starts) for each in per_token)]
 
-        columns = map(np.concatenate, zip(*map(score_step, steps)))
+        columns = map(np.concatenate, zip(*map(score_step, self._steps(block))))
         return pa.table([block["id"], *columns], ["id", *_SCORES])
 
-    def _steps(self, block: pa.Table) -> Iterator[_Step]:
-        """No key may reach across texts, as the two visits get them in different orders."""
-        for hashed in _hashed_steps([block["text"]]):
-            tokens = _Tokens.of(*hashed, self.rules.max_depth)
-            longer = tokens.keys[1:]
-            likely = [tokens.histories >= depth for depth in range(1, len(tokens.keys))]
-            if self.sequences is not None:
-                likely = [fits & self.sequences.passes(keys) for fits, keys in zip(likely, longer)]
-            yield _Step(tokens.counts, likely, tokens.keys)
-
-
-def _distinct_keys(steps: Iterable[_Step]) -> np.ndarray:
-    parts = []
-    for step in steps:
-        words, *longer = step.keys
-        parts += words, *(keys[is_likely] for keys, is_likely in zip(longer, step.likely))
-    return sorted_distinct(*parts)
+    def _steps(self, block: pa.Table) -> Iterator[_Tokens]:
+        return (_Tokens.of(*step, self.rules.max_depth) for step in _hashed_steps([block["text"]]))

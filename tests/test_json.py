@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from tests import plain_json
 from tests.support import table_of
+from tidemark.functions.json_outsized import MAX_TREE_DEPTH
 from tidemark.functions.json_write import json_text
 from tidemark.jobs.payloads import reading, writing
 from tidemark.operators.payloads import with_converted_record, with_record
@@ -212,3 +213,15 @@ def test_valid_payloads_beyond_the_limits_of_sparks_parser_are_read(spark, tmp_p
     ]
     census = {row[:2]: row[2] for row in listed(reading.json_path_census(spark, str(tmp_path)))}
     assert (census["$.qty", "number"], census["$.origin.a" + "[]" * 1000, "array"]) == (4, 1)
+
+
+def test_the_deepest_payloads_are_read_after_many_ordinary_ones(spark):
+    def errors(origin, copies):
+        rows = spark.range(copies).select(F.format_string(message(origin), "id").alias("payload"))
+        return listed(with_record(rows, "payload", reading.MESSAGE).groupBy("error").count())
+
+    # Payloads made up for the test. The first get Spark's walk compiled, which takes more stack.
+    assert errors('"origin": {"a": [[{"b": [%d, "c"]}]]}', 20_000) == [(None, 20_000)]
+    for opening, closing in (("[", "]"), ('{"a": ', "}")):
+        nested = opening * MAX_TREE_DEPTH + "%d" + closing * MAX_TREE_DEPTH
+        assert errors(f'"origin": {{"a": {nested}}}', 8) == [(None, 8)]

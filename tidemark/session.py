@@ -27,6 +27,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Spark copies a variant recursively, and the deepest JSON trees overflow the default stack.
+    "spark.driver.defaultJavaOptions": "-Xss4m",
 }
 
 

@@ -27,6 +27,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+        # Tests add up stage metrics. At this limit, Spark forgets even the newest skipped stages.
+        "spark.ui.retainedStages": "100000",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
